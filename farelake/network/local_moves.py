@@ -1,0 +1,38 @@
+"""The step of community detection that runs inside a task, on one block of the network."""
+
+from collections import Counter, defaultdict
+
+import pandas as pd
+
+
+def gather(links: pd.DataFrame, all_ends: int) -> pd.DataFrame:
+    """Move nodes to the neighbouring community that gains most modularity, until none gains.
+
+    `links` holds `node`, `neighbour`, `trips` and the node's trip `ends`. Returns `node` and
+    `joined`, its community's lowest id, for each node that is not that lowest itself. Gains are
+    exact integers and nodes are visited by id, so the result does not depend on row order.
+    """
+    ends, neighbours = {}, defaultdict(list)
+    for node, other, trips, node_ends in links[["node", "neighbour", "trips", "ends"]].values.tolist():
+        ends[node] = node_ends
+        neighbours[node].append((other, trips))
+    home = {node: node for node in sorted(ends)}
+    volume = dict(ends)
+
+    settled = False
+    while not settled:
+        settled = True
+        for node, current in home.items():
+            volume[current] -= ends[node]
+            ties = Counter({current: 0})
+            for other, trips in neighbours[node]:
+                ties[home[other]] += trips
+            gains = {group: trips * all_ends - volume[group] * ends[node] for group, trips in ties.items()}
+            best = max(gains, key=lambda group: (gains[group], group == current, -group))
+            home[node] = best
+            volume[best] += ends[node]
+            settled &= best == current
+
+    groups = pd.DataFrame({"node": home.keys(), "group": home.values()})
+    groups["joined"] = groups.groupby("group")["node"].transform("min")
+    return groups.loc[groups["node"] != groups["joined"], ["node", "joined"]]
