@@ -53,12 +53,10 @@ def file_overlaps(trips: DataFrame) -> DataFrame:
     per_trip = trips.groupBy(*identity(TRIP.names), "total_amount").agg(
         F.sort_array(F.collect_set("source_file")).alias("files")
     )
-    file_sets = checkpoint(
-        per_trip.groupBy("files").agg(
-            F.count("*").alias("trips"), money.tally("total_amount").alias("amount")
-        )
+    file_sets = per_trip.groupBy("files").agg(
+        F.count("*").alias("trips"), money.tally("total_amount").alias("amount")
     )
-    members = file_sets.select("*", F.posexplode("files").alias("position", "file_a"))
+    members = checkpoint(file_sets.select("*", F.posexplode("files").alias("position", "file_a")))
     later_files = F.slice("files", F.col("position") + 2, F.size("files"))
     pairs = (
         members.withColumn("file_b", F.explode(later_files))
