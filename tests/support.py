@@ -74,6 +74,18 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def spells_by_walking(rows: Iterable[dict], gap: timedelta) -> list[tuple]:
+    """Each location's spells, found by going through its pickups one by one."""
+    pickups = [(row["pulocationid"], row["tpep_pickup_datetime"]) for row in rows]
+    spells = []
+    for location, at in sorted(pickup for pickup in pickups if pickup[0] is not None):
+        if spells and spells[-1][0] == location and at - spells[-1][2] <= gap:
+            spells[-1] = (location, spells[-1][1], at, spells[-1][3] + 1)
+        else:
+            spells.append((location, at, at, 1))
+    return spells
+
+
 def layer_rows(query: str, folder: str | Path, **deliveries: str) -> list[tuple]:
     """The rows of a query over the layers as plain SQL states them."""
     return _tuples(run_sql(over_layers(query, **deliveries), folder))
