@@ -59,7 +59,8 @@ def _fold(stretches: DataFrame, longer: str) -> DataFrame:
             F.min(F.struct("depth", "at")).alias("top"),
         )
     )
-    return folded.select(longer, "net", "trips_started", "top.at", (-F.col("top.depth")).alias("rise"))
+    rise = -F.col("top.depth")
+    return folded.select(longer, "net", "trips_started", "top.at", rise.alias("rise"))
 
 
 def next_pickup_wait(trips: DataFrame, patience: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -74,7 +75,8 @@ def next_pickup_wait(trips: DataFrame, patience: timedelta = timedelta(hours=1))
     events = valid_trips(trips).selectExpr(f"inline(array({pickup}, {dropoff}))")
     borrowed = (
         trips.where(is_valid())
-        .groupBy(F.col("pulocationid").alias("locationid"), (time_slot(F.col(PICKUP), length) - 1).alias("slot"))
+        .withColumn("slot", time_slot(F.col(PICKUP), length) - 1)
+        .groupBy(F.col("pulocationid").alias("locationid"), "slot")
         .agg(F.min(PICKUP).alias("at"), F.lit(True).alias("is_pickup"))
     )
     instants = (
@@ -82,7 +84,10 @@ def next_pickup_wait(trips: DataFrame, patience: timedelta = timedelta(hours=1))
         .unionByName(borrowed)
         .where(F.col("locationid").isNotNull())
         .groupBy("locationid", "slot", "at")
-        .agg(F.bool_or("is_pickup").alias("has_pickup"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+        .agg(
+            F.bool_or("is_pickup").alias("has_pickup"),
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+        )
     )
     later = preceding("locationid", "slot", order=[F.desc("at")])
     wait = F.min(F.when(F.col("has_pickup"), F.col("at"))).over(later) - F.col("at")

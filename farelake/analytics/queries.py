@@ -1,78 +1,78 @@
-"""The analyses on a folder, which may be a warehouse or a table export."""
+"""The analyses on a lake or a table export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics import demand, fleet, revenue, routes
-from farelake.sources.exports import open_source, published_gold
+from farelake.sources.inputs import Data, open_source
 
 
-def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Trips and revenue by month, with growth and a year-to-date total, from stored gold."""
-    return revenue.monthly_trend(published_gold(open_source(spark, data_dir)))
+    return revenue.monthly_trend(open_source(spark, data).stored_gold())
 
 
-def top_routes_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes_by_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's ten highest-earning zone pairs."""
-    return revenue.top_routes(open_source(spark, data_dir).gold())
+    return revenue.top_routes(open_source(spark, data).gold())
 
 
-def zone_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_revenue_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """How few pickup locations earn most of each month's revenue."""
-    return revenue.concentration(open_source(spark, data_dir).trips())
+    return revenue.concentration(open_source(spark, data).trips())
 
 
-def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_payment_type(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly fares, tips, tolls and surcharges per payment type."""
-    return revenue.by_payment_type(open_source(spark, data_dir).trips())
+    return revenue.by_payment_type(open_source(spark, data).trips())
 
 
-def trip_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_distance_bands(spark: SparkSession, data: Data) -> DataFrame:
     """The monthly distribution of trip distance, with revenue per band."""
-    return revenue.by_distance_band(open_source(spark, data_dir).trips())
+    return revenue.by_distance_band(open_source(spark, data).trips())
 
 
-def borough_flow_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_flow_subtotals(spark: SparkSession, data: Data) -> DataFrame:
     """Metrics between boroughs, with subtotals and a grand total."""
-    source = open_source(spark, data_dir)
+    source = open_source(spark, data)
     return revenue.borough_flows(source.trips(), source.zones())
 
 
-def daily_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trip_volume(spark: SparkSession, data: Data) -> DataFrame:
     """Trips and revenue for every calendar day, with a seven-day mean."""
-    return demand.daily_volume(open_source(spark, data_dir).trips())
+    return demand.daily_volume(open_source(spark, data).trips())
 
 
-def passenger_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_activity(spark: SparkSession, data: Data) -> DataFrame:
     """Riders, group sizes and passenger miles per month and pickup location."""
-    return demand.passengers(open_source(spark, data_dir).trips())
+    return demand.passengers(open_source(spark, data).trips())
 
 
-def zone_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_utilization(spark: SparkSession, data: Data) -> DataFrame:
     """Each zone's monthly pickups, dropoffs and net inflow, unused zones included."""
-    source = open_source(spark, data_dir)
+    source = open_source(spark, data)
     return demand.utilization(source.trips(), source.zones())
 
 
-def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_hourly_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Each pickup location's demand and trip duration by weekday and hour."""
-    return demand.hourly_profile(open_source(spark, data_dir).trips())
+    return demand.hourly_profile(open_source(spark, data).trips())
 
 
-def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_duration_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """Typical and bad-day travel times of every route."""
-    return routes.duration_percentiles(open_source(spark, data_dir).trips())
+    return routes.duration_percentiles(open_source(spark, data).trips())
 
 
-def route_direction_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_direction_imbalance(spark: SparkSession, data: Data) -> DataFrame:
     """The two directions of every pair of locations, compared per month."""
-    return routes.direction_imbalance(open_source(spark, data_dir).trips())
+    return routes.direction_imbalance(open_source(spark, data).trips())
 
 
-def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_trips(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's largest number of trips under way at once."""
-    return fleet.peak_concurrency(open_source(spark, data_dir).trips())
+    return fleet.peak_concurrency(open_source(spark, data).trips())
 
 
-def zone_next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_next_pickup_wait(spark: SparkSession, data: Data) -> DataFrame:
     """How soon after a dropoff the next fare starts in the same location."""
-    return fleet.next_pickup_wait(open_source(spark, data_dir).trips())
+    return fleet.next_pickup_wait(open_source(spark, data).trips())

@@ -12,13 +12,14 @@ from farelake.schemas import ROUTE
 def duration_percentiles(trips: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of every route's minutes. Each is a duration that occurs."""
     wanted = {f"p{percent}_minutes": percent for percent in percents}
-    seconds = exact_percentiles(valid_trips(trips.where(has_route())), ROUTE, trip_seconds(), wanted)
+    routed = valid_trips(trips.where(has_route()))
+    seconds = exact_percentiles(routed, ROUTE, trip_seconds(), wanted)
     minutes = seconds.withColumns({name: F.col(name) / 60.0 for name in wanted})
     return minutes.withColumnRenamed("size", "trip_count")
 
 
 def direction_imbalance(trips: DataFrame) -> DataFrame:
-    """Per month and pair of locations: trips each way, and an imbalance from 0 (even) to 1 (one-way)."""
+    """Per month and pair of locations: trips each way, and an imbalance from 0 to 1 (one-way)."""
     upward = F.col("pulocationid") < F.col("dolocationid")
     up, down = F.count_if(upward), F.count_if(~upward)
     pair = [F.least(*ROUTE).alias("low_id"), F.greatest(*ROUTE).alias("high_id")]

@@ -1,15 +1,18 @@
-"""Audits of money: totals that do not add up, reversals, and amounts far off their route's range."""
+"""Audits of money: totals that do not add up, reversals, and amounts unusual for their route."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.money import add_all, to_cents
 from farelake.functions.trips import has_route, is_valid, pickup_month
-from farelake.operators.bronze import distinct_trips, identified_trips
+from farelake.operators.bronze import distinct_trips, identified_trips, identity
 from farelake.operators.ordering import exact_percentiles, rank_by_hex_id
-from farelake.schemas import CHARGES, DROPOFF, PICKUP, ROUTE
+from farelake.schemas import CHARGES, DROPOFF, PICKUP, ROUTE, TRIP
 from farelake.scratch import checkpoint, materialize
 
+# What a reversal has in common with its charge, besides the size of the amount.
+_RIDE = ["vendorid", PICKUP, DROPOFF, *ROUTE]
+
 
 def total_mismatches(trips: DataFrame) -> DataFrame:
     """Per month and vendor, how often and by how much the total differs from its nine charges."""
@@ -31,11 +34,12 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     the n-th charge. Pairing on rank keeps the join one-to-one, however large such a group is.
     """
     amount = F.col("total_amount")
-    ride = F.struct("vendorid", PICKUP, DROPOFF, *ROUTE, F.abs(amount).alias("size"))
+    ride = F.struct(*_RIDE, F.abs(amount).alias("size"))
 
     # Most charges have no reversal. Screening by hash spares them their id and their rank.
-    reversed_rides = materialize(trips.where(amount < 0).select(F.xxhash64(ride).alias("hash")).distinct())
-    involved = trips.where(amount != 0).join(reversed_rides, F.xxhash64(ride) == F.col("hash"), "left_semi")
+    hashed = trips.withColumn("hash", F.xxhash64(ride))
+    reversed_rides = materialize(hashed.where(amount < 0).select("hash").distinct())
+    involved = hashed.where(amount != 0).join(reversed_rides, "hash", "left_semi")
 
     sides = identified_trips(involved).select(ride.alias("ride"), "total_amount", "raw_trip_id")
     ranked = rank_by_hex_id(checkpoint(sides), ["ride", "total_amount"], "raw_trip_id")
@@ -47,13 +51,47 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     return pairs.where(F.col("reversal_id").isNotNull()).drop("ride", "rank")
 
 
+def net_revenue(trips: DataFrame) -> DataFrame:
+    """Per month, the way from the valid trips that gold counts to those that earned their fare.
+
+    `resent` are the copies of a trip beyond the first file that holds it. `reversed` are the
+    remaining charges that a reversal cancels, each reversal counted once.
+    """
+    amount = F.col("total_amount")
+    is_reversal = F.coalesce(amount < 0, F.lit(False))
+    distinct = (
+        trips.where(is_valid() | is_reversal)
+        .groupBy(*identity(TRIP.names), *_RIDE, amount)
+        .agg(F.count_distinct("source_file").alias("files"))
+    )
+    rides = distinct.groupBy(*_RIDE, F.abs(amount).alias("size")).agg(
+        F.sum(F.when(~is_reversal, F.col("files"))).alias("valid"),
+        F.count_if(~is_reversal).alias("charges"),
+        F.count_if(is_reversal).alias("reversals"),
+    )
+    valid, charges, cancelled = F.col("valid"), F.col("charges"), F.least("charges", "reversals")
+    steps = {
+        "valid": valid,
+        "resent": valid - charges,
+        "reversed": cancelled,
+        "net": charges - cancelled,
+    }
+    totals = []
+    for name, count in steps.items():
+        totals.append(F.sum(count).alias(f"{name}_trips"))
+        totals.append((F.sum(count * F.col("cents")) / 100).alias(f"{name}_revenue"))
+    priced = rides.where(charges > 0).withColumn("cents", F.zeroifnull(to_cents(F.col("size"))))
+    return priced.groupBy(pickup_month().alias("month")).agg(*totals)
+
+
 def fare_outliers(trips: DataFrame, reach: int = 3, min_trips: int = 10) -> DataFrame:
     """Valid trips more than `reach` interquartile ranges outside their route's quartiles.
 
     Routes with fewer than `min_trips` amounts have no usual range. Only the outliers get an id.
     """
     priced = trips.where(is_valid() & has_route() & F.col("total_amount").isNotNull())
-    quartiles = exact_percentiles(distinct_trips(priced), ROUTE, F.col("total_amount"), {"q1": 25, "q3": 75})
+    percents = {"q1": 25, "q3": 75}
+    quartiles = exact_percentiles(distinct_trips(priced), ROUTE, F.col("total_amount"), percents)
     usual = materialize(quartiles.where(F.col("size") >= min_trips).drop("size"))
 
     amount, q1, q3 = (to_cents(F.col(name)) for name in ("total_amount", "q1", "q3"))

@@ -14,10 +14,10 @@ _SLOTS = {"whole": LONG, "real": DOUBLE, "time": TIME, "text": TEXT}
 
 def _slotted(position: int, field: StructField) -> Column:
     kind = LONG if isinstance(field.dataType, IntegralType) else field.dataType
-    slots = [
-        f"CAST({field.name if slot_type == kind else 'NULL'} AS {slot_type.simpleString()}) AS {slot}"
-        for slot, slot_type in _SLOTS.items()
-    ]
+    slots = []
+    for slot, slot_type in _SLOTS.items():
+        value = field.name if slot_type == kind else "NULL"
+        slots.append(f"CAST({value} AS {slot_type.simpleString()}) AS {slot}")
     return F.expr(f"struct({position} AS position, {', '.join(slots)})")
 
 
@@ -32,7 +32,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOTS))
     number = F.coalesce("real", F.col("whole").cast(DOUBLE))
-    is_numeric = F.lit([isinstance(field.dataType, NumericType) for field in TRIP])[F.col("position")]
+    numeric = [isinstance(field.dataType, NumericType) for field in TRIP]
+    is_numeric = F.lit(numeric)[F.col("position")]
 
     def rows_where(test: Column) -> Column:
         return F.sum(F.when(test, F.col("count")).otherwise(0))
@@ -53,7 +54,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def drift_report(rows: DataFrame, target: StructType) -> DataFrame:
-    """Per file and column: how it differs from `target`, and how many values converting would lose."""
+    """Per file and column: how it differs from `target`, and how many values converting loses."""
     present, wanted = fields_by_name(rows.schema), fields_by_name(target)
     names = [name for name in {**wanted, **present} if name != "source_file"]
     findings = F.array([_drift(name, present.get(name), wanted.get(name)) for name in names])

@@ -21,7 +21,8 @@ def compare_redeliveries(queued: DataFrame, raw: DataFrame) -> DataFrame:
     namesakes = raw.join(names, "source_file", "left_semi")
 
     def side(rows: DataFrame, is_queued: bool) -> DataFrame:
-        return rows.select("source_file", *identity(TRIP.names), F.lit(is_queued).alias("is_queued"))
+        hashed = rows.select("source_file", *identity(TRIP.names))
+        return hashed.withColumn("is_queued", F.lit(is_queued))
 
     copies = (
         side(queued, True)
@@ -45,7 +46,7 @@ def compare_redeliveries(queued: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def file_overlaps(trips: DataFrame) -> DataFrame:
-    """Each pair of files that share trips, with how many, their amount and the smaller file's share.
+    """Each pair of files that share trips: how many, their amount and the smaller file's share.
 
     Trips are summed per *set* of files that holds them. Pairs are formed from those few sets, never
     from trips.
@@ -87,12 +88,16 @@ def period_audit(trips: DataFrame) -> DataFrame:
         "after_month": month > file_month,
         "undated": month.isNull() | file_month.isNull(),
     }
+    counts = [
+        F.sum(F.when(test, F.col("rows")).otherwise(0)).alias(name)
+        for name, test in placements.items()
+    ]
     return (
         months.withColumn("file_month", named_month)
         .groupBy("source_file", "file_month")
         .agg(
             F.sum("rows").alias("bronze_rows"),
-            *[F.sum(F.when(test, F.col("rows")).otherwise(0)).alias(n) for n, test in placements.items()],
+            *counts,
             F.min("first").alias("first_pickup"),
             F.max("last").alias("last_pickup"),
         )

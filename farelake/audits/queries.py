@@ -1,79 +1,98 @@
-"""The audits on a folder: a table export or, unless an audit needs undigested input, a warehouse."""
+"""The audits on a lake or a table export."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.audits import amounts, clocks, columns, files, layers, lookup
+from farelake.audits import amounts, clocks, columns, drift, files, layers, lookup
 from farelake.schemas import RAW_TRIP
-from farelake.sources.exports import Export, open_source
+from farelake.sources.inputs import Data, open_source
 
 
-def redelivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which queued files are new, and which repeat or correct a raw file. Needs an export."""
-    export = Export(spark, data_dir)
-    return files.compare_redeliveries(export.table("queued_trips"), export.trips())
+def redelivery_check(spark: SparkSession, data: Data) -> DataFrame:
+    """Which queued files are new, and which repeat or correct a raw file."""
+    source = open_source(spark, data)
+    return files.compare_redeliveries(source.queued_trips(), source.raw_trips())
 
 
-def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_file_duplicates(spark: SparkSession, data: Data) -> DataFrame:
     """Pairs of files that deliver the same trips, which gold counts several times."""
-    return files.file_overlaps(open_source(spark, data_dir).trips())
+    return files.file_overlaps(open_source(spark, data).trips())
 
 
-def file_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_period_audit(spark: SparkSession, data: Data) -> DataFrame:
     """How many trips of each monthly file belong to another month."""
-    return files.period_audit(open_source(spark, data_dir).trips())
+    return files.period_audit(open_source(spark, data).trips())
 
 
-def lookup_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_id_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """Lookup ids that multiply or merge trips in gold."""
-    source = open_source(spark, data_dir)
+    source = open_source(spark, data)
     return lookup.id_conflicts(source.zones(), source.trips())
 
 
-def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_locations(spark: SparkSession, data: Data) -> DataFrame:
     """Location ids of trips that the lookup cannot resolve."""
-    source = open_source(spark, data_dir)
+    source = open_source(spark, data)
     return lookup.orphans(source.trips(), source.zones())
 
 
-def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, distinct values, negatives and range of every column in every file."""
-    return columns.column_profile(open_source(spark, data_dir).trips())
+    return columns.column_profile(open_source(spark, data).raw_trips())
 
 
-def archive_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What converting the archived files to the current layout would lose. Needs an export."""
-    return columns.drift_report(Export(spark, data_dir).table("archive_trips"), RAW_TRIP)
+def archive_drift_report(spark: SparkSession, data: Data) -> DataFrame:
+    """What converting the archived files to the current layout would lose."""
+    layouts = open_source(spark, data).archived_trips()
+    return reduce(DataFrame.unionByName, [columns.drift_report(rows, RAW_TRIP) for rows in layouts])
 
 
-def fare_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_total_mismatch(spark: SparkSession, data: Data) -> DataFrame:
     """Whether charged totals equal the sum of their parts, per month and vendor."""
-    return amounts.total_mismatches(open_source(spark, data_dir).trips())
+    return amounts.total_mismatches(open_source(spark, data).trips())
 
 
-def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversal_matching(spark: SparkSession, data: Data) -> DataFrame:
     """Each reversal with the charge that it cancels."""
-    return amounts.match_reversals(open_source(spark, data_dir).trips())
+    return amounts.match_reversals(open_source(spark, data).trips())
 
 
-def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_fare_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """Valid trips whose amount is far outside the usual range of their route."""
-    return amounts.fare_outliers(open_source(spark, data_dir).trips())
+    return amounts.fare_outliers(open_source(spark, data).trips())
 
 
 def clock_change_durations(
-    spark: SparkSession, data_dir: str, zone: str = "America/New_York"
+    spark: SparkSession, data: Data, zone: str = "America/New_York"
 ) -> DataFrame:
     """Trips during which the clocks changed, with their true duration."""
-    return clocks.distorted_durations(open_source(spark, data_dir).trips(), zone)
+    return clocks.distorted_durations(open_source(spark, data).trips(), zone)
+
+
+def layer_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """Rows and revenue per month at each step from raw to gold."""
+    source = open_source(spark, data)
+    return layers.reconcile(source.raw_trips(), source.zones())
+
+
+def gold_restatement_changes(spark: SparkSession, data: Data) -> DataFrame:
+    """The published metrics that loading the queue would change."""
+    source = open_source(spark, data)
+    return layers.restatement(source.trips(), source.queued_trips(), source.zones())
+
+
+def gold_month_lineage(spark: SparkSession, data: Data) -> DataFrame:
+    """Which files each published month rests on, and so what withdrawing one would change."""
+    return layers.month_lineage(open_source(spark, data).trips())
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and revenue per month at each step from raw to gold. Needs an export."""
-    export = Export(spark, data_dir)
-    return layers.reconcile(export.trips(), export.zones())
+def net_revenue_bridge(spark: SparkSession, data: Data) -> DataFrame:
+    """Monthly revenue without the trips that were delivered again or later reversed."""
+    return amounts.net_revenue(open_source(spark, data).trips())
 
 
-def gold_restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published metrics that loading the queue would change. Needs an export."""
-    export = Export(spark, data_dir)
-    return layers.restatement(export.trips(), export.table("queued_trips"), export.zones())
+def queued_file_drift(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether the amounts, distances, times or vendors of a queued file depart from the history."""
+    source = open_source(spark, data)
+    return drift.file_drift(source.queued_trips(), source.trips())

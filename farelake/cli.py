@@ -7,11 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from farelake.plans import checks, corrections, ingest, inspection, polling, publish
-from farelake.plans.stages import STAGES, Lake, report_quality, run_stage, run_update
+from farelake.audits import lookup
+from farelake.operators.silver import clean_zones
+from farelake.plans import checks, corrections, ingest, inspection, maintenance, polling, publish
+from farelake.plans.stages import STAGES, report_quality, run_stage, run_update
 from farelake.reports import REPORTS, describe_reports
-from farelake.schemas import TRIP_FILE_PATTERN
+from farelake.schemas import LOOKUP_FILE, TRIP_FILE_PATTERN
 from farelake.session import open_session
+from farelake.sources.lake import Lake
+from farelake.sources.lookup_csv import read_lookup_csv
 from farelake.sources.paths import LakePath
 from farelake.sources.trip_files import TripFolder, preview
 from farelake.streaming.lateness import LateTripRouting
@@ -35,7 +39,8 @@ _STREAMS = {
 
 
 def _lake(options: Namespace) -> Lake:
-    return Lake.at(open_session(), options.queue_path, options.raw_path, options.base_path)
+    paths = (options.queue_path, options.raw_path, options.base_path, options.archive_path)
+    return Lake.at(open_session(), *paths)
 
 
 def _show(rows: DataFrame) -> None:
@@ -67,10 +72,10 @@ def _gate(options: Namespace) -> None:
 
 def _backfill(options: Namespace) -> None:
     """load and publish trip files of past layouts"""
-    warehouse = _lake(options).warehouse
-    ingest.load_archive(warehouse, LakePath(warehouse.spark, options.archive_path))
-    publish.catch_up(warehouse)
-    report_quality(warehouse)
+    lake = _lake(options)
+    ingest.load_archive(lake.warehouse, lake.archive)
+    publish.catch_up(lake.warehouse)
+    report_quality(lake.warehouse)
 
 
 def _reload(options: Namespace) -> None:
@@ -99,6 +104,25 @@ def _inspect(options: Namespace) -> None:
     _show(checks.check_schemas(warehouse))
 
 
+def _repair(options: Namespace) -> None:
+    """rebuild the silver and gold months that no longer agree with bronze"""
+    job = maintenance.verify_months if options.dry_run else maintenance.repair_months
+    _show(job(_lake(options).warehouse).where("NOT silver_ok OR wrong_gold_rows > 0"))
+
+
+def _compact(options: Namespace) -> None:
+    """merge the small files that late trips leave in silver"""
+    _show(maintenance.compact_silver(_lake(options).warehouse).where("files_before > files_after"))
+
+
+def _compare_lookup(options: Namespace) -> None:
+    """show what a revised zone lookup would change, before it is put in the raw folder"""
+    lake = _lake(options)
+    records = read_lookup_csv(LakePath(lake.warehouse.spark, options.csv_path))
+    _show(lookup.revision_changes(lake.zones(), clean_zones(records), lake.trips()))
+    _show(lookup.id_collisions(records).where("sharing_records > 1"))
+
+
 def _preview(options: Namespace) -> None:
     """show five rows of a raw file"""
     _show(preview(TripFolder(_lake(options).raw).read([options.file]), options.file))
@@ -109,6 +133,9 @@ def _stream(options: Namespace) -> None:
     if (options.job == LateTripRouting.name) != bool(options.listing):
         raise SystemExit(f"--listing goes with the job {LateTripRouting.name}, and only with it")
     lake = _lake(options)
+    if not lake.warehouse.silver_lookup.exists() and (lake.raw / LOOKUP_FILE).exists():
+        ingest.store_lookup(lake.warehouse, lake.lookup_records())
+        publish.rebuild_silver_lookup(lake.warehouse)
     listing = [LakePath(lake.warehouse.spark, options.listing)] if options.listing else []
     job = _STREAMS[options.job](lake.warehouse, *listing)
     folder = TripFolder(lake.raw, options.pattern)
@@ -116,8 +143,8 @@ def _stream(options: Namespace) -> None:
 
 
 def _report(options: Namespace) -> None:
-    """run an audit, analysis or model on a warehouse or a table export"""
-    rows = REPORTS[options.name](open_session(), options.folder)
+    """run an audit, analysis or model on the lake or on a table export"""
+    rows = REPORTS[options.name](open_session(), options.export or _lake(options))
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -129,13 +156,14 @@ def _parser() -> ArgumentParser:
     places.add_argument("--queue-path", default="data/queue", help="where files are delivered")
     places.add_argument("--raw-path", default="data/raw", help="where landed files are kept")
     places.add_argument("--base-path", default="data/warehouse", help="where the layers are stored")
+    places.add_argument("--archive-path", help="files of past layouts; archive beside raw if unset")
 
     parser = ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable[[Namespace], None], **settings) -> ArgumentParser:
-        settings = {"parents": [places], "description": action.__doc__} | settings
-        added = commands.add_parser(name, help=action.__doc__, **settings)
+        about = {"help": action.__doc__, "description": action.__doc__}
+        added = commands.add_parser(name, parents=[places], **about, **settings)
         added.set_defaults(action=action)
         return added
 
@@ -143,11 +171,14 @@ def _parser() -> ArgumentParser:
     command("update", _update)
     command("poll", _poll)
     command("gate", _gate)
-    command("backfill", _backfill).add_argument("archive_path")
+    command("backfill", _backfill)
     command("reload", _reload).add_argument("files", nargs="+")
     command("withdraw", _withdraw).add_argument("file")
     command("quarantine", _quarantine)
     command("inspect", _inspect)
+    command("repair", _repair).add_argument("--dry-run", action="store_true", help="only report")
+    command("compact", _compact)
+    command("compare-lookup", _compare_lookup).add_argument("csv_path")
     command("preview", _preview).add_argument("file")
 
     stream = command("stream", _stream)
@@ -158,14 +189,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--listing", help="Parquet table of file_name and arrived_at")
 
     report = command(
-        "report",
-        _report,
-        parents=[],
-        epilog=describe_reports(),
-        formatter_class=RawDescriptionHelpFormatter,
+        "report", _report, epilog=describe_reports(), formatter_class=RawDescriptionHelpFormatter
     )
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
-    report.add_argument("folder", nargs="?", default=places.get_default("base_path"))
+    report.add_argument("--export", help="read this folder of tables instead of the lake")
     report.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser
 

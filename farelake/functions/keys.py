@@ -10,21 +10,18 @@ FIELD_SEPARATOR = "||"
 NULL_TEXT = "NULL"
 
 
-def _texts(columns: Sequence[str]) -> Column:
-    return F.array(*[F.col(name).cast("string") for name in columns])
-
-
 def row_id(columns: Sequence[str]) -> Column:
     """The standard id: hex SHA-256 of the values' text, joined by the separator.
 
-    It cannot tell null from the text NULL, nor a separator inside a value from one between values.
+    It cannot tell null from the text NULL, nor a separator in a value from one between values.
     """
-    return F.sha2(F.array_join(_texts(columns), FIELD_SEPARATOR, NULL_TEXT), 256)
+    texts = ", ".join(f"coalesce(string(`{name}`), '{NULL_TEXT}')" for name in columns)
+    return F.expr(f"sha2(concat_ws('{FIELD_SEPARATOR}', {texts}), 256)")
 
 
 def unambiguous_id(columns: Sequence[str]) -> Column:
     """Hex SHA-256 of the values as a JSON array, which differs whenever the values do."""
-    return F.sha2(F.to_json(_texts(columns)), 256)
+    return F.sha2(F.to_json(F.array([F.col(name).cast("string") for name in columns])), 256)
 
 
 def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:

@@ -1 +1 @@
-"""Models learnt from the trips: tariffs, durations, payment, demand, location types and anomalies."""
+"""Models of the trips: tariffs, durations, payment, demand, location types and anomalies."""

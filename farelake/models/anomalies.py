@@ -22,46 +22,68 @@ NORMS = schema(signal=TEXT, context=LONG, centre=DOUBLE, spread=DOUBLE)
 # Measures are logarithms, so these are relative: steps of 2%, and a spread of at least 10%.
 _STEP = 0.02
 _LEAST_SPREAD = 0.1
+
+_QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
-_LOG_LIMIT = 50.0
+_LARGEST = 1e20
 
 
 class _Signal(NamedTuple):
     measure: Column
-    context: Column
+    context: Column | None = None
 
 
 def _log(value: Column) -> Column:
     """A logarithm that passes through zero, keeps the sign and stays finite, also for NaN."""
-    curved = F.asinh(value)
-    return F.when(curved > _LOG_LIMIT, _LOG_LIMIT).when(curved < -_LOG_LIMIT, -_LOG_LIMIT).otherwise(curved)
+    limited = F.when(value > _LARGEST, _LARGEST).when(value < -_LARGEST, -_LARGEST)
+    return F.asinh(limited.otherwise(value))
+
+
+def _with_logs(trips: DataFrame) -> DataFrame:
+    """Add the logarithms that the signals are made of, so that each is computed once."""
+    values = {
+        "log_miles": F.col("trip_distance"),
+        "log_minutes": trip_minutes(),
+        "log_fare": F.col("fare_amount"),
+        "log_charges": add_all([F.coalesce(name, F.lit(0.0)) for name in CHARGES]),
+        "log_total": F.col("total_amount"),
+    }
+    return trips.withColumns(values).withColumns({name: _log(F.col(name)) for name in values})
 
 
 def _signals() -> dict[str, _Signal]:
+    """A signal without a context has one norm for all trips."""
+
     def among(*traits: Column | str) -> Column:
-        return F.xxhash64(F.lit(0), *[F.coalesce(trait, F.lit(-(2**40))) for trait in traits])
+        return F.xxhash64(*[F.coalesce(trait, F.lit(-(2**40))) for trait in traits])
 
-    miles, fare = _log(F.col("trip_distance")), _log(F.col("fare_amount"))
-    length = F.floor(miles * 5)
-    charges = add_all([F.coalesce(name, F.lit(0.0)) for name in CHARGES])
+    miles, fare, charges = F.col("log_miles"), F.col("log_fare"), F.col("log_charges")
+    length, time_of_day = F.floor(miles * 5), F.floor(F.hour(PICKUP) / 3)
     return {
-        "distance": _Signal(miles, among()),
+        "distance": _Signal(miles),
         "distance_for_route": _Signal(miles, among(*ROUTE)),
-        "duration_for_distance": _Signal(_log(trip_minutes()), among(length, F.floor(F.hour(PICKUP) / 3))),
+        "duration_for_distance": _Signal(F.col("log_minutes"), among(length, time_of_day)),
         "fare_for_distance": _Signal(fare, among(length, "ratecodeid")),
-        "extras_for_fare": _Signal(_log(charges) - fare, among(F.floor(fare * 2), "payment_type")),
-        "total_for_charges": _Signal(_log(F.col("total_amount")) - _log(charges), among()),
+        "extras_for_fare": _Signal(charges - fare, among(F.floor(fare * 2), "payment_type")),
+        "total_for_charges": _Signal(F.col("log_total") - charges),
     }
 
 
 def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     """The norm of each signal in each context that has at least `min_trips` valid trips."""
     readings = [
-        F.struct(F.lit(name).alias("signal"), context.alias("context"), F.rint(measure / _STEP).alias("steps"))
+        F.struct(
+            F.lit(name).alias("signal"),
+            F.lit(context).cast(LONG).alias("context"),
+            F.rint(measure / _STEP).alias("steps"),
+        )
         for name, (measure, context) in _signals().items()
     ]
-    measured = valid_trips(trips).select(F.inline(F.array(readings))).where(F.col("steps").isNotNull())
-    quartiles = exact_percentiles(measured, ["signal", "context"], F.col("steps"), {"q1": 25, "q2": 50, "q3": 75})
+    steps = F.col("steps")
+    measured = _with_logs(valid_trips(trips)).select(F.inline(F.array(readings)))
+    quartiles = exact_percentiles(
+        measured.where(steps.isNotNull()), ["signal", "context"], steps, _QUARTILES
+    )
     spread = (F.col("q3") - F.col("q1")) * _STEP / _QUARTILE_RANGE_IN_SIGMAS
     return quartiles.where(F.col("size") >= min_trips).select(
         "signal",
@@ -71,24 +93,35 @@ def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     )
 
 
+def _with_deviation(trips: DataFrame, norms: DataFrame, name: str, signal: _Signal) -> DataFrame:
+    """Add a column `name`: how many spreads the trip is from its norm, null if it has none."""
+    own = norms.where(F.col("signal") == name)
+    norm = F.struct("centre", "spread")
+    if signal.context is None:
+        compared = trips.withColumn("norm", own.select(norm).scalar())
+    else:
+        placed = trips.withColumn("context", signal.context)
+        compared = placed.join(own.select("context", norm.alias("norm")), "context", "left")
+    deviation = F.abs(signal.measure - F.col("norm.centre")) / F.col("norm.spread")
+    return compared.select(*trips.columns, deviation.alias(name))
+
+
 def score(trips: DataFrame, norms: DataFrame, suspicious_from: float = 6.0) -> DataFrame:
     """Each valid trip with its `anomaly_score`, the `main_signal` behind it and `is_suspicious`."""
-    scored = identified_trips(trips.where(is_valid()))
-    deviations = []
-    for name, (measure, context) in _signals().items():
-        own = norms.where(F.col("signal") == name).select("context", F.struct("centre", "spread").alias(name))
-        scored = scored.withColumn("context", context).join(own, "context", "left")
-        deviation = F.abs(measure - F.col(f"{name}.centre")) / F.col(f"{name}.spread")
-        deviations.append(F.struct(deviation.alias("size"), F.lit(name).alias("signal")))
-
-    size = F.coalesce("worst.size", F.lit(0.0))
-    return scored.withColumn("worst", F.greatest(*deviations)).select(
+    signals = _signals()
+    scored = _with_logs(identified_trips(trips.where(is_valid())))
+    for name, signal in signals.items():
+        scored = _with_deviation(scored, norms, name, signal)
+
+    worst = F.col("anomaly_score")
+    main_signal = F.coalesce(*[F.when(F.col(name) == worst, name) for name in signals])
+    return scored.withColumn("anomaly_score", F.greatest(F.lit(0.0), *signals)).select(
         "raw_trip_id",
         *ROUTE,
         "trip_distance",
         trip_minutes().alias("minutes"),
         "total_amount",
-        size.alias("anomaly_score"),
-        F.when(size > 0, F.col("worst.signal")).alias("main_signal"),
-        (size >= suspicious_from).alias("is_suspicious"),
+        worst,
+        F.when(worst > 0, main_signal).alias("main_signal"),
+        (worst >= suspicious_from).alias("is_suspicious"),
     )

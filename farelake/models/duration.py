@@ -1,6 +1,6 @@
 """Predicting a trip's minutes from its distance, its start hour and its two locations.
 
-Traffic and place stretch a trip by a factor, so the model is linear in the logarithm of the minutes.
+Traffic and place stretch a trip by a factor, so the model is linear in the minutes' logarithm.
 Its prediction is then a median, which is what keeps the absolute error small.
 """
 
@@ -35,7 +35,8 @@ def _features(rows: DataFrame) -> DataFrame:
 def train(trips: DataFrame, model_path: str) -> None:
     """Fit the model to the valid trips of ordinary length and store it at a new path."""
     ordinary = valid_trips(trips.where(is_ordinary()))
-    cells, trip_count = training_cells(ordinary, _traits(), F.avg(F.log(trip_minutes())).alias("label"))
+    label = F.avg(F.log(trip_minutes())).alias("label")
+    cells, trip_count = training_cells(ordinary, _traits(), label)
     ridge = LinearRegression(
         weightCol="weight",
         regParam=_PRIOR_TRIPS / trip_count,
@@ -49,7 +50,8 @@ def train(trips: DataFrame, model_path: str) -> None:
 def score(trips: DataFrame, model_path: str) -> DataFrame:
     """The actual and predicted minutes of each valid trip of ordinary length."""
     ordinary = identified_trips(trips.where(is_valid() & is_ordinary()))
-    scored = LinearRegressionModel.load(model_path).transform(_features(ordinary.withColumns(_traits())))
+    model = LinearRegressionModel.load(model_path)
+    scored = model.transform(_features(ordinary.withColumns(_traits())))
     return scored.select(
         "raw_trip_id",
         trip_minutes().alias("actual_minutes"),

@@ -76,7 +76,7 @@ def _city_by_week_and_weekday(history: DataFrame) -> np.ndarray:
 def _extrapolate(totals: np.ndarray, weeks: int) -> np.ndarray:
     """The next weekly totals, each regressed on how the last 2 and last 8 weeks stood to the mean.
 
-    The two spans together tell where in a swing the city is. A short history gives its recent level.
+    The two spans tell where in a swing the city is. A short history gives its recent level.
     """
     short, long = 2, 8
     if len(totals) < 2 * long + weeks:

@@ -55,10 +55,12 @@ def score(trips: DataFrame, model_path: str) -> DataFrame:
     """Whether each valid card or cash trip was paid in cash, and the predicted chance of that."""
     traits = _traits()
     described = identified_trips(_card_or_cash(trips).where(is_valid())).withColumns(traits)
-    scored = LogisticRegressionModel.load(model_path).transform(with_features(described, list(traits), []))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(with_features(described, list(traits), []))
     chance = vector_to_array(F.col("probability"))[1]
+    uncertain = F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
     return scored.select(
         "raw_trip_id",
         (F.col("payment_type") == CASH).alias("paid_cash"),
-        F.least(F.greatest(chance, F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE)).alias("cash_probability"),
+        uncertain.alias("cash_probability"),
     )

@@ -1,4 +1,4 @@
-"""The models on a folder, which may be a warehouse or a table export.
+"""The models on a lake or a table export.
 
 A model is stored at `model_path`, by default in the scratch folder, and scores from there.
 """
@@ -12,7 +12,7 @@ from farelake.models import anomalies, duration, forecast, payment, rhythms, tar
 from farelake.schemas import PICKUP, TIME
 from farelake.scratch import given_or_scratch
 from farelake.sources.datasets import Dataset
-from farelake.sources.exports import open_source
+from farelake.sources.inputs import Data, open_source
 
 SCORE_FROM = date(2025, 11, 1)
 FORECAST_FROM = date(2025, 12, 4)
@@ -23,44 +23,46 @@ def _split(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     return trips.where(earlier), trips.where(~earlier)
 
 
-def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_tariff_fit(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's base fare and prices per mile and minute, to notice tariff drift."""
-    return tariff.fit_tariffs(open_source(spark, data_dir).trips())
+    return tariff.fit_tariffs(open_source(spark, data).trips())
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, score_from: date = SCORE_FROM, model_path: str | None = None
+    spark: SparkSession, data: Data, score_from: date = SCORE_FROM, model_path: str | None = None
 ) -> DataFrame:
     """Predicted minutes of the trips from `score_from` on, by a model of the earlier ones."""
-    earlier, later = _split(open_source(spark, data_dir).trips(), score_from)
+    earlier, later = _split(open_source(spark, data).trips(), score_from)
     stored = given_or_scratch(spark, model_path, "model").uri
     duration.train(earlier, stored)
     return duration.score(later, stored)
 
 
 def cash_payment_model(
-    spark: SparkSession, data_dir: str, score_from: date = SCORE_FROM, model_path: str | None = None
+    spark: SparkSession, data: Data, score_from: date = SCORE_FROM, model_path: str | None = None
 ) -> DataFrame:
     """The chance of cash for the trips from `score_from` on, by a model of the earlier ones."""
-    earlier, later = _split(open_source(spark, data_dir).trips(), score_from)
+    earlier, later = _split(open_source(spark, data).trips(), score_from)
     stored = given_or_scratch(spark, model_path, "model").uri
     payment.train(earlier, stored)
     return payment.score(later, stored)
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
+def zone_demand_forecast(spark: SparkSession, data: Data, start: date = FORECAST_FROM) -> DataFrame:
     """Four weeks of forecast daily pickups per location, beside what happened."""
-    return forecast.forecast_demand(open_source(spark, data_dir).trips(), start)
+    return forecast.forecast_demand(open_source(spark, data).trips(), start)
 
 
-def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_profile_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Pickup locations in four types by the daily rhythm of their demand."""
-    return rhythms.cluster_profiles(rhythms.hourly_profiles(open_source(spark, data_dir).trips()))
+    return rhythms.cluster_profiles(rhythms.hourly_profiles(open_source(spark, data).trips()))
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def trip_anomaly_scores(
+    spark: SparkSession, data: Data, model_path: str | None = None
+) -> DataFrame:
     """Every valid trip, scored by how suspicious its distance, duration, route and charges are."""
-    trips = open_source(spark, data_dir).trips()
+    trips = open_source(spark, data).trips()
     norms = Dataset(given_or_scratch(spark, model_path, "model"), anomalies.NORMS)
     norms.replace(anomalies.learn_norms(trips))
     return anomalies.score(trips, norms.read())

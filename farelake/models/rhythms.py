@@ -14,7 +14,7 @@ _PROFILES_PER_TASK = 100_000
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 30) -> DataFrame:
-    """The `trip_count` and `profile`, 24 shares by pickup hour, of each location with enough trips."""
+    """Each busy enough location's `trip_count` and `profile`: its 24 shares by pickup hour."""
     located = valid_trips(trips.where(F.col("pulocationid").isNotNull()))
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
     return (
@@ -45,7 +45,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) ->
 
 def _label_shapes(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     """A `label` for each distinct profile."""
-    shapes = profiles.groupBy("profile").agg(F.min("pulocationid").alias("label"), F.count("*").alias("weight"))
+    shapes = profiles.groupBy("profile").agg(
+        F.min("pulocationid").alias("label"), F.count("*").alias("weight")
+    )
     shape_count = shapes.count()
     if shape_count <= clusters:
         return shapes.drop("weight")

@@ -1,4 +1,4 @@
-"""Scaling a historical origin-destination matrix to new totals by iterative proportional fitting."""
+"""Scaling an origin-destination matrix to new totals by iterative proportional fitting."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ def balance(base: DataFrame, target: DataFrame, passes: int = 10) -> DataFrame:
     target = checkpoint(target)
     matrix = base.withColumnRenamed("trips", "base_trips")
     for end in ROUTE:
-        matrix = matrix.join(target.groupBy(end).agg(F.sum("trips").alias(f"{end}_goal")), end, "left")
+        goals = target.groupBy(end).agg(F.sum("trips").alias(f"{end}_goal"))
+        matrix = matrix.join(goals, end, "left")
 
     cell = F.col("balanced_trips")
     matrix = matrix.withColumn("balanced_trips", F.col("base_trips").cast("double"))

@@ -13,7 +13,8 @@ def gather(links: pd.DataFrame, all_ends: int) -> pd.DataFrame:
     exact integers and nodes are visited by id, so the result does not depend on row order.
     """
     ends, neighbours = {}, defaultdict(list)
-    for node, other, trips, node_ends in links[["node", "neighbour", "trips", "ends"]].values.tolist():
+    rows = links[["node", "neighbour", "trips", "ends"]].values.tolist()
+    for node, other, trips, node_ends in rows:
         ends[node] = node_ends
         neighbours[node].append((other, trips))
     home = {node: node for node in sorted(ends)}
@@ -27,7 +28,10 @@ def gather(links: pd.DataFrame, all_ends: int) -> pd.DataFrame:
             ties = Counter({current: 0})
             for other, trips in neighbours[node]:
                 ties[home[other]] += trips
-            gains = {group: trips * all_ends - volume[group] * ends[node] for group, trips in ties.items()}
+            gains = {
+                group: trips * all_ends - volume[group] * ends[node]
+                for group, trips in ties.items()
+            }
             best = max(gains, key=lambda group: (gains[group], group == current, -group))
             home[node] = best
             volume[best] += ends[node]

@@ -22,7 +22,7 @@ def typical_links(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 def fastest_paths(links: DataFrame) -> DataFrame:
     """For each pair joined by a chain of links: the least `travel_seconds`, then the fewest `legs`.
 
-    The reach doubles with every pass. A best chain longer than the reach starts with a best chain of
+    The reach doubles with each pass. A best chain longer than the reach starts with a best chain of
     exactly that many legs, so only those are extended, and the search ends when none is left.
     """
     links = materialize(links)
@@ -31,10 +31,14 @@ def fastest_paths(links: DataFrame) -> DataFrame:
     stride = 2 * links.select("origin_id").distinct().count() + 1
     legs = F.col("cost") % stride
     best = links.select(*_ENDS, (F.col("seconds") * stride + 1).alias("cost"))
+
+    # Extending a chain takes far more work than its size suggests, so all tasks get a share.
+    tasks = links.sparkSession.sparkContext.defaultParallelism
     reach = 1
     while not (frontier := best.where(legs == reach)).isEmpty():
         longer = (
-            frontier.toDF("origin_id", "via", "first_cost")
+            frontier.repartition(tasks, "origin_id")
+            .toDF("origin_id", "via", "first_cost")
             .join(best.toDF("via", "destination_id", "second_cost"), "via")
             .where(F.col("origin_id") != F.col("destination_id"))
             .select(*_ENDS, (F.col("first_cost") + F.col("second_cost")).alias("cost"))

@@ -1,4 +1,4 @@
-"""The network analyses on a folder, which may be a warehouse or a table export."""
+"""The network analyses on a lake or a table export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,33 +9,33 @@ from farelake.network.flows import route_flows
 from farelake.network.paths import fastest_paths, typical_links
 from farelake.network.rank import flow_rank
 from farelake.operators.zones import one_row_per_location
-from farelake.sources.exports import Export, open_source
+from farelake.sources.inputs import Data, open_source
 
 
-def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Locations scored by where a taxi that keeps following the observed trips ends up."""
-    return flow_rank(route_flows(open_source(spark, data_dir).trips()))
+    return flow_rank(route_flows(open_source(spark, data).trips()))
 
 
-def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_fastest_paths(spark: SparkSession, data: Data) -> DataFrame:
     """The travel-time matrix, also for pairs of locations without direct trips."""
-    return fastest_paths(typical_links(open_source(spark, data_dir).trips()))
+    return fastest_paths(typical_links(open_source(spark, data).trips()))
 
 
-def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_catchments(spark: SparkSession, data: Data) -> DataFrame:
     """Locations grouped by following each one's most frequent destination."""
-    return catchments(route_flows(open_source(spark, data_dir).trips()))
+    return catchments(route_flows(open_source(spark, data).trips()))
 
 
-def zone_flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_flow_communities(spark: SparkSession, data: Data) -> DataFrame:
     """Service areas found from trips alone, beside each location's borough for comparison."""
-    source = open_source(spark, data_dir)
+    source = open_source(spark, data)
     found = communities(route_flows(source.trips()))
     placed = found.join(one_row_per_location(source.zones()), "locationid", "left")
     return placed.select("locationid", "trip_ends", "borough", "community_id")
 
 
-def route_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical matrix, fitted to the queued trips' pickups and dropoffs. Needs an export."""
-    export = Export(spark, data_dir)
-    return balance(route_flows(export.trips()), route_flows(export.table("queued_trips")))
+def route_matrix_balancing(spark: SparkSession, data: Data) -> DataFrame:
+    """The historical matrix, fitted to the queued trips' pickups and dropoffs."""
+    source = open_source(spark, data)
+    return balance(route_flows(source.trips()), route_flows(source.queued_trips()))

@@ -10,14 +10,14 @@ _STEPS_PER_CHECK = 8
 
 
 def flow_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
-    """Each location's `pickups` and `score`. Scores add up to 1 and are within a relative `tolerance`.
+    """Each location's `pickups` and `score`. Scores add up to 1; `tolerance` is relative.
 
     Spreading the score of dead ends evenly only rescales the solution. So it is enough to iterate
     weight = 1 + damping * inflow, which needs no global sum per step, and to normalise at the end.
     A step that moves no weight by more than e proves that every weight is within a relative e.
     """
     links = materialize(_links(checkpoint(flows)))
-    state = links.select(F.col("pulocationid").alias("locationid"), F.lit(1.0).alias("weight")).distinct()
+    state = locations(links).withColumn("weight", F.lit(1.0))
     weight = F.col("weight")
     while True:
         for _ in range(_STEPS_PER_CHECK):
@@ -35,7 +35,7 @@ def flow_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 5e-5)
 
 
 def _links(flows: DataFrame) -> DataFrame:
-    """Flows as shares of their origin's pickups, plus a loop of share 0 that keeps each location."""
+    """Flows as shares of their origin's pickups, plus a loop of share 0 to keep each location."""
     loops = locations(flows).selectExpr(
         "locationid AS pulocationid", "locationid AS dolocationid", "0L AS trips"
     )
@@ -45,7 +45,7 @@ def _links(flows: DataFrame) -> DataFrame:
 
 
 def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    sent = state.select(F.col("locationid").alias("pulocationid"), "weight").join(links, "pulocationid")
+    sent = state.selectExpr("locationid AS pulocationid", "weight").join(links, "pulocationid")
     own = F.col("pulocationid") == F.col("dolocationid")
     return sent.groupBy(F.col("dolocationid").alias("locationid")).agg(
         F.max(F.when(own, F.col("pickups"))).alias("pickups"),

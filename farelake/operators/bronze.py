@@ -51,14 +51,14 @@ def identified_trips(trips: DataFrame) -> DataFrame:
     """One unchanged row per `raw_trip_id`, with that id."""
     if _is_bronze(trips):
         return trips
-    return _one_row_per_id_text(trips).withColumn("raw_trip_id", row_id(RAW_TRIP.names))
+    return distinct_rows(trips).withColumn("raw_trip_id", row_id(RAW_TRIP.names))
 
 
-def _one_row_per_id_text(trips: DataFrame) -> DataFrame:
-    """Drop repeats by value, so that the id is hashed afterwards and stays out of the shuffle.
+def distinct_rows(trips: DataFrame) -> DataFrame:
+    """One whole raw row per id, found by value, so that the id stays out of the shuffle.
 
-    Values and id text disagree in two cases. Grouping turns -0.0 into 0.0, which the id tells apart,
-    so those signs travel in a bit mask. A null flag and the text NULL share an id, and so a group.
+    Values and ids disagree in two cases. Grouping turns -0.0 into 0.0, which the id tells apart, so
+    those signs travel in a bit mask. A null flag and the text NULL share an id, and so a group.
     """
     negative_zeros = " + ".join(
         f"IF({name} = 0 AND power({name}, -1) < 0, {1 << bit}, 0)"

@@ -1,5 +1,8 @@
 """Bringing rows of another layout to a target schema."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -22,6 +25,8 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
 
     Missing columns and values that do not convert are null. Extra columns are dropped.
     """
+    if rows.schema == target:
+        return rows
     present = fields_by_name(rows.schema)
 
     def value(wanted: StructField) -> Column:
@@ -31,3 +36,8 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
         return convert(column_of(found), found.dataType, wanted.dataType)
 
     return rows.select([value(field).alias(field.name) for field in target])
+
+
+def conform_all(layouts: Iterable[DataFrame], target: StructType) -> DataFrame:
+    """The rows of one or more layouts as one dataset in the target's."""
+    return reduce(DataFrame.unionByName, [conform(rows, target) for rows in layouts])

@@ -25,7 +25,7 @@ ROUTE_TOTALS = schema(
 
 
 def route_totals(trips: DataFrame, *also_by: str, **also: Column) -> DataFrame:
-    """Mergeable totals of all given rows per `month` and route, with any further keys and measures."""
+    """Mergeable totals of the rows per `month` and route, with any further keys and measures."""
     return trips.groupBy("month", *ROUTE, *also_by).agg(
         F.count("*").alias("trips"),
         money.tally("total_amount").alias("revenue"),
@@ -38,10 +38,12 @@ def gold_from_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
     """Gold from any number of totals per month and route. Rounding happens once, here.
 
     Ids that share a name merge, unknown ids form a group without a name, and an id with several
-    lookup rows counts its trips under each.
+    lookup rows counts its trips under each. A month's totals are bounded by the map, so they are
+    shuffled by month, which also serves the write of one file per month and any ranking within it.
     """
     merged = (
         label_both_ends(totals, zones, "zone")
+        .repartition("month")
         .groupBy(GOLD_KEY)
         .agg(
             F.sum("trips").alias("trip_count"),

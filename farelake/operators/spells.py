@@ -14,10 +14,11 @@ SPELL = schema(pulocationid=INT, first_pickup=TIME, last_pickup=TIME, trip_count
 def minute_spells(trips: DataFrame, *also_by: str) -> DataFrame:
     """One spell per location and minute with a pickup, for gaps of a minute or longer.
 
-    Their number is bounded by the clock, so a location's spells fit one task where its trips do not.
+    Their number is bounded by the clock, so a location's spells fit a task where its trips do not.
     """
     located = trips.where(F.col("pulocationid").isNotNull())
-    minutes = located.groupBy("pulocationid", *also_by, time_slot(F.col(PICKUP), 60).alias("minute"))
+    minute = time_slot(F.col(PICKUP), 60).alias("minute")
+    minutes = located.groupBy("pulocationid", *also_by, minute)
     return minutes.agg(
         F.min(PICKUP).alias("first_pickup"),
         F.max(PICKUP).alias("last_pickup"),
@@ -26,7 +27,7 @@ def minute_spells(trips: DataFrame, *also_by: str) -> DataFrame:
 
 
 def merge_spells(spells: DataFrame, gap: timedelta, *within: str) -> DataFrame:
-    """Join a location's spells that overlap or lie at most `gap` apart, but only `within` groups."""
+    """Join a location's spells that overlap or lie at most `gap` apart, only `within` groups."""
     keys = ["pulocationid", *within]
     by_time = Window.partitionBy(keys).orderBy("first_pickup")
     reached = F.max("last_pickup").over(by_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -12,7 +12,8 @@ ROLES = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 def one_row_per_location(zones: DataFrame) -> DataFrame:
     """Each usable id with its least `zone` and `borough`: a lookup that never multiplies rows."""
     usable = zones.where(F.col("locationid").isNotNull())
-    return usable.groupBy("locationid").agg(*[F.min(name).alias(name) for name in ("zone", "borough")])
+    least = [F.min(name).alias(name) for name in ("zone", "borough")]
+    return usable.groupBy("locationid").agg(*least)
 
 
 def label_both_ends(rows: DataFrame, zones: DataFrame, attribute: str) -> DataFrame:

@@ -18,11 +18,10 @@ def check_quality(warehouse: Warehouse) -> DataFrame:
 
 def check_schemas(warehouse: Warehouse) -> DataFrame:
     """The published datasets' columns as their files have them, against the declared ones."""
-    layers = warehouse.layers()
-    findings = [
-        schema_check(layers[name].read_as_stored(), declared).select(F.lit(name).alias("dataset"), "*")
-        for name, declared in DECLARED_SCHEMAS.items()
-    ]
+    findings = []
+    for name, declared in DECLARED_SCHEMAS.items():
+        stored = warehouse.layers()[name].read_as_stored()
+        findings.append(schema_check(stored, declared).select(F.lit(name).alias("dataset"), "*"))
     return reduce(DataFrame.unionByName, findings)
 
 

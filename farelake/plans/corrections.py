@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.bronze import identified_trips
 from farelake.operators.silver import clean_trips
-from farelake.plans import manifest
-from farelake.plans.publish import catch_up, months_reached, refresh_gold
+from farelake.plans import manifest, publish
 from farelake.schemas import RAW_TRIP
 from farelake.scratch import materialize
 from farelake.sources.paths import LakePath
@@ -24,12 +23,10 @@ log = logging.getLogger(__name__)
 
 
 def withdraw_file(warehouse: Warehouse, name: str) -> bool:
-    """Take a file's rows out of every layer and bar it from later loads. False if none are stored."""
+    """Take a file out of every layer and bar it from later loads. False if it has no rows there."""
     if name not in warehouse.bronze_trips.partitions():
         return False
-    entry = manifest.file_frame(warehouse.spark, [name]).withColumn("withdrawn_at", F.localtimestamp())
-    barred = warehouse.withdrawn_files
-    barred.append(entry.join(barred.read_or_empty(), "source_file", "left_anti"))
+    manifest.bar(warehouse, name)
     _unpublish(warehouse, warehouse.bronze_trips.read([name]))
     warehouse.bronze_trips.retire_partitions([name])
     log.info("withdrew %s", name)
@@ -54,7 +51,7 @@ def reload_files(
         warehouse.bronze_trips.replace_partitions(changes.where(~deleted), redelivered)
         manifest.renew(warehouse, redelivered)
         if warehouse.silver_trips.exists():
-            catch_up(warehouse)
+            publish.catch_up(warehouse)
     log.info("reloaded %d files", len(redelivered))
     return changes
 
@@ -76,12 +73,14 @@ def _row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _unpublish(warehouse: Warehouse, bronze_rows: DataFrame) -> None:
     """Rewrite the silver and gold months that hold these rows, without them."""
+    publish.recover_silver(warehouse)
     if not warehouse.silver_trips.exists():
         return
-    silver_months, gold_months = months_reached(bronze_rows)
+    silver_months, gold_months = publish.months_reached(bronze_rows)
     if silver_months:
         gone = clean_trips(bronze_rows).select("trip_id")
         rest = warehouse.silver_trips.read(silver_months).join(gone, "trip_id", "left_anti")
-        warehouse.silver_trips.replace_partitions(rest, silver_months)
+        with publish.rewriting_silver(warehouse, silver_months):
+            warehouse.silver_trips.replace_partitions(rest, silver_months)
     if warehouse.gold_metrics.exists():
-        refresh_gold(warehouse, gold_months)
+        publish.refresh_gold(warehouse, gold_months)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators.bronze import identified_lookup, identified_trips, stamped
 from farelake.operators.quality import counters_by_file, within_thresholds
@@ -34,17 +35,26 @@ def store_files(warehouse: Warehouse, rows: DataFrame, pending: Collection[str])
 def load_trips(warehouse: Warehouse, raw: LakePath) -> list[str]:
     """Load the trip files of `raw` that the manifest does not list yet. Returns their names."""
     files = TripFolder(raw)
-    pending = manifest.pending_files(warehouse, files.names())
+    pending = _pending(warehouse, files)
     if not pending and warehouse.bronze_trips.exists():
         log.info("bronze: no new file")
         return []
     return store_files(warehouse, files.read(pending), pending)
 
 
+def load_rows(warehouse: Warehouse, rows: DataFrame) -> list[str]:
+    """Like `load_trips`, for whole files that come as one table with a `source_file` column."""
+    names = manifest.file_names(rows.select("source_file").distinct())
+    pending = manifest.pending_files(warehouse, names)
+    if pending != names:
+        rows = rows.where(F.col("source_file").isin(pending))
+    return store_files(warehouse, rows, pending)
+
+
 def load_archive(warehouse: Warehouse, archive: LakePath) -> list[str]:
     """Like `load_trips`, for files in past layouts. Rows equal after conversion count once."""
     files = TripFolder(archive)
-    pending = manifest.pending_files(warehouse, files.names())
+    pending = _pending(warehouse, files)
     return store_files(warehouse, files.read_any_layout(pending), pending) if pending else []
 
 
@@ -55,17 +65,25 @@ def load_passing_trips(warehouse: Warehouse, folder: LakePath) -> DataFrame:
     the manifest, so it is judged again once it or the lookup has been corrected.
     """
     files = TripFolder(folder)
-    candidates = manifest.pending_files(warehouse, files.names())
+    candidates = _pending(warehouse, files)
     counters = counters_by_file(files.read(candidates), warehouse.zones())
     verdicts = checkpoint(counters.withColumn("accepted", within_thresholds()))
     accepted = manifest.file_names(verdicts.where("accepted"))
     rejected = sorted(set(candidates) - set(accepted))
-    warehouse.rejected_files.replace_partitions(files.read(rejected), candidates)
+    warehouse.rejected_files.replace_partitions(files.read(rejected), candidates, gather=False)
     store_files(warehouse, files.read(accepted), accepted)
     return verdicts
 
 
+def store_lookup(warehouse: Warehouse, records: DataFrame) -> None:
+    """Replace the bronze lookup with the records."""
+    warehouse.bronze_lookup.replace(stamped(identified_lookup(records)))
+
+
 def load_lookup(warehouse: Warehouse, raw: LakePath, **dialect: str) -> None:
     """Replace the bronze lookup with the CSV file in `raw`."""
-    records = read_lookup_csv(raw / LOOKUP_FILE, **dialect)
-    warehouse.bronze_lookup.replace(stamped(identified_lookup(records)))
+    store_lookup(warehouse, read_lookup_csv(raw / LOOKUP_FILE, **dialect))
+
+
+def _pending(warehouse: Warehouse, files: TripFolder) -> list[str]:
+    return files.complete(manifest.pending_files(warehouse, files.matching()))

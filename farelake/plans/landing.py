@@ -3,8 +3,7 @@
 import logging
 from collections import Counter
 
-from farelake.sources.paths import Entry, LakePath
-from farelake.sources.trip_files import is_whole_file
+from farelake.sources.paths import LakePath
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +20,14 @@ def named(outcomes: Outcomes, *wanted: str) -> list[str]:
 
 def plan_landing(queue: LakePath, raw: LakePath) -> Outcomes:
     """Mark each queue entry `ignored` (no delivery), `discarded` (raw has its name) or `landed`."""
-    taken = {entry.name for entry in raw.entries()}
+    taken = set(raw.names())
 
-    def outcome(entry: Entry) -> str:
-        if entry.name == PLACEHOLDER or not is_whole_file(queue, entry):
+    def outcome(name: str) -> str:
+        if name == PLACEHOLDER or not (queue / name).is_complete():
             return "ignored"
-        return "discarded" if entry.name in taken else "landed"
+        return "discarded" if name in taken else "landed"
 
-    return {entry.name: outcome(entry) for entry in queue.entries()}
+    return {name: outcome(name) for name in queue.names()}
 
 
 def land_new_files(queue: LakePath, raw: LakePath, plan: Outcomes | None = None) -> Outcomes:
@@ -37,7 +36,7 @@ def land_new_files(queue: LakePath, raw: LakePath, plan: Outcomes | None = None)
     An earlier `plan` is carried out as far as it has not been already.
     """
     plan = plan_landing(queue, raw) if plan is None else plan
-    waiting = {name: plan.get(name) for name, _ in queue.entries()}
+    waiting = {name: plan.get(name) for name in queue.names()}
     for name in named(waiting, "landed"):
         (queue / name).move_to(raw / name)
     queue.retire_children(named(waiting, "discarded"))
@@ -48,11 +47,11 @@ def land_new_files(queue: LakePath, raw: LakePath, plan: Outcomes | None = None)
 def land_everything(queue: LakePath, raw: LakePath) -> Outcomes:
     """Land every queue entry, retiring any raw file of the same name.
 
-    Returns `kept`, `added` or `replaced` for each name in raw afterwards. Bronze still holds the old
+    Returns `kept`, `added` or `replaced` for each name in raw afterwards. Bronze holds the old
     version of a replaced file until `corrections.reload_files` is run for it.
     """
-    queued = [entry.name for entry in queue.entries()]
-    outcomes = {entry.name: "kept" for entry in raw.entries()}
+    queued = queue.names()
+    outcomes = dict.fromkeys(raw.names(), "kept")
     outcomes |= {name: "replaced" if name in outcomes else "added" for name in queued}
     raw.retire_children(named(outcomes, "replaced"))
     for name in queued:

@@ -22,10 +22,10 @@ def file_names(files: DataFrame) -> list[str]:
 
 def pending_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
     """Those of the names that were neither loaded nor withdrawn. No trip file is opened."""
-    settled = [d for d in (warehouse.manifest, warehouse.withdrawn_files) if d.exists()]
     files = file_frame(warehouse.spark, names)
-    for dataset in settled:
-        files = files.join(dataset.read(), "source_file", "left_anti")
+    for settled in (warehouse.manifest, warehouse.withdrawn_files):
+        if settled.exists():
+            files = files.join(settled.read(), "source_file", "left_anti")
     return file_names(files)
 
 
@@ -50,5 +50,14 @@ def renew(warehouse: Warehouse, names: Collection[str]) -> None:
     warehouse.manifest.replace(others.unionByName(renewed))
 
 
+def bar(warehouse: Warehouse, name: str) -> None:
+    """Keep the file out of every later load."""
+    entry = _entries(warehouse, [name]).withColumnRenamed("processed_at", "since")
+    barred = warehouse.withdrawn_files
+    barred.append(entry.join(barred.read_or_empty(), "source_file", "left_anti"))
+
+
 def _entries(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
-    return file_frame(warehouse.spark, names).withColumn("processed_at", F.localtimestamp())
+    """One run's entries form one Parquet file, so they appear all at once or not at all."""
+    files = file_frame(warehouse.spark, names)
+    return files.withColumn("processed_at", F.localtimestamp()).coalesce(1)

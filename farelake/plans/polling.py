@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from farelake.plans.landing import Outcomes, named, plan_landing
-from farelake.plans.stages import Lake, run_update
+from farelake.plans.stages import run_update
 from farelake.product import THRESHOLDS
 from farelake.schemas import DATE, LONG, TEXT, schema
 from farelake.sources.datasets import Dataset
 from farelake.sources.frames import local_frame
+from farelake.sources.lake import Lake
 from farelake.sources.warehouse import Warehouse
 
 RUN_KEY_SEPARATOR = "|"
@@ -68,6 +69,7 @@ def _finish(lake: Lake, poll_date: date, key: str, plan: Outcomes) -> None:
     warehouse = lake.warehouse
     counters = {row.metric: row.value for row in run_update(lake, plan)}
     landed, discarded = named(plan, "landed"), named(plan, "discarded")
-    sizes = warehouse.trips().agg(F.count_if(F.col("source_file").isin(landed)), F.count("*")).first()
+    added = F.count_if(F.col("source_file").isin(landed))
+    sizes = warehouse.trips().agg(added, F.count("*")).first()
     entry = (poll_date, key, len(landed), len(discarded), *sizes, *map(counters.get, THRESHOLDS))
     _finished(warehouse).append(local_frame(warehouse.spark, [entry], _FINISHED))

@@ -1,7 +1,8 @@
 """Building silver and gold, either in full or only where new files reach."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from farelake.operators.gold import gold_from_silver
 from farelake.operators.silver import clean_trips, clean_zones
 from farelake.plans.manifest import file_names
 from farelake.schemas import MANIFEST
-from farelake.sources.datasets import Partition
+from farelake.sources.datasets import Partition, in_months, partition_values
+from farelake.sources.frames import local_frame
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,14 +27,18 @@ def rebuild_silver_lookup(warehouse: Warehouse) -> None:
 
 
 def rebuild_silver_trips(warehouse: Warehouse) -> None:
-    """Replace silver trips with all of bronze, cleaned."""
-    warehouse.silver_trips.replace(clean_trips(warehouse.bronze_trips.read()))
+    """Replace silver trips with all of bronze, cleaned.
+
+    No row is shuffled: a task reads part of a monthly file, and so writes to few months.
+    """
+    warehouse.silver_trips.replace(clean_trips(warehouse.trips()))
     log.info("silver: rebuilt")
 
 
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace gold with the metrics of all of silver."""
-    warehouse.gold_metrics.replace(gold_from_silver(warehouse.silver_trips.read(), warehouse.zones()))
+    gold = gold_from_silver(warehouse.silver_trips.read(), warehouse.zones())
+    warehouse.gold_metrics.replace(gold)
     log.info("gold: rebuilt")
 
 
@@ -42,6 +48,7 @@ def rebuild_all(warehouse: Warehouse) -> None:
     rebuild_silver_lookup(warehouse)
     rebuild_silver_trips(warehouse)
     rebuild_gold(warehouse)
+    warehouse.months_in_rewrite.retire()
     warehouse.published_files.append(entries)
 
 
@@ -61,18 +68,51 @@ def merge_into_silver(warehouse: Warehouse, files: Collection[str]) -> list[Part
     silver_months, gold_months = months_reached(batch)
     if silver_months:
         known = warehouse.silver_trips.read_or_empty(silver_months).select("trip_id")
-        warehouse.silver_trips.append(clean_trips(batch).join(known, "trip_id", "left_anti"))
+        unknown = clean_trips(batch).join(known, "trip_id", "left_anti")
+        warehouse.silver_trips.append(unknown, silver_months)
     return gold_months
 
 
+def refresh_silver(warehouse: Warehouse, months: Collection[Partition]) -> None:
+    """Recompute the given months from bronze. This scans all of it, as any file may reach them."""
+    if months:
+        trips = warehouse.trips().where(in_months(pickup_month(), months))
+        warehouse.silver_trips.replace_partitions(clean_trips(trips), months, gather=False)
+    log.info("silver: refreshed %d months", len(months))
+
+
 def refresh_gold(warehouse: Warehouse, months: Collection[Partition]) -> None:
     """Recompute the given months from silver, so that no rounded value is ever added to."""
     if months:
         fresh = gold_from_silver(warehouse.silver_trips.read(months), warehouse.zones())
-        warehouse.gold_metrics.replace_partitions(fresh, months)
+        warehouse.gold_metrics.replace_partitions(fresh, months, gather=False)
     log.info("gold: refreshed %d months", len(months))
 
 
+@contextmanager
+def rewriting_silver(warehouse: Warehouse, months: Collection[Partition]) -> Iterator[None]:
+    """Guard a job that replaces silver months by rows read from those same months.
+
+    Files are swapped folder by folder, so a crash can leave such a month incomplete with nothing
+    to redo it from. The months are noted beforehand, and `recover_silver` then goes back to bronze.
+    """
+    noted = warehouse.months_in_rewrite
+    noted.append(local_frame(warehouse.spark, zip(months), noted.schema))
+    yield
+    noted.retire()
+
+
+def recover_silver(warehouse: Warehouse) -> None:
+    """Restore the months of a rewrite that did not finish, if there was one."""
+    noted = warehouse.months_in_rewrite
+    if noted.exists():
+        months = partition_values(noted.read(), F.col("month"))
+        refresh_silver(warehouse, months)
+        if warehouse.gold_metrics.exists():
+            refresh_gold(warehouse, months)
+        noted.retire()
+
+
 def catch_up(warehouse: Warehouse) -> list[Partition]:
     """Reach the result of `rebuild_all` with the least work. Returns the gold months rewritten.
 
@@ -84,6 +124,7 @@ def catch_up(warehouse: Warehouse) -> list[Partition]:
         rebuild_all(warehouse)
         return list(warehouse.gold_metrics.partitions())
 
+    recover_silver(warehouse)
     entries = warehouse.manifest.read()
     outstanding = entries.join(warehouse.published_files.read(), MANIFEST.names, "left_anti")
     files = file_names(outstanding)

@@ -1,71 +1,77 @@
-"""Single stages run on a table export.
+"""Trial runs of single stages.
 
-Each function stores its stage's input in a new warehouse in the shared scratch folder, runs the
-stage there and returns what the stage stored or found.
+Each function builds its stage's input from the delivered rows in a new warehouse in the shared
+scratch folder, runs the stage there and returns what the stage stored or found.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.bronze import identified_lookup, identified_trips, stamped
-from farelake.operators.silver import clean_trips
-from farelake.plans import checks, publish
+from farelake.functions.trips import pickup_month
+from farelake.operators.silver import clean_trips, clean_zones
+from farelake.plans import checks, ingest, maintenance, publish
 from farelake.scratch import scratch_folder
-from farelake.sources.exports import Export
+from farelake.sources.datasets import partition_values
+from farelake.sources.inputs import Data, Source, open_source
 from farelake.sources.warehouse import Warehouse
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(scratch_folder(spark, "warehouse"))
+def _trial(spark: SparkSession, data: Data) -> tuple[Source, Warehouse]:
+    return open_source(spark, data), Warehouse(scratch_folder(spark, "warehouse"))
 
 
-def _through_silver(export: Export) -> Warehouse:
-    warehouse = _new_warehouse(export.spark)
-    warehouse.bronze_trips.replace(stamped(identified_trips(export.trips())))
+def _through_silver(source: Source, warehouse: Warehouse) -> Warehouse:
+    ingest.load_rows(warehouse, source.raw_trips())
     publish.rebuild_silver_trips(warehouse)
     return warehouse
 
 
-def _through_gold(export: Export) -> Warehouse:
-    warehouse = _new_warehouse(export.spark)
-    warehouse.silver_lookup.replace(export.zones())
-    warehouse.silver_trips.replace(clean_trips(export.trips()))
+def _through_gold(source: Source, warehouse: Warehouse) -> Warehouse:
+    """Gold does not read bronze, so silver is stored straight from the raw rows."""
+    rows = source.raw_trips()
+    months = partition_values(rows, pickup_month())
+    warehouse.silver_trips.replace_partitions(clean_trips(rows), months)
+    warehouse.silver_lookup.replace(clean_zones(source.lookup_records()))
     publish.rebuild_gold(warehouse)
     return warehouse
 
 
-def silver_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_lookup_build(spark: SparkSession, data: Data) -> DataFrame:
     """The standardised zone lookup, built from a stored bronze lookup."""
-    warehouse = _new_warehouse(spark)
-    records = Export(spark, data_dir).table("zone_lookup")
-    warehouse.bronze_lookup.replace(stamped(identified_lookup(records)))
+    source, warehouse = _trial(spark, data)
+    ingest.store_lookup(warehouse, source.lookup_records())
     publish.rebuild_silver_lookup(warehouse)
     return warehouse.zones()
 
 
-def silver_trips_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_trips_build(spark: SparkSession, data: Data) -> DataFrame:
     """The cleaned and flagged trips, built from stored bronze."""
-    return _through_silver(Export(spark, data_dir)).silver_trips.read()
+    return _through_silver(*_trial(spark, data)).silver_trips.read()
 
 
-def gold_metrics_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_metrics_build(spark: SparkSession, data: Data) -> DataFrame:
     """The main data product, built from stored silver: metrics per month and pair of zones."""
-    return _through_gold(Export(spark, data_dir)).gold()
+    return _through_gold(*_trial(spark, data)).gold()
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """The four quality counters of stored bronze and silver, against their thresholds."""
-    export = Export(spark, data_dir)
-    warehouse = _through_silver(export)
-    warehouse.silver_lookup.replace(export.zones())
-    return checks.check_quality(warehouse)
+    source, warehouse = _trial(spark, data)
+    warehouse.silver_lookup.replace(clean_zones(source.lookup_records()))
+    return checks.check_quality(_through_silver(source, warehouse))
 
 
-def product_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_schema_check(spark: SparkSession, data: Data) -> DataFrame:
     """The stored columns of the three published datasets, against the declared ones."""
-    return checks.check_schemas(_through_gold(Export(spark, data_dir)))
+    return checks.check_schemas(_through_gold(*_trial(spark, data)))
 
 
-def invalid_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_trip_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """The trips that were set aside for failing validation, and why."""
-    stored = checks.quarantine_invalid_trips(_new_warehouse(spark), Export(spark, data_dir).trips())
+    source, warehouse = _trial(spark, data)
+    stored = checks.quarantine_invalid_trips(warehouse, source.trips())
     return stored.select("raw_trip_id", "source_file", "reason", "rules_broken")
+
+
+def silver_compaction(spark: SparkSession, data: Data) -> DataFrame:
+    """Each silver month's rows and files, before and after its small files are merged."""
+    return maintenance.compact_silver(_through_silver(*_trial(spark, data)))

@@ -1,14 +1,12 @@
 """The entry point of the batch flow: one stage, or all of them in order."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import Row
 
 from farelake.plans import ingest, landing, publish
 from farelake.plans.checks import check_quality
-from farelake.sources.paths import LakePath
+from farelake.sources.lake import Lake
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -16,23 +14,6 @@ log = logging.getLogger(__name__)
 STAGES = ("queue", "bronze", "silver", "gold", "quality", "all")
 
 
-@dataclass(frozen=True)
-class Lake:
-    """The three places of one lake, and any extra CSV options that its zone lookup needs."""
-
-    queue: LakePath
-    raw: LakePath
-    warehouse: Warehouse
-    lookup_dialect: Mapping[str, str] = field(default_factory=dict)
-
-    @classmethod
-    def at(
-        cls, spark: SparkSession, queue_path: str, raw_path: str, base_path: str, **dialect: str
-    ) -> "Lake":
-        queue, raw, base = (LakePath(spark, path) for path in (queue_path, raw_path, base_path))
-        return cls(queue, raw, Warehouse(base), dialect)
-
-
 def run_stage(lake: Lake, stage: str) -> list[Row]:
     """Run one of `STAGES`. Returns the quality counters of `quality` and `all`, else no rows.
 

@@ -85,6 +85,7 @@ GOLD = schema(
 )
 
 MANIFEST = schema(source_file=TEXT, processed_at=TIME)
+ARRIVAL = schema(file_name=TEXT, arrived_at=TIME)
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"

@@ -1,7 +1,7 @@
 """A Bloom filter of delivered trips, kept as a table so that no machine has to hold all of it.
 
-It is a split-block filter (Putze et al., 2007). A trip hashes to one block of eight 64-bit words and
-sets one bit in each. A block is a row, so building the filter is a `bit_or` aggregate and probing it
+It is a split-block filter (Putze et al., 2007). A trip hashes to a block of eight 64-bit words and
+sets a bit in each. A block is a row, so building the filter is a `bit_or` aggregate and probing it
 is a join. At 32 trips per block it takes two bytes per trip, and about one probe in a thousand is a
 false alarm.
 """
@@ -32,7 +32,7 @@ def _bit_in(word_index: int) -> Column:
 
 
 def build_filter(history: DataFrame) -> DataFrame:
-    """The filter of the trips in `history`, whichever files they came in, sized by its row count."""
+    """The filter of the trips in `history`, whichever files they came in, sized by its rows."""
     block_count = max(1, math.ceil(history.count() / _TRIPS_PER_BLOCK))
     words = [F.bit_or(_bit_in(index)).alias(word) for index, word in enumerate(_WORDS)]
     blocks = _addressed(history, block_count).groupBy("block").agg(*words)
@@ -45,4 +45,5 @@ def screen(rows: DataFrame, trip_filter: DataFrame) -> DataFrame:
     probes = _addressed(rows, any_block.block_count if any_block else 1)
     hits = [F.col(word).bitwiseAND(_bit_in(index)) != 0 for index, word in enumerate(_WORDS)]
     seen = F.coalesce(reduce(operator.and_, hits), F.lit(False))
-    return probes.join(trip_filter, "block", "left").select(*rows.columns, seen.alias("maybe_resent"))
+    with_blocks = probes.join(trip_filter, "block", "left")
+    return with_blocks.select(*rows.columns, seen.alias("maybe_resent"))

@@ -1,4 +1,7 @@
-"""The summaries of a folder. They are stored at `summary_path`, by default in the scratch folder."""
+"""The summaries of a lake or a table export.
+
+A summary is stored at `summary_path`, by default in the scratch folder, and answers from there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,7 +10,7 @@ from farelake.operators.bronze import identified_trips
 from farelake.scratch import given_or_scratch
 from farelake.sketches import distinct, distributions, membership
 from farelake.sources.datasets import Dataset
-from farelake.sources.exports import Export, open_source
+from farelake.sources.inputs import Data, open_source
 
 
 def _stored(summary: DataFrame, schema: StructType, path: str | None) -> DataFrame:
@@ -17,28 +20,28 @@ def _stored(summary: DataFrame, schema: StructType, path: str | None) -> DataFra
 
 
 def approx_distinct_counts(
-    spark: SparkSession, data_dir: str, summary_path: str | None = None
+    spark: SparkSession, data: Data, summary_path: str | None = None
 ) -> DataFrame:
     """Estimated distinct trips and routes per month and overall, from stored monthly sketches."""
-    sketches = distinct.sketch_months(open_source(spark, data_dir).trips())
+    sketches = distinct.sketch_months(open_source(spark, data).raw_trips())
     return distinct.estimate_distinct(_stored(sketches, distinct.MONTH_SKETCH, summary_path))
 
 
-def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trip_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated monthly quantiles of amount, distance and duration."""
-    return distributions.monthly_quantiles(open_source(spark, data_dir).trips())
+    return distributions.monthly_quantiles(open_source(spark, data).trips())
 
 
-def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_routes(spark: SparkSession, data: Data) -> DataFrame:
     """The routes that carry at least 0.2% of all trips."""
-    return distributions.heavy_routes(open_source(spark, data_dir).trips())
+    return distributions.heavy_routes(open_source(spark, data).trips())
 
 
 def approx_resent_trip_screen(
-    spark: SparkSession, data_dir: str, summary_path: str | None = None
+    spark: SparkSession, data: Data, summary_path: str | None = None
 ) -> DataFrame:
-    """Whether each queued row may have been delivered before, by a stored filter. Needs an export."""
-    export = Export(spark, data_dir)
-    seen = _stored(membership.build_filter(export.trips()), membership.TRIP_FILTER, summary_path)
-    screened = membership.screen(identified_trips(export.table("queued_trips")), seen)
+    """Whether each queued row may have been delivered before, by a stored filter."""
+    source = open_source(spark, data)
+    seen = _stored(membership.build_filter(source.trips()), membership.TRIP_FILTER, summary_path)
+    screened = membership.screen(identified_trips(source.queued_trips()), seen)
     return screened.select("raw_trip_id", "source_file", "maybe_resent")

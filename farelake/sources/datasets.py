@@ -1,20 +1,25 @@
 """A stored dataset: a folder of plain Parquet, optionally partitioned by one column."""
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.sources.frames import local_frame
-from farelake.sources.paths import LakePath
+from farelake.sources.paths import COMPLETE_MARKER, LakePath
 
 Partition = str | None
 """A partition's value as Spark casts it to text."""
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_UNCOMMITTED_FOLDER = "_temporary"
+
+# A task writes one file per partition that it has rows for. Up to this many partitions, that is
+# cheaper than shuffling the rows once more to gather them.
+_FILES_PER_TASK = 8
 
 
 class MissingDataset(FileNotFoundError):
@@ -27,99 +32,146 @@ def partition_values(rows: DataFrame, value: Column) -> list[Partition]:
     return [row.value for row in values.selectExpr("CAST(value AS STRING) AS value").collect()]
 
 
+def in_months(month: Column, months: Collection[Partition]) -> Column:
+    """Whether `month` is that of one of the partitions, the partition of nulls included."""
+    dated = [F.expr(f"TIMESTAMP_NTZ '{text}'") for text in months if text is not None]
+    return month.isin(dated) | (month.isNull() & F.lit(None in months))
+
+
+def gathered(rows: DataFrame, column: str, partitions: Collection[Partition]) -> DataFrame:
+    """The rows laid out for a write to `partitions` that does not leave many tiny files.
+
+    Rebalancing puts a small partition into one task and splits a large one over many.
+    """
+    return rows.hint("rebalance", column) if len(partitions) > _FILES_PER_TASK else rows
+
+
 @dataclass(frozen=True)
 class Dataset:
     """No write touches the stored rows before all new rows are written.
 
-    A failed write therefore leaves the dataset readable, and new rows may be derived from old ones.
+    A failed write therefore leaves the dataset readable, and new rows may be derived from old
+    ones. A dataset has one writer at a time.
     """
 
     folder: LakePath
     schema: StructType
     partition_by: str | None = None
+    id_column: str | None = None
 
     def exists(self) -> bool:
-        return self.folder.first_visible() is not None
+        self._finish_replacement()
+        return bool(self.folder.visible_names())
 
     def partitions(self) -> dict[Partition, str]:
         """The folder name of each stored partition, by value."""
         prefix = f"{self.partition_by}="
-        names = [entry.name for entry in self.folder.entries() if entry.name.startswith(prefix)]
-        values = [unquote(name.removeprefix(prefix)) for name in names]
-        return {None if text == _NULL_PARTITION else text: name for text, name in zip(values, names)}
+        names = [name for name in self.folder.names() if name.startswith(prefix)]
+        by_text = {unquote(name.removeprefix(prefix)): name for name in names}
+        return {None if text == _NULL_PARTITION else text: name for text, name in by_text.items()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows. With `partitions`, no other partition is listed or scanned."""
         if not self.exists():
             raise MissingDataset(f"nothing is stored at {self.folder}")
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        folders = [self.folder] if partitions is None else self._folders_of(partitions)
-        if not folders:
-            return self.empty()
-        return reader.parquet(*[folder.literal_glob for folder in folders]).select(self.schema.names)
+        return self.scan(self._folders_of(partitions))
 
     def read_or_empty(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like `read`, but a dataset that was never written has no rows."""
-        return self.read(partitions) if self.exists() else self.empty()
+        return self.scan(self._folders_of(partitions) if self.exists() else [])
 
     def read_as_stored(self) -> DataFrame:
         """The rows as a consumer sees them, with the schema taken from the files."""
         return self.folder.spark.read.option("mergeSchema", True).parquet(self.folder.literal_glob)
 
+    def scan(self, paths: Collection[LakePath]) -> DataFrame:
+        """The rows in the given files or folders of this dataset."""
+        if not paths:
+            return self.empty()
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        return reader.parquet(*[path.literal_glob for path in paths]).selectExpr(*self.schema.names)
+
     def empty(self) -> DataFrame:
         return local_frame(self.folder.spark, [], self.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, self.folder, "append")
+    def append(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        """Add `rows`. Name their `partitions` if they are spread over tasks without order."""
+        self._finish_replacement()
+        # Spark would commit the finished tasks of a job that died along with those of this one.
+        if (self.folder / _UNCOMMITTED_FOLDER).exists():
+            self.folder.retire_children([_UNCOMMITTED_FOLDER])
+        self._write(gathered(rows, self.partition_by, partitions), self.folder, "append")
         self._keep_readable()
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole dataset."""
+        """Make `rows` the whole dataset. They are written where they are, without a shuffle."""
         if self.partition_by:
-            self.replace_partitions(rows, self.partitions())
+            self.replace_partitions(rows, self.partitions(), gather=False)
             return
-        draft = self.folder.parent / f"_draft-{uuid.uuid4().hex}"
-        self._write(rows, draft, "errorifexists")
-        self.retire()
-        draft.move_to(self.folder)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        self._finish_replacement()
+        self._successor.retire()
+        self._write(rows, self._successor, "errorifexists")
+        (self._successor / COMPLETE_MARKER).touch()
+        self.folder.retire()
+        self._finish_replacement()
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], gather: bool = True
+    ) -> None:
         """Make `rows` the content of `partitions`, which must cover them; leave all others alone.
 
-        Spark only replaces partitions that receive rows. One whose old files outlive the write
-        received none, and is retired.
+        Turn `gather` off for rows that lie by partition already. Spark only replaces partitions
+        that receive rows, so one whose files outlive the write received none, and is retired.
         """
-        old_files = {folder.name: folder.first_visible() for folder in self._folders_of(partitions)}
+        if gather:
+            rows = gathered(rows, self.partition_by, partitions)
+        old_files = {folder: folder.names() for folder in self._folders_of(partitions)}
         self._write(rows, self.folder, "overwrite")
-        self.folder.retire_children([name for name, old in old_files.items() if old and old.exists()])
+        emptied = [folder.name for folder, names in old_files.items() if folder.names() == names]
+        self.folder.retire_children(emptied)
         self._keep_readable()
 
     def retire_partitions(self, partitions: Collection[Partition]) -> None:
         """Take whole partitions out of the dataset without rewriting anything."""
-        self.folder.retire_children([folder.name for folder in self._folders_of(partitions)])
-        self._keep_readable()
+        if folders := self._folders_of(partitions):
+            self.folder.retire_children([folder.name for folder in folders])
+            self._keep_readable()
 
     def retire(self) -> None:
         """Take the whole dataset out of use, if there is one."""
-        if self.folder.exists():
-            self.folder.retire()
+        self._successor.retire()
+        self.folder.retire()
+
+    @property
+    def _successor(self) -> LakePath:
+        return self.folder.parent / f"_next-{self.folder.name}"
 
-    def _folders_of(self, partitions: Collection[Partition]) -> list[LakePath]:
+    def _finish_replacement(self) -> None:
+        """The second rename of `replace`. Whoever comes first makes it, also after a crash."""
+        if not self.folder.exists() and self._successor.is_complete():
+            self._successor.move_to(self.folder)
+
+    def _folders_of(self, partitions: Collection[Partition] | None) -> list[LakePath]:
+        if partitions is None:
+            return [self.folder]
         wanted = set(partitions)
         return [self.folder / name for value, name in self.partitions().items() if value in wanted]
 
     def _write(self, rows: DataFrame, folder: LakePath, mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        keys = [self.partition_by] if self.partition_by else []
-        writer = rows.select(self.schema.names).hint("rebalance", *keys).write.partitionBy(*keys)
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(folder.uri)
+        writer = rows.selectExpr(*self.schema.names).write.mode(mode)
+        if self.partition_by:
+            writer.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
+        if self.id_column:
+            writer.option(f"parquet.enable.dictionary#{self.id_column}", False)
+        writer.parquet(folder.uri)
 
     def _keep_readable(self) -> None:
         """A folder without partitions has no schema to read, so it holds one file without rows."""
         if not self.partition_by:
             return
-        visible = [entry for entry in self.folder.entries() if not entry.is_hidden]
-        if not visible:
+        names = self.folder.visible_names()
+        placeholders = [name for name in names if name.startswith("part-")]
+        if not names:
             self.empty().write.mode("append").parquet(self.folder.uri)
-        elif not all(entry.is_file for entry in visible):
-            self.folder.retire_children([entry.name for entry in visible if entry.is_file])
+        elif placeholders != names:
+            self.folder.retire_children(placeholders)

@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.gold import gold_from_trips
 from farelake.operators.silver import clean_zones
-from farelake.schemas import LOOKUP, RAW_TRIP
+from farelake.schemas import ARRIVAL, BOOLEAN, LOOKUP, MANIFEST, RAW_TRIP, schema
 from farelake.scratch import scratch_folder
 from farelake.sources.paths import LakePath
 from farelake.sources.warehouse import Warehouse
 
 # Declaring a table's schema saves the job that would read it from the files.
-_KNOWN_SCHEMAS = {"raw_trips": RAW_TRIP, "queued_trips": RAW_TRIP, "zone_lookup": LOOKUP}
+_KNOWN_SCHEMAS = {
+    "raw_trips": RAW_TRIP,
+    "queued_trips": RAW_TRIP,
+    "zone_lookup": LOOKUP,
+    "processed_files": MANIFEST,
+    "queue_files": schema(ARRIVAL, is_file=BOOLEAN),
+}
 
 
 class Export:
-    """A folder that holds tables such as `raw_trips.parquet` and `zone_lookup.parquet`."""
+    """A folder that holds tables such as `raw_trips.parquet` and `zone_lookup.parquet`.
+
+    It has no stored layers, so they are derived whenever they are asked for.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -29,29 +38,28 @@ class Export:
             reader = reader.schema(_KNOWN_SCHEMAS[name])
         return reader.parquet(self.path(name).literal_glob)
 
-    def trips(self) -> DataFrame:
+    def queued_trips(self) -> DataFrame:
+        return self.table("queued_trips")
+
+    def raw_trips(self) -> DataFrame:
         return self.table("raw_trips")
 
-    def zones(self) -> DataFrame:
-        return clean_zones(self.table("zone_lookup"))
+    def archived_trips(self) -> list[DataFrame]:
+        return [self.table("archive_trips")]
 
-    def gold(self) -> DataFrame:
-        return gold_from_trips(self.trips(), self.zones())
+    def lookup_records(self) -> DataFrame:
+        return self.table("zone_lookup")
 
+    def trips(self) -> DataFrame:
+        return self.raw_trips()
 
-def open_source(spark: SparkSession, folder: str) -> Export | Warehouse:
-    """What `folder` holds. Both kinds offer `trips()`, `zones()` and `gold()`.
-
-    On a warehouse those are stored, so a report skips the shuffle that drops repeated rows.
-    """
-    export = Export(spark, folder)
-    return export if export.path("raw_trips").exists() else Warehouse(export.folder)
+    def zones(self) -> DataFrame:
+        return clean_zones(self.lookup_records())
 
+    def gold(self) -> DataFrame:
+        return gold_from_trips(self.trips(), self.zones())
 
-def published_gold(source: Export | Warehouse) -> DataFrame:
-    """Gold as a consumer reads it. An export has none, so it is first stored in the scratch folder."""
-    if isinstance(source, Warehouse):
-        return source.gold()
-    warehouse = Warehouse(scratch_folder(source.spark, "warehouse"))
-    warehouse.gold_metrics.replace(source.gold())
-    return warehouse.gold()
+    def stored_gold(self) -> DataFrame:
+        warehouse = Warehouse(scratch_folder(self.spark, "warehouse"))
+        warehouse.gold_metrics.replace(self.gold())
+        return warehouse.gold()

@@ -6,26 +6,20 @@ it stays available for audits and for undoing a mistake.
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from datetime import datetime, timezone
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 RETIRED_FOLDER = "_retired"
+COMPLETE_MARKER = "_SUCCESS"
 
 
-class Entry(NamedTuple):
-    """One child of a folder."""
-
-    name: str
-    is_file: bool
-
-    @property
-    def is_hidden(self) -> bool:
-        """Whether Parquet readers skip it as a marker, a checksum or work in progress."""
-        return self.name.startswith(("_", "."))
+def is_hidden(name: str) -> bool:
+    """Whether Parquet readers skip the name as a marker, a checksum or work in progress."""
+    return name.startswith(("_", "."))
 
 
 class LakePath:
@@ -33,16 +27,16 @@ class LakePath:
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._parse(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, name: str) -> LakePath:
-        return LakePath(self.spark, f"{self.uri}/{name}")
+        return self._at(f"{self.uri.removesuffix('/')}/{name}")
 
     @property
     def name(self) -> str:
@@ -50,7 +44,7 @@ class LakePath:
 
     @property
     def parent(self) -> LakePath:
-        return LakePath(self.spark, self._path.getParent().toString())
+        return self._at(self._path.getParent().toString())
 
     @property
     def literal_glob(self) -> str:
@@ -65,18 +59,26 @@ class LakePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def entries(self) -> list[Entry]:
-        """The folder's children by name; none if it does not exist."""
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def is_complete(self) -> bool:
+        """Whether this is a file, or a folder of parts that its writer has marked as complete."""
+        return self.is_file() or (self / COMPLETE_MARKER).exists()
+
+    def names(self) -> list[str]:
+        """The folder's children in code point order; none if it does not exist."""
         if not self.exists():
             return []
+        # The listing leaves the JVM as one string, so a long one costs no more calls.
+        jvm = self.spark._jvm
         children = self._fs.listStatus(self._path)
-        return sorted(Entry(child.getPath().getName(), child.isFile()) for child in children)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(uri.rpartition("/")[2] for uri in listing.split("\0") if uri)
 
-    def first_visible(self) -> LakePath | None:
-        """Any one child that is not hidden, found without walking the whole listing."""
-        children = self._fs.listStatus(self._path) if self.exists() else []
-        entries = (Entry(child.getPath().getName(), child.isFile()) for child in children)
-        return next((self / entry.name for entry in entries if not entry.is_hidden), None)
+    def visible_names(self) -> list[str]:
+        return [name for name in self.names() if not is_hidden(name)]
 
     def starts_with(self, signature: bytes) -> bool:
         """Whether the file's first bytes are `signature`."""
@@ -95,15 +97,17 @@ class LakePath:
 
     def move_to(self, target: LakePath) -> None:
         """Rename to `target` on the same file system. Never overwrites."""
-        if target.exists():
+        destination = target._path
+        if self._fs.exists(destination):
             raise FileExistsError(target.uri)
-        self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path, destination):
             raise OSError(f"could not move {self} to {target}")
 
     def retire(self) -> None:
-        """Move this folder to a new, dated place under `_retired` beside it."""
-        self.move_to(self._resting_place())
+        """Move this folder, if it exists, to a new, dated place under `_retired` beside it."""
+        if self.exists():
+            self.move_to(self._resting_place())
 
     def retire_children(self, names: list[str]) -> None:
         """Move the named children to a new, dated place under `_retired` beside this folder."""
@@ -112,6 +116,15 @@ class LakePath:
             for name in names:
                 (self / name).move_to(place / name)
 
+    @property
+    def _path(self):
+        return self._parse(self.uri)
+
+    def _at(self, uri: str) -> LakePath:
+        other = copy.copy(self)
+        other.uri = uri
+        return other
+
     def _resting_place(self) -> LakePath:
         stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         return self.parent / f"{RETIRED_FOLDER}/{self.name}/{stamp}"

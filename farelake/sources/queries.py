@@ -1,21 +1,21 @@
-"""Delivered rows of a table export, before any layer has touched them."""
+"""Delivered rows, before any layer has touched them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.conform import conform
+from farelake.operators.conform import conform_all
 from farelake.schemas import RAW_TRIP
-from farelake.sources.exports import Export
+from farelake.sources.inputs import Data, open_source
 from farelake.sources.trip_files import preview
 
 
 def trip_file_preview(
-    spark: SparkSession, data_dir: str, file_name: str = "yellow_tripdata_2025-12.parquet"
+    spark: SparkSession, data: Data, file_name: str = "yellow_tripdata_2025-12.parquet"
 ) -> DataFrame:
     """Five rows of one raw file."""
-    return preview(Export(spark, data_dir).trips(), file_name)
+    return preview(open_source(spark, data).raw_trips(), file_name)
 
 
-def archive_schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_schema_conform(spark: SparkSession, data: Data) -> DataFrame:
     """Archived and current trips as one dataset in the current layout."""
-    export = Export(spark, data_dir)
-    return conform(export.table("archive_trips"), RAW_TRIP).unionByName(export.trips())
+    source = open_source(spark, data)
+    return conform_all([*source.archived_trips(), source.raw_trips()], RAW_TRIP)

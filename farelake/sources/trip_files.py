@@ -9,18 +9,15 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.conform import conform
+from farelake.operators.conform import conform_all
 from farelake.schemas import RAW_TRIP, TRIP, TRIP_FILE_PATTERN
 from farelake.sources.frames import local_frame
-from farelake.sources.paths import Entry, LakePath
-
-COMPLETE_MARKER = "_SUCCESS"
+from farelake.sources.paths import LakePath
 
 _PARQUET_SIGNATURE = b"PAR1"
 
@@ -29,11 +26,6 @@ _PARQUET_SIGNATURE = b"PAR1"
 _ANY_FILE_AGE = "36500d"
 
 
-def is_whole_file(folder: LakePath, entry: Entry) -> bool:
-    """Whether the entry is a file, or a folder of parts that its writer has marked as complete."""
-    return entry.is_file or (folder / f"{entry.name}/{COMPLETE_MARKER}").exists()
-
-
 @dataclass(frozen=True)
 class TripFolder:
     """The trip files in `path`: those whose names match `pattern`, case included."""
@@ -41,17 +33,21 @@ class TripFolder:
     path: LakePath
     pattern: str = TRIP_FILE_PATTERN
 
+    def matching(self) -> list[str]:
+        """The names that match, including those of folders that are still being written."""
+        return [name for name in self.path.names() if fnmatchcase(name, self.pattern)]
+
+    def complete(self, names: Collection[str]) -> list[str]:
+        """Those of the names whose files are written in full."""
+        return [name for name in names if (self.path / name).is_complete()]
+
     def names(self) -> list[str]:
-        matching = [entry for entry in self.path.entries() if fnmatchcase(entry.name, self.pattern)]
-        return [entry.name for entry in matching if is_whole_file(self.path, entry)]
+        return self.complete(self.matching())
 
-    def part_counts(self, names: Collection[str]) -> dict[str, int]:
-        """How many physical files each named trip file consists of."""
-        return {
-            name: 1 if is_file else sum(not part.is_hidden for part in (self.path / name).entries())
-            for name, is_file in self.path.entries()
-            if name in names
-        }
+    def part_count(self, name: str) -> int:
+        """How many physical files the trip file consists of."""
+        file = self.path / name
+        return 1 if file.is_file() else len(file.visible_names())
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The rows of the named files, or of all. Columns match by name in any case."""
@@ -59,22 +55,20 @@ class TripFolder:
 
     def read_everything(self) -> DataFrame:
         """The rows of every Parquet file in the folder, whatever it is called."""
-        return self.read(
-            [
-                name
-                for name, is_file in self.path.entries()
-                if not is_file or (self.path / name).starts_with(_PARQUET_SIGNATURE)
-            ]
-        )
+        return self.read([name for name in self.path.names() if self._holds_parquet(name)])
 
-    def read_any_layout(self, names: Collection[str]) -> DataFrame:
-        """Like `read`, for files of past layouts: one scan per layout, converted to today's."""
+    def read_by_layout(self, names: Collection[str]) -> list[DataFrame]:
+        """The named files with the columns and types that they have: one scan per layout."""
         by_layout = defaultdict(list)
         for name in names:
             layout = self.path.spark.read.parquet((self.path / name).literal_glob).schema
             by_layout[layout].append(name)
-        scans = [conform(self._read(group, layout), RAW_TRIP) for layout, group in by_layout.items()]
-        return reduce(DataFrame.unionByName, scans, self.read([]))
+        scans = [self._read(group, layout) for layout, group in by_layout.items()]
+        return scans or [self.read([])]
+
+    def read_any_layout(self, names: Collection[str]) -> DataFrame:
+        """Like `read`, for files of past layouts, which are converted to the current one."""
+        return conform_all(self.read_by_layout(names), RAW_TRIP)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of files as they appear, with the physical file of each row as `part`."""
@@ -84,22 +78,32 @@ class TripFolder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.parquet(f"{self.path.literal_glob}/{self.pattern}")
-        return rows.select("*", self._source_file(), F.col("_metadata.file_path").alias("part"))
+        return self._with_source_file(rows, "_metadata.file_name AS part")
+
+    def _holds_parquet(self, name: str) -> bool:
+        entry = self.path / name
+        return not entry.is_file() or entry.starts_with(_PARQUET_SIGNATURE)
 
     def _read(self, names: Collection[str], layout: StructType) -> DataFrame:
         if not names:
             return local_frame(self.path.spark, [], RAW_TRIP)
         stored = StructType([field for field in layout if field.name.lower() != "source_file"])
         reader = self.path.spark.read.schema(stored).option("recursiveFileLookup", True)
-        rows = reader.parquet(*[(self.path / name).literal_glob for name in names])
-        return rows.select("*", self._source_file())
+        return self._with_source_file(
+            reader.parquet(*[(self.path / name).literal_glob for name in names])
+        )
 
-    def _source_file(self) -> Column:
-        below = F.substring_index("_metadata.file_path", f"{self.path.encoded_path}/", -1)
-        encoded = F.substring_index(below, "/", 1)
+    def _with_source_file(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Add the name that follows this folder in each row's percent-encoded path."""
+        path, name = F.col("_metadata.file_path"), F.col("source_file")
+        prefix = f"{self.path.encoded_path.removesuffix('/')}/"
+        below = F.substr(path, F.instr(path, prefix) + len(prefix))
+        encoded = F.substring_index(below, "/", 1).alias("source_file")
         # In a path a plus is a plus, while url_decode would read it as a space.
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("source_file")
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return rows.select("*", encoded, *map(F.expr, also)).withColumn(
+            "source_file", F.when(name.contains("%"), decoded).otherwise(name)
+        )
 
 
 def preview(rows: DataFrame, file_name: str, count: int = 5) -> DataFrame:

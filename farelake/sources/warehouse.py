@@ -1,6 +1,7 @@
 """Where each dataset lives below a warehouse's base path, and how it is partitioned."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from farelake import schemas
 from farelake.schemas import INT, TEXT, TIME, schema
@@ -17,6 +18,8 @@ FOLDERS = {
     "gold_metrics": "gold/taxi_metrics",
 }
 
+_INVALID_TRIP = schema(schemas.RAW_TRIP, raw_trip_id=TEXT, reason=TEXT, rules_broken=INT)
+
 
 class Warehouse:
     """The stored datasets.
@@ -29,28 +32,28 @@ class Warehouse:
         self.base = base
         self.spark = base.spark
 
-        def layer(name: str) -> LakePath:
-            return base / FOLDERS[name]
-
-        self.bronze_trips = Dataset(layer("bronze_trips"), schemas.BRONZE_TRIP, "source_file")
-        self.manifest = Dataset(layer("manifest"), schemas.MANIFEST)
-        self.bronze_lookup = Dataset(layer("bronze_lookup"), schemas.BRONZE_LOOKUP)
-        self.silver_trips = Dataset(layer("silver_trips"), schemas.SILVER_TRIP, "pickup_month")
-        self.silver_lookup = Dataset(layer("silver_lookup"), schemas.SILVER_LOOKUP)
-        self.gold_metrics = Dataset(layer("gold_metrics"), schemas.GOLD, "month")
-
-        self.published_files = Dataset(base / "_metadata/published_files", schemas.MANIFEST)
-        self.withdrawn_files = Dataset(
-            base / "_metadata/withdrawn_files", schema(source_file=TEXT, withdrawn_at=TIME)
-        )
-        self.rejected_files = Dataset(
-            base / "quarantine/rejected_files", schemas.RAW_TRIP, "source_file"
-        )
-        self.invalid_trips = Dataset(
-            base / "quarantine/invalid_trips",
-            schema(schemas.RAW_TRIP, raw_trip_id=TEXT, reason=TEXT, rules_broken=INT),
-            "reason",
-        )
+        def layer(name: str, columns: StructType, key: str | None, by: str | None = None):
+            return Dataset(base / FOLDERS[name], columns, by, key)
+
+        def ledger(name: str, columns: StructType) -> Dataset:
+            return Dataset(base / f"_metadata/{name}", columns)
+
+        def quarantine(name: str, columns: StructType, by: str) -> Dataset:
+            return Dataset(base / f"quarantine/{name}", columns, by)
+
+        self.bronze_trips = layer("bronze_trips", schemas.BRONZE_TRIP, "raw_trip_id", "source_file")
+        self.manifest = layer("manifest", schemas.MANIFEST, "source_file")
+        self.bronze_lookup = layer("bronze_lookup", schemas.BRONZE_LOOKUP, "raw_lookup_id")
+        self.silver_trips = layer("silver_trips", schemas.SILVER_TRIP, "trip_id", "pickup_month")
+        self.silver_lookup = layer("silver_lookup", schemas.SILVER_LOOKUP, None)
+        self.gold_metrics = layer("gold_metrics", schemas.GOLD, "gold_record_id", "month")
+
+        self.published_files = ledger("published_files", schemas.MANIFEST)
+        self.withdrawn_files = ledger("withdrawn_files", schema(source_file=TEXT, since=TIME))
+        self.months_in_rewrite = ledger("months_in_rewrite", schema(month=TEXT))
+
+        self.rejected_files = quarantine("rejected_files", schemas.RAW_TRIP, "source_file")
+        self.invalid_trips = quarantine("invalid_trips", _INVALID_TRIP, "reason")
 
     def layers(self) -> dict[str, Dataset]:
         """The layers and the manifest, by name."""

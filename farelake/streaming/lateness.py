@@ -1,25 +1,34 @@
 """Routing arriving rows by how late they are, instead of dropping them behind a watermark."""
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.bronze import distinct_trips
-from farelake.schemas import PICKUP, RAW_TRIP, TEXT, TIME, schema
+from farelake.operators.bronze import distinct_rows
+from farelake.operators.ordering import preceding
+from farelake.schemas import ARRIVAL, PICKUP, RAW_TRIP, TEXT, TIME, schema
 from farelake.scratch import materialize
+from farelake.sources.datasets import gathered
 from farelake.sources.paths import LakePath
 from farelake.sources.warehouse import Warehouse
 from farelake.streaming.arrivals import Batch, TripStream
 
-ROUTES = ("on_time", "late", "bad_clock")
+OUTPUTS = ("on_time", "late", "bad_clock")
+
+_ROUTED = schema(RAW_TRIP, cutoff=TIME)
+
+
+def _has_sound_clock() -> Column:
+    return F.col(PICKUP) <= F.col("arrived_at")
 
 
 class LateTripRouting(TripStream):
     """Writes each distinct row to exactly one of the outputs `on_time`, `late` and `bad_clock`.
 
-    A clock is bad if the pickup is missing or after its file arrived. A row is late if it was picked
-    up more than `allowance` before the latest sound pickup of the files that arrived earlier.
+    A clock is bad if the pickup is missing or after its file arrived. A row is late if it was
+    picked up more than `allowance` before the latest sound pickup of files that arrived earlier.
     `listing` is a Parquet table of `file_name` and `arrived_at`; files that it lacks are ignored.
     """
 
@@ -29,40 +38,47 @@ class LateTripRouting(TripStream):
     def __init__(self, warehouse: Warehouse, listing: LakePath):
         super().__init__(warehouse)
         self.listing = listing
-        self.outputs = {route: self.dataset(route, RAW_TRIP) for route in ROUTES}
+        self.outputs = {name: self.dataset(f"rows/output={name}", _ROUTED) for name in OUTPUTS}
         self.files = self.dataset("files", schema(source_file=TEXT, arrived_at=TIME, latest=TIME))
 
     def process(self, batch: Batch) -> None:
-        listing = self.warehouse.spark.read.schema(schema(file_name=TEXT, arrived_at=TIME))
-        arrivals = listing.parquet(self.listing.literal_glob).toDF("source_file", "arrived_at")
-        sound = F.col(PICKUP) <= F.col("arrived_at")
-        per_file = batch.rows.join(arrivals, "source_file").groupBy("source_file", "arrived_at")
-        latest = F.max(F.when(sound, F.col(PICKUP))).alias("latest")
-        self.files.replace_partitions(per_file.agg(latest), batch.files)
-
-        route = (
-            F.when(sound & (F.col(PICKUP) < F.col("cutoff")), "late")
-            .when(sound, "on_time")
+        self._note_latest_pickups(batch)
+        cutoffs = materialize(self._cutoffs().where(F.col("source_file").isin(batch.files)))
+        output = (
+            F.when(_has_sound_clock() & (F.col(PICKUP) < F.col("cutoff")), "late")
+            .when(_has_sound_clock(), "on_time")
             .otherwise("bad_clock")
         )
-        cutoffs = materialize(self._cutoffs().where(F.col("source_file").isin(batch.files)))
-        judged = batch.rows.join(cutoffs, "source_file")
-        for name, output in self.outputs.items():
-            output.replace_partitions(distinct_trips(judged.where(route == name)), batch.files)
+        judged = distinct_rows(batch.rows).join(cutoffs, "source_file")
+        routed = judged.select(*_ROUTED.names, output.alias("output"))
+
+        # One write fills all three outputs. A replay first takes back what it stored before.
+        for dataset in self.outputs.values():
+            dataset.retire_partitions(batch.files)
+        writer = gathered(routed, "source_file", batch.files).write.mode("overwrite")
+        writer.partitionBy("output", "source_file").option("partitionOverwriteMode", "dynamic")
+        writer.parquet((self.home / "rows").uri)
 
     def result(self) -> DataFrame:
         """Per file: its cutoff and how many rows went to each output."""
-        report = self._cutoffs().drop("arrived_at")
-        for name, output in self.outputs.items():
-            counts = output.read_or_empty().groupBy("source_file").count()
-            report = report.join(counts.toDF("source_file", f"{name}_rows"), "source_file", "left")
-        return report.fillna(0)
+        stored = [
+            dataset.read_or_empty().withColumn("output", F.lit(name))
+            for name, dataset in self.outputs.items()
+        ]
+        counts = [F.count_if(F.col("output") == name).alias(f"{name}_rows") for name in OUTPUTS]
+        return reduce(DataFrame.unionByName, stored).groupBy("source_file", "cutoff").agg(*counts)
+
+    def _note_latest_pickups(self, batch: Batch) -> None:
+        listing = self.warehouse.spark.read.schema(ARRIVAL).parquet(self.listing.literal_glob)
+        dated = batch.rows.join(listing.toDF("source_file", "arrived_at"), "source_file")
+        latest = F.max(F.when(_has_sound_clock(), F.col(PICKUP))).alias("latest")
+        per_file = dated.groupBy("source_file", "arrived_at").agg(latest)
+        self.files.replace_partitions(per_file, batch.files)
 
     def _cutoffs(self) -> DataFrame:
         """Each file's cutoff. The window runs over one row per arrival time, not over trips."""
         files = self.files.read_or_empty()
         instants = files.groupBy("arrived_at").agg(F.max("latest").alias("latest"))
-        earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        cutoff = F.max("latest").over(earlier) - F.lit(self.allowance)
+        cutoff = F.max("latest").over(preceding(order=["arrived_at"])) - F.lit(self.allowance)
         cutoffs = instants.select("arrived_at", cutoff.alias("cutoff"))
         return files.join(cutoffs, "arrived_at").select("source_file", "arrived_at", "cutoff")

@@ -43,7 +43,8 @@ _MOMENTS = [
     datetime(2031, 6, 15, 12),
 ]
 _LOCATIONS = [1, 1, 1, 1, 2, 2, 3, 4, 5, 6, 7, -1, 999]
-_AMOUNTS = [9.5, 10.0, 10.0, 10.005, 10.25, 11.0, 11.115, 12.35] * 4 + [0.0, 0.0001, 95.0, 15000000.0]
+_AMOUNTS = [9.5, 10.0, 10.0, 10.005, 10.25, 11.0, 11.115, 12.35] * 4
+_AMOUNTS += [0.0, 0.0001, 95.0, 15000000.0]
 _MILES = [0.0, 0.01, 0.02, 1.0, 1.005, 2.0, 5.0, 10.0, 20.01, 100.0, 12345678.9, -0.5]
 _SECONDS = [0, 0, 0.5, 59.9, 300, 300, 900, 900, 1800, 3600, 3600.000001, 3 * 86400, -0.25, -600]
 
@@ -98,7 +99,9 @@ _ARCHIVE_LACKS = ("airport_fee", "cbd_congestion_fee")
 
 
 def _random_trip(draw: random.Random, files: list[str]) -> dict:
-    offset = timedelta(minutes=15 * draw.randint(-8, 8), microseconds=draw.choice([0, 0, 0, 1, 900000]))
+    offset = timedelta(
+        minutes=15 * draw.randint(-8, 8), microseconds=draw.choice([0, 0, 0, 1, 900000])
+    )
     row = trip(
         draw.choice(_MOMENTS) + offset,
         draw.choice(_SECONDS) / 60,
@@ -118,9 +121,12 @@ def _random_trip(draw: random.Random, files: list[str]) -> dict:
 
 def _raw_rows(draw: random.Random) -> list[dict]:
     rows = [_random_trip(draw, RAW_FILES) for _ in range(1200)]
-    reversals = [row | {"total_amount": -row["total_amount"]} for row in rows[:80] if row["total_amount"]]
+    reversals = [
+        row | {"total_amount": -row["total_amount"]} for row in rows[:80] if row["total_amount"]
+    ]
     one_ride = [
-        trip(None, passenger_count=n, total_amount=draw.choice([5.0, -5.0, -5.0])) for n in range(300)
+        trip(None, passenger_count=n, total_amount=draw.choice([5.0, -5.0, -5.0]))
+        for n in range(300)
     ]
     resent = [row | {"source_file": draw.choice(RAW_FILES)} for row in rows[100:160] * 3]
     return rows + reversals + one_ride + resent + rows[:3] * 200
@@ -140,7 +146,9 @@ def write_awkward_export(folder: Path, seed: int = 0) -> None:
     raw = _raw_rows(draw)
     identical = [row for row in raw if row["source_file"] == RAW_FILES[1]]
     corrected = [row for row in raw if row["source_file"] == RAW_FILES[2]][10:]
-    queued = [_random_trip(draw, [*NEW_FILES, RAW_FILES[2], "unlisted.parquet"]) for _ in range(300)]
+    queued = [
+        _random_trip(draw, [*NEW_FILES, RAW_FILES[2], "unlisted.parquet"]) for _ in range(300)
+    ]
     queued += identical + corrected + [trip("2025-10-25 10:00", source_file=CLEAN_FILE)]
 
     arrivals = {
@@ -155,7 +163,12 @@ def write_awkward_export(folder: Path, seed: int = 0) -> None:
         CLEAN_FILE: datetime(2025, 11, 5),
         "yellow_tripdata_empty.parquet": datetime(2025, 11, 5),
     }
-    earlier_loads = [RAW_FILES[0], RAW_FILES[2], RAW_FILES[3].upper(), "yellow_tripdata_gone.parquet"]
+    earlier_loads = [
+        RAW_FILES[0],
+        RAW_FILES[2],
+        RAW_FILES[3].upper(),
+        "yellow_tripdata_gone.parquet",
+    ]
     archive_columns = {name: _ARCHIVE_TYPES.get(name, TEXT) for name in _ARCHIVE_VALUES} | {
         field.name: field.dataType
         for field in reversed(RAW_TRIP.fields)
@@ -171,7 +184,9 @@ def write_awkward_export(folder: Path, seed: int = 0) -> None:
     write("archive_trips", _archive_rows(draw), schema(**archive_columns))
     write("zone_lookup", _ZONES + _ZONES[:3], LOOKUP)
     write("zone_csv_lines", list(enumerate(_CSV_LINES))[::-1], schema(line_no=LONG, line_text=TEXT))
-    write("processed_files", [(name, datetime(2025, 3, 9, 2, 30)) for name in earlier_loads], MANIFEST)
+    write(
+        "processed_files", [(name, datetime(2025, 3, 9, 2, 30)) for name in earlier_loads], MANIFEST
+    )
     write(
         "queue_files",
         [(name, name != "subfolder", at) for name, at in arrivals.items()],

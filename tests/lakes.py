@@ -1,16 +1,20 @@
 """A lake in a local folder, with ways to deliver files to it and to interrupt its jobs."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import csv
+import shutil
+from contextlib import AbstractContextManager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from farelake.plans.stages import Lake
 from farelake.schemas import GOLD_KEY, GOLD_METRICS, LOOKUP_FILE
 from farelake.sources.datasets import Dataset
+from farelake.sources.lake import Lake
+from farelake.sources.paths import COMPLETE_MARKER, LakePath
 from farelake.sources.warehouse import FOLDERS
 from tests.support import data_files, rows_of, write_parquet
 
@@ -29,6 +33,11 @@ class LocalLake:
         self.warehouse = self.lake.warehouse
         self.set_lookup("1,North,Quay,Core", "2,South,Market,Core")
 
+    def copy_to(self, root: Path) -> "LocalLake":
+        other = LocalLake(self.warehouse.spark, root)
+        shutil.copytree(self.root, root, dirs_exist_ok=True)
+        return other
+
     def set_lookup(self, *lines: str) -> None:
         text = "\n".join(["LocationID,Borough,Zone,service_zone", *lines])
         (self.raw / LOOKUP_FILE).write_text(text, encoding="utf-8")
@@ -53,18 +62,44 @@ class LocalLake:
     def contents(self) -> dict[str, list[tuple]]:
         """The rows of every layer, load times aside."""
         layers = self.warehouse.layers().items()
-        return {name: rows_of(d.read().drop("load_timestamp", "processed_at")) for name, d in layers}
+        return {
+            name: rows_of(d.read().drop("load_timestamp", "processed_at")) for name, d in layers
+        }
+
+
+def deliver_export(spark: SparkSession, export: Path, root: Path) -> Lake:
+    """A lake whose folders hold the export's rows as files."""
+    for table, folder in {"raw": "raw", "queued": "queue", "archive": "archive"}.items():
+        rows = pq.read_table(export / f"{table}_trips.parquet")
+        for name in rows["source_file"].unique().to_pylist():
+            file = root / folder / name
+            file.mkdir(parents=True)
+            own = rows.filter(pc.field("source_file") == name).drop_columns("source_file")
+            pq.write_table(own, file / "part-0.parquet")
+            (file / COMPLETE_MARKER).touch()
+
+    no_value = "<no value>"
+    records = pq.read_table(export / "zone_lookup.parquet").to_pandas()
+    records.to_csv(root / "raw" / LOOKUP_FILE, index=False, na_rep=no_value, quoting=csv.QUOTE_ALL)
+    return Lake.below(LakePath(spark, root), nullValue=no_value, multiLine="true")
 
 
-@contextmanager
-def interrupted_at_write(number: int) -> Iterator[None]:
+def interrupted_at_write(number: int) -> AbstractContextManager:
     """Let `number` dataset writes through, and raise `Interrupted` at the next."""
-    write, writes = Dataset._write, count()
+    return _interrupted_at(Dataset, "_write", number)
+
+
+def interrupted_at_move(number: int) -> AbstractContextManager:
+    """Let `number` renames through, and raise `Interrupted` at the next."""
+    return _interrupted_at(LakePath, "move_to", number)
+
+
+def _interrupted_at(owner: type, method: str, number: int) -> AbstractContextManager:
+    original, calls = getattr(owner, method), count()
 
     def counted(*arguments) -> None:
-        if next(writes) == number:
+        if next(calls) == number:
             raise Interrupted
-        write(*arguments)
+        original(*arguments)
 
-    with patch.object(Dataset, "_write", counted):
-        yield
+    return patch.object(owner, method, counted)

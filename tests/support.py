@@ -44,7 +44,9 @@ def trip(at: str | datetime | None = "2025-01-15 10:00", minutes: float = 10, **
 
 
 def trips_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
-    return local_frame(spark, [tuple(row[name] for name in RAW_TRIP.names) for row in rows], RAW_TRIP)
+    return local_frame(
+        spark, [tuple(row[name] for name in RAW_TRIP.names) for row in rows], RAW_TRIP
+    )
 
 
 def zones_frame(spark: SparkSession, names: Iterable[tuple[int | None, str | None]]) -> DataFrame:
@@ -95,7 +97,10 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str | Path) ->
     """Compare column names, types and rows. Returns the number of rows."""
     actual, expected = frame.toArrow(), run_sql(statement, folder)
     assert actual.column_names == expected.column_names, expected.column_names
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert actual.schema.types == expected.schema.types, (
+        actual.schema.types,
+        expected.schema.types,
+    )
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_in_order(_tuples(actual)), _in_order(_tuples(expected))):
         assert got == wanted or all(map(_same, got, wanted)), (got, wanted)

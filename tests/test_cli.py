@@ -48,18 +48,35 @@ def test_a_lake_through_its_commands(site, command, tmp_path, capsys, caplog):
     command("withdraw", JANUARY)
     assert revenue() == [101]
 
-    write_parquet(tmp_path / "archive" / "yellow_tripdata_2024-12.parquet", [trip(total_amount=0.5)])
+    write_parquet(
+        tmp_path / "archive" / "yellow_tripdata_2024-12.parquet", [trip(total_amount=0.5)]
+    )
     site.put_raw("yellow_tripdata_2025-04.parquet", trip(pulocationid=77))
-    command("backfill", str(tmp_path / "archive"))
+    command("backfill", "--archive-path", str(tmp_path / "archive"))
     command("gate")
     assert revenue() == [101.5]
 
+    site.warehouse.gold_metrics.retire()
+    command("repair", "--dry-run")
+    assert not site.warehouse.gold_metrics.exists()
+    command("compact")
+    command("repair")
+    assert revenue() == [101.5]
+
+    (tmp_path / "revised.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Pier,Core")
     capsys.readouterr()
+    command("compare-lookup", str(tmp_path / "revised.csv"))
     command("quarantine")
     command("inspect")
     command("preview", MARCH)
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("dropoff_before_pickup", "gold/taxi_metrics", "100.0"))
+    for text in ("Pier", "removed", "dropoff_before_pickup", "gold/taxi_metrics", "100.0"):
+        assert text in shown
 
-    main(["report", "monthly_revenue_trend", str(site.base), "--output", str(tmp_path / "trend")])
+    command("report", "monthly_revenue_trend", "--output", str(tmp_path / "trend"))
     assert pq.read_table(tmp_path / "trend")["total_revenue"].to_pylist() == [101.5]
+
+
+def test_a_report_runs_on_an_export(spark, awkward_export, capsys):
+    main(["report", "file_period_audit", "--export", awkward_export])
+    assert JANUARY in capsys.readouterr().out

@@ -20,7 +20,9 @@ NAN = float("nan")
 
 
 def evaluate(spark, expression, rows, **columns):
-    return [row[0] for row in local_frame(spark, rows, schema(**columns)).select(expression).collect()]
+    return [
+        row[0] for row in local_frame(spark, rows, schema(**columns)).select(expression).collect()
+    ]
 
 
 def half_up(value: Decimal) -> float:
@@ -31,7 +33,9 @@ def test_row_id_hashes_the_joined_text(spark):
     row = (7, datetime(2025, 3, 9, 2, 30, 0, 500000), -0.0, 1.5e7, 1e-4, None)
     columns = {"a": INT, "b": TIME, "c": DOUBLE, "d": DOUBLE, "e": DOUBLE, "f": TEXT}
     text = b"7||2025-03-09 02:30:00.5||-0.0||1.5E7||1.0E-4||NULL"
-    assert evaluate(spark, row_id(list(columns)), [row], **columns) == [hashlib.sha256(text).hexdigest()]
+    assert evaluate(spark, row_id(list(columns)), [row], **columns) == [
+        hashlib.sha256(text).hexdigest()
+    ]
 
 
 @pytest.mark.parametrize("pair", [[("a||b", "c"), ("a", "b||c")], [(None, "q"), ("NULL", "q")]])
@@ -42,7 +46,9 @@ def test_only_the_standard_id_confuses_these_rows(spark, pair):
 
 def test_fingerprint_sees_where_a_null_is_but_not_the_sign_of_zero(spark):
     rows = [(1.0, None), (None, 1.0), (0.0, NAN), (-0.0, NAN)]
-    left, right, zero, negative_zero = evaluate(spark, fingerprint(["x", "y"]), rows, x=DOUBLE, y=DOUBLE)
+    left, right, zero, negative_zero = evaluate(
+        spark, fingerprint(["x", "y"]), rows, x=DOUBLE, y=DOUBLE
+    )
     assert left != right
     assert zero == negative_zero
 
@@ -67,11 +73,17 @@ def test_wall_and_elapsed_seconds(spark, start, end, wall, elapsed):
 def test_tallies_agree_with_decimal_arithmetic_however_they_are_merged(spark):
     draw = random.Random(1)
     groups = {
-        group: [Decimal(draw.randint(-9999, 99999)).scaleb(-draw.choice([2, 2, 3, 7])) for _ in range(size)]
+        group: [
+            Decimal(draw.randint(-9999, 99999)).scaleb(-draw.choice([2, 2, 3, 7]))
+            for _ in range(size)
+        ]
         for group, size in enumerate([1, 2, 2, 4, 10, 50] * 100)
     }
-    rows = [(group, draw.randint(0, 2), float(v)) for group, values in groups.items() for v in values]
-    parts = local_frame(spark, rows, schema(group=INT, part=INT, value=DOUBLE)).groupBy("group", "part")
+    rows = [
+        (group, draw.randint(0, 2), float(v)) for group, values in groups.items() for v in values
+    ]
+    values = local_frame(spark, rows, schema(group=INT, part=INT, value=DOUBLE))
+    parts = values.groupBy("group", "part")
     merged = money.merge_tallies("tally")
     results = parts.agg(money.tally("value").alias("tally")).groupBy("group")
     for group, total, mean in results.agg(money.total(merged), money.mean(merged)).collect():
@@ -99,13 +111,19 @@ def test_tallies_of_odd_values(spark, values, total, mean):
 
 def test_single_amounts_round_half_away_from_zero(spark):
     amounts = [(1.005,), (-1.005,), (0.29,), (2.675,), (None,)]
-    assert evaluate(spark, money.to_cents(F.col("x")), amounts, x=DOUBLE) == [101, -101, 29, 268, None]
+    cents = evaluate(spark, money.to_cents(F.col("x")), amounts, x=DOUBLE)
+    assert cents == [101, -101, 29, 268, None]
 
 
 @pytest.mark.parametrize(
     "source, target, readable, unreadable",
     [
-        (TEXT, INT, {" 007 ": 7, "+1": 1, "-2": -2}, ["", "1.0", "1\t", "1\n", "1e3", "2147483648"]),
+        (
+            TEXT,
+            INT,
+            {" 007 ": 7, "+1": 1, "-2": -2},
+            ["", "1.0", "1\t", "1\n", "1e3", "2147483648"],
+        ),
         (DOUBLE, LONG, {2.9: 2, -2.9: -2}, [NAN, math.inf, 2.0**63, -1e19]),
         (LONG, INT, {5: 5}, [2**31]),
         (

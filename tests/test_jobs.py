@@ -1,4 +1,3 @@
-import shutil
 from datetime import date
 from itertools import count
 
@@ -14,21 +13,38 @@ from tests.lakes import Interrupted, LocalLake, interrupted_at_write
 from tests.support import FEBRUARY, JANUARY, MARCH, rows_of, trip
 
 DAY = date(2025, 4, 1)
-FIRST_GOLD = [("2025-01", "Quay", "Market", 1, 10.0, 2.0), ("2025-02", "Quay", "Market", 1, 10.0, 2.0)]
-MARCH_ROWS = [trip("2025-03-05 08:00"), trip("2025-02-27 08:00", trip_distance=2.01), trip(minutes=-1)]
+FIRST_GOLD = [
+    ("2025-01", "Quay", "Market", 1, 10.0, 2.0),
+    ("2025-02", "Quay", "Market", 1, 10.0, 2.0),
+]
+MARCH_ROWS = [
+    trip("2025-03-05 08:00"),
+    trip("2025-02-27 08:00", trip_distance=2.01),
+    trip(minutes=-1),
+]
+
+
+def deliver(site: LocalLake) -> LocalLake:
+    site.put_raw(JANUARY, trip(), trip(), trip(None), trip(total_amount=-10.0, pulocationid=9))
+    site.put_raw(FEBRUARY, trip("2025-02-10 08:00"))
+    return site
 
 
 @pytest.fixture
 def delivered(site) -> LocalLake:
-    site.put_raw(JANUARY, trip(), trip(), trip(None), trip(total_amount=-10.0, pulocationid=9))
-    site.put_raw(FEBRUARY, trip("2025-02-10 08:00"))
+    return deliver(site)
+
+
+@pytest.fixture(scope="module")
+def built_once(spark, tmp_path_factory) -> LocalLake:
+    site = deliver(LocalLake(spark, tmp_path_factory.mktemp("lake")))
+    run_stage(site.lake, "all")
     return site
 
 
 @pytest.fixture
-def built(delivered) -> LocalLake:
-    run_stage(delivered.lake, "all")
-    return delivered
+def built(built_once, tmp_path) -> LocalLake:
+    return built_once.copy_to(tmp_path / "moved lake [2]")
 
 
 def test_landing_keeps_raw_files_and_ignores_folders(delivered):
@@ -62,7 +78,10 @@ def test_the_queue_stage_replaces_raw_files_and_empties_the_queue(delivered):
     (delivered.queue / "uploads").mkdir()
     run_stage(delivered.lake, "queue")
     assert list(delivered.queue.iterdir()) == []
-    assert rows_of(inspection.folder_totals(delivered.lake.raw)) == [(JANUARY, 1, 7.0), (FEBRUARY, 1, 10.0)]
+    assert rows_of(inspection.folder_totals(delivered.lake.raw)) == [
+        (JANUARY, 1, 7.0),
+        (FEBRUARY, 1, 10.0),
+    ]
 
 
 def test_the_whole_flow_lands_first_and_reports_quality(delivered):
@@ -91,7 +110,8 @@ def test_separate_stages_and_reruns_store_the_same_rows(delivered):
     run_stage(delivered.lake, "all")
 
     assert delivered.contents() == contents
-    assert {name for name in files if files[name] & delivered.files(name)} == {"bronze_trips", "manifest"}
+    untouched = {name for name in files if files[name] & delivered.files(name)}
+    assert untouched == {"bronze_trips", "manifest"}
     sizes = rows_of(inspection.inventory(delivered.warehouse), "dataset", "row_count")
     assert dict(sizes) == {name: len(rows) for name, rows in contents.items()}
 
@@ -136,7 +156,8 @@ def test_a_load_opens_only_new_files_and_keeps_earlier_load_times(built):
     assert ingest.load_trips(built.warehouse, built.lake.raw) == [MARCH]
 
     lineage = inspection.load_lineage(built.warehouse, [MARCH])
-    assert set(rows_of(lineage, "source_file", "earlier_load_timestamp")) == earlier | {(MARCH, None)}
+    load_times = set(rows_of(lineage, "source_file", "earlier_load_timestamp"))
+    assert load_times == earlier | {(MARCH, None)}
     assert len({time for _, time in earlier}) == 1
     assert rows_of(inspection.load_integrity(built.warehouse)) == [
         (JANUARY, 3, 3, 1),
@@ -158,10 +179,14 @@ def test_an_update_rewrites_only_the_months_of_new_valid_trips(built):
     built.put_raw(MARCH, *MARCH_ROWS)
     ingest.load_trips(built.warehouse, built.lake.raw)
 
-    assert sorted(publish.catch_up(built.warehouse)) == ["2025-02-01 00:00:00", "2025-03-01 00:00:00"]
+    assert sorted(publish.catch_up(built.warehouse)) == [
+        "2025-02-01 00:00:00",
+        "2025-03-01 00:00:00",
+    ]
 
     assert silver_files < built.files("silver_trips")
-    assert [str(path)[:13] for path in gold_files & built.files("gold_metrics")] == ["month=2025-01"]
+    untouched = gold_files & built.files("gold_metrics")
+    assert [str(path)[:13] for path in untouched] == ["month=2025-01"]
     assert publish.catch_up(built.warehouse) == []
     publish.merge_into_silver(built.warehouse, [MARCH])
     updated = built.contents()
@@ -176,7 +201,9 @@ def test_a_new_lookup_restates_every_month(built, stages_before):
     for stage in stages_before:
         run_stage(built.lake, stage)
     run_update(built.lake)
-    assert built.gold() == [(month, "Harbour", None, 1, 10.0, 2.0) for month in ("2025-01", "2025-02")]
+    assert built.gold() == [
+        (month, "Harbour", None, 1, 10.0, 2.0) for month in ("2025-01", "2025-02")
+    ]
     assert (built.files("bronze_trips"), built.files("manifest")) == untouched
 
 
@@ -201,7 +228,12 @@ def test_a_reload_leaves_exactly_the_corrected_version(built):
 
     changes = corrections.reload_files(built.warehouse, built.lake.queue)
 
-    assert [change for (change,) in rows_of(changes, "change")] == ["deleted", "deleted", "inserted", "kept"]
+    assert [change for (change,) in rows_of(changes, "change")] == [
+        "deleted",
+        "deleted",
+        "inserted",
+        "kept",
+    ]
     assert rows_of(built.warehouse.trips().where("tpep_pickup_datetime IS NULL")) == kept
     assert built.gold() == [("2024-12", "Quay", "Market", 1, 10.0, 2.0), FIRST_GOLD[1]]
     processed = dict(rows_of(built.warehouse.manifest.read()))
@@ -247,14 +279,18 @@ def test_the_gate_holds_a_file_back_until_it_passes(built):
     built.set_lookup("1,North,Quay,Core", "3,East,Mill,Outer")
     ingest.load_lookup(built.warehouse, built.lake.raw)
     publish.catch_up(built.warehouse)
-    assert rows_of(ingest.load_passing_trips(built.warehouse, built.lake.raw), "accepted") == [(True,)]
+    verdicts = ingest.load_passing_trips(built.warehouse, built.lake.raw)
+    assert rows_of(verdicts, "accepted") == [(True,)]
     assert built.warehouse.rejected_files.read().count() == 0
 
 
 def test_quarantining_twice_adds_nothing(built):
     for _ in range(2):
         stored = checks.quarantine_invalid_trips(built.warehouse, built.warehouse.trips())
-        assert rows_of(stored, "reason", "rules_broken") == [("missing_pickup", 2), ("negative_amount", 1)]
+        assert rows_of(stored, "reason", "rules_broken") == [
+            ("missing_pickup", 2),
+            ("negative_amount", 1),
+        ]
 
 
 def test_a_set_of_names_starts_one_run(built):
@@ -264,7 +300,9 @@ def test_a_set_of_names_starts_one_run(built):
         built.put_queued(MARCH, *MARCH_ROWS)
         built.put_queued(JANUARY, trip())
         assert polling.poll_queue(built.lake, DAY) == expected_key
-    assert rows_of(polling.run_log(built.warehouse)) == [(DAY, f"{JANUARY}|{MARCH}", 1, 1, 3, 7, 1, 1, 1, 3)]
+    assert rows_of(polling.run_log(built.warehouse)) == [
+        (DAY, f"{JANUARY}|{MARCH}", 1, 1, 3, 7, 1, 1, 1, 3)
+    ]
 
 
 def poll_with_a_new_lookup(site: LocalLake) -> None:
@@ -277,26 +315,25 @@ def poll_with_a_new_lookup(site: LocalLake) -> None:
     [
         pytest.param(lambda site: run_update(site.lake), id="update"),
         pytest.param(poll_with_a_new_lookup, id="poll"),
-        pytest.param(lambda site: corrections.withdraw_file(site.warehouse, JANUARY), id="withdraw"),
-        pytest.param(lambda site: corrections.reload_files(site.warehouse, site.lake.queue), id="reload"),
+        pytest.param(
+            lambda site: corrections.withdraw_file(site.warehouse, JANUARY), id="withdraw"
+        ),
+        pytest.param(
+            lambda site: corrections.reload_files(site.warehouse, site.lake.queue), id="reload"
+        ),
     ],
 )
-def test_a_job_interrupted_at_any_write_finishes_when_started_again(spark, built, tmp_path, job):
+def test_a_job_interrupted_at_any_write_finishes_when_started_again(built, tmp_path, job):
     built.put_queued(MARCH, *MARCH_ROWS)
     built.put_queued(JANUARY, trip(None), trip("2025-02-01 00:00"))
 
-    def copy(name: str) -> LocalLake:
-        site = LocalLake(spark, tmp_path / name)
-        shutil.copytree(built.root, site.root, dirs_exist_ok=True)
-        return site
-
-    undisturbed = copy("undisturbed")
+    undisturbed = built.copy_to(tmp_path / "undisturbed")
     job(undisturbed)
     expected = undisturbed.contents()
     assert expected != built.contents()
 
     for number in count():
-        site = copy(f"stopped-{number}")
+        site = built.copy_to(tmp_path / f"stopped-{number}")
         try:
             with interrupted_at_write(number):
                 job(site)

@@ -29,8 +29,13 @@ def solved_ranks(flows: list[tuple]) -> list[tuple]:
     pickups = trips.sum(axis=1)
     trips[pickups == 0] = 1
     moves = (trips / trips.sum(axis=1, keepdims=True)).T
-    scores = np.linalg.solve(np.eye(len(places)) - 0.85 * moves, np.full(len(places), 0.15 / len(places)))
-    return [(place, out, pytest.approx(score, rel=1e-4)) for place, out, score in zip(places, pickups, scores)]
+    scores = np.linalg.solve(
+        np.eye(len(places)) - 0.85 * moves, np.full(len(places), 0.15 / len(places))
+    )
+    return [
+        (place, out, pytest.approx(score, rel=1e-4))
+        for place, out, score in zip(places, pickups, scores)
+    ]
 
 
 def modularity(flows: list[tuple], group_of: dict) -> float:
@@ -44,7 +49,9 @@ def modularity(flows: list[tuple], group_of: dict) -> float:
 
 
 def test_ranks_solve_the_linear_system(spark, export):
-    assert rows_of(queries.zone_flow_rank(spark, export)) == solved_ranks(layer_rows(ROUTE_COUNTS, export))
+    assert rows_of(queries.zone_flow_rank(spark, export)) == solved_ranks(
+        layer_rows(ROUTE_COUNTS, export)
+    )
 
 
 def test_ranks_converge_with_dead_ends_traps_and_a_shuttle(spark):
@@ -67,7 +74,11 @@ def test_catchments_span_long_chains_and_long_loops(spark):
     loop = [(100 + stop, 100 + (stop + 1) % 24, 2) for stop in range(24)]
     tie = [(50, 110, 3), (50, 200, 3), (300, 300, 9)]
     found = catchments(local_frame(spark, chain + loop + tie, FLOWS))
-    assert Counter(rows_of(found, "catchment_id", "catchment_size")) == {(0, 41): 41, (50, 25): 25, (200, 1): 1}
+    assert Counter(rows_of(found, "catchment_id", "catchment_size")) == {
+        (0, 41): 41,
+        (50, 25): 25,
+        (200, 1): 1,
+    }
 
 
 def test_communities_are_at_least_as_good_as_boroughs(spark, export):
@@ -77,13 +88,17 @@ def test_communities_are_at_least_as_good_as_boroughs(spark, export):
     by_borough = modularity(flows, {row.locationid: row.borough for row in found})
     assert modularity(flows, community) >= max(0, 0.95 * by_borough)
     for row in found:
-        assert row.community_id == min(place for place in community if community[place] == row.community_id)
+        assert row.community_id == min(
+            place for place in community if community[place] == row.community_id
+        )
         assert row.trip_ends == sum(n for a, b, n in flows if a != b and row.locationid in (a, b))
 
 
 @pytest.mark.parametrize("links_per_block", [1_000_000, 100])
 def test_planted_communities_are_found_in_one_block_or_many(spark, links_per_block):
-    cliques = [(a, b, 5) for first in (0, 10, 20, 30) for a, b in permutations(range(first, first + 10), 2)]
+    cliques = [
+        (a, b, 5) for first in (0, 10, 20, 30) for a, b in permutations(range(first, first + 10), 2)
+    ]
     flows = cliques + [(9, 10, 1), (19, 20, 1), (29, 30, 1)]
     random.Random(links_per_block).shuffle(flows)
     found = communities(local_frame(spark, flows, FLOWS), links_per_block)
@@ -100,6 +115,8 @@ def test_balancing_equals_ten_plain_passes(spark, export):
             goals[flow[end]] += flow[2]
         for flow, cell in zip(base, cells):
             sums[flow[end]] += cell
-        cells = [cell and cell * goals[flow[end]] / sums[flow[end]] for flow, cell in zip(base, cells)]
+        cells = [
+            cell and cell * goals[flow[end]] / sums[flow[end]] for flow, cell in zip(base, cells)
+        ]
     expected = [(*flow, pytest.approx(cell, rel=1e-9)) for flow, cell in zip(base, cells)]
     assert rows_of(queries.route_matrix_balancing(spark, export)) == expected

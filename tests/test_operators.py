@@ -25,7 +25,8 @@ def test_repeats_collapse_within_a_file_but_not_across_files(spark):
 
 def test_bronze_keeps_the_sign_of_zero(spark):
     rows = trips_frame(spark, [trip(tip_amount=zero) for zero in (0.0, -0.0, -0.0)])
-    assert sorted(str(row.tip_amount) for row in identified_trips(rows).collect()) == ["-0.0", "0.0"]
+    tips = [str(row.tip_amount) for row in identified_trips(rows).collect()]
+    assert sorted(tips) == ["-0.0", "0.0"]
 
 
 def test_bronze_keeps_one_of_two_rows_that_share_an_id(spark):
@@ -36,7 +37,12 @@ def test_bronze_keeps_one_of_two_rows_that_share_an_id(spark):
 
 
 def test_lookup_cleaning(spark):
-    records = [("007", " a ", "b\t", "  "), (" 7", "a", "b\t ", ""), ("x", "c", None, "N/A"), (None,) * 4]
+    records = [
+        ("007", " a ", "b\t", "  "),
+        (" 7", "a", "b\t ", ""),
+        ("x", "c", None, "N/A"),
+        (None,) * 4,
+    ]
     cleaned = clean_zones(local_frame(spark, records, LOOKUP))
     assert rows_of(cleaned) == [(None, "c", None, "N/A"), (7, "a", "b\t", "")]
 
@@ -65,8 +71,11 @@ def test_gold_merges_shared_names_multiplies_conflicts_and_keeps_unknown_ids(spa
 
 def test_a_counter_fails_from_its_threshold_on(spark):
     swapped = [trip(minutes=-1, vendorid=n) for n in range(100)]
-    bronze = identified_trips(trips_frame(spark, swapped + [trip(dolocationid=9, total_amount=-1.0)]))
-    assert rows_of(quality_counters(bronze, clean_trips(bronze), zones_frame(spark, [(1, None)]))) == [
+    bronze = identified_trips(
+        trips_frame(spark, swapped + [trip(dolocationid=9, total_amount=-1.0)])
+    )
+    counters = quality_counters(bronze, clean_trips(bronze), zones_frame(spark, [(1, None)]))
+    assert rows_of(counters) == [
         ("invalid_records_silver", 101, "< 200000", True),
         ("invalid_time_records", 100, "< 100", False),
         ("missing_location_lookup", 0, "0", True),
@@ -76,7 +85,8 @@ def test_a_counter_fails_from_its_threshold_on(spark):
 
 def test_schema_check_reports_every_kind_of_violation(spark):
     stored = local_frame(spark, [(None, 1, "x")], schema(at=TIME, size=LONG, note=TEXT))
-    assert rows_of(schema_check(stored, {"at": "timestamp", "size": "integer", "id": "string"})) == [
+    declared = {"at": "timestamp", "size": "integer", "id": "string"}
+    assert rows_of(schema_check(stored, declared)) == [
         ("at", "timestamp", "timestamp", "ok", 1),
         ("id", "string", None, "missing", None),
         ("note", None, "string", "undeclared", 0),
@@ -86,8 +96,12 @@ def test_schema_check_reports_every_kind_of_violation(spark):
 
 def test_exact_percentiles_are_positions_in_the_sorted_values(spark):
     draw = random.Random(2)
-    groups = {size: sorted(draw.randint(0, 20) for _ in range(size)) for size in (1, 2, 3, 4, 100, 101)}
-    rows = local_frame(spark, [(k, v) for k, vs in groups.items() for v in vs], schema(k=INT, v=INT))
+    groups = {
+        size: sorted(draw.randint(0, 20) for _ in range(size)) for size in (1, 2, 3, 4, 100, 101)
+    }
+    rows = local_frame(
+        spark, [(k, v) for k, vs in groups.items() for v in vs], schema(k=INT, v=INT)
+    )
     percents = {"low": 1, "middle": 50, "high": 99, "top": 100}
     assert rows_of(exact_percentiles(rows, ["k"], F.col("v"), percents)) == [
         (size, size, *[values[math.ceil(p * size / 100) - 1] for p in percents.values()])
@@ -108,11 +122,14 @@ def test_spells_do_not_depend_on_how_they_were_merged_before(spark):
     draw, gap = random.Random(3), timedelta(minutes=15)
     rows = [
         trip(
-            datetime(2025, 3, 9) + timedelta(minutes=5 * draw.randint(0, 200), microseconds=draw.randint(0, 1)),
+            datetime(2025, 3, 9)
+            + timedelta(minutes=5 * draw.randint(0, 200), microseconds=draw.randint(0, 1)),
             pulocationid=draw.choice([1, 2, None]),
             source_file=draw.choice("abc"),
         )
         for _ in range(250)
     ]
-    per_file = merge_spells(minute_spells(trips_frame(spark, rows), "source_file"), gap, "source_file")
+    per_file = merge_spells(
+        minute_spells(trips_frame(spark, rows), "source_file"), gap, "source_file"
+    )
     assert rows_of(merge_spells(per_file, gap)) == spells_by_walking(rows, gap)

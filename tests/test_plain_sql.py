@@ -10,7 +10,9 @@ from farelake.reports import REPORTS
 from tests.support import assert_matches_sql
 
 PACKAGES = {name: report.__module__.rpartition(".")[0] for name, report in REPORTS.items()}
-STATED = [name for name, package in PACKAGES.items() if files(package).joinpath(f"{name}.sql").is_file()]
+STATED = [
+    name for name, package in PACKAGES.items() if files(package).joinpath(f"{name}.sql").is_file()
+]
 
 
 @pytest.mark.parametrize("name", STATED)

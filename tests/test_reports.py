@@ -1,6 +1,5 @@
-"""What holds for all reports: they cope with no trips, run on a warehouse, and have sound plans."""
+"""What holds for all reports: they cope with no trips, run on a lake, and have sound plans."""
 
-import inspect
 import re
 import shutil
 from pathlib import Path
@@ -8,21 +7,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from farelake.operators.bronze import identified_lookup, identified_trips, stamped
 from farelake.operators.gold import gold_from_silver
 from farelake.operators.silver import clean_trips
 from farelake.plain_sql import plain_sql
 from farelake.plans import publish
+from farelake.plans.stages import load_bronze
 from farelake.reports import REPORTS
-from farelake.sources.exports import Export
-from farelake.sources.paths import LakePath
+from farelake.sources.inputs import open_source
+from farelake.sources.lake import Lake
 from farelake.sources.warehouse import Warehouse
+from tests.lakes import deliver_export
 from tests.support import assert_matches_sql
 from tests.test_plain_sql import PACKAGES, STATED
 
 ROWS_WITHOUT_TRIPS = {"quality_report": 4, "product_schema_check": 22, "borough_flow_subtotals": 1}
 NEED_TRAINING_TRIPS = {"trip_duration_model", "cash_payment_model"}
-ON_A_WAREHOUSE = [name for name in STATED if "open_source" in inspect.getsource(REPORTS[name])]
 
 
 @pytest.fixture(scope="module")
@@ -35,14 +34,16 @@ def empty_export(awkward_export, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def warehouse(spark, awkward_export, tmp_path_factory) -> Warehouse:
-    export = Export(spark, awkward_export)
-    built = Warehouse(LakePath(spark, tmp_path_factory.mktemp("warehouse")))
-    built.bronze_trips.replace(stamped(identified_trips(export.trips())))
-    built.bronze_lookup.replace(stamped(identified_lookup(export.table("zone_lookup"))))
-    for stage in (publish.rebuild_silver_lookup, publish.rebuild_silver_trips, publish.rebuild_gold):
-        stage(built)
-    return built
+def lake(spark, awkward_export, tmp_path_factory) -> Lake:
+    delivered = deliver_export(spark, Path(awkward_export), tmp_path_factory.mktemp("lake"))
+    load_bronze(delivered)
+    publish.rebuild_all(delivered.warehouse)
+    return delivered
+
+
+@pytest.fixture
+def warehouse(lake) -> Warehouse:
+    return lake.warehouse
 
 
 @pytest.fixture
@@ -59,14 +60,15 @@ def test_empty_tables_give_an_empty_report(spark, empty_export, name):
     assert len(REPORTS[name](spark, empty_export).collect()) == ROWS_WITHOUT_TRIPS.get(name, 0)
 
 
-@pytest.mark.parametrize("name", ON_A_WAREHOUSE)
-def test_a_warehouse_gives_the_report_of_its_distinct_rows(spark, warehouse, awkward_export, plan_of, name):
-    report = REPORTS[name](spark, warehouse.base.uri)
-    statement = plain_sql(PACKAGES[name], name)
-    if name == "trip_column_profile":
-        statement = statement.replace("FROM raw_trips", "FROM (SELECT DISTINCT * FROM raw_trips)")
+@pytest.mark.parametrize("name", STATED)
+def test_a_lake_gives_the_same_report_as_its_export(spark, lake, awkward_export, plan_of, name):
+    report = REPORTS[name](spark, lake)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(report))
-    assert assert_matches_sql(report, statement, awkward_export)
+    assert assert_matches_sql(report, plain_sql(PACKAGES[name], name), awkward_export)
+
+
+def test_a_folder_with_a_warehouse_is_opened_as_a_lake(spark, lake):
+    assert "raw_trip_id" in open_source(spark, lake.raw.parent.uri).trips().columns
 
 
 def test_cleaning_stored_bronze_needs_no_shuffle(warehouse, plan_of):

@@ -30,7 +30,10 @@ def test_distinct_counts_are_within_five_percent(spark, export):
 def test_sketches_of_separate_loads_merge(spark):
     loads = [[trip(), trip(vendorid=2, pulocationid=None)], [trip(source_file="other"), trip(None)]]
     first, second = (distinct.sketch_months(trips_frame(spark, rows)) for rows in loads)
-    assert rows_of(distinct.estimate_distinct(first.union(second))) == [("2025-01", 3, 2, 1), ("all", 3, 2, 1)]
+    assert rows_of(distinct.estimate_distinct(first.union(second))) == [
+        ("2025-01", 3, 2, 1),
+        ("all", 3, 2, 1),
+    ]
 
 
 def test_quantiles_hold_a_position_close_to_the_exact_one(spark, export):
@@ -56,7 +59,10 @@ def test_quantiles_hold_a_position_close_to_the_exact_one(spark, export):
 def test_quantiles_skip_nan_and_measures_without_values(spark):
     rows = [trip(total_amount=None, trip_distance=miles) for miles in (1.0, float("nan"))]
     found = monthly_quantiles(trips_frame(spark, rows), percents=(99,))
-    assert rows_of(found, "measure", "value_count", "estimate") == [("minutes", 2, 10), ("trip_distance", 1, 1)]
+    assert rows_of(found, "measure", "value_count", "estimate") == [
+        ("minutes", 2, 10),
+        ("trip_distance", 1, 1),
+    ]
 
 
 def test_the_screen_misses_nothing_and_raises_few_alarms(spark, export):
@@ -71,7 +77,9 @@ def test_the_screen_misses_nothing_and_raises_few_alarms(spark, export):
             trips="FROM queued_trips",
         )
     )
-    answers = dict(rows_of(queries.approx_resent_trip_screen(spark, export), "raw_trip_id", "maybe_resent"))
+    answers = dict(
+        rows_of(queries.approx_resent_trip_screen(spark, export), "raw_trip_id", "maybe_resent")
+    )
     others = [answers[key] for key in resent if not resent[key]]
     assert answers.keys() == resent.keys()
     assert 0 < len(others) < len(resent)
@@ -86,5 +94,7 @@ def test_the_filter_is_much_smaller_than_the_history(spark, sample_export, tmp_p
 
 
 def test_an_empty_history_has_seen_nothing(spark):
-    screened = membership.screen(trips_frame(spark, [trip()]), membership.build_filter(trips_frame(spark, [])))
+    screened = membership.screen(
+        trips_frame(spark, [trip()]), membership.build_filter(trips_frame(spark, []))
+    )
     assert rows_of(screened, "maybe_resent") == [(False,)]

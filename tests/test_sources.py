@@ -15,7 +15,17 @@ from farelake.sources.paths import LakePath
 from farelake.sources.queries import trip_file_preview
 from farelake.sources.trip_files import TripFolder
 from tests.awkward import RAW_FILES
-from tests.support import FEBRUARY, JANUARY, MARCH, data_files, layer_rows, rows_of, trip
+from tests.lakes import Interrupted, interrupted_at_move
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    data_files,
+    layer_rows,
+    rows_of,
+    trip,
+    write_parquet,
+)
 
 COLUMNS = schema(month=TIME, value=INT)
 JAN, FEB = datetime(2025, 1, 1), datetime(2025, 2, 1)
@@ -53,6 +63,32 @@ def test_a_failed_write_leaves_the_stored_rows(spark, dataset, write):
     assert rows_of(dataset.read()) == [(JAN, 1)]
 
 
+@pytest.mark.parametrize("renames_done, survivor", [(0, (JAN, 1)), (1, (FEB, 2))])
+def test_a_stopped_replacement_leaves_one_whole_version(spark, tmp_path, renames_done, survivor):
+    dataset = Dataset(LakePath(spark, tmp_path / "data"), COLUMNS)
+    dataset.replace(local_frame(spark, [(JAN, 1)], COLUMNS))
+    with interrupted_at_move(renames_done), pytest.raises(Interrupted):
+        dataset.replace(local_frame(spark, [(FEB, 2)], COLUMNS))
+    assert rows_of(dataset.read()) == [survivor]
+    dataset.replace(local_frame(spark, [(None, 3)], COLUMNS))
+    assert rows_of(dataset.read()) == [(None, 3)]
+
+
+def test_an_append_does_not_commit_what_a_dead_job_left(spark, monthly, tmp_path):
+    # Where a finished task's file waits for its job to commit; made up for this test.
+    waiting = tmp_path / "data/_temporary/0/task_1_0001_m_000000" / monthly.partitions()[None]
+    write_parquet(waiting / "part-0.parquet", [{"value": 4}], schema(value=INT))
+    monthly.append(local_frame(spark, [(None, 4)], COLUMNS))
+    assert rows_of(monthly.read(), "value") == [(1,), (2,), (3,), (4,)]
+
+
+def test_scattered_rows_of_many_partitions_give_one_file_each(spark, tmp_path):
+    dataset = Dataset(LakePath(spark, tmp_path / "data"), COLUMNS, "month")
+    rows = local_frame(spark, [(datetime(2025, 1 + n % 12, 1), n) for n in range(120)], COLUMNS)
+    dataset.replace_partitions(rows.repartition(4), partition_values(rows, F.col("month")))
+    assert len(data_files(tmp_path / "data")) == 12
+
+
 def test_an_emptied_dataset_stays_plain_parquet_and_can_be_filled_again(spark, dataset, tmp_path):
     dataset.replace(local_frame(spark, [(JAN, 1)], COLUMNS))
     dataset.replace(dataset.empty())
@@ -90,7 +126,9 @@ def test_rows_carry_the_bare_name_of_their_file(site):
     ignored = ["Yellow_tripdata_1.parquet", "yellow_tripdata_1.parquet.tmp", "shuttle.parquet"]
     for name in RAW_FILES + ignored:
         site.put_raw(name, trip())
-    assert rows_of(TripFolder(site.lake.raw).read(), "source_file") == [(n,) for n in sorted(RAW_FILES)]
+    assert rows_of(TripFolder(site.lake.raw).read(), "source_file") == [
+        (n,) for n in sorted(RAW_FILES)
+    ]
 
 
 def test_a_folder_of_parts_is_one_file_once_it_is_complete(site):
