@@ -37,7 +37,8 @@ def forecast_demand(trips: DataFrame, start: date, days: int = 28) -> DataFrame:
     weekly = _extrapolate(city.sum(axis=1), math.ceil(days / _WEEK))
     city_pattern = (city.sum(axis=0) + 1) / (city.sum() + _WEEK)
 
-    weight = F.col("count") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_WEEKS)
+    faded = F.col("count") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_WEEKS)
+    weight = F.when(F.col("age") < len(city), faded).otherwise(0)
     by_weekday = [F.sum(F.when(F.col("weekday") == d, weight).otherwise(0)) for d in range(_WEEK)]
     places = history.groupBy("pulocationid").agg(
         F.sum(weight).alias("weight"), F.array(by_weekday).alias("by_weekday")
@@ -63,14 +64,16 @@ def forecast_demand(trips: DataFrame, start: date, days: int = 28) -> DataFrame:
 def _city_by_week_and_weekday(history: DataFrame) -> np.ndarray:
     """The city's trips on each of the last 728 days at most, one row per week, oldest first.
 
-    Weeks from before the records really begin hold only stray trips and are cut off.
+    Weeks from before the records really begin hold only stray trips and are cut off. So is the
+    week in which they begin, which would count some weekdays once more than the others.
     """
     city = np.zeros((_SEASON_WEEKS, _WEEK))
     recent = history.where(F.col("age") < _SEASON_WEEKS).groupBy("age", "weekday").sum("count")
     for age, weekday, count in recent.collect():
         city[-1 - age, weekday] = count
     totals = city.sum(axis=1)
-    return city[np.argmax(totals > totals[-4:].mean() / 2) :]
+    first = np.argmax(totals > totals[-4:].mean() / 2)
+    return city[min(first + 1, _SEASON_WEEKS - 1) :]
 
 
 def _extrapolate(totals: np.ndarray, weeks: int) -> np.ndarray:

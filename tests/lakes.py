@@ -60,11 +60,12 @@ class LocalLake:
         return [(f"{month:%Y-%m}", *rest) for month, *rest in rows]
 
     def contents(self) -> dict[str, list[tuple]]:
-        """The rows of every layer, load times aside."""
-        layers = self.warehouse.layers().items()
-        return {
-            name: rows_of(d.read().drop("load_timestamp", "processed_at")) for name, d in layers
-        }
+        """The rows of every layer, load times aside. NaN is given as text, to equal itself."""
+        contents = {}
+        for name, dataset in self.warehouse.layers().items():
+            rows = rows_of(dataset.read().drop("load_timestamp", "processed_at"))
+            contents[name] = [tuple("NaN" if x != x else x for x in row) for row in rows]
+        return contents
 
 
 def deliver_export(spark: SparkSession, export: Path, root: Path) -> Lake:

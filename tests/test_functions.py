@@ -106,7 +106,7 @@ def test_tallies_agree_with_decimal_arithmetic_however_they_are_merged(spark):
 def test_tallies_of_odd_values(spark, values, total, mean):
     both = F.array(money.total_or_null(money.tally("x")), money.mean(money.tally("x")))
     [found] = evaluate(spark, both, [(value,) for value in values], x=DOUBLE)
-    assert found == pytest.approx([total, mean], rel=1e-15, nan_ok=True)
+    assert found == [x and pytest.approx(x, rel=1e-15, nan_ok=True) for x in (total, mean)]
 
 
 def test_single_amounts_round_half_away_from_zero(spark):
