@@ -75,7 +75,7 @@ def _backfill(options: Namespace) -> None:
     lake = _lake(options)
     ingest.load_archive(lake.warehouse, lake.archive)
     publish.catch_up(lake.warehouse)
-    report_quality(lake.warehouse)
+    report_quality(checks.running_quality(lake.warehouse))
 
 
 def _reload(options: Namespace) -> None:

@@ -7,6 +7,8 @@ shift it around clock changes. Nothing here goes through a zone unless it is giv
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_BEFORE_1970 = 62_135_596_800
+
 
 def month_start(time: Column) -> Column:
     """Midnight on the first day of the time's month."""
@@ -38,5 +40,10 @@ def elapsed_seconds(start: Column, end: Column, zone: str) -> Column:
 
     A skipped or repeated local time takes the offset in force before the clocks changed.
     """
-    start, end = (F.convert_timezone(F.lit(zone), F.lit("UTC"), time) for time in (start, end))
-    return seconds_between(start, end)
+    return _instant(end, zone) - _instant(start, zone)
+
+
+def _instant(time: Column, zone: str) -> Column:
+    """Unix seconds of a local time. Unlike `convert_timezone`, this looks the zone up only once."""
+    as_if_utc = F.timestamp_seconds(whole_seconds(time) - _SECONDS_BEFORE_1970)
+    return F.unix_seconds(F.to_utc_timestamp(as_if_utc, zone))

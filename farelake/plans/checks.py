@@ -5,23 +5,51 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.quality import quality_counters, schema_check
+from farelake.operators import quality
 from farelake.operators.silver import invalid_trips
+from farelake.plans import manifest
 from farelake.product import DECLARED_SCHEMAS
+from farelake.schemas import MANIFEST
 from farelake.sources.warehouse import Warehouse
 
 
 def check_quality(warehouse: Warehouse) -> DataFrame:
     """The four quality counters, each judged against its declared threshold."""
-    return quality_counters(warehouse.trips(), warehouse.silver_trips.read(), warehouse.zones())
+    bronze, silver = warehouse.trips(), warehouse.silver_trips.read()
+    return quality.quality_counters(bronze, silver, warehouse.zones())
+
+
+def running_quality(warehouse: Warehouse) -> DataFrame:
+    """Like `check_quality` on a warehouse that is up to date, but reading only its new files."""
+    _count_new_files(warehouse)
+    return quality.verdicts(quality.add_up_locations(counted_faults(warehouse), warehouse.zones()))
+
+
+def counted_faults(warehouse: Warehouse) -> DataFrame:
+    """The stored rows and faults of each loaded file, per pickup location.
+
+    Counts belong to a manifest entry, so those of a reloaded or withdrawn file no longer apply.
+    """
+    entries = manifest.current_entries(warehouse)
+    return warehouse.fault_counts.read_or_empty().join(entries, MANIFEST.names, "left_semi")
+
+
+def _count_new_files(warehouse: Warehouse) -> None:
+    stored = warehouse.fault_counts
+    entries = manifest.current_entries(warehouse)
+    uncounted = entries.join(stored.read_or_empty(), MANIFEST.names, "left_anti")
+    if names := warehouse.bronze_trips.partitions().keys() & manifest.file_names(uncounted):
+        counts = quality.fault_counts(warehouse.bronze_trips.read(names))
+        # A file's counts share one Parquet file, so they appear all at once or not at all.
+        stored.append(counts.join(entries, "source_file").repartition("source_file"))
 
 
 def check_schemas(warehouse: Warehouse) -> DataFrame:
     """The published datasets' columns as their files have them, against the declared ones."""
     findings = []
     for name, declared in DECLARED_SCHEMAS.items():
-        stored = warehouse.layers()[name].read_as_stored()
-        findings.append(schema_check(stored, declared).select(F.lit(name).alias("dataset"), "*"))
+        columns = quality.schema_check(warehouse.layers()[name].read_as_stored(), declared)
+        findings.append(columns.select(F.lit(name).alias("dataset"), "*"))
     return reduce(DataFrame.unionByName, findings)
 
 

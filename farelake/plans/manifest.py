@@ -29,12 +29,16 @@ def pending_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
     return file_names(files)
 
 
+def current_entries(warehouse: Warehouse) -> DataFrame:
+    """The entries of the files that were loaded and have not been withdrawn."""
+    withdrawn = warehouse.withdrawn_files.read_or_empty()
+    return warehouse.manifest.read_or_empty().join(withdrawn, "source_file", "left_anti")
+
+
 def listed_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
-    """Those of the names that were loaded and have not been withdrawn."""
+    """Those of the names that have a current entry."""
     files = file_frame(warehouse.spark, names)
-    loaded = files.join(warehouse.manifest.read_or_empty(), "source_file", "left_semi")
-    withdrawn = warehouse.withdrawn_files.read_or_empty()
-    return file_names(loaded.join(withdrawn, "source_file", "left_anti"))
+    return file_names(files.join(current_entries(warehouse), "source_file", "left_semi"))
 
 
 def register(warehouse: Warehouse, pending: Collection[str]) -> None:

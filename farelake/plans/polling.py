@@ -4,12 +4,14 @@ A run is logged twice: before it moves a file, and when it is finished. A run th
 already emptied the queue, so the log is what makes the next poll finish it.
 """
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from farelake.plans.checks import counted_faults
 from farelake.plans.landing import Outcomes, named, plan_landing
 from farelake.plans.stages import run_update
 from farelake.product import THRESHOLDS
@@ -69,7 +71,8 @@ def _finish(lake: Lake, poll_date: date, key: str, plan: Outcomes) -> None:
     warehouse = lake.warehouse
     counters = {row.metric: row.value for row in run_update(lake, plan)}
     landed, discarded = named(plan, "landed"), named(plan, "discarded")
-    added = F.count_if(F.col("source_file").isin(landed))
-    sizes = warehouse.trips().agg(added, F.count("*")).first()
-    entry = (poll_date, key, len(landed), len(discarded), *sizes, *map(counters.get, THRESHOLDS))
+    is_landed = F.col("source_file").isin(landed)
+    rows = Counter(dict(counted_faults(warehouse).groupBy(is_landed).sum("trip_rows").collect()))
+    sizes = (len(landed), len(discarded), rows[True], rows.total())
+    entry = (poll_date, key, *sizes, *map(counters.get, THRESHOLDS))
     _finished(warehouse).append(local_frame(warehouse.spark, [entry], _FINISHED))

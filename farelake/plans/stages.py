@@ -2,12 +2,11 @@
 
 import logging
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from farelake.plans import ingest, landing, publish
-from farelake.plans.checks import check_quality
+from farelake.plans.checks import check_quality, running_quality
 from farelake.sources.lake import Lake
-from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,23 +31,23 @@ def run_stage(lake: Lake, stage: str) -> list[Row]:
         case "gold":
             publish.rebuild_gold(warehouse)
         case "quality":
-            return report_quality(warehouse)
+            return report_quality(check_quality(warehouse))
         case "all":
             landing.land_new_files(lake.queue, lake.raw)
             load_bronze(lake)
             publish.rebuild_all(warehouse)
-            return report_quality(warehouse)
+            return report_quality(check_quality(warehouse))
         case _:
             raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
     return []
 
 
 def run_update(lake: Lake, plan: landing.Outcomes | None = None) -> list[Row]:
-    """The stage `all` for a large warehouse: the same result, rewriting only what has changed."""
+    """The stage `all` for a large warehouse: the same result, touching only what has changed."""
     landing.land_new_files(lake.queue, lake.raw, plan)
     load_bronze(lake)
     publish.catch_up(lake.warehouse)
-    return report_quality(lake.warehouse)
+    return report_quality(running_quality(lake.warehouse))
 
 
 def load_bronze(lake: Lake) -> list[str]:
@@ -57,9 +56,9 @@ def load_bronze(lake: Lake) -> list[str]:
     return ingest.load_trips(lake.warehouse, lake.raw)
 
 
-def report_quality(warehouse: Warehouse) -> list[Row]:
+def report_quality(verdicts: DataFrame) -> list[Row]:
     """Log and return the four quality counters. A missed threshold is a warning, not a failure."""
-    counters = check_quality(warehouse).collect()
+    counters = verdicts.collect()
     for row in counters:
         level = logging.INFO if row.passed else logging.WARNING
         log.log(level, "quality: %s is %d, expected %s", row.metric, row.value, row.threshold)

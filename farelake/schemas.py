@@ -85,6 +85,14 @@ GOLD = schema(
 )
 
 MANIFEST = schema(source_file=TEXT, processed_at=TIME)
+FAULT_COUNTS = schema(
+    MANIFEST,
+    pulocationid=INT,
+    trip_rows=LONG,
+    invalid_time_records=LONG,
+    negative_values=LONG,
+    invalid_records_silver=LONG,
+)
 ARRIVAL = schema(file_name=TEXT, arrived_at=TIME)
 
 PICKUP = "tpep_pickup_datetime"

@@ -49,6 +49,7 @@ class Warehouse:
         self.gold_metrics = layer("gold_metrics", schemas.GOLD, "gold_record_id", "month")
 
         self.published_files = ledger("published_files", schemas.MANIFEST)
+        self.fault_counts = ledger("fault_counts", schemas.FAULT_COUNTS)
         self.withdrawn_files = ledger("withdrawn_files", schema(source_file=TEXT, since=TIME))
         self.months_in_rewrite = ledger("months_in_rewrite", schema(month=TEXT))
 

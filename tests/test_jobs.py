@@ -12,6 +12,9 @@ from farelake.sources.datasets import MissingDataset
 from tests.lakes import Interrupted, LocalLake, interrupted_at_write
 from tests.support import FEBRUARY, JANUARY, MARCH, rows_of, trip
 
+# Deliberately corrupt bytes, made up for these tests. A job that opens them fails.
+CORRUPT = b"this is not a Parquet file"
+
 DAY = date(2025, 4, 1)
 FIRST_GOLD = [
     ("2025-01", "Quay", "Market", 1, 10.0, 2.0),
@@ -129,8 +132,7 @@ def test_an_unknown_stage_is_refused(site, stage):
 
 
 def test_an_unreadable_file_stops_the_run_and_harms_nothing(built):
-    # Deliberately corrupt bytes, made up for this test.
-    (built.queue / MARCH).write_bytes(b"this is not a Parquet file")
+    (built.queue / MARCH).write_bytes(CORRUPT)
     contents, gold_files = built.contents(), built.files("gold_metrics")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         run_stage(built.lake, "all")
@@ -150,7 +152,7 @@ def test_a_lake_without_trips_publishes_empty_layers(site):
 
 def test_a_load_opens_only_new_files_and_keeps_earlier_load_times(built):
     earlier = set(rows_of(built.warehouse.trips(), "source_file", "load_timestamp"))
-    (built.raw / JANUARY).write_bytes(b"would fail if it were opened")
+    (built.raw / JANUARY).write_bytes(CORRUPT)
     built.put_raw(MARCH, *MARCH_ROWS)
 
     assert ingest.load_trips(built.warehouse, built.lake.raw) == [MARCH]
@@ -246,6 +248,27 @@ def test_a_reload_leaves_exactly_the_corrected_version(built):
     assert built.contents() == contents
 
 
+def test_running_counters_follow_every_change_without_reading_old_files(built):
+    def counters() -> list[tuple]:
+        running = rows_of(checks.running_quality(built.warehouse))
+        assert running == rows_of(checks.check_quality(built.warehouse))
+        return running
+
+    at_first = counters()
+    built.put_raw(MARCH, *MARCH_ROWS)
+    built.set_lookup("9,West,Depot,Outer")
+    assert sorted(run_update(built.lake)) == counters() != at_first
+
+    built.put_queued(FEBRUARY, trip(None), trip(pulocationid=None))
+    corrections.reload_files(built.warehouse, built.lake.queue)
+    corrections.withdraw_file(built.warehouse, JANUARY)
+    in_the_end = counters()
+
+    for part in (built.base / "bronze/yellow_taxi_raw").rglob("part-*"):
+        part.write_bytes(CORRUPT)
+    assert rows_of(checks.running_quality(built.warehouse)) == in_the_end
+
+
 def test_a_backfill_converts_old_files_once(built, tmp_path):
     old_layout = {
         "tpep_pickup_datetime": ["2025-01-02 10:00:00", "2025-01-02 10:00:00 ", "no clock"],

@@ -4,9 +4,12 @@ from importlib.resources import files
 
 import pytest
 
-from farelake.plain_sql import plain_sql
+from farelake.operators.bronze import identified_lookup, identified_trips
+from farelake.operators.quality import counters_by_file
+from farelake.plain_sql import over_layers, plain_sql
 from farelake.plans import queries as stages
 from farelake.reports import REPORTS
+from farelake.sources.exports import Export
 from tests.support import assert_matches_sql
 
 PACKAGES = {name: report.__module__.rpartition(".")[0] for name, report in REPORTS.items()}
@@ -30,3 +33,14 @@ def test_report_equals_its_statement(spark, export, name):
 )
 def test_layer_equals_its_statement(spark, export, build, layer):
     assert assert_matches_sql(build(spark, export), plain_sql("farelake.operators", layer), export)
+
+
+def test_bronze_and_its_counters_equal_their_statements(spark, export):
+    source = Export(spark, export)
+    for rows, layer in [
+        (identified_trips(source.raw_trips()), "bronze_trips"),
+        (identified_lookup(source.lookup_records()), "bronze_lookup"),
+        (counters_by_file(source.raw_trips(), source.zones()), "file_counters"),
+    ]:
+        statement = over_layers(f"SELECT {', '.join(rows.columns)} FROM {layer}")
+        assert assert_matches_sql(rows, statement, export)
