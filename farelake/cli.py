@@ -8,10 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from farelake.audits import lookup
+from farelake.models import anomalies, duration, payment
 from farelake.operators.silver import clean_zones
-from farelake.plans import checks, corrections, ingest, inspection, maintenance, polling, publish
+from farelake.plans import (
+    checks,
+    corrections,
+    ingest,
+    inspection,
+    maintenance,
+    manifest,
+    polling,
+    publish,
+)
 from farelake.plans.stages import STAGES, report_quality, run_stage, run_update
-from farelake.reports import REPORTS, describe_reports
+from farelake.reports import REPORTS, describe_reports, parse_settings
 from farelake.schemas import LOOKUP_FILE, TRIP_FILE_PATTERN
 from farelake.session import open_session
 from farelake.sources.lake import Lake
@@ -23,6 +33,7 @@ from farelake.streaming.rollups import BusySpells, DemandWindows, GoldUpsert
 from farelake.streaming.rows import BronzeIngest, FirstSightings, QualityCounters, SilverWithZones
 
 _SHOWN_ROWS = 50
+_MODELS = {"duration": duration.score, "payment": payment.score, "anomaly": anomalies.score_with}
 _STREAMS = {
     job.name: job
     for job in (
@@ -43,8 +54,11 @@ def _lake(options: Namespace) -> Lake:
     return Lake.at(open_session(), *paths)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _run(options: Namespace) -> None:
@@ -87,8 +101,14 @@ def _reload(options: Namespace) -> None:
 
 def _withdraw(options: Namespace) -> None:
     """take a file out of every layer and keep it from being loaded again"""
-    found = corrections.withdraw_file(_lake(options).warehouse, options.file)
-    print("withdrawn" if found else "no rows of that file are stored")
+    lake = _lake(options)
+    if corrections.withdraw_file(lake.warehouse, options.file):
+        print("withdrawn")
+    elif (lake.raw / options.file).exists():
+        manifest.bar(lake.warehouse, options.file)
+        print("no rows of that file are stored, and no load will take it")
+    else:
+        raise SystemExit(f"neither bronze nor the raw folder has {options.file}")
 
 
 def _quarantine(options: Namespace) -> None:
@@ -144,11 +164,18 @@ def _stream(options: Namespace) -> None:
 
 def _report(options: Namespace) -> None:
     """run an audit, analysis or model on the lake or on a table export"""
-    rows = REPORTS[options.name](open_session(), options.export or _lake(options))
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    try:
+        settings = parse_settings(options.name, options.settings)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    data = options.export or _lake(options)
+    _show(REPORTS[options.name](open_session(), data, **settings), options.output)
+
+
+def _score(options: Namespace) -> None:
+    """score the queued trips with a model that a report has stored"""
+    trips = _lake(options).queued_trips()
+    _show(_MODELS[options.model](trips, options.model_path), options.output)
 
 
 def _parser() -> ArgumentParser:
@@ -193,7 +220,14 @@ def _parser() -> ArgumentParser:
     )
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
     report.add_argument("--export", help="read this folder of tables instead of the lake")
-    report.add_argument("--output", help="write all rows to this new Parquet folder")
+    report.add_argument("--set", dest="settings", action="append", default=[], metavar="KEY=VALUE")
+
+    score = command("score", _score)
+    score.add_argument("model", choices=_MODELS)
+    score.add_argument("model_path")
+
+    for with_rows in (report, score):
+        with_rows.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser
 
 

@@ -16,6 +16,8 @@ from farelake.functions.trips import is_valid, trip_minutes
 from farelake.operators.bronze import identified_trips, valid_trips
 from farelake.operators.ordering import exact_percentiles
 from farelake.schemas import CHARGES, DOUBLE, LONG, PICKUP, ROUTE, TEXT, schema
+from farelake.sources.datasets import Dataset
+from farelake.sources.paths import LakePath
 
 NORMS = schema(signal=TEXT, context=LONG, centre=DOUBLE, spread=DOUBLE)
 
@@ -125,3 +127,17 @@ def score(trips: DataFrame, norms: DataFrame, suspicious_from: float = 6.0) -> D
         F.when(worst > 0, main_signal).alias("main_signal"),
         (worst >= suspicious_from).alias("is_suspicious"),
     )
+
+
+def train(trips: DataFrame, model_path: str) -> None:
+    """Learn the norms and store them."""
+    _stored_norms(trips, model_path).replace(learn_norms(trips))
+
+
+def score_with(trips: DataFrame, model_path: str) -> DataFrame:
+    """Like `score`, with stored norms."""
+    return score(trips, _stored_norms(trips, model_path).read())
+
+
+def _stored_norms(trips: DataFrame, model_path: str) -> Dataset:
+    return Dataset(LakePath(trips.sparkSession, model_path), NORMS)

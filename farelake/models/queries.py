@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from farelake.models import anomalies, duration, forecast, payment, rhythms, tariff
 from farelake.schemas import PICKUP, TIME
 from farelake.scratch import given_or_scratch
-from farelake.sources.datasets import Dataset
 from farelake.sources.inputs import Data, open_source
 
 SCORE_FROM = date(2025, 11, 1)
@@ -63,6 +62,6 @@ def trip_anomaly_scores(
 ) -> DataFrame:
     """Every valid trip, scored by how suspicious its distance, duration, route and charges are."""
     trips = open_source(spark, data).trips()
-    norms = Dataset(given_or_scratch(spark, model_path, "model"), anomalies.NORMS)
-    norms.replace(anomalies.learn_norms(trips))
-    return anomalies.score(trips, norms.read())
+    stored = given_or_scratch(spark, model_path, "model").uri
+    anomalies.train(trips, stored)
+    return anomalies.score_with(trips, stored)

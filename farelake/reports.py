@@ -1,9 +1,10 @@
 """The reports that the command line can run on a folder, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from farelake.analytics import queries as analytics
 from farelake.audits import queries as audits
@@ -13,7 +14,7 @@ from farelake.plans import queries as plans
 from farelake.sketches import queries as sketches
 from farelake.sources import queries as sources
 
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (plans, sources, audits, analytics, network, sketches, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -21,6 +22,27 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def settings_of(name: str) -> dict[str, object]:
+    """The optional parameters of a report, with their defaults."""
+    parameters = inspect.signature(REPORTS[name]).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def parse_settings(name: str, assignments: Iterable[str]) -> dict[str, object]:
+    """Texts such as `start=2026-01-05` as keyword arguments for the report."""
+    defaults, settings = settings_of(name), {}
+    for assignment in assignments:
+        key, _, text = assignment.partition("=")
+        if key not in defaults:
+            raise ValueError(f"{name} has no setting {key!r}")
+        settings[key] = date.fromisoformat(text) if isinstance(defaults[key], date) else text
+    return settings
+
+
 def describe_reports() -> str:
-    """One line per report."""
-    return "\n".join(f"{name:28}{inspect.getdoc(report)}" for name, report in REPORTS.items())
+    """One line per report, with the names of its settings."""
+    lines = []
+    for name, report in REPORTS.items():
+        settings = "".join(f" [{key}]" for key in settings_of(name))
+        lines.append(f"{name:28}{inspect.getdoc(report)}{settings}")
+    return "\n".join(lines)

@@ -11,7 +11,17 @@ def command(site):
     return lambda *words: main([*words, *[f"{option}={path}" for option, path in places.items()]])
 
 
-@pytest.mark.parametrize("words", [["run"], ["run", "--stage", "platinum"], ["stream", "lateness"]])
+@pytest.mark.parametrize(
+    "words",
+    [
+        ["run"],
+        ["run", "--stage", "platinum"],
+        ["stream", "lateness"],
+        ["withdraw", MARCH],
+        ["report", "daily_trip_volume", "--set", "colour=red"],
+        ["report", "zone_demand_forecast", "--set", "start=soon"],
+    ],
+)
 def test_incomplete_commands_are_refused(command, words):
     with pytest.raises(SystemExit) as stop:
         command(*words)
@@ -80,3 +90,21 @@ def test_a_lake_through_its_commands(site, command, tmp_path, capsys, caplog):
 def test_a_report_runs_on_an_export(spark, awkward_export, capsys):
     main(["report", "file_period_audit", "--export", awkward_export])
     assert JANUARY in capsys.readouterr().out
+
+
+def test_a_stored_model_scores_the_queue(site, command, awkward_export, tmp_path):
+    model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+    settings = ["--set", f"model_path={model}", "--set", "score_from=2025-03-01"]
+    command("report", "trip_duration_model", "--export", awkward_export, *settings)
+    site.put_queued(MARCH, trip(), trip(minutes=-1))
+    command("score", "duration", model, "--output", scores)
+    assert pq.read_table(scores)["actual_minutes"].to_pylist() == [10]
+
+
+def test_an_unreadable_file_can_be_withdrawn_before_it_is_loaded(site, command):
+    # Deliberately corrupt bytes, made up for this test.
+    (site.raw / MARCH).write_bytes(b"this is not a Parquet file")
+    site.put_raw(JANUARY, trip())
+    command("withdraw", MARCH)
+    command("run", "--stage", "bronze")
+    assert site.manifest() == [JANUARY]
