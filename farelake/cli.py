@@ -5,7 +5,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from farelake.audits import lookup
 from farelake.models import anomalies, duration, payment
@@ -20,7 +20,7 @@ from farelake.plans import (
     polling,
     publish,
 )
-from farelake.plans.stages import STAGES, report_quality, run_stage, run_update
+from farelake.plans.stages import STAGES, publish_loaded, run_stage, run_update
 from farelake.reports import REPORTS, describe_reports, parse_settings
 from farelake.schemas import LOOKUP_FILE, TRIP_FILE_PATTERN
 from farelake.session import open_session
@@ -61,14 +61,19 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _print_counters(counters: list[Row]) -> None:
+    for metric, value, threshold, passed in counters:
+        print(f"{metric:24}{value:>14}  {'meets' if passed else 'MISSES'} {threshold}")
+
+
 def _run(options: Namespace) -> None:
     """run one stage, or all of them, rebuilding silver and gold in full"""
-    run_stage(_lake(options), options.stage)
+    _print_counters(run_stage(_lake(options), options.stage))
 
 
 def _update(options: Namespace) -> None:
     """run all stages, rewriting only what new files or a new lookup change"""
-    run_update(_lake(options))
+    _print_counters(run_update(_lake(options)))
 
 
 def _poll(options: Namespace) -> None:
@@ -88,8 +93,7 @@ def _backfill(options: Namespace) -> None:
     """load and publish trip files of past layouts"""
     lake = _lake(options)
     ingest.load_archive(lake.warehouse, lake.archive)
-    publish.catch_up(lake.warehouse)
-    report_quality(checks.running_quality(lake.warehouse))
+    _print_counters(publish_loaded(lake.warehouse))
 
 
 def _reload(options: Namespace) -> None:

@@ -3,9 +3,6 @@
 All expressions read the column names of a trip file, which bronze keeps.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +25,7 @@ MAX_MINUTES = 180
 
 def has_fault(*names: str) -> Column:
     """Whether the trip has any of the named faults; never null."""
-    return F.coalesce(reduce(operator.or_, [F.expr(FAULTS[name]) for name in names]), F.lit(False))
+    return F.expr(" OR ".join(f"coalesce({FAULTS[name]}, false)" for name in names))
 
 
 def is_valid() -> Column:

@@ -16,7 +16,6 @@ from farelake.functions.trips import is_valid, trip_minutes
 from farelake.operators.bronze import identified_trips, valid_trips
 from farelake.operators.ordering import exact_percentiles
 from farelake.schemas import CHARGES, DOUBLE, LONG, PICKUP, ROUTE, TEXT, schema
-from farelake.sources.datasets import Dataset
 from farelake.sources.paths import LakePath
 
 NORMS = schema(signal=TEXT, context=LONG, centre=DOUBLE, spread=DOUBLE)
@@ -27,7 +26,7 @@ _LEAST_SPREAD = 0.1
 
 _QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
-_LARGEST = 1e20
+_LOG_LIMIT = 50.0
 
 
 class _Signal(NamedTuple):
@@ -37,8 +36,8 @@ class _Signal(NamedTuple):
 
 def _log(value: Column) -> Column:
     """A logarithm that passes through zero, keeps the sign and stays finite, also for NaN."""
-    limited = F.when(value > _LARGEST, _LARGEST).when(value < -_LARGEST, -_LARGEST)
-    return F.asinh(limited.otherwise(value))
+    size = F.least(F.asinh(F.abs(value)), F.lit(_LOG_LIMIT))
+    return F.nanvl(F.signum(value), F.lit(1.0)) * size
 
 
 def _with_logs(trips: DataFrame) -> DataFrame:
@@ -111,12 +110,20 @@ def _with_deviation(trips: DataFrame, norms: DataFrame, name: str, signal: _Sign
 def score(trips: DataFrame, norms: DataFrame, suspicious_from: float = 6.0) -> DataFrame:
     """Each valid trip with its `anomaly_score`, the `main_signal` behind it and `is_suspicious`."""
     signals = _signals()
-    scored = _with_logs(identified_trips(trips.where(is_valid())))
+
+    # The joins run before the shuffle that drops repeats, and all else after it. In one stage, the
+    # generated code would be too long for the JVM to compile.
+    scored = _with_logs(trips.where(is_valid()))
+    for name, signal in signals.items():
+        if signal.context is not None:
+            scored = _with_deviation(scored, norms, name, signal)
+    scored = _with_logs(identified_trips(scored))
     for name, signal in signals.items():
-        scored = _with_deviation(scored, norms, name, signal)
+        if signal.context is None:
+            scored = _with_deviation(scored, norms, name, signal)
 
     worst = F.col("anomaly_score")
-    main_signal = F.coalesce(*[F.when(F.col(name) == worst, name) for name in signals])
+    main_signal = F.get(F.lit(list(signals)), F.array_position(F.array(*signals), worst) - 1)
     return scored.withColumn("anomaly_score", F.greatest(F.lit(0.0), *signals)).select(
         "raw_trip_id",
         *ROUTE,
@@ -130,14 +137,11 @@ def score(trips: DataFrame, norms: DataFrame, suspicious_from: float = 6.0) -> D
 
 
 def train(trips: DataFrame, model_path: str) -> None:
-    """Learn the norms and store them."""
-    _stored_norms(trips, model_path).replace(learn_norms(trips))
+    """Learn the norms and store them at a new path."""
+    learn_norms(trips).write.parquet(model_path)
 
 
 def score_with(trips: DataFrame, model_path: str) -> DataFrame:
     """Like `score`, with stored norms."""
-    return score(trips, _stored_norms(trips, model_path).read())
-
-
-def _stored_norms(trips: DataFrame, model_path: str) -> Dataset:
-    return Dataset(LakePath(trips.sparkSession, model_path), NORMS)
+    spark = trips.sparkSession
+    return score(trips, spark.read.schema(NORMS).parquet(LakePath(spark, model_path).literal_glob))

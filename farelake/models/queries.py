@@ -1,6 +1,6 @@
 """The models on a lake or a table export.
 
-A model is stored at `model_path`, by default in the scratch folder, and scores from there.
+A model is stored at a new `model_path`, by default in the scratch folder, and scores from there.
 """
 
 from datetime import date

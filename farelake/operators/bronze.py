@@ -60,7 +60,7 @@ def distinct_rows(trips: DataFrame) -> DataFrame:
     Values and ids disagree in two cases. Grouping turns -0.0 into 0.0, which the id tells apart, so
     those signs travel in a bit mask. A null flag and the text NULL share an id, and so a group.
     """
-    negative_zeros = " + ".join(
+    negative_zeros = " | ".join(
         f"IF({name} = 0 AND power({name}, -1) < 0, {1 << bit}, 0)"
         for bit, name in enumerate(_MEASURES)
     )
@@ -72,7 +72,7 @@ def distinct_rows(trips: DataFrame) -> DataFrame:
         }
     ).dropDuplicates([*RAW_TRIP.names, "negative_zeros"])
     restored = {
-        name: F.expr(f"IF(bit_get(negative_zeros, {bit}) = 1, -abs({name}), {name})")
+        name: F.expr(f"IF(negative_zeros & {1 << bit} = 0, {name}, -0.0D)")
         for bit, name in enumerate(_MEASURES)
     }
     restored[_FLAG] = F.when(F.col("has_flag"), F.col(_FLAG))

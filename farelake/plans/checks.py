@@ -19,9 +19,8 @@ def check_quality(warehouse: Warehouse) -> DataFrame:
     return quality.quality_counters(bronze, silver, warehouse.zones())
 
 
-def running_quality(warehouse: Warehouse) -> DataFrame:
-    """Like `check_quality` on a warehouse that is up to date, but reading only its new files."""
-    _count_new_files(warehouse)
+def counted_quality(warehouse: Warehouse) -> DataFrame:
+    """Like `check_quality`, but from what `count_new_files` has stored. It reads no trip."""
     return quality.verdicts(quality.add_up_locations(counted_faults(warehouse), warehouse.zones()))
 
 
@@ -34,7 +33,8 @@ def counted_faults(warehouse: Warehouse) -> DataFrame:
     return warehouse.fault_counts.read_or_empty().join(entries, MANIFEST.names, "left_semi")
 
 
-def _count_new_files(warehouse: Warehouse) -> None:
+def count_new_files(warehouse: Warehouse) -> None:
+    """Store the rows and faults of the bronze files that have not been counted yet."""
     stored = warehouse.fault_counts
     entries = manifest.current_entries(warehouse)
     uncounted = entries.join(stored.read_or_empty(), MANIFEST.names, "left_anti")

@@ -33,10 +33,11 @@ def plan_landing(queue: LakePath, raw: LakePath) -> Outcomes:
 def land_new_files(queue: LakePath, raw: LakePath, plan: Outcomes | None = None) -> Outcomes:
     """Land the deliveries whose names are new and retire the others. Raw files never change.
 
-    An earlier `plan` is carried out as far as it has not been already.
+    An earlier `plan` is carried out as far as it still applies.
     """
-    plan = plan_landing(queue, raw) if plan is None else plan
-    waiting = {name: plan.get(name) for name in queue.names()}
+    now = plan_landing(queue, raw)
+    plan = now if plan is None else plan
+    waiting = dict(plan.items() & now.items())
     for name in named(waiting, "landed"):
         (queue / name).move_to(raw / name)
     queue.retire_children(named(waiting, "discarded"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schemas import TEXT, schema
+from farelake.sources.datasets import Dataset
 from farelake.sources.frames import local_frame
 from farelake.sources.warehouse import Warehouse
 
@@ -23,16 +24,12 @@ def file_names(files: DataFrame) -> list[str]:
 def pending_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
     """Those of the names that were neither loaded nor withdrawn. No trip file is opened."""
     files = file_frame(warehouse.spark, names)
-    for settled in (warehouse.manifest, warehouse.withdrawn_files):
-        if settled.exists():
-            files = files.join(settled.read(), "source_file", "left_anti")
-    return file_names(files)
+    return file_names(_without(files, warehouse.manifest, warehouse.withdrawn_files))
 
 
 def current_entries(warehouse: Warehouse) -> DataFrame:
     """The entries of the files that were loaded and have not been withdrawn."""
-    withdrawn = warehouse.withdrawn_files.read_or_empty()
-    return warehouse.manifest.read_or_empty().join(withdrawn, "source_file", "left_anti")
+    return _without(warehouse.manifest.read_or_empty(), warehouse.withdrawn_files)
 
 
 def listed_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
@@ -57,8 +54,14 @@ def renew(warehouse: Warehouse, names: Collection[str]) -> None:
 def bar(warehouse: Warehouse, name: str) -> None:
     """Keep the file out of every later load."""
     entry = _entries(warehouse, [name]).withColumnRenamed("processed_at", "since")
-    barred = warehouse.withdrawn_files
-    barred.append(entry.join(barred.read_or_empty(), "source_file", "left_anti"))
+    warehouse.withdrawn_files.append(_without(entry, warehouse.withdrawn_files))
+
+
+def _without(files: DataFrame, *lists: Dataset) -> DataFrame:
+    for listed in lists:
+        if listed.exists():
+            files = files.join(listed.read(), "source_file", "left_anti")
+    return files
 
 
 def _entries(warehouse: Warehouse, names: Collection[str]) -> DataFrame:

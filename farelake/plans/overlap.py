@@ -1,0 +1,15 @@
+"""Running independent steps at the same time, so that a small job does not hold a large one up."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The steps' results. If one fails, the others finish before its error is raised."""
+    in_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(in_job_group(step)) for step in steps]
+    return [step.result() for step in running]

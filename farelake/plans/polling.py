@@ -1,32 +1,32 @@
 """Starting a run when files wait in the queue. Call `poll_queue` from any scheduler.
 
-A run is logged twice: before it moves a file, and when it is finished. A run that failed has
-already emptied the queue, so the log is what makes the next poll finish it.
+A run leaves two JSON records: one before it moves a file, and one when it is finished. A run that
+failed has already emptied the queue, so its first record is what makes the next poll finish it.
 """
 
+import hashlib
+import json
 from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from farelake.plans.checks import counted_faults
-from farelake.plans.landing import Outcomes, named, plan_landing
+from farelake.plans.landing import named, plan_landing
 from farelake.plans.stages import run_update
 from farelake.product import THRESHOLDS
 from farelake.schemas import DATE, LONG, TEXT, schema
-from farelake.sources.datasets import Dataset
 from farelake.sources.frames import local_frame
 from farelake.sources.lake import Lake
+from farelake.sources.paths import LakePath
 from farelake.sources.warehouse import Warehouse
 
 RUN_KEY_SEPARATOR = "|"
 
-_RUN = schema(poll_date=DATE, run_key=TEXT)
-_STARTED = schema(_RUN, plan=MapType(TEXT, TEXT))
-_FINISHED = schema(
-    _RUN,
+_RUN = schema(
+    poll_date=DATE,
+    run_key=TEXT,
     files_landed=LONG,
     files_discarded=LONG,
     rows_added=LONG,
@@ -35,17 +35,20 @@ _FINISHED = schema(
 )
 
 
-def _started(warehouse: Warehouse) -> Dataset:
-    return Dataset(warehouse.base / "_metadata/started_runs", _STARTED)
+def _started(warehouse: Warehouse) -> LakePath:
+    return warehouse.base / "_metadata/started_runs"
 
 
-def _finished(warehouse: Warehouse) -> Dataset:
-    return Dataset(warehouse.base / "_metadata/finished_runs", _FINISHED)
+def _finished(warehouse: Warehouse) -> LakePath:
+    return warehouse.base / "_metadata/finished_runs"
 
 
 def run_log(warehouse: Warehouse) -> DataFrame:
     """One row per finished run: its files, its rows and the quality counters afterwards."""
-    return _finished(warehouse).read_or_empty()
+    records = _finished(warehouse)
+    if not records.visible_names():
+        return local_frame(warehouse.spark, [], _RUN)
+    return warehouse.spark.read.schema(_RUN).json(records.literal_glob)
 
 
 def poll_queue(lake: Lake, today: date) -> str | None:
@@ -53,26 +56,32 @@ def poll_queue(lake: Lake, today: date) -> str | None:
 
     The key is the sorted file names, and a key that was served once starts no second run.
     """
-    started = _started(lake.warehouse)
-    earlier = started.read_or_empty()
-    for failed in earlier.join(run_log(lake.warehouse), "run_key", "left_anti").collect():
-        _finish(lake, failed.poll_date, failed.run_key, failed.plan)
+    started, finished = _started(lake.warehouse), _finished(lake.warehouse)
+    for failed in set(started.visible_names()) - set(finished.visible_names()):
+        _finish(lake, failed)
 
     plan = plan_landing(lake.queue, lake.raw)
     key = RUN_KEY_SEPARATOR.join(named(plan, "landed", "discarded"))
-    if not key or not earlier.where(F.col("run_key") == key).isEmpty():
+    record = started / f"{hashlib.sha256(key.encode()).hexdigest()}.json"
+    if not key or record.exists():
         return None
-    started.append(local_frame(lake.warehouse.spark, [(today, key, plan)], _STARTED))
-    _finish(lake, today, key, plan)
+    record.write_text(json.dumps({"poll_date": today.isoformat(), "run_key": key, "plan": plan}))
+    _finish(lake, record.name)
     return key
 
 
-def _finish(lake: Lake, poll_date: date, key: str, plan: Outcomes) -> None:
+def _finish(lake: Lake, record_name: str) -> None:
     warehouse = lake.warehouse
-    counters = {row.metric: row.value for row in run_update(lake, plan)}
-    landed, discarded = named(plan, "landed"), named(plan, "discarded")
+    run = json.loads((_started(warehouse) / record_name).read_text())
+    run |= {row.metric: row.value for row in run_update(lake, run["plan"])}
+
+    landed = named(run["plan"], "landed")
     is_landed = F.col("source_file").isin(landed)
     rows = Counter(dict(counted_faults(warehouse).groupBy(is_landed).sum("trip_rows").collect()))
-    sizes = (len(landed), len(discarded), rows[True], rows.total())
-    entry = (poll_date, key, *sizes, *map(counters.get, THRESHOLDS))
-    _finished(warehouse).append(local_frame(warehouse.spark, [entry], _FINISHED))
+    run |= {
+        "files_landed": len(landed),
+        "files_discarded": len(named(run["plan"], "discarded")),
+        "rows_added": rows[True],
+        "bronze_rows": rows.total(),
+    }
+    (_finished(warehouse) / record_name).write_text(json.dumps(run))

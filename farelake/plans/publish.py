@@ -11,6 +11,7 @@ from farelake.functions.trips import is_valid, pickup_month
 from farelake.operators.gold import gold_from_silver
 from farelake.operators.silver import clean_trips, clean_zones
 from farelake.plans.manifest import file_names
+from farelake.plans.overlap import side_by_side
 from farelake.schemas import MANIFEST
 from farelake.sources.datasets import Partition, in_months, partition_values
 from farelake.sources.frames import local_frame
@@ -35,6 +36,16 @@ def rebuild_silver_trips(warehouse: Warehouse) -> None:
     log.info("silver: rebuilt")
 
 
+def rebuild_silver(warehouse: Warehouse) -> None:
+    """Replace both silver datasets."""
+    warehouse.published_files.retire()
+    side_by_side(
+        warehouse.spark,
+        lambda: rebuild_silver_lookup(warehouse),
+        lambda: rebuild_silver_trips(warehouse),
+    )
+
+
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace gold with the metrics of all of silver."""
     gold = gold_from_silver(warehouse.silver_trips.read(), warehouse.zones())
@@ -45,8 +56,7 @@ def rebuild_gold(warehouse: Warehouse) -> None:
 def rebuild_all(warehouse: Warehouse) -> None:
     """Replace silver and gold, and note which files they now hold."""
     entries = warehouse.manifest.read()
-    rebuild_silver_lookup(warehouse)
-    rebuild_silver_trips(warehouse)
+    rebuild_silver(warehouse)
     rebuild_gold(warehouse)
     warehouse.months_in_rewrite.retire()
     warehouse.published_files.append(entries)
@@ -128,9 +138,13 @@ def catch_up(warehouse: Warehouse) -> list[Partition]:
     entries = warehouse.manifest.read()
     outstanding = entries.join(warehouse.published_files.read(), MANIFEST.names, "left_anti")
     files = file_names(outstanding)
-    months = merge_into_silver(warehouse, files) if files else []
+    new_lookup, months = side_by_side(
+        warehouse.spark,
+        lambda: _lookup_changed(warehouse),
+        lambda: merge_into_silver(warehouse, files) if files else [],
+    )
 
-    if _lookup_changed(warehouse):
+    if new_lookup:
         rebuild_silver_lookup(warehouse)
         rebuild_gold(warehouse)
         warehouse.published_files.append(entries)

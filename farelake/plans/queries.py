@@ -4,11 +4,14 @@ Each function builds its stage's input from the delivered rows in a new warehous
 scratch folder, runs the stage there and returns what the stage stored or found.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.trips import pickup_month
 from farelake.operators.silver import clean_trips, clean_zones
 from farelake.plans import checks, ingest, maintenance, publish
+from farelake.plans.overlap import side_by_side
 from farelake.scratch import scratch_folder
 from farelake.sources.datasets import partition_values
 from farelake.sources.inputs import Data, Source, open_source
@@ -25,13 +28,24 @@ def _through_silver(source: Source, warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def _through_gold(source: Source, warehouse: Warehouse) -> Warehouse:
-    """Gold does not read bronze, so silver is stored straight from the raw rows."""
+def _straight_to_silver(source: Source, warehouse: Warehouse) -> None:
+    """Store silver trips alone, for the stages that do not read bronze."""
     rows = source.raw_trips()
     months = partition_values(rows, pickup_month())
     warehouse.silver_trips.replace_partitions(clean_trips(rows), months)
-    warehouse.silver_lookup.replace(clean_zones(source.lookup_records()))
-    publish.rebuild_gold(warehouse)
+
+
+def _with_zones(source: Source, warehouse: Warehouse, store_trips: Callable) -> Warehouse:
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.silver_lookup.replace(clean_zones(source.lookup_records())),
+        lambda: store_trips(source, warehouse),
+    )
+    return warehouse
+
+
+def _through_gold(source: Source, warehouse: Warehouse) -> Warehouse:
+    publish.rebuild_gold(_with_zones(source, warehouse, _straight_to_silver))
     return warehouse
 
 
@@ -55,9 +69,7 @@ def gold_metrics_build(spark: SparkSession, data: Data) -> DataFrame:
 
 def quality_report(spark: SparkSession, data: Data) -> DataFrame:
     """The four quality counters of stored bronze and silver, against their thresholds."""
-    source, warehouse = _trial(spark, data)
-    warehouse.silver_lookup.replace(clean_zones(source.lookup_records()))
-    return checks.check_quality(_through_silver(source, warehouse))
+    return checks.check_quality(_with_zones(*_trial(spark, data), _through_silver))
 
 
 def product_schema_check(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,9 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
-from farelake.plans import ingest, landing, publish
-from farelake.plans.checks import check_quality, running_quality
+from farelake.plans import checks, ingest, landing, publish
+from farelake.plans.overlap import side_by_side
 from farelake.sources.lake import Lake
+from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,17 +27,16 @@ def run_stage(lake: Lake, stage: str) -> list[Row]:
         case "bronze":
             load_bronze(lake)
         case "silver":
-            publish.rebuild_silver_lookup(warehouse)
-            publish.rebuild_silver_trips(warehouse)
+            publish.rebuild_silver(warehouse)
         case "gold":
             publish.rebuild_gold(warehouse)
         case "quality":
-            return report_quality(check_quality(warehouse))
+            return report_quality(checks.check_quality(warehouse))
         case "all":
             landing.land_new_files(lake.queue, lake.raw)
             load_bronze(lake)
             publish.rebuild_all(warehouse)
-            return report_quality(check_quality(warehouse))
+            return report_quality(checks.check_quality(warehouse))
         case _:
             raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
     return []
@@ -46,14 +46,27 @@ def run_update(lake: Lake, plan: landing.Outcomes | None = None) -> list[Row]:
     """The stage `all` for a large warehouse: the same result, touching only what has changed."""
     landing.land_new_files(lake.queue, lake.raw, plan)
     load_bronze(lake)
-    publish.catch_up(lake.warehouse)
-    return report_quality(running_quality(lake.warehouse))
+    return publish_loaded(lake.warehouse)
+
+
+def publish_loaded(warehouse: Warehouse) -> list[Row]:
+    """Bring silver, gold and the quality counters up to date with bronze. Returns the counters."""
+    side_by_side(
+        warehouse.spark,
+        lambda: publish.catch_up(warehouse),
+        lambda: checks.count_new_files(warehouse),
+    )
+    return report_quality(checks.counted_quality(warehouse))
 
 
 def load_bronze(lake: Lake) -> list[str]:
     """Replace the bronze lookup and load the new trip files. Returns their names."""
-    ingest.load_lookup(lake.warehouse, lake.raw, **lake.lookup_dialect)
-    return ingest.load_trips(lake.warehouse, lake.raw)
+    _, loaded = side_by_side(
+        lake.warehouse.spark,
+        lambda: ingest.load_lookup(lake.warehouse, lake.raw, **lake.lookup_dialect),
+        lambda: ingest.load_trips(lake.warehouse, lake.raw),
+    )
+    return loaded
 
 
 def report_quality(verdicts: DataFrame) -> list[Row]:

@@ -40,12 +40,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now as a Parquet table and read it back.
+def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `frame` now as a Parquet table, at a new `path` if given, and read it back.
 
     Unlike a checkpoint, a table has a measured size. Spark broadcasts it in a join while it is
     under `spark.sql.autoBroadcastJoinThreshold` and shuffles beyond that, so no hint is needed.
     """
-    folder = scratch_folder(frame.sparkSession, "table")
+    folder = given_or_scratch(frame.sparkSession, path, "table")
     frame.write.parquet(folder.uri)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.literal_glob)

@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from farelake.functions.keys import fingerprint
 from farelake.functions.trips import has_route, pickup_month
-from farelake.schemas import LONG, PICKUP, ROUTE, TIME, TRIP, schema
-
-MONTH_SKETCH = schema(month=TIME, raw_rows=LONG, trips=BinaryType(), routes=BinaryType())
+from farelake.schemas import PICKUP, ROUTE, TRIP
 
 # 2**14 registers: about 8 KB per sketch, for a standard error of 0.8%.
 _PRECISION = 14

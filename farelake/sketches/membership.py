@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import fingerprint
-from farelake.schemas import LONG, TRIP, schema
+from farelake.schemas import LONG, TRIP
 
 _WORDS = [f"word_{index}" for index in range(8)]
 _TRIPS_PER_BLOCK = 32
 
-TRIP_FILTER = schema(block_count=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
-
 
 def _addressed(rows: DataFrame, block_count: int) -> DataFrame:
     block = F.pmod(fingerprint(TRIP.names, 0), F.lit(block_count))

@@ -1,30 +1,22 @@
 """The summaries of a lake or a table export.
 
-A summary is stored at `summary_path`, by default in the scratch folder, and answers from there.
+A summary is stored at a new `summary_path`, by default in the scratch folder, and read from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from farelake.operators.bronze import identified_trips
-from farelake.scratch import given_or_scratch
+from farelake.scratch import materialize
 from farelake.sketches import distinct, distributions, membership
-from farelake.sources.datasets import Dataset
 from farelake.sources.inputs import Data, open_source
 
 
-def _stored(summary: DataFrame, schema: StructType, path: str | None) -> DataFrame:
-    dataset = Dataset(given_or_scratch(summary.sparkSession, path, "summary"), schema)
-    dataset.replace(summary)
-    return dataset.read()
-
-
 def approx_distinct_counts(
     spark: SparkSession, data: Data, summary_path: str | None = None
 ) -> DataFrame:
     """Estimated distinct trips and routes per month and overall, from stored monthly sketches."""
     sketches = distinct.sketch_months(open_source(spark, data).raw_trips())
-    return distinct.estimate_distinct(_stored(sketches, distinct.MONTH_SKETCH, summary_path))
+    return distinct.estimate_distinct(materialize(sketches, summary_path))
 
 
 def approx_trip_quantiles(spark: SparkSession, data: Data) -> DataFrame:
@@ -42,6 +34,6 @@ def approx_resent_trip_screen(
 ) -> DataFrame:
     """Whether each queued row may have been delivered before, by a stored filter."""
     source = open_source(spark, data)
-    seen = _stored(membership.build_filter(source.trips()), membership.TRIP_FILTER, summary_path)
+    seen = materialize(membership.build_filter(source.trips()), summary_path)
     screened = membership.screen(identified_trips(source.queued_trips()), seen)
     return screened.select("raw_trip_id", "source_file", "maybe_resent")

@@ -60,8 +60,7 @@ class Dataset:
     id_column: str | None = None
 
     def exists(self) -> bool:
-        self._finish_replacement()
-        return bool(self.folder.visible_names())
+        return bool(self.folder.visible_names()) or self._finish_replacement()
 
     def partitions(self) -> dict[Partition, str]:
         """The folder name of each stored partition, by value."""
@@ -89,7 +88,8 @@ class Dataset:
         if not paths:
             return self.empty()
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        return reader.parquet(*[path.literal_glob for path in paths]).selectExpr(*self.schema.names)
+        rows = reader.parquet(*[path.literal_glob for path in paths])
+        return rows.selectExpr(*self.schema.names) if self.partition_by else rows
 
     def empty(self) -> DataFrame:
         return local_frame(self.folder.spark, [], self.schema)
@@ -146,10 +146,12 @@ class Dataset:
     def _successor(self) -> LakePath:
         return self.folder.parent / f"_next-{self.folder.name}"
 
-    def _finish_replacement(self) -> None:
-        """The second rename of `replace`. Whoever comes first makes it, also after a crash."""
-        if not self.folder.exists() and self._successor.is_complete():
+    def _finish_replacement(self) -> bool:
+        """Make the second rename of `replace` if it is due, as it may be after a crash."""
+        is_due = not self.folder.exists() and self._successor.is_complete()
+        if is_due:
             self._successor.move_to(self.folder)
+        return is_due
 
     def _folders_of(self, partitions: Collection[Partition] | None) -> list[LakePath]:
         if partitions is None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from contextlib import closing
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -82,11 +83,19 @@ class LakePath:
 
     def starts_with(self, signature: bytes) -> bool:
         """Whether the file's first bytes are `signature`."""
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readNBytes(len(signature))) == signature
-        finally:
-            stream.close()
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small new file, which appears with all of its text or not at all."""
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(draft._path)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.plans import checks, corrections, ingest, inspection, landing, polling, publish
-from farelake.plans.stages import run_stage, run_update
+from farelake.plans.stages import publish_loaded, run_stage, run_update
 from farelake.scratch import checkpoint
 from farelake.sources.datasets import MissingDataset
 from tests.lakes import Interrupted, LocalLake, interrupted_at_write
@@ -250,7 +250,7 @@ def test_a_reload_leaves_exactly_the_corrected_version(built):
 
 def test_running_counters_follow_every_change_without_reading_old_files(built):
     def counters() -> list[tuple]:
-        running = rows_of(checks.running_quality(built.warehouse))
+        running = sorted(publish_loaded(built.warehouse))
         assert running == rows_of(checks.check_quality(built.warehouse))
         return running
 
@@ -266,7 +266,7 @@ def test_running_counters_follow_every_change_without_reading_old_files(built):
 
     for part in (built.base / "bronze/yellow_taxi_raw").rglob("part-*"):
         part.write_bytes(CORRUPT)
-    assert rows_of(checks.running_quality(built.warehouse)) == in_the_end
+    assert sorted(publish_loaded(built.warehouse)) == in_the_end
 
 
 def test_a_backfill_converts_old_files_once(built, tmp_path):
@@ -328,6 +328,16 @@ def test_a_set_of_names_starts_one_run(built):
     ]
 
 
+def test_a_failed_run_is_finished_although_its_file_was_sent_again(built):
+    built.put_queued(MARCH, *MARCH_ROWS)
+    with interrupted_at_write(0), pytest.raises(Interrupted):
+        polling.poll_queue(built.lake, DAY)
+    assert rows_of(polling.run_log(built.warehouse)) == []
+    built.put_queued(MARCH, trip())
+    assert polling.poll_queue(built.lake, date(2025, 4, 2)) is None
+    assert rows_of(polling.run_log(built.warehouse), "poll_date", "rows_added") == [(DAY, 3)]
+
+
 def poll_with_a_new_lookup(site: LocalLake) -> None:
     site.set_lookup("1,North,Harbour,Core")
     polling.poll_queue(site.lake, DAY)
