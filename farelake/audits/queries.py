@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.audits import amounts, clocks, columns, drift, files, layers, lookup
+from farelake.audits import amounts, clocks, columns, completeness, drift, files, layers, lookup
 from farelake.schemas import RAW_TRIP
 from farelake.sources.inputs import Data, open_source
 
@@ -96,3 +96,14 @@ def queued_file_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the amounts, distances, times or vendors of a queued file depart from the history."""
     source = open_source(spark, data)
     return drift.file_drift(source.queued_trips(), source.trips())
+
+
+def month_completeness(spark: SparkSession, data: Data) -> DataFrame:
+    """How complete each month was after every load, which tells when a month can be trusted."""
+    source = open_source(spark, data)
+    return completeness.month_history(source.trips(), source.manifest())
+
+
+def vendor_feed_gaps(spark: SparkSession, data: Data) -> DataFrame:
+    """Each vendor's daily trips against its usual share, to find days that it did not deliver."""
+    return completeness.vendor_coverage(open_source(spark, data).trips())

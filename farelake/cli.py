@@ -30,13 +30,20 @@ from farelake.sources.paths import LakePath
 from farelake.sources.trip_files import TripFolder, preview
 from farelake.streaming.lateness import LateTripRouting
 from farelake.streaming.rollups import BusySpells, DemandWindows, GoldUpsert
-from farelake.streaming.rows import BronzeIngest, FirstSightings, QualityCounters, SilverWithZones
+from farelake.streaming.rows import (
+    BronzeIngest,
+    FirstSightings,
+    LakeUpdate,
+    QualityCounters,
+    SilverWithZones,
+)
 
 _SHOWN_ROWS = 50
 _MODELS = {"duration": duration.score, "payment": payment.score, "anomaly": anomalies.score_with}
 _STREAMS = {
     job.name: job
     for job in (
+        LakeUpdate,
         BronzeIngest,
         SilverWithZones,
         GoldUpsert,
@@ -58,7 +65,7 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(_SHOWN_ROWS, truncate=False)
+        rows.orderBy(rows.columns).show(_SHOWN_ROWS, truncate=False)
 
 
 def _print_counters(counters: list[Row]) -> None:

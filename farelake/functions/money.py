@@ -9,7 +9,7 @@ add without error up to 2**53, and NaN, infinite or huge values need no special
 import operator
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.schemas import DOUBLE, LONG, schema
@@ -43,9 +43,14 @@ def tally(*columns: str) -> Column:
     )
 
 
-def merge_tallies(column: str) -> Column:
-    """Aggregate: one tally from a column of tallies, with nothing lost to rounding."""
-    return F.struct(*[F.sum(f"{column}.{part}").alias(part) for part in TALLY.names])
+def merge_tallies(column: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or over a `window`: one tally from many, with nothing lost to rounding."""
+
+    def added(part: str) -> Column:
+        whole = F.sum(f"{column}.{part}")
+        return whole.over(window) if window else whole
+
+    return F.struct(*[added(part).alias(part) for part in TALLY.names])
 
 
 def _exact_cents(tallied: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from farelake.functions.trips import is_valid, pickup_month
 from farelake.operators.gold import gold_from_silver
 from farelake.operators.silver import clean_trips, clean_zones
+from farelake.overlap import side_by_side
 from farelake.plans.manifest import file_names
-from farelake.plans.overlap import side_by_side
 from farelake.schemas import MANIFEST
 from farelake.sources.datasets import Partition, in_months, partition_values
 from farelake.sources.frames import local_frame

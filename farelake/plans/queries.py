@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.trips import pickup_month
 from farelake.operators.silver import clean_trips, clean_zones
+from farelake.overlap import side_by_side
 from farelake.plans import checks, ingest, maintenance, publish
-from farelake.plans.overlap import side_by_side
 from farelake.scratch import scratch_folder
 from farelake.sources.datasets import partition_values
 from farelake.sources.inputs import Data, Source, open_source

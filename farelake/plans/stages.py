@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
+from farelake.overlap import side_by_side
 from farelake.plans import checks, ingest, landing, publish
-from farelake.plans.overlap import side_by_side
 from farelake.sources.lake import Lake
 from farelake.sources.warehouse import Warehouse
 

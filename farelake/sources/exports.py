@@ -50,6 +50,9 @@ class Export:
     def lookup_records(self) -> DataFrame:
         return self.table("zone_lookup")
 
+    def manifest(self) -> DataFrame:
+        return self.table("processed_files")
+
     def trips(self) -> DataFrame:
         return self.raw_trips()
 

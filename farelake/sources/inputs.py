@@ -21,6 +21,9 @@ class Source(Protocol):
     def lookup_records(self) -> DataFrame:
         """The zone lookup as delivered."""
 
+    def manifest(self) -> DataFrame:
+        """The files that have been loaded, and when."""
+
     def trips(self) -> DataFrame:
         """Bronze where it is stored, which saves dropping the repeats again, else the raw rows."""
 

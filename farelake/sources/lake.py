@@ -58,6 +58,9 @@ class Lake:
     def lookup_records(self) -> DataFrame:
         return read_lookup_csv(self.raw / LOOKUP_FILE, **self.lookup_dialect)
 
+    def manifest(self) -> DataFrame:
+        return self.warehouse.manifest.read()
+
     def trips(self) -> DataFrame:
         return self.warehouse.trips()
 

@@ -9,12 +9,14 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.conform import conform_all
+from farelake.overlap import side_by_side
 from farelake.schemas import RAW_TRIP, TRIP, TRIP_FILE_PATTERN
 from farelake.sources.frames import local_frame
 from farelake.sources.paths import LakePath
@@ -59,9 +61,9 @@ class TripFolder:
 
     def read_by_layout(self, names: Collection[str]) -> list[DataFrame]:
         """The named files with the columns and types that they have: one scan per layout."""
+        layouts = side_by_side(self.path.spark, *[partial(self._layout, name) for name in names])
         by_layout = defaultdict(list)
-        for name in names:
-            layout = self.path.spark.read.parquet((self.path / name).literal_glob).schema
+        for name, layout in zip(names, layouts):
             by_layout[layout].append(name)
         scans = [self._read(group, layout) for layout, group in by_layout.items()]
         return scans or [self.read([])]
@@ -80,6 +82,9 @@ class TripFolder:
         rows = reader.parquet(f"{self.path.literal_glob}/{self.pattern}")
         return self._with_source_file(rows, "_metadata.file_name AS part")
 
+    def _layout(self, name: str) -> StructType:
+        return self.path.spark.read.parquet((self.path / name).literal_glob).schema
+
     def _holds_parquet(self, name: str) -> bool:
         entry = self.path / name
         return not entry.is_file() or entry.starts_with(_PARQUET_SIGNATURE)

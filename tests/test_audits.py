@@ -1,8 +1,8 @@
 """Audits on rows with planted faults. `test_plain_sql` compares them on whole tables."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from farelake.audits import amounts, drift, lookup
+from farelake.audits import amounts, completeness, drift, lookup
 from farelake.schemas import LOOKUP
 from farelake.sources.frames import local_frame
 from tests.support import FEBRUARY, MARCH, rows_of, trip, trips_frame, zones_frame
@@ -38,6 +38,19 @@ def test_wrong_units_and_a_wrong_time_zone_show_as_drift(spark):
     assert flagged == [(FEBRUARY, "trip_distance"), (MARCH, "pickup_hour")]
 
 
+def test_a_silent_day_is_a_gap_only_for_a_busy_vendor(spark):
+    silent_day = date(2025, 2, 3)
+    rows = [
+        trip(datetime(2025, 2, day, 8, minute), vendorid=vendor)
+        for day in range(1, 8)
+        for vendor, trips in {1: 60, 2: 60, 3: 2, None: 5}.items()
+        for minute in range(trips)
+        if vendor == 1 or day != silent_day.day
+    ]
+    gaps = completeness.vendor_coverage(trips_frame(spark, rows)).where("is_gap")
+    assert rows_of(gaps, "pickup_date", "vendorid", "trip_count") == [(silent_day, 2, 0)]
+
+
 def test_colliding_records_are_counted_and_get_different_safe_ids(spark):
     colliding = [("1", "a||b", "c", None), ("1", "a", "b||c", None), ("1", "a", "b||c", "NULL")]
     records = local_frame(spark, [*colliding, *[("2", "a", "b", "c")] * 2], LOOKUP)

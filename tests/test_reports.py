@@ -38,6 +38,7 @@ def lake(spark, awkward_export, tmp_path_factory) -> Lake:
     delivered = deliver_export(spark, Path(awkward_export), tmp_path_factory.mktemp("lake"))
     load_bronze(delivered)
     publish.rebuild_all(delivered.warehouse)
+    delivered.warehouse.manifest.replace(open_source(spark, awkward_export).manifest())
     return delivered
 
 
