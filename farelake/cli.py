@@ -20,7 +20,7 @@ from farelake.plans import (
     polling,
     publish,
 )
-from farelake.plans.stages import STAGES, publish_loaded, run_stage, run_update
+from farelake.plans.stages import STAGES, publish_loaded, run_gated, run_stage, run_update
 from farelake.reports import REPORTS, describe_reports, parse_settings
 from farelake.schemas import LOOKUP_FILE, TRIP_FILE_PATTERN
 from farelake.session import open_session
@@ -90,10 +90,8 @@ def _poll(options: Namespace) -> None:
 
 
 def _gate(options: Namespace) -> None:
-    """load and publish those new raw files that meet the quality thresholds"""
-    lake = _lake(options)
-    _show(ingest.load_passing_trips(lake.warehouse, lake.raw))
-    publish.catch_up(lake.warehouse)
+    """update the lake, but hold back each file that misses a quality threshold"""
+    _show(run_gated(_lake(options), options.waive))
 
 
 def _backfill(options: Namespace) -> None:
@@ -208,7 +206,7 @@ def _parser() -> ArgumentParser:
     command("run", _run).add_argument("--stage", required=True, choices=STAGES)
     command("update", _update)
     command("poll", _poll)
-    command("gate", _gate)
+    command("gate", _gate).add_argument("--waive", action="append", default=[], metavar="FILE")
     command("backfill", _backfill)
     command("reload", _reload).add_argument("files", nargs="+")
     command("withdraw", _withdraw).add_argument("file")

@@ -1,11 +1,14 @@
 """Types of pickup location, by the hours of the day at which their trips start."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.bronze import valid_trips
+from farelake.overlap import side_by_side
 from farelake.schemas import PICKUP
 from farelake.scratch import checkpoint
 
@@ -65,7 +68,8 @@ def _label_shapes(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
 def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     """The tightest of several fits that leaves no cluster empty."""
     kmeans = KMeans(k=clusters, weightCol="weight", maxIter=100, tol=1e-9)
-    fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
+    attempts = [partial(kmeans.copy().setSeed(seed).fit, points) for seed in range(starts)]
+    fits = side_by_side(points.sparkSession, *attempts)
     for model in sorted(fits, key=lambda fit: round(fit.summary.trainingCost, 9)):
         if all(model.summary.clusterSizes):
             return model

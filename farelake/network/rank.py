@@ -1,37 +1,45 @@
 """PageRank of locations: where a taxi that keeps following the observed trips tends to be."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.network.flows import locations
 from farelake.scratch import checkpoint, materialize
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 6
+
+# The part of its last move that a weight repeats. In a city, where trips go both ways, this saves
+# over a third of the steps. On one-way loops it slows the iteration down, and is then dropped.
+_MOMENTUM = 0.15
 
 
 def flow_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """Each location's `pickups` and `score`. Scores add up to 1; `tolerance` is relative.
 
-    Spreading the score of dead ends evenly only rescales the solution. So it is enough to iterate
+    Spreading the score of dead ends evenly only rescales the solution. So it is enough to solve
     weight = 1 + damping * inflow, which needs no global sum per step, and to normalise at the end.
-    A step that moves no weight by more than e proves that every weight is within a relative e.
+    If no weight misses that equation by more than e, each is within a relative e of the solution.
     """
     links = materialize(_links(checkpoint(flows)))
-    state = locations(links).withColumn("weight", F.lit(1.0))
-    weight = F.col("weight")
+    state = locations(links).withColumns({"weight": F.lit(1.0), "previous": F.lit(1.0)})
+    leaving = F.col("weight") * F.when(F.col("pickups") == 0, 1.0).otherwise(1 - damping)
+    momentum, earlier_miss = _MOMENTUM, math.inf
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            state = _step(state, links, damping)
+            state = _step(state, links, damping, momentum)
         state = checkpoint(state)
-        leaving = F.when(F.col("pickups") == 0, weight).otherwise((1 - damping) * weight)
-        moved, total, balance = state.agg(
-            F.max(F.abs(weight - F.col("previous"))), F.sum(weight), F.avg(leaving)
-        ).first()
-        if moved is None or moved <= tolerance / 2:
-            return state.select("locationid", "pickups", (weight / F.lit(total)).alias("score"))
+        miss, total, balance = state.agg(F.max("miss"), F.sum("previous"), F.avg(leaving)).first()
+        if miss is None or miss <= tolerance / 2:
+            score = F.col("previous") / F.lit(total)
+            return state.select("locationid", "pickups", score.alias("score"))
+        if miss > earlier_miss * damping**_STEPS_PER_CHECK:
+            momentum = 0.0
+        earlier_miss = miss
         # At the solution, as much weight leaves per step as enters. Restoring that balance removes
         # the part of the error that would otherwise fade slowest.
-        state = state.withColumn("weight", weight / balance)
+        state = state.withColumns({name: F.col(name) / balance for name in ("weight", "previous")})
 
 
 def _links(flows: DataFrame) -> DataFrame:
@@ -44,11 +52,18 @@ def _links(flows: DataFrame) -> DataFrame:
     return flows.unionByName(loops).withColumn("pickups", pickups).withColumn("share", share)
 
 
-def _step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    sent = state.selectExpr("locationid AS pulocationid", "weight").join(links, "pulocationid")
-    own = F.col("pulocationid") == F.col("dolocationid")
-    return sent.groupBy(F.col("dolocationid").alias("locationid")).agg(
-        F.max(F.when(own, F.col("pickups"))).alias("pickups"),
-        F.max(F.when(own, F.col("weight"))).alias("previous"),
-        (1 + damping * F.sum(F.col("weight") * F.col("share"))).alias("weight"),
+def _step(state: DataFrame, links: DataFrame, damping: float, momentum: float) -> DataFrame:
+    """The next `weight`, beside the `previous` one and how far that was from the equation."""
+
+    def own(name: str) -> str:
+        return f"max({name}) FILTER (WHERE pulocationid = dolocationid)"
+
+    target = f"1 + {damping}D * sum(weight * share)"
+    senders = state.selectExpr("locationid AS pulocationid", "weight", "previous")
+    received = senders.join(links, "pulocationid").groupBy(F.expr("dolocationid AS locationid"))
+    return received.agg(
+        F.expr(f"{own('pickups')} AS pickups"),
+        F.expr(f"{own('weight')} AS previous"),
+        F.expr(f"abs({target} - {own('weight')}) AS miss"),
+        F.expr(f"{target} + {momentum}D * {own('weight - previous')} AS weight"),
     )

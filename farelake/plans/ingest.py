@@ -58,16 +58,24 @@ def load_archive(warehouse: Warehouse, archive: LakePath) -> list[str]:
     return store_files(warehouse, files.read_any_layout(pending), pending) if pending else []
 
 
-def load_passing_trips(warehouse: Warehouse, folder: LakePath) -> DataFrame:
+def load_passing_trips(
+    warehouse: Warehouse,
+    folder: LakePath,
+    zones: DataFrame | None = None,
+    waived: Collection[str] = (),
+) -> DataFrame:
     """Like `load_trips`, but a file that misses a quality threshold is quarantined in whole.
 
-    Returns each candidate's counters and whether it was `accepted`. A rejected file stays out of
-    the manifest, so it is judged again once it or the lookup has been corrected.
+    Returns each candidate's counters and whether it was `accepted`. Pickup ids are looked up in
+    `zones`, by default the silver lookup. No other load takes a rejected file: it is judged again
+    each time, until it or the lookup has been corrected or its name is `waived`.
     """
     files = TripFolder(folder)
-    candidates = _pending(warehouse, files)
-    counters = counters_by_file(files.read(candidates), warehouse.zones())
-    verdicts = checkpoint(counters.withColumn("accepted", within_thresholds()))
+    candidates = files.complete(manifest.unloaded_files(warehouse, files.matching()))
+    zones = warehouse.zones() if zones is None else zones
+    counters = counters_by_file(files.read(candidates), zones)
+    passes = within_thresholds() | F.col("source_file").isin(list(waived))
+    verdicts = checkpoint(counters.withColumn("accepted", passes))
     accepted = manifest.file_names(verdicts.where("accepted"))
     rejected = sorted(set(candidates) - set(accepted))
     warehouse.rejected_files.replace_partitions(files.read(rejected), candidates, gather=False)

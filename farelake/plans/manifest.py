@@ -21,12 +21,17 @@ def file_names(files: DataFrame) -> list[str]:
     return sorted(row.source_file for row in files.select("source_file").collect())
 
 
-def pending_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
+def unloaded_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
     """Those of the names that were neither loaded nor withdrawn. No trip file is opened."""
     files = file_frame(warehouse.spark, names)
     return file_names(_without(files, warehouse.manifest, warehouse.withdrawn_files))
 
 
+def pending_files(warehouse: Warehouse, names: Collection[str]) -> list[str]:
+    """The `unloaded_files` that the quality gate does not hold back."""
+    return unloaded_files(warehouse, set(names) - warehouse.rejected_files.partitions().keys())
+
+
 def current_entries(warehouse: Warehouse) -> DataFrame:
     """The entries of the files that were loaded and have not been withdrawn."""
     return _without(warehouse.manifest.read_or_empty(), warehouse.withdrawn_files)

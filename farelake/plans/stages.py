@@ -1,9 +1,11 @@
 """The entry point of the batch flow: one stage, or all of them in order."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Row
 
+from farelake.operators.silver import clean_zones
 from farelake.overlap import side_by_side
 from farelake.plans import checks, ingest, landing, publish
 from farelake.sources.lake import Lake
@@ -49,6 +51,16 @@ def run_update(lake: Lake, plan: landing.Outcomes | None = None) -> list[Row]:
     return publish_loaded(lake.warehouse)
 
 
+def run_gated(lake: Lake, waived: Collection[str] = ()) -> DataFrame:
+    """An update that loads only files which meet the quality thresholds. Returns the verdicts."""
+    landing.land_new_files(lake.queue, lake.raw)
+    ingest.load_lookup(lake.warehouse, lake.raw, **lake.lookup_dialect)
+    zones = clean_zones(lake.warehouse.bronze_lookup.read())
+    verdicts = ingest.load_passing_trips(lake.warehouse, lake.raw, zones, waived)
+    publish_loaded(lake.warehouse)
+    return verdicts
+
+
 def publish_loaded(warehouse: Warehouse) -> list[Row]:
     """Bring silver, gold and the quality counters up to date with bronze. Returns the counters."""
     side_by_side(

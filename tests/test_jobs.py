@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.plans import checks, corrections, ingest, inspection, landing, polling, publish
-from farelake.plans.stages import publish_loaded, run_stage, run_update
+from farelake.plans.stages import publish_loaded, run_gated, run_stage, run_update
 from farelake.scratch import checkpoint
 from farelake.sources.datasets import MissingDataset
 from tests.lakes import Interrupted, LocalLake, interrupted_at_write
@@ -298,6 +298,7 @@ def test_the_gate_holds_a_file_back_until_it_passes(built):
     assert built.manifest() == [JANUARY, FEBRUARY, MARCH]
     assert unknown_zone not in built.warehouse.bronze_trips.partitions()
     assert built.warehouse.rejected_files.read().count() == 2
+    assert ingest.load_trips(built.warehouse, built.lake.raw) == []
 
     built.set_lookup("1,North,Quay,Core", "3,East,Mill,Outer")
     ingest.load_lookup(built.warehouse, built.lake.raw)
@@ -307,6 +308,16 @@ def test_the_gate_holds_a_file_back_until_it_passes(built):
     assert built.warehouse.rejected_files.read().count() == 0
 
 
+def test_a_gated_run_starts_from_nothing_and_takes_a_waived_file(site):
+    site.put_queued(JANUARY, trip())
+    site.put_queued(FEBRUARY, trip(pulocationid=3))
+    verdicts = run_gated(site.lake)
+    assert rows_of(verdicts, "source_file", "accepted") == [(JANUARY, True), (FEBRUARY, False)]
+    assert site.gold() == FIRST_GOLD[:1]
+    run_gated(site.lake, waived=[FEBRUARY])
+    assert site.gold() == [("2025-01", None, "Market", 1, 10.0, 2.0), FIRST_GOLD[0]]
+
+
 def test_quarantining_twice_adds_nothing(built):
     for _ in range(2):
         stored = checks.quarantine_invalid_trips(built.warehouse, built.warehouse.trips())
