@@ -6,6 +6,7 @@ one. Control strings inside roles and texts are escaped, so that no text can for
 `parse_turns` gives every turn back.
 """
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -116,7 +117,7 @@ def text_under_loss(text: Column, spans: Column, template: ChatTemplate = ChatTe
     def cut(wide: Column, span: Column) -> Column:
         piece = F.substring(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
         # The decoder drops a leading byte order mark, so it is given one that is not the text's.
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
     # At four bytes per code point, a span is found without reading the text before it.
     pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda s: cut(wide, s)))

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.expressions import WORD, indices, let, or_empty, words
+from farelake.llm.expressions import WORD, let, or_empty, words
 from farelake.llm.tables import packed, unpacked
 
 SYMBOLS = r"[#*$%&|<>]"
-WINDOW_WORDS = 3
+_WINDOW_WORDS = 3
 # Log ratios are whole thousandths, so that their sum is exact and a verdict never wavers.
 _SCALE = 1000
 
@@ -25,26 +25,31 @@ _SCALE = 1000
 class QualityRules:
     """A document needs `min_words`, at most `max_repeat_percent` repeated ones, and `min_score`.
 
-    The default score asks that its n-grams be, on geometric average, at least about three quarters
-    as likely in trusted text as in the raw corpus.
+    The default score asks that its n-grams be, on geometric average, at least about nine tenths as
+    likely in trusted text as in the raw corpus.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.3
+    min_score: float = -0.1
 
 
 @dataclass(frozen=True)
 class RatioModel:
-    """Log likelihood ratios in thousandths: those of the word buckets, then of the pair buckets."""
+    """The log likelihood ratio, in thousandths, of each bucket of words and of word pairs."""
 
-    log_ratios: tuple[int, ...]
+    words: tuple[int, ...]
+    pairs: tuple[int, ...]
 
-    def score(self, hashes: Column) -> Column:
-        """The mean log ratio of the n-grams of hashed words; 0 if there are none."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=",:")), "array<int>")
-        buckets = _ngram_buckets(hashes, len(self.log_ratios) // 2)
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda sum_, at: sum_ + table[at])
+    def score(self, hashes: Column, pairs: Column) -> Column:
+        """The mean log ratio of a text's hashed words and pairs; 0 if there are none."""
+
+        def summed(ngrams: Column, ratios: tuple[int, ...]) -> Column:
+            table = F.from_json(F.lit(json.dumps(ratios, separators=",:")), "array<long>")
+            zero = F.lit(0).cast("long")
+            return F.aggregate(ngrams, zero, lambda sum_, h: sum_ + table[_bucket(h, len(ratios))])
+
+        total = summed(hashes, self.words) + summed(pairs, self.pairs)
         return total / (_SCALE * F.greatest(2.0 * F.size(hashes) - 1, F.lit(1)))
 
 
@@ -64,14 +69,15 @@ def fit_ratio_model(
     """
     good, anything = (_bucket_counts(corpus, text_column, buckets) for corpus in (trusted, raw))
     if not good or not anything:
-        return RatioModel((0,) * (2 * buckets))
+        return RatioModel((0,), (0,))
     share = sum(good.values()) / sum(anything.values())
 
     def log_ratio(bucket: int) -> int:
         ratio = (good.get(bucket, 0) + prior) / (share * anything.get(bucket, 0) + prior)
         return round(_SCALE * math.log(ratio))
 
-    return RatioModel(tuple(map(log_ratio, range(2 * buckets))))
+    ratios = tuple(map(log_ratio, range(2 * buckets)))
+    return RatioModel(ratios[:buckets], ratios[buckets:])
 
 
 def judge_documents(
@@ -110,45 +116,53 @@ def _judged(
 ) -> DataFrame:
     text = F.col("text")
 
-    def measures(found: Column, hashes: Column) -> Column:
+    def measures(found: Column, hashes: Column, pairs: Column) -> Column:
         counts = {
             "n_words": F.size(found),
             "word_chars": F.length(F.concat_ws("", found)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
             "n_dup_lines": _repeated_lines(text),
-            "n_repeat_words": _repeated_words(hashes),
+            "n_repeat_words": _repeated_words(hashes, pairs),
         }
         named = (count.cast("long").alias(name) for name, count in counts.items())
-        return F.struct(*named, model.score(hashes).alias("score"))
+        return F.struct(*named, model.score(hashes, pairs).alias("score"))
+
+    def of_words(found: Column) -> Column:
+        def of_hashes(hashes: Column) -> Column:
+            return let(_extended(hashes, hashes, 2), lambda pairs: measures(found, hashes, pairs))
+
+        return let(F.transform(found, lambda word: F.xxhash64(word)), of_hashes)
 
     # As the output of a generator the measures are computed once, even below a filter on them.
-    all_measures = let(words(text), lambda found: let(_hashed(found), lambda h: measures(found, h)))
     rows = packed(documents, text=or_empty(text_column))
-    measured = rows.select("row", F.inline(F.array(all_measures)))
+    measured = rows.select("row", F.inline(F.array(let(words(text), of_words))))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
     kept = ~failed & (F.col("score") >= rules.min_score)
     return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
-def _hashed(found: Column) -> Column:
-    return F.transform(found, lambda word: F.xxhash64(word))
+def _extended(shorter: Column, hashes: Column, width: int) -> Column:
+    """The hashes of the n-grams of `width` words, from those of one word less."""
+    last_words = F.slice(hashes, width, F.size(hashes))
+    return F.transform(last_words, lambda last, start: F.xxhash64(shorter[start], last))
 
 
-def _ngram_buckets(hashes: Column, buckets: int) -> Column:
-    def bucket(value: Column) -> Column:
-        return F.pmod(value, F.lit(buckets)).cast("int")
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(buckets)).cast("int")
 
-    def pair_bucket(start: Column) -> Column:
-        return bucket(F.xxhash64(hashes[start], hashes[start + 1])) + buckets
 
-    pairs = F.transform(indices(F.size(hashes) - 1), pair_bucket)
-    return F.concat(F.transform(hashes, bucket), pairs)
+def _bucket_counts(corpus: DataFrame, text_column: str, buckets: int) -> dict[int, int]:
+    """The count in each word bucket and, numbered after those, in each pair bucket."""
 
+    def with_successors(found: Column) -> Column:
+        return F.arrays_zip(found, F.slice(found, 2, F.size(found)))
 
-def _bucket_counts(corpus: DataFrame, text_column: str, buckets: int) -> dict[int, int]:
-    ngrams = let(_hashed(words(text_column)), lambda hashes: _ngram_buckets(hashes, buckets))
-    counts = corpus.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").count()
+    places = corpus.select(F.inline(let(words(text_column), with_successors))).toDF("word", "next")
+    word, following = F.xxhash64("word"), F.col("next")
+    pair = _bucket(F.xxhash64(word, F.xxhash64(following)), buckets) + buckets
+    both = F.stack(F.lit(2), _bucket(word, buckets), F.when(following.isNotNull(), pair))
+    counts = places.select(both.alias("bucket")).dropna().groupBy("bucket").count()
     return dict(map(tuple, counts.collect()))
 
 
@@ -157,23 +171,21 @@ def _repeated_lines(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(hashes: Column) -> Column:
+def _repeated_words(hashes: Column, pairs: Column) -> Column:
     """The words that repeated windows cover, in n log n steps however repetitive the text is."""
-    windows = F.size(hashes) - (WINDOW_WORDS - 1)
     low_bits = F.pow(2, F.ceil(F.log2(F.size(hashes) + 1))).cast("long") - 1
 
     def covered(starts: Column) -> Column:
         def fresh(start: Column, rank: Column) -> Column:
-            return F.least(start - F.get(starts, rank - 1), F.lit(WINDOW_WORDS))
+            return F.least(start - F.get(starts, rank - 1), F.lit(_WINDOW_WORDS))
 
         return F.aggregate(F.transform(starts, fresh), F.lit(0).cast("long"), lambda a, b: a + b)
 
     def repeated_starts(mask: Column) -> Column:
         """A window's key is its hash with its start in the low bits, so equal ones sort together."""
 
-        def key(start: Column) -> Column:
-            window = F.xxhash64(*(hashes[start + shift] for shift in range(WINDOW_WORDS)))
-            return window.bitwiseAND(F.bitwise_not(mask)) + start
+        def key(window: Column, start: Column) -> Column:
+            return window.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(start)
 
         def with_twin(keys: Column) -> Column:
             def is_twin(own: Column, rank: Column) -> Column:
@@ -181,7 +193,8 @@ def _repeated_words(hashes: Column) -> Column:
 
             return F.filter(keys, lambda own, rank: is_twin(own, rank - 1) | is_twin(own, rank + 1))
 
-        twins = let(F.sort_array(F.transform(indices(windows), key)), with_twin)
+        windows = _extended(pairs, hashes, _WINDOW_WORDS)
+        twins = let(F.sort_array(F.transform(windows, key)), with_twin)
         return F.sort_array(F.transform(twins, lambda twin: twin.bitwiseAND(mask)))
 
     return let(let(low_bits, repeated_starts), covered)
