@@ -94,14 +94,14 @@ def test_communities_are_at_least_as_good_as_boroughs(spark, export):
         assert row.trip_ends == sum(n for a, b, n in flows if a != b and row.locationid in (a, b))
 
 
-@pytest.mark.parametrize("links_per_block", [1_000_000, 100])
-def test_planted_communities_are_found_in_one_block_or_many(spark, links_per_block):
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_planted_communities_are_found_under_any_partitioning(spark, partitions):
     cliques = [
         (a, b, 5) for first in (0, 10, 20, 30) for a, b in permutations(range(first, first + 10), 2)
     ]
     flows = cliques + [(9, 10, 1), (19, 20, 1), (29, 30, 1)]
-    random.Random(links_per_block).shuffle(flows)
-    found = communities(local_frame(spark, flows, FLOWS), links_per_block)
+    random.Random(partitions).shuffle(flows)
+    found = communities(local_frame(spark, flows, FLOWS).repartition(partitions))
     assert rows_of(found, "locationid", "community_id") == [(n, n // 10 * 10) for n in range(40)]
 
 
