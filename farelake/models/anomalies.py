@@ -3,7 +3,8 @@
 A *signal* compares one measure with its norm in a context, such as the duration with that of trips
 of the same length and hour. A norm is a median and a spread from quartiles, so the anomalies in the
 training data do not distort it. A trip's score is its largest deviation, in spreads, and the signal
-behind it says in plain words what is wrong.
+behind it says in plain words what is wrong. The fewer trips a context has, the more its norm leans
+on that of all contexts, so every context has one.
 """
 
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from farelake.functions.trips import is_valid, trip_minutes
 from farelake.operators.bronze import identified_trips, valid_trips
 from farelake.operators.ordering import exact_percentiles
 from farelake.schemas import CHARGES, DOUBLE, LONG, PICKUP, ROUTE, TEXT, schema
+from farelake.scratch import materialize
 from farelake.sources.paths import LakePath
 
 NORMS = schema(signal=TEXT, context=LONG, centre=DOUBLE, spread=DOUBLE)
@@ -28,6 +30,9 @@ _QUARTILES = {"q1": 25, "q2": 50, "q3": 75}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _LOG_LIMIT = 50.0
 
+# A context's spread starts out as the usual one of its signal, with the weight of this many trips.
+_PRIOR_TRIPS = 20
+
 
 class _Signal(NamedTuple):
     measure: Column
@@ -70,8 +75,8 @@ def _signals() -> dict[str, _Signal]:
     }
 
 
-def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
-    """The norm of each signal in each context that has at least `min_trips` valid trips."""
+def learn_norms(trips: DataFrame) -> DataFrame:
+    """The norm of each signal in each context that has a valid trip."""
     readings = [
         F.struct(
             F.lit(name).alias("signal"),
@@ -86,12 +91,38 @@ def learn_norms(trips: DataFrame, min_trips: int = 10) -> DataFrame:
         measured.where(steps.isNotNull()), ["signal", "context"], steps, _QUARTILES
     )
     spread = (F.col("q3") - F.col("q1")) * _STEP / _QUARTILE_RANGE_IN_SIGMAS
-    return quartiles.where(F.col("size") >= min_trips).select(
+    own = quartiles.select(
         "signal",
         "context",
+        "size",
         (F.col("q2") * _STEP).alias("centre"),
         F.greatest(spread, F.lit(_LEAST_SPREAD)).alias("spread"),
     )
+    return _shrunk(materialize(own))
+
+
+def _shrunk(own: DataFrame) -> DataFrame:
+    """Draw each context's norm towards its signal's, as far as its few trips leave it in doubt."""
+    size, centre, log_spread = F.col("size"), F.col("centre"), F.log("spread")
+
+    def mean(value: Column) -> Column:
+        return F.sum(size * value) / F.sum(size)
+
+    overall = own.groupBy("signal").agg(
+        mean(centre).alias("usual_centre"),
+        mean(log_spread).alias("usual_log_spread"),
+        F.abs(mean(centre**2) - mean(centre) ** 2).alias("variance_of_centres"),
+    )
+    usual_centre, usual_log_spread = F.col("usual_centre"), F.col("usual_log_spread")
+    evidence = size * F.col("variance_of_centres")
+    trust = evidence / (evidence + F.exp(2 * usual_log_spread))
+    pooled = ((size - 1) * log_spread + _PRIOR_TRIPS * usual_log_spread) / (size - 1 + _PRIOR_TRIPS)
+    return own.join(overall, "signal").select(
+        "signal",
+        "context",
+        (usual_centre + trust * (centre - usual_centre)).alias("centre"),
+        (F.exp(pooled) * F.sqrt(1 + trust / size)).alias("spread"),
+    )
 
 
 def _with_deviation(trips: DataFrame, norms: DataFrame, name: str, signal: _Signal) -> DataFrame:

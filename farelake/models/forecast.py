@@ -2,14 +2,15 @@
 
 A forecast is the city's expected trips in that week, times the location's share of them, times the
 share of the location's week that falls on that weekday. One location's days are too noisy to show a
-season, so only the city total is extrapolated, and the shares are averaged over many weeks.
+season, so only the city total is extrapolated, and the shares are averaged over all weeks. Every
+earlier trip counts, an older one less, and the formula is the same for a history of any length.
 """
 
 import math
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.bronze import valid_trips
@@ -17,8 +18,11 @@ from farelake.schemas import PICKUP
 from farelake.scratch import checkpoint
 
 _WEEK = 7
-_SEASON_WEEKS = 104
-_SHARE_HALF_LIFE_WEEKS = 26
+_FADING_WEEKS = 52
+_SPANS = (2, 8)
+
+# How strongly the regression is drawn towards assuming that the present level persists.
+_RIDGE = 0.5
 
 # A location's weekday pattern starts out as the city's, with the weight of this many trips.
 _PRIOR_TRIPS = 50
@@ -34,11 +38,11 @@ def forecast_demand(trips: DataFrame, start: date, days: int = 28) -> DataFrame:
         {"age": F.floor((-1 - F.col("day")) / _WEEK), "weekday": F.pmod("day", F.lit(_WEEK))}
     )
     city = _city_by_week_and_weekday(history)
-    weekly = _extrapolate(city.sum(axis=1), math.ceil(days / _WEEK))
-    city_pattern = (city.sum(axis=0) + 1) / (city.sum() + _WEEK)
+    week_weights = _week_weights(city.sum(axis=1))
+    weekly = _extrapolate(city.sum(axis=1), week_weights, math.ceil(days / _WEEK))
+    city_pattern = (week_weights @ city + 1) / (week_weights @ city + 1).sum()
 
-    faded = F.col("count") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_WEEKS)
-    weight = F.when(F.col("age") < len(city), faded).otherwise(0)
+    weight = F.col("count") * _fade(F.col("age"))
     by_weekday = [F.sum(F.when(F.col("weekday") == d, weight).otherwise(0)) for d in range(_WEEK)]
     places = history.groupBy("pulocationid").agg(
         F.sum(weight).alias("weight"), F.array(by_weekday).alias("by_weekday")
@@ -61,34 +65,47 @@ def forecast_demand(trips: DataFrame, start: date, days: int = 28) -> DataFrame:
     )
 
 
+def _fade(age: Column | np.ndarray) -> Column | np.ndarray:
+    """The weight of what lies `age` weeks back. It never reaches zero."""
+    return (1 + age / _FADING_WEEKS) ** -2
+
+
 def _city_by_week_and_weekday(history: DataFrame) -> np.ndarray:
-    """The city's trips on each of the last 728 days at most, one row per week, oldest first.
+    """The city's trips on each day since its first one, one row per week, oldest first."""
+    days = history.groupBy("age", "weekday").sum("count").collect()
+    city = np.zeros((max((day.age for day in days), default=0) + 1, _WEEK))
+    for age, weekday, count in days:
+        city[-1 - age, weekday] = count
+    return city
+
 
-    Weeks from before the records really begin hold only stray trips and are cut off. So is the
-    week in which they begin, which would count some weekdays once more than the others.
+def _week_weights(totals: np.ndarray) -> np.ndarray:
+    """A week counts by its age, and by the share of all trips that were recorded up to it.
+
+    So the years between a stray early trip and the real start of the records weigh next to nothing.
     """
-    city = np.zeros((_SEASON_WEEKS, _WEEK))
-    recent = history.where(F.col("age") < _SEASON_WEEKS).groupBy("age", "weekday").sum("count")
-    for age, weekday, count in recent.collect():
-        city[-1 - age, weekday] = count
-    totals = city.sum(axis=1)
-    first = np.argmax(totals > totals[-4:].mean() / 2)
-    return city[min(first + 1, _SEASON_WEEKS - 1) :]
+    recorded = np.cumsum(totals + 1e-9)
+    return (recorded / recorded[-1]) ** 2 * _fade(np.arange(len(totals))[::-1])
 
 
-def _extrapolate(totals: np.ndarray, weeks: int) -> np.ndarray:
+def _extrapolate(totals: np.ndarray, weights: np.ndarray, weeks: int) -> np.ndarray:
     """The next weekly totals, each regressed on how the last 2 and last 8 weeks stood to the mean.
 
-    The two spans tell where in a swing the city is. A short history gives its recent level.
+    The two spans tell where in a swing the city is. The less history there is to learn that from,
+    the more the ridge term prevails, and the forecast is the level of the last two weeks.
     """
-    short, long = 2, 8
-    if len(totals) < 2 * long + weeks:
-        return np.full(weeks, totals[-4:].mean())
-    swing = totals - totals.mean()
-    spans = np.lib.stride_tricks.sliding_window_view(swing, long)
-    standing = np.column_stack([spans[:, -short:].mean(axis=1), spans.mean(axis=1)])
-    ahead = [
-        standing[-1] @ np.linalg.lstsq(standing[:-step], swing[long - 1 + step :])[0]
-        for step in range(1, weeks + 1)
-    ]
-    return np.maximum(totals.mean() + np.array(ahead), 0)
+    mean = np.average(totals, weights=weights)
+    swing = totals - mean
+    padded = (np.pad(swing, (span - 1, 0), "edge") for span in _SPANS)
+    standing = np.column_stack(
+        [np.convolve(row, np.ones(span) / span, "valid") for row, span in zip(padded, _SPANS)]
+    )
+    ridge = (_RIDGE * weights @ swing**2 + 1) * np.eye(len(_SPANS))
+
+    def after(step: int) -> float:
+        before, weighted = standing[:-step], standing[:-step].T * weights[:-step]
+        change = swing[step:] - before[:, 0]
+        slopes = np.linalg.solve(weighted @ before + ridge, weighted @ change)
+        return mean + standing[-1, 0] + standing[-1] @ slopes
+
+    return np.maximum([after(step) for step in range(1, weeks + 1)], 0)
