@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.money import add_all, to_cents
+from farelake.functions.money import exact_gap, exact_sum, to_cents
 from farelake.functions.trips import has_route, is_valid, pickup_month
 from farelake.operators.bronze import distinct_trips, identified_trips, identity
 from farelake.operators.ordering import exact_percentiles, rank_by_hex_id
@@ -16,14 +16,13 @@ _RIDE = ["vendorid", PICKUP, DROPOFF, *ROUTE]
 
 def total_mismatches(trips: DataFrame) -> DataFrame:
     """Per month and vendor, how often and by how much the total differs from its nine charges."""
-    charges = add_all([F.coalesce(to_cents(F.col(name)), F.lit(0)) for name in CHARGES])
-    gap = F.abs(to_cents(F.col("total_amount")) - charges)
+    gap = F.abs(exact_gap(F.col("total_amount"), [F.col(name) for name in CHARGES]))
     checked = distinct_trips(trips.where(F.col("total_amount").isNotNull()).withColumn("gap", gap))
     return checked.groupBy(pickup_month().alias("month"), "vendorid").agg(
         F.count("*").alias("checked_rows"),
         F.count_if(F.col("gap") != 0).alias("mismatched_rows"),
-        (F.sum("gap") / 100).alias("total_abs_gap"),
-        (F.max("gap") / 100).alias("max_abs_gap"),
+        exact_sum("gap").alias("total_abs_gap"),
+        F.max("gap").alias("max_abs_gap"),
     )
 
 

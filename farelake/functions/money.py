@@ -3,7 +3,8 @@
 Adding amounts as doubles gives results that change with partitioning and can round the wrong way.
 Casting each to a decimal cures that, but formats every value as text. A *tally* instead splits a
 value into whole cents and a remainder in billionths. Both parts are whole numbers, which doubles
-add without error up to 2**53, and NaN, infinite or huge values need no special case.
+add without error up to 2**53. Huge, infinite and NaN values are added apart, so that they neither
+overflow as cents nor swallow the cents of the others.
 """
 
 import operator
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from farelake.schemas import DOUBLE, LONG, schema
 
-TALLY = schema(cents=DOUBLE, billionths=DOUBLE, count=LONG)
+TALLY = schema(cents=DOUBLE, billionths=DOUBLE, huge=DOUBLE, count=LONG)
+_HUGE = 1e13
 
 
 def add_all(columns: list[Column]) -> Column:
@@ -28,10 +30,20 @@ def to_cents(amount: Column) -> Column:
     return F.when(nearest / 100 == amount, nearest).otherwise(F.rint(F.round(amount, 2) * 100))
 
 
+def exact_gap(amount: Column, parts: list[Column]) -> Column:
+    """`amount` less its `parts`, each rounded to cents first. Null parts count as 0."""
+    terms = [amount, *[-F.coalesce(part, F.lit(0.0)) for part in parts]]
+    cents = [F.when(F.abs(term) < _HUGE, to_cents(term)).otherwise(0.0) for term in terms]
+    huge = [F.when(F.abs(term) < _HUGE, 0.0).otherwise(F.round(term, 2)) for term in terms]
+    return add_all(cents) / 100 + add_all(huge)
+
+
 def tally(*columns: str) -> Column:
     """Aggregate: the exact sum and the count of the non-null values in the columns."""
-    cents = [f"rint(`{name}` * 100)" for name in columns]
-    rests = [f"nanvl(rint((`{name}` - {cut} / 100) * 1e9), 0)" for name, cut in zip(columns, cents)]
+    ordinary = [f"if(abs(`{name}`) < {_HUGE:.0e}, `{name}`, 0)" for name in columns]
+    huge = [f"if(abs(`{name}`) < {_HUGE:.0e}, 0, `{name}`)" for name in columns]
+    cents = [f"rint({value} * 100)" for value in ordinary]
+    rests = [f"rint(({value} - {cut} / 100) * 1e9)" for value, cut in zip(ordinary, cents)]
 
     def added(parts: list[str]) -> Column:
         return F.expr(" + ".join(f"coalesce(sum({part}), 0)" for part in parts))
@@ -39,6 +51,7 @@ def tally(*columns: str) -> Column:
     return F.struct(
         added(cents).alias("cents"),
         added(rests).alias("billionths"),
+        added(huge).alias("huge"),
         add_all([F.count(name) for name in columns]).alias("count"),
     )
 
@@ -57,9 +70,14 @@ def _exact_cents(tallied: Column) -> Column:
     return tallied["cents"] + tallied["billionths"] / 1e7
 
 
+def _joined(cents: Column, huge: Column) -> Column:
+    """Cents and a huge amount as one amount, rounded half away from zero to two places."""
+    return F.when(huge == 0, F.round(cents) / 100).otherwise(F.round(huge + cents / 100, 2))
+
+
 def total(tallied: Column) -> Column:
     """A tally's sum, rounded half away from zero to two places; 0 if it holds no value."""
-    return F.round(_exact_cents(tallied)) / 100
+    return _joined(_exact_cents(tallied), tallied["huge"])
 
 
 def total_or_null(tallied: Column) -> Column:
@@ -69,7 +87,8 @@ def total_or_null(tallied: Column) -> Column:
 
 def mean(tallied: Column) -> Column:
     """A tally's mean, rounded half away from zero to two places; null if it holds no value."""
-    return F.round(F.try_divide(_exact_cents(tallied), tallied["count"])) / 100
+    count = tallied["count"]
+    return _joined(F.try_divide(_exact_cents(tallied), count), F.try_divide(tallied["huge"], count))
 
 
 def exact_sum(*columns: str) -> Column:

@@ -29,8 +29,24 @@ def identity(columns: list[str]) -> list[Column]:
     return [fingerprint(columns, 0).alias("high_bits"), fingerprint(columns, 1).alias("low_bits")]
 
 
+def with_row_identity(trips: DataFrame) -> DataFrame:
+    """Add `high_bits` and `low_bits`, which are equal exactly where `raw_trip_id` would be."""
+    exact = {"negative_zeros": _negative_zeros(), "flag_text": F.coalesce(_FLAG, F.lit(NULL_TEXT))}
+    fields = [name for name in RAW_TRIP.names if name != _FLAG] + list(exact)
+    return trips.withColumns(exact).select("*", *identity(fields)).drop(*exact)
+
+
+def _negative_zeros() -> Column:
+    """A bit for each measure that is -0.0."""
+    bits = (
+        f"IF({name} = 0 AND power({name}, -1) < 0, {1 << bit}, 0)"
+        for bit, name in enumerate(_MEASURES)
+    )
+    return F.expr(" | ".join(bits))
+
+
 def distinct_trips(trips: DataFrame, by_file: bool = False) -> DataFrame:
-    """Each row once per file. Only the columns that are used afterwards are shuffled.
+    """The rows of `identified_trips`, without ids. Only columns used afterwards are shuffled.
 
     Say `by_file` if `source_file` is one of them. The result is the same, but Spark can only carry
     text through a hash aggregate as part of its key, and would sort instead.
@@ -39,7 +55,7 @@ def distinct_trips(trips: DataFrame, by_file: bool = False) -> DataFrame:
         return trips
     bits = ["high_bits", "low_bits"]
     keys = [*bits, "source_file"] if by_file else bits
-    return trips.select("*", *identity(RAW_TRIP.names)).dropDuplicates(keys).drop(*bits)
+    return with_row_identity(trips).dropDuplicates(keys).drop(*bits)
 
 
 def valid_trips(trips: DataFrame, by_file: bool = False) -> DataFrame:
@@ -60,13 +76,9 @@ def distinct_rows(trips: DataFrame) -> DataFrame:
     Values and ids disagree in two cases. Grouping turns -0.0 into 0.0, which the id tells apart, so
     those signs travel in a bit mask. A null flag and the text NULL share an id, and so a group.
     """
-    negative_zeros = " | ".join(
-        f"IF({name} = 0 AND power({name}, -1) < 0, {1 << bit}, 0)"
-        for bit, name in enumerate(_MEASURES)
-    )
     groups = trips.withColumns(
         {
-            "negative_zeros": F.expr(negative_zeros),
+            "negative_zeros": _negative_zeros(),
             "has_flag": F.col(_FLAG).isNotNull(),
             _FLAG: F.coalesce(_FLAG, F.lit(NULL_TEXT)),
         }

@@ -101,6 +101,8 @@ def test_tallies_agree_with_decimal_arithmetic_however_they_are_merged(spark):
         ([1.0, NAN], NAN, NAN),
         ([1.0, math.inf], math.inf, math.inf),
         ([1e300, 1.0], 1e300, 5e299),
+        ([1e307], 1e307, 1e307),
+        ([1e15, 0.03, -1e15], 0.03, 0.01),
     ],
 )
 def test_tallies_of_odd_values(spark, values, total, mean):
@@ -109,6 +111,12 @@ def test_tallies_of_odd_values(spark, values, total, mean):
     assert found == [x and pytest.approx(x, rel=1e-15, nan_ok=True) for x in (total, mean)]
 
 
+def test_a_gap_of_a_cent_shows_beside_a_huge_amount(spark):
+    gap = money.exact_gap(F.col("total"), [F.col("fare"), F.col("tip")])
+    rows = [(1e15, 1e15, 0.01), (1e307, 1e307, None), (0.3, 0.1, 0.2)]
+    assert evaluate(spark, gap, rows, total=DOUBLE, fare=DOUBLE, tip=DOUBLE) == [-0.01, 0, 0]
+
+
 def test_single_amounts_round_half_away_from_zero(spark):
     amounts = [(1.005,), (-1.005,), (0.29,), (2.675,), (None,)]
     cents = evaluate(spark, money.to_cents(F.col("x")), amounts, x=DOUBLE)

@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from farelake.audits.layers import reconcile, restatement
 from farelake.operators.bronze import distinct_trips, identified_lookup, identified_trips
 from farelake.operators.gold import gold_from_silver, gold_from_trips
 from farelake.operators.ordering import exact_percentiles, rank_by_hex_id
@@ -36,6 +38,22 @@ def test_bronze_keeps_one_of_two_rows_that_share_an_id(spark):
     assert identified_lookup(records).count() == 1
 
 
+@pytest.mark.parametrize(
+    "column, values, trips",
+    [("tip_amount", (0.0, -0.0), 2), ("store_and_fwd_flag", (None, "NULL"), 1)],
+)
+def test_every_way_to_gold_agrees_on_what_a_repeat_is(spark, column, values, trips):
+    rows = trips_frame(spark, [trip(**{column: value}) for value in values])
+    zones = zones_frame(spark, [(1, "A")])
+    counts = [
+        gold_from_silver(clean_trips(rows), zones).select("trip_count"),
+        gold_from_trips(rows, zones).select("trip_count"),
+        reconcile(rows, zones).select("gold_trips"),
+        restatement(rows.limit(0), rows, zones).select("new_trip_count"),
+    ]
+    assert [rows_of(count) for count in counts] == [[(trips,)]] * 4
+
+
 def test_lookup_cleaning(spark):
     records = [
         ("007", " a ", "b\t", "  "),
