@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
 
@@ -19,13 +19,17 @@ from farelake.plans import (
     manifest,
     polling,
     publish,
+    release,
+    retention,
+    zone_history,
 )
 from farelake.plans.stages import STAGES, publish_loaded, run_gated, run_stage, run_update
 from farelake.reports import REPORTS, describe_reports, parse_settings
-from farelake.schemas import LOOKUP_FILE, TRIP_FILE_PATTERN
+from farelake.schemas import BOOLEAN, LONG, LOOKUP_FILE, TEXT, TRIP_FILE_PATTERN, schema
 from farelake.session import open_session
+from farelake.sources.frames import local_frame
 from farelake.sources.lake import Lake
-from farelake.sources.lookup_csv import read_lookup_csv
+from farelake.sources.lookup_csv import read_lookup_by_header
 from farelake.sources.paths import LakePath
 from farelake.sources.trip_files import TripFolder, preview
 from farelake.streaming.lateness import LateTripRouting
@@ -38,7 +42,11 @@ from farelake.streaming.rows import (
     SilverWithZones,
 )
 
+Result = DataFrame | dict[str, DataFrame] | None
+"""What a command has to show: a table, several by name, or nothing."""
+
 _SHOWN_ROWS = 50
+_COUNTERS = schema(metric=TEXT, value=LONG, threshold=TEXT, passed=BOOLEAN)
 _MODELS = {"duration": duration.score, "payment": payment.score, "anomaly": anomalies.score_with}
 _STREAMS = {
     job.name: job
@@ -61,51 +69,56 @@ def _lake(options: Namespace) -> Lake:
     return Lake.at(open_session(), *paths)
 
 
-def _show(rows: DataFrame, output: str | None = None) -> None:
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.orderBy(rows.columns).show(_SHOWN_ROWS, truncate=False)
+def _deliver(result: Result, output: str | None) -> None:
+    """Write all rows to `output`, several tables to a folder each, or else show the first rows."""
+    if isinstance(result, dict):
+        for name, rows in result.items():
+            _deliver(rows, output and f"{output}/{name}")
+    elif result is not None and output:
+        result.write.parquet(output)
+    elif result is not None:
+        result.orderBy(result.columns).show(_SHOWN_ROWS, truncate=False)
 
 
-def _print_counters(counters: list[Row]) -> None:
-    for metric, value, threshold, passed in counters:
-        print(f"{metric:24}{value:>14}  {'meets' if passed else 'MISSES'} {threshold}")
+def _counters(counters: list[Row]) -> Result:
+    return local_frame(open_session(), counters, _COUNTERS) if counters else None
 
 
-def _run(options: Namespace) -> None:
+def _run(options: Namespace) -> Result:
     """run one stage, or all of them, rebuilding silver and gold in full"""
-    _print_counters(run_stage(_lake(options), options.stage))
+    return _counters(run_stage(_lake(options), options.stage))
 
 
-def _update(options: Namespace) -> None:
+def _update(options: Namespace) -> Result:
     """run all stages, rewriting only what new files or a new lookup change"""
-    _print_counters(run_update(_lake(options)))
+    return _counters(run_update(_lake(options)))
 
 
-def _poll(options: Namespace) -> None:
+def _poll(options: Namespace) -> Result:
     """update the lake if files wait in the queue, once per set of names"""
-    key = polling.poll_queue(_lake(options), date.today())
+    lake = _lake(options)
+    key = polling.poll_queue(lake, date.today())
     print(f"ran for {key}" if key else "no run started")
+    return polling.run_log(lake.warehouse) if options.output else None
 
 
-def _gate(options: Namespace) -> None:
+def _gate(options: Namespace) -> Result:
     """update the lake, but hold back each file that misses a quality threshold"""
-    _show(run_gated(_lake(options), options.waive))
+    return run_gated(_lake(options), options.waive)
 
 
-def _backfill(options: Namespace) -> None:
-    """load and publish trip files of past layouts"""
+def _backfill(options: Namespace) -> Result:
+    """load and publish the trip files of the archive folder"""
     lake = _lake(options)
-    ingest.load_archive(lake.warehouse, lake.archive)
-    _print_counters(publish_loaded(lake.warehouse))
+    ingest.load_trips(lake.warehouse, lake.archive)
+    return _counters(publish_loaded(lake.warehouse))
 
 
-def _reload(options: Namespace) -> None:
+def _reload(options: Namespace) -> Result:
     """replace loaded files in every layer by the versions now in the raw folder"""
     lake = _lake(options)
     changes = corrections.reload_files(lake.warehouse, lake.raw, options.files)
-    _show(changes.groupBy("source_file", "change").count())
+    return changes.groupBy("source_file", "change").count()
 
 
 def _withdraw(options: Namespace) -> None:
@@ -120,44 +133,75 @@ def _withdraw(options: Namespace) -> None:
         raise SystemExit(f"neither bronze nor the raw folder has {options.file}")
 
 
-def _quarantine(options: Namespace) -> None:
+def _readmit(options: Namespace) -> None:
+    """lift a withdrawal and publish the version of the file now in the raw folder"""
+    lake = _lake(options)
+    loaded = corrections.readmit_file(lake.warehouse, lake.raw, options.file)
+    print("readmitted" if loaded else "the name is not barred, but there was nothing to load")
+
+
+def _set_aside(options: Namespace) -> Result:
+    """list the deliveries that could not be read, why, and where they are now"""
+    return _lake(options).warehouse.set_aside_files.read_or_empty()
+
+
+def _expire(options: Namespace) -> Result:
+    """take old trips out of bronze and silver, leaving gold as it is"""
+    return retention.expire_trips(_lake(options).warehouse, options.before)
+
+
+def _release(options: Namespace) -> Result:
+    """store the product's declaration for consumers, and show its columns and counters"""
+    return release.release_product(_lake(options).warehouse)
+
+
+def _zone_history(options: Namespace) -> Result:
+    """record the current lookup in the zone history, and credit trips to each version"""
+    lake = _lake(options)
+    zone_history.record_lookup(lake.warehouse, lake.lookup_records(), options.since)
+    trips = lake.warehouse.bronze_trips.read_or_empty()
+    return zone_history.credit_trips(lake.warehouse.zone_history.read(), trips)
+
+
+def _quarantine(options: Namespace) -> Result:
     """copy the invalid bronze trips, with their reasons, to the quarantine folder"""
     warehouse = _lake(options).warehouse
-    _show(checks.quarantine_invalid_trips(warehouse, warehouse.trips()).groupBy("reason").count())
+    return checks.quarantine_invalid_trips(warehouse, warehouse.trips()).groupBy("reason").count()
 
 
-def _inspect(options: Namespace) -> None:
+def _inspect(options: Namespace) -> Result:
     """show the size of each dataset and check the published schemas"""
     warehouse = _lake(options).warehouse
-    _show(inspection.inventory(warehouse))
-    _show(checks.check_schemas(warehouse))
+    return {"datasets": inspection.inventory(warehouse), "columns": checks.check_schemas(warehouse)}
 
 
-def _repair(options: Namespace) -> None:
+def _repair(options: Namespace) -> Result:
     """rebuild the silver and gold months that no longer agree with bronze"""
     job = maintenance.verify_months if options.dry_run else maintenance.repair_months
-    _show(job(_lake(options).warehouse).where("NOT silver_ok OR wrong_gold_rows > 0"))
+    return job(_lake(options).warehouse).where("NOT silver_ok OR wrong_gold_rows > 0")
 
 
-def _compact(options: Namespace) -> None:
+def _compact(options: Namespace) -> Result:
     """merge the small files that late trips leave in silver"""
-    _show(maintenance.compact_silver(_lake(options).warehouse).where("files_before > files_after"))
+    return maintenance.compact_silver(_lake(options).warehouse).where("files_before > files_after")
 
 
-def _compare_lookup(options: Namespace) -> None:
+def _compare_lookup(options: Namespace) -> Result:
     """show what a revised zone lookup would change, before it is put in the raw folder"""
     lake = _lake(options)
-    records = read_lookup_csv(LakePath(lake.warehouse.spark, options.csv_path))
-    _show(lookup.revision_changes(lake.zones(), clean_zones(records), lake.trips()))
-    _show(lookup.id_collisions(records).where("sharing_records > 1"))
+    records = read_lookup_by_header(LakePath(lake.warehouse.spark, options.csv_path))
+    return {
+        "changes": lookup.revision_changes(lake.zones(), clean_zones(records), lake.trips()),
+        "collisions": lookup.id_collisions(records).where("sharing_records > 1"),
+    }
 
 
-def _preview(options: Namespace) -> None:
+def _preview(options: Namespace) -> Result:
     """show five rows of a raw file"""
-    _show(preview(TripFolder(_lake(options).raw).read([options.file]), options.file))
+    return preview(TripFolder(_lake(options).raw).read([options.file]), options.file)
 
 
-def _stream(options: Namespace) -> None:
+def _stream(options: Namespace) -> Result:
     """take in trip files as they arrive in the raw folder"""
     if (options.job == LateTripRouting.name) != bool(options.listing):
         raise SystemExit(f"--listing goes with the job {LateTripRouting.name}, and only with it")
@@ -166,25 +210,26 @@ def _stream(options: Namespace) -> None:
         ingest.store_lookup(lake.warehouse, lake.lookup_records())
         publish.rebuild_silver_lookup(lake.warehouse)
     listing = [LakePath(lake.warehouse.spark, options.listing)] if options.listing else []
-    job = _STREAMS[options.job](lake.warehouse, *listing)
+    job_type = _STREAMS[options.job]
+    job = LakeUpdate(lake) if job_type is LakeUpdate else job_type(lake.warehouse, *listing)
     folder = TripFolder(lake.raw, options.pattern)
     job.start(folder, options.every, options.files_per_batch).awaitTermination()
+    return job.result() if options.output else None
 
 
-def _report(options: Namespace) -> None:
+def _report(options: Namespace) -> Result:
     """run an audit, analysis or model on the lake or on a table export"""
     try:
         settings = parse_settings(options.name, options.settings)
     except ValueError as error:
         raise SystemExit(str(error)) from None
     data = options.export or _lake(options)
-    _show(REPORTS[options.name](open_session(), data, **settings), options.output)
+    return REPORTS[options.name](open_session(), data, **settings)
 
 
-def _score(options: Namespace) -> None:
+def _score(options: Namespace) -> Result:
     """score the queued trips with a model that a report has stored"""
-    trips = _lake(options).queued_trips()
-    _show(_MODELS[options.model](trips, options.model_path), options.output)
+    return _MODELS[options.model](_lake(options).queued_trips(), options.model_path)
 
 
 def _parser() -> ArgumentParser:
@@ -193,6 +238,9 @@ def _parser() -> ArgumentParser:
     places.add_argument("--raw-path", default="data/raw", help="where landed files are kept")
     places.add_argument("--base-path", default="data/warehouse", help="where the layers are stored")
     places.add_argument("--archive-path", help="files of past layouts; archive beside raw if unset")
+    places.add_argument(
+        "--output", help=f"write all rows to this new Parquet folder; else {_SHOWN_ROWS} are shown"
+    )
 
     parser = ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -210,6 +258,11 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill)
     command("reload", _reload).add_argument("files", nargs="+")
     command("withdraw", _withdraw).add_argument("file")
+    command("readmit", _readmit).add_argument("file")
+    command("set-aside", _set_aside)
+    command("expire", _expire).add_argument("--before", required=True, type=datetime.fromisoformat)
+    command("release", _release)
+    command("zone-history", _zone_history).add_argument("--since", type=datetime.fromisoformat)
     command("quarantine", _quarantine)
     command("inspect", _inspect)
     command("repair", _repair).add_argument("--dry-run", action="store_true", help="only report")
@@ -234,9 +287,6 @@ def _parser() -> ArgumentParser:
     score = command("score", _score)
     score.add_argument("model", choices=_MODELS)
     score.add_argument("model_path")
-
-    for with_rows in (report, score):
-        with_rows.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser
 
 
@@ -244,4 +294,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
-    options.action(options)
+    _deliver(options.action(options), options.output)

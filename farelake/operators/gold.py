@@ -12,15 +12,16 @@ from farelake.functions.keys import row_id
 from farelake.functions.trips import pickup_month
 from farelake.operators.bronze import valid_trips
 from farelake.operators.zones import label_both_ends
-from farelake.schemas import GOLD_KEY, INT, LONG, ROUTE, TIME, schema
+from farelake.schemas import GOLD_KEY, INT, LONG, ROUTE, TEXT, TIME, schema
 
-ROUTE_TOTALS = schema(
+FILE_TOTALS = schema(
     month=TIME,
     pulocationid=INT,
     dolocationid=INT,
     trips=LONG,
     revenue=money.TALLY,
     distance=money.TALLY,
+    source_file=TEXT,
 )
 
 
@@ -34,27 +35,40 @@ def route_totals(trips: DataFrame, *also_by: str, **also: Column) -> DataFrame:
     )
 
 
+def file_totals(trips: DataFrame) -> DataFrame:
+    """The route totals of each file's valid trips, from raw or bronze rows."""
+    valid = valid_trips(trips, by_file=True).withColumn("month", pickup_month())
+    return route_totals(valid, "source_file")
+
+
+def silver_totals(silver: DataFrame) -> DataFrame:
+    """The route totals of the valid silver trips."""
+    return route_totals(silver.where("is_valid_record").withColumnRenamed("pickup_month", "month"))
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One total per month and route from any number of them, such as one per file."""
+    return totals.groupBy("month", *ROUTE).agg(*_merged_measures())
+
+
+def _merged_measures() -> list[Column]:
+    tallies = [money.merge_tallies(name).alias(name) for name in ("revenue", "distance")]
+    return [F.sum("trips").alias("trips"), *tallies]
+
+
 def gold_from_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
-    """Gold from any number of totals per month and route. Rounding happens once, here.
+    """Gold from one total, or a few, per month and route. Rounding happens once, here.
 
     Ids that share a name merge, unknown ids form a group without a name, and an id with several
     lookup rows counts its trips under each. A month's totals are bounded by the map, so they are
     shuffled by month, which also serves the write of one file per month and any ranking within it.
     """
-    merged = (
-        label_both_ends(totals, zones, "zone")
-        .repartition("month")
-        .groupBy(GOLD_KEY)
-        .agg(
-            F.sum("trips").alias("trip_count"),
-            money.merge_tallies("revenue").alias("revenue"),
-            money.merge_tallies("distance").alias("distance"),
-        )
-    )
+    named = label_both_ends(totals, zones, "zone")
+    merged = named.repartition("month").groupBy(GOLD_KEY).agg(*_merged_measures())
     return merged.select(
         row_id(GOLD_KEY).alias("gold_record_id"),
         *GOLD_KEY,
-        "trip_count",
+        F.col("trips").alias("trip_count"),
         money.total_or_null(F.col("revenue")).alias("total_revenue"),
         money.mean(F.col("distance")).alias("avg_distance"),
     )
@@ -62,8 +76,7 @@ def gold_from_totals(totals: DataFrame, zones: DataFrame) -> DataFrame:
 
 def gold_from_silver(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Gold from silver trips."""
-    valid = silver.where("is_valid_record").withColumnRenamed("pickup_month", "month")
-    return gold_from_totals(route_totals(valid), zones)
+    return gold_from_totals(silver_totals(silver), zones)
 
 
 def gold_from_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks on the stored layers. They report findings as rows and change no layer."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,13 @@ def count_new_files(warehouse: Warehouse) -> None:
         stored.append(counts.join(entries, "source_file").repartition("source_file"))
 
 
+def forget_counts(warehouse: Warehouse, files: Collection[str]) -> None:
+    """Drop the stored counts of files whose bronze rows change, so that they are counted again."""
+    stored = warehouse.fault_counts
+    if stored.exists():
+        stored.replace(stored.read().where(~F.col("source_file").isin(list(files))))
+
+
 def check_schemas(warehouse: Warehouse) -> DataFrame:
     """The published datasets' columns as their files have them, against the declared ones."""
     findings = []

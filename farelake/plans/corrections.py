@@ -1,7 +1,7 @@
-"""Taking back what was loaded: withdrawing a file, or replacing it with a corrected version.
+"""Changing what was loaded: withdrawing a file, readmitting it, or replacing it with a correction.
 
-Silver has no lineage column, but a trip's id follows from its bronze row. Both jobs therefore
-correct silver and gold first and bronze last, so that a restart still finds the rows to take back.
+Silver has no lineage column, but a trip's id follows from its bronze row. Rows therefore leave
+silver before they leave bronze, so that a restart still finds the rows to take back.
 """
 
 import logging
@@ -10,11 +10,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.trips import pickup_month
 from farelake.operators.bronze import identified_trips
 from farelake.operators.silver import clean_trips
-from farelake.plans import manifest, publish
+from farelake.plans import ingest, manifest, publish, totals
 from farelake.schemas import RAW_TRIP
 from farelake.scratch import materialize
+from farelake.sources.datasets import partition_values
 from farelake.sources.paths import LakePath
 from farelake.sources.trip_files import TripFolder
 from farelake.sources.warehouse import Warehouse
@@ -24,13 +26,31 @@ log = logging.getLogger(__name__)
 
 def withdraw_file(warehouse: Warehouse, name: str) -> bool:
     """Take a file out of every layer and bar it from later loads. False if it has no rows there."""
-    if name not in warehouse.bronze_trips.partitions():
+    in_bronze = name in warehouse.bronze_trips.partitions()
+    if not in_bronze and not warehouse.route_totals.months_of([name]):
         return False
+    totals.add_new_files(warehouse)
     manifest.bar(warehouse, name)
-    _unpublish(warehouse, warehouse.bronze_trips.read([name]))
+    if in_bronze:
+        _remove_from_silver(warehouse, warehouse.bronze_trips.read([name]))
+    in_totals = publish.retract(warehouse, [name])
     warehouse.bronze_trips.retire_partitions([name])
     log.info("withdrew %s", name)
-    return True
+    return in_bronze or in_totals
+
+
+def readmit_file(warehouse: Warehouse, folder: LakePath, name: str) -> bool:
+    """Lift a withdrawal, and publish the version now in `folder`. False if none was loaded."""
+    withdrawn = warehouse.withdrawn_files.read_or_empty().where(F.col("source_file") == name)
+    if not withdrawn.isEmpty():
+        if name in warehouse.bronze_trips.partitions():
+            withdraw_file(warehouse, name)
+        manifest.unbar(warehouse, name)
+    loaded = ingest.load_trips(warehouse, folder, only=[name])
+    if warehouse.silver_trips.exists():
+        publish.catch_up(warehouse)
+    log.info("readmitted %s", name)
+    return bool(loaded)
 
 
 def reload_files(
@@ -47,7 +67,8 @@ def reload_files(
     changes = materialize(_row_changes(old, identified_trips(files.read(redelivered))))
     if redelivered:
         deleted = F.col("change") == "deleted"
-        _unpublish(warehouse, changes.where(deleted))
+        totals.add_new_files(warehouse)
+        _remove_from_silver(warehouse, changes.where(deleted))
         warehouse.bronze_trips.replace_partitions(changes.where(~deleted), redelivered)
         manifest.renew(warehouse, redelivered)
         if warehouse.silver_trips.exists():
@@ -71,16 +92,11 @@ def _row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _unpublish(warehouse: Warehouse, bronze_rows: DataFrame) -> None:
-    """Rewrite the silver and gold months that hold these rows, without them."""
+def _remove_from_silver(warehouse: Warehouse, bronze_rows: DataFrame) -> None:
+    """Rewrite the silver months that hold these rows, without them."""
     publish.recover_silver(warehouse)
-    if not warehouse.silver_trips.exists():
-        return
-    silver_months, gold_months = publish.months_reached(bronze_rows)
-    if silver_months:
+    if warehouse.silver_trips.exists() and (months := partition_values(bronze_rows, pickup_month())):
         gone = clean_trips(bronze_rows).select("trip_id")
-        rest = warehouse.silver_trips.read(silver_months).join(gone, "trip_id", "left_anti")
-        with publish.rewriting_silver(warehouse, silver_months):
-            warehouse.silver_trips.replace_partitions(rest, silver_months)
-    if warehouse.gold_metrics.exists():
-        publish.refresh_gold(warehouse, gold_months)
+        rest = warehouse.silver_trips.read(months).join(gone, "trip_id", "left_anti")
+        with publish.rewriting_silver(warehouse, months):
+            warehouse.silver_trips.replace_partitions(rest, months)

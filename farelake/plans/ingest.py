@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from farelake.operators.bronze import identified_lookup, identified_trips, stamped
 from farelake.operators.quality import counters_by_file, within_thresholds
 from farelake.plans import manifest
+from farelake.plans.screening import with_readable_files
 from farelake.schemas import LOOKUP_FILE
 from farelake.scratch import checkpoint
-from farelake.sources.lookup_csv import read_lookup_csv
+from farelake.sources.lookup_csv import read_lookup_by_header
 from farelake.sources.paths import LakePath
 from farelake.sources.trip_files import TripFolder
 from farelake.sources.warehouse import Warehouse
@@ -32,14 +34,21 @@ def store_files(warehouse: Warehouse, rows: DataFrame, pending: Collection[str])
     return loaded
 
 
-def load_trips(warehouse: Warehouse, raw: LakePath) -> list[str]:
-    """Load the trip files of `raw` that the manifest does not list yet. Returns their names."""
-    files = TripFolder(raw)
-    pending = _pending(warehouse, files)
+def load_trips(
+    warehouse: Warehouse, folder: LakePath, only: Collection[str] | None = None
+) -> list[str]:
+    """Load the trip files of `folder` that the manifest does not list yet. Returns their names.
+
+    Files of any layout are converted, and rows equal after conversion count once. A file that
+    cannot be read is set aside. With `only`, no other name is looked at.
+    """
+    files = TripFolder(folder)
+    names = files.matching() if only is None else only
+    pending = files.complete(manifest.pending_files(warehouse, names))
     if not pending and warehouse.bronze_trips.exists():
         log.info("bronze: no new file")
         return []
-    return store_files(warehouse, files.read(pending), pending)
+    return with_readable_files(warehouse, files, pending, partial(store_files, warehouse))
 
 
 def load_rows(warehouse: Warehouse, rows: DataFrame) -> list[str]:
@@ -51,13 +60,6 @@ def load_rows(warehouse: Warehouse, rows: DataFrame) -> list[str]:
     return store_files(warehouse, rows, pending)
 
 
-def load_archive(warehouse: Warehouse, archive: LakePath) -> list[str]:
-    """Like `load_trips`, for files in past layouts. Rows equal after conversion count once."""
-    files = TripFolder(archive)
-    pending = _pending(warehouse, files)
-    return store_files(warehouse, files.read_any_layout(pending), pending) if pending else []
-
-
 def load_passing_trips(
     warehouse: Warehouse,
     folder: LakePath,
@@ -73,14 +75,17 @@ def load_passing_trips(
     files = TripFolder(folder)
     candidates = files.complete(manifest.unloaded_files(warehouse, files.matching()))
     zones = warehouse.zones() if zones is None else zones
-    counters = counters_by_file(files.read(candidates), zones)
     passes = within_thresholds() | F.col("source_file").isin(list(waived))
-    verdicts = checkpoint(counters.withColumn("accepted", passes))
-    accepted = manifest.file_names(verdicts.where("accepted"))
-    rejected = sorted(set(candidates) - set(accepted))
-    warehouse.rejected_files.replace_partitions(files.read(rejected), candidates, gather=False)
-    store_files(warehouse, files.read(accepted), accepted)
-    return verdicts
+
+    def judge_and_store(rows: DataFrame, readable: list[str]) -> DataFrame:
+        verdicts = checkpoint(counters_by_file(rows, zones).withColumn("accepted", passes))
+        accepted = manifest.file_names(verdicts.where("accepted"))
+        rejected = sorted(set(readable) - set(accepted))
+        warehouse.rejected_files.replace_partitions(files.read(rejected), candidates, gather=False)
+        store_files(warehouse, files.read(accepted), accepted)
+        return verdicts
+
+    return with_readable_files(warehouse, files, candidates, judge_and_store)
 
 
 def store_lookup(warehouse: Warehouse, records: DataFrame) -> None:
@@ -89,9 +94,5 @@ def store_lookup(warehouse: Warehouse, records: DataFrame) -> None:
 
 
 def load_lookup(warehouse: Warehouse, raw: LakePath, **dialect: str) -> None:
-    """Replace the bronze lookup with the CSV file in `raw`."""
-    store_lookup(warehouse, read_lookup_csv(raw / LOOKUP_FILE, **dialect))
-
-
-def _pending(warehouse: Warehouse, files: TripFolder) -> list[str]:
-    return files.complete(manifest.pending_files(warehouse, files.matching()))
+    """Replace the bronze lookup with the CSV file in `raw`, unless its header lacks a column."""
+    store_lookup(warehouse, read_lookup_by_header(raw / LOOKUP_FILE, **dialect))

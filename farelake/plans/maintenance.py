@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from farelake.functions.keys import fingerprint
-from farelake.operators.gold import gold_from_trips
+from farelake.operators.gold import file_totals, gold_from_totals, merge_totals
 from farelake.operators.silver import clean_trips
-from farelake.plans import publish
+from farelake.plans import publish, totals
 from farelake.schemas import GOLD, SILVER_TRIP
 from farelake.scratch import checkpoint
 from farelake.sources.datasets import partition_values
@@ -52,7 +52,8 @@ def verify_months(warehouse: Warehouse) -> DataFrame:
 
 def _wrong_gold_rows(warehouse: Warehouse) -> DataFrame:
     """How often each gold row is missing or stored in excess, beside its month."""
-    implied = gold_from_trips(warehouse.trips(), warehouse.zones()).withColumn("sign", F.lit(1))
+    complete = totals.completed(warehouse, merge_totals(file_totals(warehouse.trips())))
+    implied = gold_from_totals(complete, warehouse.zones()).withColumn("sign", F.lit(1))
     stored = warehouse.gold_metrics.read_or_empty().withColumn("sign", F.lit(-1))
     rows = implied.unionByName(stored).groupBy(GOLD.names).agg(F.sum("sign").alias("missing"))
     return rows.select("month", F.abs("missing").alias("wrong_gold_rows"))
@@ -64,6 +65,7 @@ def repair_months(warehouse: Warehouse) -> DataFrame:
     wrong_silver = partition_values(findings.where(~F.col("silver_ok")), F.col("month"))
     wrong_gold = partition_values(findings.where(F.col("wrong_gold_rows") > 0), F.col("month"))
     publish.refresh_silver(warehouse, wrong_silver)
+    totals.recount_months(warehouse, wrong_gold)
     publish.refresh_gold(warehouse, wrong_gold)
     return findings
 

@@ -62,6 +62,12 @@ def bar(warehouse: Warehouse, name: str) -> None:
     warehouse.withdrawn_files.append(_without(entry, warehouse.withdrawn_files))
 
 
+def unbar(warehouse: Warehouse, name: str) -> None:
+    """Forget a withdrawn file, so that its name counts as new."""
+    for listed in (warehouse.manifest, warehouse.withdrawn_files):
+        listed.replace(listed.read_or_empty().where(F.col("source_file") != name))
+
+
 def _without(files: DataFrame, *lists: Dataset) -> DataFrame:
     for listed in lists:
         if listed.exists():

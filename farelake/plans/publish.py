@@ -7,12 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.trips import is_valid, pickup_month
-from farelake.operators.gold import gold_from_silver
+from farelake.functions.trips import pickup_month
+from farelake.operators.gold import gold_from_totals, merge_totals, silver_totals
+from farelake.operators.matching import alike_in, pickup_spans, within_spans
 from farelake.operators.silver import clean_trips, clean_zones
 from farelake.overlap import side_by_side
+from farelake.plans import totals
 from farelake.plans.manifest import file_names
-from farelake.schemas import MANIFEST
+from farelake.schemas import DROPOFF, MANIFEST, PICKUP, ROUTE
 from farelake.sources.datasets import Partition, in_months, partition_values
 from farelake.sources.frames import local_frame
 from farelake.sources.warehouse import Warehouse
@@ -47,40 +49,36 @@ def rebuild_silver(warehouse: Warehouse) -> None:
 
 
 def rebuild_gold(warehouse: Warehouse) -> None:
-    """Replace gold with the metrics of all of silver."""
-    gold = gold_from_silver(warehouse.silver_trips.read(), warehouse.zones())
-    warehouse.gold_metrics.replace(gold)
+    """Replace gold with the metrics of all of silver, and of the trips that only totals recall."""
+    complete = totals.completed(warehouse, silver_totals(warehouse.silver_trips.read()))
+    warehouse.gold_metrics.replace(gold_from_totals(complete, warehouse.zones()))
     log.info("gold: rebuilt")
 
 
 def rebuild_all(warehouse: Warehouse) -> None:
     """Replace silver and gold, and note which files they now hold."""
     entries = warehouse.manifest.read()
-    rebuild_silver(warehouse)
+    side_by_side(
+        warehouse.spark, lambda: rebuild_silver(warehouse), lambda: totals.add_new_files(warehouse)
+    )
     rebuild_gold(warehouse)
     warehouse.months_in_rewrite.retire()
     warehouse.published_files.append(entries)
 
 
-def months_reached(trips: DataFrame) -> tuple[list[Partition], list[Partition]]:
-    """The months that the trips fall in: those of all trips (silver) and of valid ones (gold)."""
-    months = trips.groupBy(pickup_month().alias("month")).agg(F.bool_or(is_valid()).alias("counts"))
-    rows = months.withColumn("month", F.col("month").cast("string")).collect()
-    return [row.month for row in rows], [row.month for row in rows if row.counts]
-
+def merge_into_silver(warehouse: Warehouse, files: Collection[str]) -> None:
+    """Insert the files' trips whose ids silver lacks.
 
-def merge_into_silver(warehouse: Warehouse, files: Collection[str]) -> list[Partition]:
-    """Insert the files' trips whose ids silver lacks. Returns the gold months that they touch.
-
-    A trip's id covers its month, so only the ids stored in the batch's own months are compared.
+    A trip's id covers its times and route, so only stored trips that share those are compared.
     """
     batch = warehouse.bronze_trips.read(files)
-    silver_months, gold_months = months_reached(batch)
-    if silver_months:
-        known = warehouse.silver_trips.read_or_empty(silver_months).select("trip_id")
-        unknown = clean_trips(batch).join(known, "trip_id", "left_anti")
-        warehouse.silver_trips.append(unknown, silver_months)
-    return gold_months
+    if files and (spans := pickup_spans(batch)):
+        stored = warehouse.silver_trips.read_or_empty(spans)
+        nearby = stored.where(within_spans("pickup_datetime", spans))
+        rides = batch.select(PICKUP, DROPOFF, *ROUTE)
+        known = alike_in(nearby, ["pickup_datetime", "dropoff_datetime", *ROUTE], rides)
+        unknown = clean_trips(batch).join(known.select("trip_id"), "trip_id", "left_anti")
+        warehouse.silver_trips.append(unknown, spans)
 
 
 def refresh_silver(warehouse: Warehouse, months: Collection[Partition]) -> None:
@@ -92,13 +90,22 @@ def refresh_silver(warehouse: Warehouse, months: Collection[Partition]) -> None:
 
 
 def refresh_gold(warehouse: Warehouse, months: Collection[Partition]) -> None:
-    """Recompute the given months from silver, so that no rounded value is ever added to."""
+    """Recompute the given months from their stored totals. No trip and no other month is read."""
     if months:
-        fresh = gold_from_silver(warehouse.silver_trips.read(months), warehouse.zones())
+        merged = merge_totals(warehouse.route_totals.read_or_empty(months))
+        fresh = gold_from_totals(merged, warehouse.zones())
         warehouse.gold_metrics.replace_partitions(fresh, months, gather=False)
     log.info("gold: refreshed %d months", len(months))
 
 
+def retract(warehouse: Warehouse, files: Collection[str]) -> bool:
+    """Take the files' trips out of the totals and of gold. False if they added nothing there."""
+    removed = warehouse.route_totals.remove_files(files)
+    if warehouse.gold_metrics.exists():
+        refresh_gold(warehouse, warehouse.route_totals.months_of(files))
+    return removed
+
+
 @contextmanager
 def rewriting_silver(warehouse: Warehouse, months: Collection[Partition]) -> Iterator[None]:
     """Guard a job that replaces silver months by rows read from those same months.
@@ -118,8 +125,6 @@ def recover_silver(warehouse: Warehouse) -> None:
     if noted.exists():
         months = partition_values(noted.read(), F.col("month"))
         refresh_silver(warehouse, months)
-        if warehouse.gold_metrics.exists():
-            refresh_gold(warehouse, months)
         noted.retire()
 
 
@@ -138,10 +143,11 @@ def catch_up(warehouse: Warehouse) -> list[Partition]:
     entries = warehouse.manifest.read()
     outstanding = entries.join(warehouse.published_files.read(), MANIFEST.names, "left_anti")
     files = file_names(outstanding)
-    new_lookup, months = side_by_side(
+    new_lookup, *_ = side_by_side(
         warehouse.spark,
         lambda: _lookup_changed(warehouse),
-        lambda: merge_into_silver(warehouse, files) if files else [],
+        lambda: merge_into_silver(warehouse, files),
+        lambda: totals.add_new_files(warehouse),
     )
 
     if new_lookup:
@@ -150,6 +156,7 @@ def catch_up(warehouse: Warehouse) -> list[Partition]:
         warehouse.published_files.append(entries)
         return list(warehouse.gold_metrics.partitions())
 
+    months = warehouse.route_totals.months_of(files)
     if files:
         refresh_gold(warehouse, months)
         warehouse.published_files.append(outstanding)

@@ -57,6 +57,7 @@ def run_gated(lake: Lake, waived: Collection[str] = ()) -> DataFrame:
     ingest.load_lookup(lake.warehouse, lake.raw, **lake.lookup_dialect)
     zones = clean_zones(lake.warehouse.bronze_lookup.read())
     verdicts = ingest.load_passing_trips(lake.warehouse, lake.raw, zones, waived)
+    publish.retract(lake.warehouse, lake.warehouse.rejected_files.partitions())
     publish_loaded(lake.warehouse)
     return verdicts
 

@@ -73,6 +73,7 @@ SILVER_TRIP = schema(
 LOOKUP = schema(locationid=TEXT, borough=TEXT, zone=TEXT, service_zone=TEXT)
 BRONZE_LOOKUP = schema(LOOKUP, source_file=TEXT, load_timestamp=TIME, raw_lookup_id=TEXT)
 SILVER_LOOKUP = schema(locationid=INT, borough=TEXT, zone=TEXT, service_zone=TEXT)
+ZONE_VERSION = schema(SILVER_LOOKUP, valid_from=TIME, valid_to=TIME)
 
 GOLD = schema(
     gold_record_id=TEXT,

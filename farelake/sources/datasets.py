@@ -1,6 +1,10 @@
-"""A stored dataset: a folder of plain Parquet, optionally partitioned by one column."""
+"""A stored dataset: a folder of plain Parquet, optionally partitioned by one column.
 
-from collections.abc import Collection
+A month stays a column of the files. Its folder, such as `period=2025-01`, only repeats it.
+"""
+
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -8,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.schemas import TIME
 from farelake.sources.frames import local_frame
 from farelake.sources.paths import COMPLETE_MARKER, LakePath
 
@@ -16,6 +21,8 @@ Partition = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNCOMMITTED_FOLDER = "_temporary"
+_PERIOD = "period"
+_START_OF_PERIOD = "-01 00:00:00"
 
 # A task writes one file per partition that it has rows for. Up to this many partitions, that is
 # cheaper than shuffling the rows once more to gather them.
@@ -64,10 +71,10 @@ class Dataset:
 
     def partitions(self) -> dict[Partition, str]:
         """The folder name of each stored partition, by value."""
-        prefix = f"{self.partition_by}="
-        names = [name for name in self.folder.names() if name.startswith(prefix)]
-        by_text = {unquote(name.removeprefix(prefix)): name for name in names}
-        return {None if text == _NULL_PARTITION else text: name for text, name in by_text.items()}
+        key = self._folder_keys[0]
+        rest = _START_OF_PERIOD if key == _PERIOD else ""
+        by_text = _partition_folders(self.folder, key)
+        return {None if text == _NULL_PARTITION else text + rest: by_text[text] for text in by_text}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows. With `partitions`, no other partition is listed or scanned."""
@@ -80,8 +87,9 @@ class Dataset:
         return self.scan(self._folders_of(partitions) if self.exists() else [])
 
     def read_as_stored(self) -> DataFrame:
-        """The rows as a consumer sees them, with the schema taken from the files."""
-        return self.folder.spark.read.option("mergeSchema", True).parquet(self.folder.literal_glob)
+        """The columns and types that the files themselves hold. Folder names add nothing."""
+        reader = self.folder.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return reader.parquet(self.folder.literal_glob)
 
     def scan(self, paths: Collection[LakePath]) -> DataFrame:
         """The rows in the given files or folders of this dataset."""
@@ -120,16 +128,24 @@ class Dataset:
     ) -> None:
         """Make `rows` the content of `partitions`, which must cover them; leave all others alone.
 
-        Turn `gather` off for rows that lie by partition already. Spark only replaces partitions
-        that receive rows, so one whose files outlive the write received none, and is retired.
+        Turn `gather` off for rows that lie by partition already.
         """
         if gather:
             rows = gathered(rows, self.partition_by, partitions)
+        with self.overwriting(partitions):
+            self._write(rows, self.folder, "overwrite")
+        self._keep_readable()
+
+    @contextmanager
+    def overwriting(self, partitions: Collection[Partition]) -> Iterator[None]:
+        """Surround a dynamic overwrite of `partitions`, and retire those that it gives no rows.
+
+        Spark only replaces partitions that receive rows, so the files of the others outlive it.
+        """
         old_files = {folder: folder.names() for folder in self._folders_of(partitions)}
-        self._write(rows, self.folder, "overwrite")
+        yield
         emptied = [folder.name for folder, names in old_files.items() if folder.names() == names]
         self.folder.retire_children(emptied)
-        self._keep_readable()
 
     def retire_partitions(self, partitions: Collection[Partition]) -> None:
         """Take whole partitions out of the dataset without rewriting anything."""
@@ -142,6 +158,12 @@ class Dataset:
         self._successor.retire()
         self.folder.retire()
 
+    @property
+    def _folder_keys(self) -> list[str]:
+        if not self.partition_by:
+            return []
+        return [_PERIOD if self.schema[self.partition_by].dataType == TIME else self.partition_by]
+
     @property
     def _successor(self) -> LakePath:
         return self.folder.parent / f"_next-{self.folder.name}"
@@ -160,9 +182,12 @@ class Dataset:
         return [self.folder / name for value, name in self.partitions().items() if value in wanted]
 
     def _write(self, rows: DataFrame, folder: LakePath, mode: str) -> None:
-        writer = rows.selectExpr(*self.schema.names).write.mode(mode)
-        if self.partition_by:
-            writer.partitionBy(self.partition_by).option("partitionOverwriteMode", "dynamic")
+        columns, keys = list(self.schema.names), self._folder_keys
+        if _PERIOD in keys:
+            columns.append(f"replace(string({self.partition_by}), '{_START_OF_PERIOD}') {_PERIOD}")
+        writer = rows.selectExpr(*columns).write.mode(mode)
+        if keys:
+            writer.partitionBy(*keys).option("partitionOverwriteMode", "dynamic")
         if self.id_column:
             writer.option(f"parquet.enable.dictionary#{self.id_column}", False)
         writer.parquet(folder.uri)
@@ -177,3 +202,58 @@ class Dataset:
             self.empty().write.mode("append").parquet(self.folder.uri)
         elif placeholders != names:
             self.folder.retire_children(placeholders)
+
+
+class Contributions(Dataset):
+    """What each file adds to each month, in a folder per month and, within it, per file.
+
+    Storing a file rewrites no other file's rows, and reading a month opens no other month.
+    """
+
+    def __init__(self, folder: LakePath, schema: StructType):
+        super().__init__(folder, schema, "month")
+
+    def replace_files(
+        self, rows: DataFrame, files: Collection[str], months: Collection[Partition] | None = None
+    ) -> None:
+        """Make `rows` all that `files` contribute, or all that they contribute to `months`."""
+        old_parts = {folder: self._parts(folder) for _, folder in self._file_folders(files, months)}
+        self._write(rows.hint("rebalance", "month", "source_file"), self.folder, "overwrite")
+        self._empty([folder for folder, parts in old_parts.items() if self._parts(folder) == parts])
+
+    def remove_files(self, files: Collection[str]) -> bool:
+        """Take out what `files` contribute. False if that was nothing."""
+        return self._empty([folder for _, folder in self._file_folders(files)])
+
+    def months_of(self, files: Collection[str]) -> list[Partition]:
+        """The months that `files` contribute to, or once did. No row is read.
+
+        An emptied folder stays, so a job that restarts after emptying it still finds its month.
+        """
+        return list({month for month, _ in self._file_folders(files)})
+
+    @property
+    def _folder_keys(self) -> list[str]:
+        return [_PERIOD, "source_file"]
+
+    def _file_folders(
+        self, files: Collection[str], months: Collection[Partition] | None = None
+    ) -> Iterator[tuple[Partition, str]]:
+        for month, outer in self.partitions().items():
+            if months is None or month in months:
+                inner = _partition_folders(self.folder / outer, "source_file")
+                yield from ((month, f"{outer}/{inner[name]}") for name in inner.keys() & files)
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self.folder / folder).visible_names()]
+
+    def _empty(self, folders: list[str]) -> bool:
+        parts = [part for folder in folders for part in self._parts(folder)]
+        self.folder.retire_children(parts)
+        return bool(parts)
+
+
+def _partition_folders(folder: LakePath, key: str) -> dict[str, str]:
+    """The names of the children `key=value`, by value."""
+    names = [name for name in folder.names() if name.startswith(f"{key}=")]
+    return {unquote(name.removeprefix(f"{key}=")): name for name in names}

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import LOOKUP_FILE
-from farelake.sources.lookup_csv import read_lookup_csv
+from farelake.sources.lookup_csv import read_lookup_by_header
 from farelake.sources.paths import LakePath
 from farelake.sources.trip_files import TripFolder
 from farelake.sources.warehouse import Warehouse
@@ -56,7 +56,7 @@ class Lake:
         return files.read_by_layout(files.names())
 
     def lookup_records(self) -> DataFrame:
-        return read_lookup_csv(self.raw / LOOKUP_FILE, **self.lookup_dialect)
+        return read_lookup_by_header(self.raw / LOOKUP_FILE, **self.lookup_dialect)
 
     def manifest(self) -> DataFrame:
         return self.warehouse.manifest.read()

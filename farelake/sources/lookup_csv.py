@@ -2,13 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from farelake.schemas import LOOKUP
+from farelake.schemas import LOOKUP, TEXT, schema
 from farelake.sources.paths import LakePath
 
 # A backslash is data, and a quote inside a quoted field is written twice.
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "mode": "PERMISSIVE"}
 
 
+class IncompleteLookup(ValueError):
+    """The header of a zone lookup does not name each of its four columns once."""
+
+
+def read_lookup_by_header(path: LakePath, **dialect: str) -> DataFrame:
+    """Like `read_lookup_csv`, but columns are found by their names, in any case and order."""
+    options = _DIALECT | dialect
+    names = path.spark.read.options(**options).csv(path.literal_glob).columns
+    header = [name.strip().lower() for name in names]
+    if missing := [name for name in LOOKUP.names if header.count(name) != 1]:
+        raise IncompleteLookup(f"{path.name} needs exactly one column each for: {', '.join(missing)}")
+    fields = schema(**{f"field_{place}": TEXT for place in range(len(header))})
+    records = path.spark.read.schema(fields).options(**options).csv(path.literal_glob)
+    return records.selectExpr(*[f"field_{header.index(name)} AS {name}" for name in LOOKUP.names])
+
+
 def read_lookup_csv(path: LakePath, **dialect: str) -> DataFrame:
     """The file's records as four untrimmed text columns, taken by position.
 

@@ -110,9 +110,16 @@ class LakePath:
         if self._fs.exists(destination):
             raise FileExistsError(target.uri)
         self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._path, destination):
+        # The local file system cannot spell the checksum file of a name with a colon.
+        has_no_checksum = ":" in self.name and self.uri.startswith("file:")
+        files = self._fs.getRawFileSystem() if has_no_checksum else self._fs
+        if not files.rename(self._path, destination):
             raise OSError(f"could not move {self} to {target}")
 
+    def dated_child(self) -> LakePath:
+        """A new path in this folder, named after the present moment."""
+        return self / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def retire(self) -> None:
         """Move this folder, if it exists, to a new, dated place under `_retired` beside it."""
         if self.exists():
@@ -135,5 +142,4 @@ class LakePath:
         return other
 
     def _resting_place(self) -> LakePath:
-        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        return self.parent / f"{RETIRED_FOLDER}/{self.name}/{stamp}"
+        return (self.parent / f"{RETIRED_FOLDER}/{self.name}").dated_child()

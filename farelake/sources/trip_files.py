@@ -3,19 +3,24 @@
 A trip file is a Parquet file or, when it is too large for one, a folder of Parquet parts under the
 same kind of name, with the `_SUCCESS` marker that Spark writes. Its rows get that bare name as
 `source_file`, so neither lineage nor ids change when the lake moves.
+
+Each file is read with the columns and types that it has, and converted to the current layout.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 from functools import partial
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.conform import conform_all
+from farelake.operators.conform import conform, conform_all
 from farelake.overlap import side_by_side
 from farelake.schemas import RAW_TRIP, TRIP, TRIP_FILE_PATTERN
 from farelake.sources.frames import local_frame
@@ -26,6 +31,29 @@ _PARQUET_SIGNATURE = b"PAR1"
 # A moved file keeps its modification time, and by default a stream silently skips files that are
 # a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+# The errors by which Spark blames a file rather than the cluster.
+_FILE_FAULT = re.compile(
+    r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|CANNOT_MERGE_|PARQUET_"
+    r"|COLUMN_ALREADY_EXISTS|DATATYPE_MISMATCH).*|URISyntaxException.*"
+)
+
+
+class UnreadableFile(ValueError):
+    """A trip file that a job cannot do without is damaged or is no trip file."""
+
+
+@dataclass
+class Survey:
+    """Files by the layout that they are read with, and the reason for each that cannot be read."""
+
+    layouts: dict[StructType, list[str]] = field(default_factory=lambda: defaultdict(list))
+    faults: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def readable(self) -> list[str]:
+        return sorted(name for names in self.layouts.values() for name in names)
 
 
 @dataclass(frozen=True)
@@ -51,52 +79,80 @@ class TripFolder:
         file = self.path / name
         return 1 if file.is_file() else len(file.visible_names())
 
+    def survey(self, names: Collection[str], thorough: bool = False) -> Survey:
+        """Look at the files' footers or, to be `thorough`, at every value.
+
+        Files whose types agree cost one job together. Any other group is halved until they do.
+        """
+        names = sorted(names)
+        try:
+            return Survey({self._joint_layout(names, thorough): names}) if names else Survey()
+        except (PySparkException, Py4JJavaError) as error:
+            fault = _FILE_FAULT.search(str(error))
+            if not fault:
+                raise
+        if len(names) == 1:
+            return Survey(faults={names[0]: fault[0]})
+        halves, found = (names[: len(names) // 2], names[len(names) // 2 :]), Survey()
+        for half in side_by_side(self.path.spark, *[partial(self.survey, h, thorough) for h in halves]):
+            found.faults |= half.faults
+            for layout, group in half.layouts.items():
+                found.layouts[layout] += group
+        return found
+
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The rows of the named files, or of all. Columns match by name in any case."""
-        return self._read(self.names() if names is None else names, TRIP)
+        return conform_all(self.read_by_layout(self.names() if names is None else names), RAW_TRIP)
+
+    def read_surveyed(self, survey: Survey) -> DataFrame:
+        """Like `read`, for the files that a survey found readable."""
+        return conform_all(self._scans(survey), RAW_TRIP)
 
     def read_everything(self) -> DataFrame:
-        """The rows of every Parquet file in the folder, whatever it is called."""
-        return self.read([name for name in self.path.names() if self._holds_parquet(name)])
+        """The rows of every readable Parquet file in the folder, whatever it is called."""
+        names = [name for name in self.path.names() if self._may_hold_parquet(name)]
+        return self.read_surveyed(self.survey(names))
 
     def read_by_layout(self, names: Collection[str]) -> list[DataFrame]:
         """The named files with the columns and types that they have: one scan per layout."""
-        layouts = side_by_side(self.path.spark, *[partial(self._layout, name) for name in names])
-        by_layout = defaultdict(list)
-        for name, layout in zip(names, layouts):
-            by_layout[layout].append(name)
-        scans = [self._read(group, layout) for layout, group in by_layout.items()]
-        return scans or [self.read([])]
-
-    def read_any_layout(self, names: Collection[str]) -> DataFrame:
-        """Like `read`, for files of past layouts, which are converted to the current one."""
-        return conform_all(self.read_by_layout(names), RAW_TRIP)
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of files as they appear, with the physical file of each row as `part`."""
-        reader = self.path.spark.readStream.schema(TRIP).options(
-            recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE
-        )
+        survey = self.survey(names)
+        if survey.faults:
+            raise UnreadableFile("; ".join(f"{name}: {why}" for name, why in survey.faults.items()))
+        return self._scans(survey)
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the `source_file` of each physical file as it appears. None is opened."""
+        reader = self.path.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        rows = reader.parquet(f"{self.path.literal_glob}/{self.pattern}")
-        return self._with_source_file(rows, "_metadata.file_name AS part")
+        listing = reader.load(f"{self.path.literal_glob}/{self.pattern}")
+        return self._with_source_file(listing).select("source_file")
 
-    def _layout(self, name: str) -> StructType:
-        return self.path.spark.read.parquet((self.path / name).literal_glob).schema
+    def _joint_layout(self, names: list[str], thorough: bool) -> StructType:
+        rows = self._open(self.path.spark.read.option("mergeSchema", True), names)
+        converted = conform(rows, TRIP)
+        if thorough:
+            converted.write.format("noop").mode("append").save()
+        return StructType([each for each in rows.schema if each.name.lower() != "source_file"])
 
-    def _holds_parquet(self, name: str) -> bool:
+    def _may_hold_parquet(self, name: str) -> bool:
         entry = self.path / name
-        return not entry.is_file() or entry.starts_with(_PARQUET_SIGNATURE)
-
-    def _read(self, names: Collection[str], layout: StructType) -> DataFrame:
-        if not names:
-            return local_frame(self.path.spark, [], RAW_TRIP)
-        stored = StructType([field for field in layout if field.name.lower() != "source_file"])
-        reader = self.path.spark.read.schema(stored).option("recursiveFileLookup", True)
-        return self._with_source_file(
-            reader.parquet(*[(self.path / name).literal_glob for name in names])
-        )
+        if not entry.is_file():
+            return bool(entry.visible_names())
+        return ":" in name or entry.starts_with(_PARQUET_SIGNATURE)
+
+    def _scans(self, survey: Survey) -> list[DataFrame]:
+        scans = [
+            self._with_source_file(self._open(self.path.spark.read.schema(layout), names))
+            for layout, names in survey.layouts.items()
+        ]
+        return scans or [local_frame(self.path.spark, [], RAW_TRIP)]
+
+    def _open(self, reader: DataFrameReader, names: list[str]) -> DataFrame:
+        """Names are taken literally, because even an escaped pattern may not hold a colon."""
+        literal = reader.options(recursiveFileLookup=True, __globPaths__=False)
+        return literal.parquet(*[(self.path / name).uri for name in names])
 
     def _with_source_file(self, rows: DataFrame, *also: str) -> DataFrame:
         """Add the name that follows this folder in each row's percent-encoded path."""

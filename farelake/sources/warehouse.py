@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from farelake import schemas
+from farelake.operators.gold import FILE_TOTALS
 from farelake.schemas import INT, TEXT, TIME, schema
-from farelake.sources.datasets import Dataset
+from farelake.sources.datasets import Contributions, Dataset
 from farelake.sources.paths import LakePath
 
 # The folders of the layers and the manifest, which consumers rely on.
@@ -19,6 +20,7 @@ FOLDERS = {
 }
 
 _INVALID_TRIP = schema(schemas.RAW_TRIP, raw_trip_id=TEXT, reason=TEXT, rules_broken=INT)
+_SET_ASIDE = schema(source_file=TEXT, reason=TEXT, moved_to=TEXT, since=TIME)
 
 
 class Warehouse:
@@ -26,6 +28,8 @@ class Warehouse:
 
     Bronze is partitioned by file, so loading, reloading or withdrawing one touches no other.
     Silver and gold are partitioned by pickup month, so new trips reopen only their own months.
+    `route_totals` holds what each file adds to gold, unrounded. Every change to gold goes through
+    it, so no job can undo the work of another.
     """
 
     def __init__(self, base: LakePath):
@@ -47,10 +51,15 @@ class Warehouse:
         self.silver_trips = layer("silver_trips", schemas.SILVER_TRIP, "trip_id", "pickup_month")
         self.silver_lookup = layer("silver_lookup", schemas.SILVER_LOOKUP, None)
         self.gold_metrics = layer("gold_metrics", schemas.GOLD, "gold_record_id", "month")
+        self.zone_history = Dataset(base / "silver/taxi_zone_history", schemas.ZONE_VERSION)
 
+        self.route_totals = Contributions(base / "_metadata/route_totals", FILE_TOTALS)
+        self.totalled_files = ledger("totalled_files", schemas.MANIFEST)
         self.published_files = ledger("published_files", schemas.MANIFEST)
         self.fault_counts = ledger("fault_counts", schemas.FAULT_COUNTS)
         self.withdrawn_files = ledger("withdrawn_files", schema(source_file=TEXT, since=TIME))
+        self.set_aside_files = ledger("set_aside_files", _SET_ASIDE)
+        self.expiries = ledger("expiries", schema(cutoff=TIME))
         self.months_in_rewrite = ledger("months_in_rewrite", schema(month=TEXT))
 
         self.rejected_files = quarantine("rejected_files", schemas.RAW_TRIP, "source_file")

@@ -1,5 +1,6 @@
 """Routing arriving rows by how late they are, instead of dropping them behind a watermark."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 from functools import reduce
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from farelake.operators.bronze import distinct_rows
 from farelake.operators.ordering import preceding
+from farelake.plans.manifest import file_names
 from farelake.schemas import ARRIVAL, PICKUP, RAW_TRIP, TEXT, TIME, schema
 from farelake.scratch import materialize
-from farelake.sources.datasets import gathered
+from farelake.sources.datasets import Dataset, gathered
 from farelake.sources.paths import LakePath
 from farelake.sources.warehouse import Warehouse
 from farelake.streaming.arrivals import Batch, TripStream
@@ -30,6 +32,7 @@ class LateTripRouting(TripStream):
     A clock is bad if the pickup is missing or after its file arrived. A row is late if it was
     picked up more than `allowance` before the latest sound pickup of files that arrived earlier.
     `listing` is a Parquet table of `file_name` and `arrived_at`; files that it lacks are ignored.
+    Files may be taken in any order: one that turns up out of turn re-routes those that it affects.
     """
 
     name = "lateness"
@@ -40,24 +43,17 @@ class LateTripRouting(TripStream):
         self.listing = listing
         self.outputs = {name: self.dataset(f"rows/output={name}", _ROUTED) for name in OUTPUTS}
         self.files = self.dataset("files", schema(source_file=TEXT, arrived_at=TIME, latest=TIME))
+        self.applied_cutoffs = Dataset(self.home / "cutoffs", schema(source_file=TEXT, cutoff=TIME))
 
     def process(self, batch: Batch) -> None:
         self._note_latest_pickups(batch)
-        cutoffs = materialize(self._cutoffs().where(F.col("source_file").isin(batch.files)))
-        output = (
-            F.when(_has_sound_clock() & (F.col(PICKUP) < F.col("cutoff")), "late")
-            .when(_has_sound_clock(), "on_time")
-            .otherwise("bad_clock")
-        )
-        judged = distinct_rows(batch.rows).join(cutoffs, "source_file")
-        routed = judged.select(*_ROUTED.names, output.alias("output"))
-
-        # One write fills all three outputs. A replay first takes back what it stored before.
-        for dataset in self.outputs.values():
-            dataset.retire_partitions(batch.files)
-        writer = gathered(routed, "source_file", batch.files).write.mode("overwrite")
-        writer.partitionBy("output", "source_file").option("partitionOverwriteMode", "dynamic")
-        writer.parquet((self.home / "rows").uri)
+        cutoffs = materialize(self._cutoffs())
+        outdated = self.applied_cutoffs.read_or_empty().subtract(cutoffs.drop("arrived_at"))
+        revised = sorted(set(file_names(outdated)) - set(batch.files))
+        stored = [output.read_or_empty(revised).drop("cutoff") for output in self.outputs.values()]
+        rows = reduce(DataFrame.unionByName, stored, batch.rows)
+        self._route(distinct_rows(rows).join(cutoffs, "source_file"), batch.files + revised)
+        self.applied_cutoffs.replace(cutoffs)
 
     def result(self) -> DataFrame:
         """Per file: its cutoff and how many rows went to each output."""
@@ -68,6 +64,21 @@ class LateTripRouting(TripStream):
         counts = [F.count_if(F.col("output") == name).alias(f"{name}_rows") for name in OUTPUTS]
         return reduce(DataFrame.unionByName, stored).groupBy("source_file", "cutoff").agg(*counts)
 
+    def _route(self, rows: DataFrame, files: list[str]) -> None:
+        """Replace the files' rows in all three outputs with one write."""
+        output = (
+            F.when(_has_sound_clock() & (F.col(PICKUP) < F.col("cutoff")), "late")
+            .when(_has_sound_clock(), "on_time")
+            .otherwise("bad_clock")
+        )
+        routed = rows.select(*_ROUTED.names, output.alias("output"))
+        writer = gathered(routed, "source_file", files).write.mode("overwrite")
+        writer.partitionBy("output", "source_file").option("partitionOverwriteMode", "dynamic")
+        with ExitStack() as outputs:
+            for dataset in self.outputs.values():
+                outputs.enter_context(dataset.overwriting(files))
+            writer.parquet((self.home / "rows").uri)
+
     def _note_latest_pickups(self, batch: Batch) -> None:
         listing = self.warehouse.spark.read.schema(ARRIVAL).parquet(self.listing.literal_glob)
         dated = batch.rows.join(listing.toDF("source_file", "arrived_at"), "source_file")

@@ -86,6 +86,15 @@ def test_a_lake_through_its_commands(site, command, tmp_path, capsys, caplog):
     command("report", "monthly_revenue_trend", "--output", str(tmp_path / "trend"))
     assert pq.read_table(tmp_path / "trend")["total_revenue"].to_pylist() == [101.5]
 
+    command("readmit", JANUARY)
+    command("zone-history", "--output", str(tmp_path / "versions"))
+    command("expire", "--before", "2025-02-01", "--output", str(tmp_path / "expired"))
+    command("release", "--output", str(tmp_path / "entries"))
+    command("inspect", "--output", str(tmp_path / "lake"))
+    assert revenue() == [121.5]
+    for result, rows in {"versions": 2, "expired": 1, "entries": 26, "lake/columns": 22}.items():
+        assert pq.read_table(tmp_path / result).num_rows == rows
+
 
 def test_a_report_runs_on_an_export(spark, awkward_export, capsys):
     main(["report", "file_period_audit", "--export", awkward_export])

@@ -131,13 +131,12 @@ def test_an_unknown_stage_is_refused(site, stage):
         run_stage(site.lake, stage)
 
 
-def test_an_unreadable_file_stops_the_run_and_harms_nothing(built):
+def test_an_unreadable_file_is_set_aside_and_harms_nothing(built):
     (built.queue / MARCH).write_bytes(CORRUPT)
-    contents, gold_files = built.contents(), built.files("gold_metrics")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        run_stage(built.lake, "all")
+    contents = built.contents()
+    run_stage(built.lake, "all")
     assert built.contents() == contents
-    assert built.files("gold_metrics") == gold_files
+    assert rows_of(built.warehouse.set_aside_files.read(), "source_file") == [(MARCH,)]
 
 
 def test_a_lake_without_trips_publishes_empty_layers(site):
@@ -188,7 +187,7 @@ def test_an_update_rewrites_only_the_months_of_new_valid_trips(built):
 
     assert silver_files < built.files("silver_trips")
     untouched = gold_files & built.files("gold_metrics")
-    assert [str(path)[:13] for path in untouched] == ["month=2025-01"]
+    assert [path.parent.name for path in untouched] == ["period=2025-01"]
     assert publish.catch_up(built.warehouse) == []
     publish.merge_into_silver(built.warehouse, [MARCH])
     updated = built.contents()
@@ -281,8 +280,8 @@ def test_a_backfill_converts_old_files_once(built, tmp_path):
     pq.write_table(pa.table(old_layout), built.root / "archive" / "yellow_tripdata_2024-12.parquet")
     archive = built.lake.raw.parent / "archive"
 
-    assert ingest.load_archive(built.warehouse, archive) == ["yellow_tripdata_2024-12.parquet"]
-    assert ingest.load_archive(built.warehouse, archive) == []
+    assert ingest.load_trips(built.warehouse, archive) == ["yellow_tripdata_2024-12.parquet"]
+    assert ingest.load_trips(built.warehouse, archive) == []
     publish.catch_up(built.warehouse)
     assert built.gold() == [("2025-01", "Quay", "Market", 2, 15.0, 2.0), FIRST_GOLD[1]]
 

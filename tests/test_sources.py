@@ -151,7 +151,7 @@ def test_each_layout_is_read_with_its_own_schema(site):
     pq.write_table(pa.table({"PULocationID": [" 07", "N/A"]}), site.raw / JANUARY)
     pq.write_table(pa.table({"a.b": [1], "pulocationid": [8.9]}), site.raw / FEBRUARY)
     site.put_raw(MARCH, trip(pulocationid=9))
-    rows = TripFolder(site.lake.raw).read_any_layout([JANUARY, FEBRUARY, MARCH])
+    rows = TripFolder(site.lake.raw).read([JANUARY, FEBRUARY, MARCH])
     expected = [(JANUARY, None), (JANUARY, 7), (FEBRUARY, 8), (MARCH, 9)]
     assert rows_of(rows, "source_file", "pulocationid") == expected
 
