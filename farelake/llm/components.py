@@ -18,12 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = stored(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _all_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
+        edges = stored(_small_star(stored(_large_star(edges))))
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    return stored(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from farelake.llm.components import connected_components
 from farelake.llm.partenum import PartEnum, shingle_sets
 from farelake.llm.signature_screen import possible_partners
 from farelake.llm.tables import lookup_table, one_row_per_id, packed, stored, unpacked
-from farelake.llm.tiles import Tile, block_counts, links_in_tiles
+from farelake.llm.tiles import Search, Tile, block_counts, links_in_tiles
 
 _SIGNED = "array<struct<band: int, spare: long, signatures: array<long>>>"
 _SIGNED_ARROW = pa.list_(
@@ -102,7 +102,7 @@ class JaccardJoin:
             )
         )
         filled = sets.where(F.col("size") > 0).groupBy("fingerprint")
-        repeated = filled.agg(F.min("id").alias("least")).where(F.count("id") > 1)
+        repeated = lookup_table(filled.agg(F.min("id").alias("least")).where(F.count("id") > 1))
         least = F.when(F.col("id").isNotNull(), F.coalesce("least", "id")).alias("representative")
         return stored(sets.join(repeated, "fingerprint", "left").select("id", "size", least))
 
@@ -135,7 +135,7 @@ class JaccardJoin:
         holders = held.groupBy("signature").agg(
             F.count("*").alias("holders"), F.min("id").alias("first_holder")
         )
-        shared = held.join(holders.where(F.col("holders") > 1), "signature").repartition("id")
+        shared = held.join(stored(holders.where("holders > 1")), "signature").repartition("id")
         common_first = Window.partitionBy("id", "band").orderBy(F.desc("holders"), "signature")
         ranked = shared.withColumn("rank", F.row_number().over(common_first))
         home = F.min("first_holder").over(Window.partitionBy("id"))
@@ -170,10 +170,11 @@ class JaccardJoin:
         sizes = divided.groupBy("neighbourhood", "label").count().groupBy("neighbourhood")
         largest = sizes.agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
         outside = F.col("label") != F.col("largest")
-        links = self._links(divided.join(largest, "neighbourhood"), outside, Tile.spanning_links)
+        compared = divided.join(lookup_table(largest), "neighbourhood")
+        links = self._links(compared, outside, Tile.spanning_links)
         return connected_components(links.union(merged))
 
-    def _links(self, members: DataFrame, probe: Column, search) -> DataFrame:
+    def _links(self, members: DataFrame, probe: Column, search: Search) -> DataFrame:
         marked, sets = members.withColumn("probe", probe), self._sets.select("id", "shingles")
         return links_in_tiles(marked, sets, self._scheme, self._block_shingles, search)
 
@@ -183,7 +184,7 @@ def _neighbourhoods(held: DataFrame) -> DataFrame:
     by_signature = held.groupBy("signature").agg(
         F.min("home").alias("neighbourhood"), (F.min("label") < F.max("label")).alias("joins")
     )
-    placed = held.join(by_signature.where("joins"), "signature")
+    placed = held.join(stored(by_signature.where("joins")), "signature")
     by_member = placed.groupBy("neighbourhood", "id", "label", "size")
     return by_member.agg(F.collect_list("signature").alias("signatures"))
 

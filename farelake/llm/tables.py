@@ -13,7 +13,11 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """`frame` as a table in the shared folder. The shuffle files that led to it are released."""
+    """`frame` as a table in the shared folder. The shuffle files that led to it are released.
+
+    Store an aggregate before joining it back on its key. Spark would otherwise reuse the
+    aggregate's partitioning for the join, and could then not split a hot key over several tasks.
+    """
     settings = frame.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
@@ -24,7 +28,7 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def lookup_table(frame: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
-    """`frame` stored for a join: broadcast if it measures at most BROADCAST_BYTES, else shuffled."""
+    """`frame` stored for a join: broadcast if measured within BROADCAST_BYTES, else shuffled."""
     table = stored(frame)
     measured = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(table) if measured <= BROADCAST_BYTES else table
@@ -72,8 +76,8 @@ def numbered(frame: DataFrame, keys: list[str], lane: Column, order: list[Column
     laned, lanes = frame.withColumn("lane", lane), [*keys, "lane"]
     earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("lane")) - F.col("count")
     starts = lookup_table(laned.groupBy(*lanes).count().select(*lanes, earlier.alias("start")))
-    ranked = laned.withColumn("rank", F.row_number().over(Window.partitionBy(*lanes).orderBy(order)))
-    placed = join_on(ranked, starts, lanes)
+    rank = F.row_number().over(Window.partitionBy(*lanes).orderBy(order))
+    placed = join_on(laned.withColumn("rank", rank), starts, lanes)
     position = F.col("start") + F.col("rank") - 1
     return placed.withColumn("position", position).drop("lane", "start", "rank")
 

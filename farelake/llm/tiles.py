@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.expressions import hashed_below
 from farelake.llm.partenum import PartEnum
+from farelake.llm.tables import lookup_table
 
 # A document counts as so many shingles more than it has, which bounds the documents in a block too.
 _DOCUMENT_WEIGHT = 500
@@ -72,6 +73,9 @@ class Tile:
         return {self._labels[other] for other in compress(candidates, similar)}
 
 
+Search = Callable[[Tile], Iterator[tuple[int, int]]]
+
+
 def block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
     """Per neighbourhood, its `blocks`, of which the first `probe_blocks` hold its probes."""
     weight = F.col("size") + _DOCUMENT_WEIGHT
@@ -84,11 +88,7 @@ def block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def links_in_tiles(
-    members: DataFrame,
-    sets: DataFrame,
-    scheme: PartEnum,
-    block_shingles: int,
-    search: Callable[[Tile], Iterator[tuple[int, int]]],
+    members: DataFrame, sets: DataFrame, scheme: PartEnum, block_shingles: int, search: Search
 ) -> DataFrame:
     """The links (a, b) that `search` finds. Without probes, the first block meets all others.
 
@@ -101,7 +101,7 @@ def links_in_tiles(
     leading = F.greatest(probe_blocks, F.lit(1))
     met = F.sequence(F.lit(0), F.when(block < leading, blocks).otherwise(leading) - 1)
     tiled = (
-        members.join(block_counts(members, block_shingles), "neighbourhood")
+        members.join(lookup_table(block_counts(members, block_shingles)), "neighbourhood")
         .join(sets, "id")
         .withColumn("block", own)
         .withColumn("met", F.explode(met))

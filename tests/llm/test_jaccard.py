@@ -42,9 +42,8 @@ def plain_links(sets: dict[int, frozenset], percent: int) -> list[tuple[int, int
         for shingle in sets[id_]:
             holders[shingle].append(id_)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    return sorted(
-        (a, b) for (a, b), n in shared.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
-    )
+    unions = {(a, b): len(sets[a]) + len(sets[b]) - n for (a, b), n in shared.items()}
+    return sorted(pair for pair in shared if 100 * shared[pair] >= percent * unions[pair])
 
 
 def plain_components(ids, links) -> dict[int, int]:
@@ -92,11 +91,13 @@ def test_the_join_equals_brute_force(spark, width, percent, block_shingles):
     lists += [passage + random_words(draw, draw.randint(1, 30)) for _ in range(40)]
     boundary = random_words(draw, 100 + width - 1)
     lists += [boundary, boundary[: percent + width - 1], boundary[101 - percent :]]
-    texts = [" ".join(words) for words in lists] + 2 * ODD_TEXTS + ["TWO\nWORDS", "é 𝒳 \x00 ﻿ 字"]
+    texts = [" ".join(words) for words in lists] + 2 * ODD_TEXTS
+    texts += ["TWO\nWORDS", "é 𝒳 \x00 \ufeff 字"]
     draw.shuffle(texts)
     sets = {number: plain_set(text, width) for number, text in enumerate(texts)}
 
-    join = JaccardJoin(documents_of(spark, texts), width, percent / 100, block_shingles=block_shingles)
+    documents = documents_of(spark, texts)
+    join = JaccardJoin(documents, width, percent / 100, block_shingles=block_shingles)
 
     assert rows_of(join.components().drop("representative_id")) == plain_result(sets, percent)
     firsts = {features: id_ for id_, features in reversed(sets.items())}
@@ -126,6 +127,7 @@ def test_components_of_long_chains_and_hubs(spark):
 
 
 def test_the_sample_equals_brute_force(spark, sample_export):
-    sets = {row["doc_id"]: plain_set(row["text"], 3) for row in sample_rows(sample_export, "documents")}
+    documents = sample_rows(sample_export, "documents")
+    sets = {row["doc_id"]: plain_set(row["text"], 3) for row in documents}
     found = queries.similar_documents(spark, sample_export).drop("representative_id")
     assert rows_of(found) == plain_result(sets, 90)
