@@ -24,7 +24,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 class ChatTemplate:
     """The control strings of a conversation, which reads as follows with the defaults.
 
-        <s><|role|>user<|text|>Hello<|more|>Anyone there?<|end|><|role|>assistant<|text|>Yes<|end|></s>
+        <s><|role|>user<|text|>Hi<|more|>Ready?<|end|><|role|>assistant<|text|>Yes<|end|></s>
 
     `reserved` lists further strings that the model's tokenizer treats as special.
     """
@@ -51,7 +51,7 @@ class ChatTemplate:
         return self.begin, self.role, self.text, self.more, self.close, self.end, *self.reserved
 
     def escape(self, text: Column) -> Column:
-        """Double each backslash, and break each control string with one after its first character."""
+        """Double each backslash, and put one after the first character of each control string."""
         ahead = "|".join(map(re.escape, self.controls))
         doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
         return F.regexp_replace(doubled, f"(?s)(?={ahead}).", r"$0\\")
@@ -104,8 +104,8 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
 
     def turns_of(halves: Column) -> Column:
         role = template.unescape(split(halves[0], template.role)[1]).alias("role")
-        texts = split(halves[1], template.more)
-        return F.transform(texts, lambda each: F.struct(role, template.unescape(each).alias("text")))
+        texts = F.transform(split(halves[1], template.more), template.unescape)
+        return F.transform(texts, lambda each: F.struct(role, each.alias("text")))
 
     messages = F.filter(split(text, template.close), lambda message: message != template.end)
     return F.flatten(F.transform(messages, lambda each: let(split(each, template.text), turns_of)))
@@ -124,6 +124,32 @@ def text_under_loss(text: Column, spans: Column, template: ChatTemplate = ChatTe
     return template.unescape(F.array_join(pieces, ""))
 
 
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Counts and digests, read back from formatted conversations, to hold against their source.
+
+    turns_sha256 covers each turn's role and text, with a line end after both. loss_chars and
+    loss_sha256 cover the text under the loss mask.
+    """
+    text, end = F.col("text"), F.lit("\n")
+    read_back = formatted.withColumns(
+        {
+            "turns": parse_turns(text, template),
+            "loss": text_under_loss(text, F.col("loss_spans"), template),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
@@ -140,8 +166,8 @@ def _fold(
     def add(so_far: Column, turn: Column) -> Column:
         merges = so_far["role"].eqNullSafe(turn["role"])
         closing = F.when(so_far["role"].isNull(), "").otherwise(template.close)
-        header = (closing, F.lit(template.role), template.escape(turn["role"]), F.lit(template.text))
-        lead = F.when(merges, template.more).otherwise(F.concat(*header))
+        header = (F.lit(template.role), template.escape(turn["role"]), F.lit(template.text))
+        lead = F.when(merges, template.more).otherwise(F.concat(closing, *header))
 
         def with_body(body: Column) -> Column:
             start = F.length(so_far["text"]) + F.length(lead)
@@ -175,27 +201,3 @@ def _joined(runs: Column, n_turns: Column, template: ChatTemplate) -> Column:
         n_turns.cast("long").alias("n_turns"),
         messages.cast("long").alias("n_messages"),
     )
-
-
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and SHA-256 digests, read back from formatted conversations, to hold against the source.
-
-    turns_sha256 covers each turn's role and text, with a line end after both. loss_chars and
-    loss_sha256 cover the text under the loss mask.
-    """
-    text, newline = F.col("text"), F.lit("\n")
-    read_back = formatted.withColumns(
-        {
-            "turns": parse_turns(text, template),
-            "loss": text_under_loss(text, F.col("loss_spans"), template),
-        }
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
-    )

@@ -40,7 +40,7 @@ def find_leaks(
     *,
     error_percent: int = 20,
     min_words: int = 8,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 8 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:

@@ -28,7 +28,7 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
 
 # The label of an assigned credential, and the prefixes by which some services mark theirs.
-SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
+SECRET_LABEL = r"""(?i:token|secret|password|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
 SECRET_PREFIX = r"(?:AKIA|gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|sk-)"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -70,8 +70,9 @@ def names_in(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these names, which then count wherever they stand."""
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_FORMS), names), F.lit(f"){_END}"))
+    """The pattern of all mentions in a text with these names, which count wherever they stand."""
+    choices = F.concat_ws("|", F.lit(_FORMS), names)
+    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
 def mentions_in(text: Column) -> Column:

@@ -130,7 +130,7 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
 def _even_share(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """The same share of every length, for about KNAPSACK_TOKENS less than `budget` and never more.
 
-    This keeps the source's distribution of lengths. Rounding errors pass to the next shorter length.
+    This keeps the source's distribution of lengths. Rounding errors pass on to shorter lengths.
     """
     share = max(budget - KNAPSACK_TOKENS, 0) / max(int(lengths @ counts), 1)
     taken, owed = np.zeros_like(counts), 0.0

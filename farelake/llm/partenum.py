@@ -71,7 +71,7 @@ class PartEnum:
         return [own, own + 1] if self._largest_partner(size) > self.top(own) else [own]
 
     def signatures(self, features: np.ndarray, band: int) -> np.ndarray:
-        """The signatures of a sorted set. A cell is a range of features and is hashed by their sum."""
+        """The signatures of a sorted set. A cell is a range of features, hashed by their sum."""
         count = self._parts(band) * self.cells
         firsts = np.arange(count, dtype=np.uint64) * np.uint64(2**64 // count)
         bounds = np.append(np.searchsorted(features, firsts), len(features))

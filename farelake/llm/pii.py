@@ -68,11 +68,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     settled = [given_names.withColumn("surrogate", swapped_given_name(identity, key))]
     pending = entities.where(kind != "given_name")
     taken = pending.select(kind, identity.alias("surrogate"))
+    is_free = F.every(identity.isNotNull())
     for attempt in range(_MAX_ATTEMPTS):
         proposals = pending.withColumn("surrogate", propose(kind, identity, key, attempt))
         claims = proposals.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
-        judged = claims.agg(F.min(identity).alias("identity"), F.every(identity.isNotNull()).alias("free"))
-        granted = stored(judged.where("free").drop("free"))
+        winners = claims.agg(F.min(identity).alias("identity"), is_free.alias("free"))
+        granted = stored(winners.where("free").drop("free"))
         settled.append(granted)
         pending = stored(pending.join(granted, _ENTITY, "left_anti"))
         if pending.isEmpty():

@@ -182,7 +182,7 @@ def _repeated_words(hashes: Column, pairs: Column) -> Column:
         return F.aggregate(F.transform(starts, fresh), F.lit(0).cast("long"), lambda a, b: a + b)
 
     def repeated_starts(mask: Column) -> Column:
-        """A window's key is its hash with its start in the low bits, so equal ones sort together."""
+        """A window's key is its hash with its start in the low bits, so twins sort together."""
 
         def key(window: Column, start: Column) -> Column:
             return window.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(start)

@@ -121,7 +121,8 @@ def _place(groups: DataFrame, shards: int, block_groups: int) -> DataFrame:
     def place_block(block: pa.Table) -> pa.Table:
         block = block.select(["group", "size"]).sort_by("group")
         sizes = block["size"].to_pylist()
-        return block.append_column("shard", [difference(sizes, (head_starts * sum(sizes)).tolist())])
+        starting_loads = (head_starts * sum(sizes)).tolist()
+        return block.append_column("shard", [difference(sizes, starting_loads)])
 
     by_block = light.withColumn("block", hashed_below(blocks, "group")).groupBy("block")
     return by_block.applyInArrow(place_block, "group long, size long, shard int").union(placed)

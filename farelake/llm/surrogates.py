@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.llm.entities import GIVEN_NAMES, NUMBER_KINDS, label_of, value_of
 from farelake.llm.expressions import hashed_below, let
 
-# So many attempts keep an entity's exact shape. Later ones widen it, since the shape may be used up.
+# So many attempts keep an entity's exact shape. Later ones widen it, as it may be used up.
 EXACT_ATTEMPTS = 6
 
 # Classes of lower-case characters, and what replaces them. The first class that fits decides.
@@ -190,7 +190,7 @@ def _recased(model: Column, text: Column) -> Column:
 
 
 def _regrouped(model: Column, text: Column) -> Column:
-    """Put the characters of `text` where `model` has letters and digits, and any others after it."""
+    """Put the characters of `text` where `model` has letters and digits, and the rest after it."""
 
     def filled(prefix: Column) -> Column:
         return F.regexp_count(prefix, F.lit(r"\w"))

@@ -43,7 +43,7 @@ def length_histogram(
             count = count or load(vocabulary.value)
             yield pa.record_batch({"n_tokens": count(batch["text"].fill_null("").to_pylist())})
 
-    encoded = documents.select(F.col(text_column).alias("text")).mapInArrow(lengths, "n_tokens long")
+    encoded = documents.select(text_column).toDF("text").mapInArrow(lengths, "n_tokens long")
     return encoded.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 

@@ -26,6 +26,7 @@ from farelake.sources.paths import COMPLETE_MARKER, LakePath
 
 SUFFIX = ".warc.gz"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 # The columns that `read_archives` takes from header fields, and those fields.
 _FIELD_COLUMNS = {
@@ -128,8 +129,9 @@ def page_index(records: DataFrame) -> DataFrame:
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
-    named = uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_OID, f"{page_id}/{digest}")
-    return f"<{named.urn}>"
+    if page_id is None:
+        return f"<{uuid.uuid4().urn}>"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}').urn}>"
 
 
 def _page_record(page: dict, date: str) -> tuple[dict[str, str], bytes]:
@@ -148,8 +150,7 @@ def _page_record(page: dict, date: str) -> tuple[dict[str, str], bytes]:
     if is_revisit:
         fields["WARC-Profile"] = REVISIT_PROFILE
         fields["WARC-Refers-To"] = _record_id(page["original"], digest)
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return fields, head % len(payload) + (b"" if is_revisit else payload)
+    return fields, _HTTP % len(payload) + (b"" if is_revisit else payload)
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:

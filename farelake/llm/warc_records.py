@@ -13,7 +13,7 @@ _READ_BYTES = 16 << 10
 
 
 class Record(NamedTuple):
-    """A record's header fields by lower-case name, its payload, and `ok` or what is wrong with it."""
+    """`ok` or what is wrong with a record, its header fields by lower-case name, its payload."""
 
     status: str
     fields: dict[str, str] = {}

@@ -13,7 +13,7 @@ from farelake.schemas import LONG, TEXT, schema
 from farelake.sources.frames import local_frame
 
 DOCUMENT = schema(doc_id=LONG, text=TEXT, source=TEXT)
-ODD_TEXTS = [None, "", " \t\n", "one", "Two  words", "a b \x0b c\r\n", "É 𝒳 \x00 ﻿ 字"]
+ODD_TEXTS = [None, "", " \t\n", "one", "Two  words", "a\xa0b \x0b c\r\n", "É 𝒳 \x00 \ufeff 字"]
 # Names that the operators use for their own intermediate columns.
 CLASHING = "row id size group order lane count rank start position copies words new a.b".split()
 

@@ -66,7 +66,8 @@ def test_hostile_turns_survive_the_round_trip(spark, template):
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a")]
     rows += [(None, 1, None, None), (None, 1, "user", "a")]
-    [(turns,)] = format_conversations(turns_of(spark, rows)).select(parse_turns(F.col("text"))).collect()
+    formatted = format_conversations(turns_of(spark, rows))
+    [(turns,)] = formatted.select(parse_turns(F.col("text"))).collect()
     assert turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     assert format_conversations(turns_of(spark, [])).collect() == []
 

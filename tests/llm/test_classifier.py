@@ -65,7 +65,8 @@ def test_held_out_documents_of_the_sample_are_classified(spark, sample_export):
     for id_, row in scored.items():
         assert row.held_out == (zlib.crc32(str(id_).encode()) % 5 == 0)
         assert row.predicted == (row.score >= 0.3)
-    held_out = [row for row in sample_rows(sample_export, "labels") if scored[row["doc_id"]].held_out]
+    labels = sample_rows(sample_export, "labels")
+    held_out = [row for row in labels if scored[row["doc_id"]].held_out]
     for quality in (0, 1):
         given = [scored[row["doc_id"]].predicted for row in held_out if row["quality"] == quality]
         assert given.count(quality) >= 0.9 * len(given) > 0

@@ -69,7 +69,8 @@ def test_leaks_equal_brute_force(spark, vocabulary, block_bytes):
 
 def test_restyled_items_are_caught_and_odd_rows_stay(spark):
     half = QUESTION.index("rivers")
-    leaking = [QUESTION.upper().replace(" ", "--\n"), "filler " * 500_000 + QUESTION, f"问：{CHINESE}？"]
+    shouted = QUESTION.upper().replace(" ", "--\n")
+    leaking = [shouted, "filler " * 500_000 + QUESTION, f"问：{CHINESE}？"]
     clean = [*ODD_TEXTS, QUESTION[:half], QUESTION[half:]]
     rows = [(number, text, None) for number, text in enumerate(leaking + clean)]
     documents = with_clashing_columns(frame_of(spark, [*rows, rows[0], rows[-1], (None, "", None)]))

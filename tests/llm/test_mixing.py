@@ -69,7 +69,8 @@ def test_a_mix_of_odd_rows_meets_its_targets_and_follows_its_seed(spark):
         taken[source] += len(words_of(text))
     assert mixed.columns == documents.columns
     assert taken == {"hot": 500, None: 1000}
-    assert rows_of(plan(documents.repartition(3), 1)) == rows_of(first) != rows_of(plan(documents, 2))
+    assert rows_of(plan(documents.repartition(3), 1)) == rows_of(first)
+    assert rows_of(plan(documents, 2)) != rows_of(first)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "long " * 500_000, "web")]])

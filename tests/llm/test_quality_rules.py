@@ -73,8 +73,9 @@ def test_scores_are_mean_log_ratios_and_decide_the_verdict(spark):
 
     model = fit_ratio_model(documents_of(spark, good), documents_of(spark, texts))
     judged = judge_documents(documents_of(spark, texts), model)
+    passing = [text for text in good if not plain_measures(text)[-1]]
     assert rows_of(judged, "doc_id", "score", "kept") == [
-        (n, pytest.approx(plain_score(text), abs=0.02), text in good and not plain_measures(text)[-1])
+        (n, pytest.approx(plain_score(text), abs=0.02), text in passing)
         for n, text in enumerate(texts)
     ]
 
@@ -100,7 +101,8 @@ def test_the_sample_keeps_good_documents_and_loses_junk(spark, sample_export):
     for document in sample_rows(sample_export, "documents"):
         measured = tuple(verdicts[document["doc_id"]][name] for name in MEASURES)
         assert measured == plain_measures(document["text"])
-    labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in sample_rows(sample_export, "labels")]
+    labels = sample_rows(sample_export, "labels")
+    labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in labels]
     outcomes = Counter((quality, row.kept) for quality, row in labelled if not row.base_failed)
     assert outcomes[1, False] == 0
     assert outcomes[0, False] >= 0.8 * (outcomes[0, False] + outcomes[0, True])

@@ -34,10 +34,13 @@ def plain_lengths(texts: list[str | None], name: str) -> list[int]:
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
 def test_whole_texts_are_counted(spark, name):
     texts = 2 * ODD_TEXTS + ["<|endoftext|> </s>", "long text " * 20_000, f"a{' ' * 1_100_000}b"]
-    histogram = length_histogram(with_clashing_columns(documents_of(spark, texts)), vocabulary(name))
+    documents = with_clashing_columns(documents_of(spark, texts))
+    histogram = length_histogram(documents, vocabulary(name))
     assert dict(histogram.collect()) == Counter(plain_lengths(texts, name))
 
 

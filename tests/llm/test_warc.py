@@ -18,7 +18,8 @@ URL = "https://example.org/"
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(local_frame(spark, rows, schema(page_id=LONG, url=TEXT, html=TEXT)))
+    columns = schema(page_id=LONG, url=TEXT, html=TEXT)
+    return with_clashing_columns(local_frame(spark, rows, columns))
 
 
 def measures(html: str | None) -> tuple[int, str]:
