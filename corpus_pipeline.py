@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each repeat too, a slot in shards of equal bytes. Null texts count as empty."""
+    """Give every row, each repeat too, a slot in shards of equal bytes. A null text is empty."""
     size, group = stored_size("text"), or_empty("text")
     return assign_shards(docs, SHARDS, size=size, group=group, order=F.col("doc_id"))
 
