@@ -4,7 +4,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.audits import amounts, clocks, columns, completeness, drift, files, layers, lookup
+from farelake.audits import (
+    amounts,
+    clocks,
+    columns,
+    completeness,
+    drift,
+    feeds,
+    files,
+    layers,
+    lookup,
+)
 from farelake.schemas import RAW_TRIP
 from farelake.sources.inputs import Data, open_source
 
@@ -107,3 +117,17 @@ def month_completeness(spark: SparkSession, data: Data) -> DataFrame:
 def vendor_feed_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Each vendor's daily trips against its usual share, to find days that it did not deliver."""
     return completeness.vendor_coverage(open_source(spark, data).trips())
+
+
+def feed_convention_faults(
+    spark: SparkSession, data: Data, time_zone: str = "America/New_York"
+) -> DataFrame:
+    """Which vendors sent pending files in kilometres, cents or UTC, or swapped card and cash."""
+    source = open_source(spark, data)
+    return feeds.convention_faults(source.pending_trips(), source.trips(), time_zone)
+
+
+def feed_outages(spark: SparkSession, data: Data) -> DataFrame:
+    """The stretches of hours in which the pending files lack most or all of a vendor's trips."""
+    source = open_source(spark, data)
+    return feeds.outages(source.pending_trips(), source.trips())

@@ -13,6 +13,7 @@ from farelake.sources.warehouse import Warehouse
 _KNOWN_SCHEMAS = {
     "raw_trips": RAW_TRIP,
     "queued_trips": RAW_TRIP,
+    "weekly_trips": RAW_TRIP,
     "zone_lookup": LOOKUP,
     "processed_files": MANIFEST,
     "queue_files": schema(ARRIVAL, is_file=BOOLEAN),
@@ -41,6 +42,9 @@ class Export:
     def queued_trips(self) -> DataFrame:
         return self.table("queued_trips")
 
+    def pending_trips(self) -> DataFrame:
+        return self.table("weekly_trips")
+
     def raw_trips(self) -> DataFrame:
         return self.table("raw_trips")
 

@@ -12,6 +12,9 @@ class Source(Protocol):
     def queued_trips(self) -> DataFrame:
         """The rows of the files that wait in the queue, whatever their names."""
 
+    def pending_trips(self) -> DataFrame:
+        """The rows of the current feed's trip files that are delivered but not loaded yet."""
+
     def raw_trips(self) -> DataFrame:
         """The rows of the landed trip files, repeats included."""
 

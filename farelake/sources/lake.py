@@ -48,6 +48,10 @@ class Lake:
     def queued_trips(self) -> DataFrame:
         return TripFolder(self.queue).read_everything()
 
+    def pending_trips(self) -> DataFrame:
+        files = TripFolder(self.queue)
+        return files.read_surveyed(files.survey(files.names()))
+
     def raw_trips(self) -> DataFrame:
         return TripFolder(self.raw).read()
 

@@ -181,6 +181,7 @@ def write_awkward_export(folder: Path, seed: int = 0) -> None:
 
     write("raw_trips", raw, RAW_TRIP)
     write("queued_trips", queued, RAW_TRIP)
+    write("weekly_trips", queued, RAW_TRIP)
     write("archive_trips", _archive_rows(draw), schema(**archive_columns))
     write("zone_lookup", _ZONES + _ZONES[:3], LOOKUP)
     write("zone_csv_lines", list(enumerate(_CSV_LINES))[::-1], schema(line_no=LONG, line_text=TEXT))

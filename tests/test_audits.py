@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from farelake.audits import amounts, completeness, drift, lookup
+from farelake.audits import amounts, completeness, drift, feeds, lookup
 from farelake.schemas import LOOKUP
 from farelake.sources.frames import local_frame
 from tests.support import FEBRUARY, MARCH, rows_of, trip, trips_frame, zones_frame
@@ -51,6 +51,40 @@ def test_a_silent_day_is_a_gap_only_for_a_busy_vendor(spark):
     assert rows_of(gaps, "pickup_date", "vendorid", "trip_count") == [(silent_day, 2, 0)]
 
 
+def test_each_wrong_convention_is_named_for_its_vendor_only(spark):
+    def evenings(vendor: int, hours_off: int = 0, **changes) -> list[dict]:
+        first = datetime(2025, 1, 1, 18) + timedelta(hours=hours_off)
+        return [trip(first + timedelta(days=n), vendorid=vendor, **changes) for n in range(30)]
+
+    pending = evenings(1) + evenings(2, trip_distance=3.22) + evenings(3, total_amount=1000.0)
+    pending += evenings(4, hours_off=5) + evenings(5, payment_type=2)
+    pending += evenings(6, minutes=0, trip_distance=float("nan"), payment_type=None)
+    found = feeds.convention_faults(
+        trips_frame(spark, pending), trips_frame(spark, evenings(1)), "America/New_York"
+    )
+    assert rows_of(found.where("is_present"), "vendorid", "fault") == [
+        (2, "kilometres"),
+        (3, "cents"),
+        (4, "utc_times"),
+        (5, "card_and_cash_swapped"),
+    ]
+
+
+def test_outages_are_found_to_the_hour_also_soon_after_one_another(spark):
+    start, sent = datetime(2025, 2, 1), dict.fromkeys(range(10, 40), 0) | {50: 1, 51: 2, 52: 1}
+    rows = [
+        trip(start + timedelta(hours=hour, minutes=minute), vendorid=vendor)
+        for hour in range(60)
+        for vendor, trips in {1: 20, 2: sent.get(hour, 20)}.items()
+        for minute in range(trips)
+    ]
+    found = feeds.outages(trips_frame(spark, rows), trips_frame(spark, rows[:400]))
+    assert rows_of(found.drop("evidence")) == [
+        (2, start + timedelta(hours=10), start + timedelta(hours=39), 0, 600),
+        (2, start + timedelta(hours=50), start + timedelta(hours=52), 4, 60),
+    ]
+
+
 def test_colliding_records_are_counted_and_get_different_safe_ids(spark):
     colliding = [("1", "a||b", "c", None), ("1", "a", "b||c", None), ("1", "a", "b||c", "NULL")]
     records = local_frame(spark, [*colliding, *[("2", "a", "b", "c")] * 2], LOOKUP)
