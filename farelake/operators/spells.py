@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import time_slot
@@ -16,14 +16,15 @@ def minute_spells(trips: DataFrame, *also_by: str) -> DataFrame:
 
     Their number is bounded by the clock, so a location's spells fit a task where its trips do not.
     """
+    single = {"first_pickup": F.col(PICKUP), "last_pickup": F.col(PICKUP), "trip_count": F.lit(1)}
     located = trips.where(F.col("pulocationid").isNotNull())
-    minute = time_slot(F.col(PICKUP), 60).alias("minute")
-    minutes = located.groupBy("pulocationid", *also_by, minute)
-    return minutes.agg(
-        F.min(PICKUP).alias("first_pickup"),
-        F.max(PICKUP).alias("last_pickup"),
-        F.count("*").alias("trip_count"),
-    ).drop("minute")
+    return one_per_minute(located.withColumns(single), *also_by)
+
+
+def one_per_minute(spells: DataFrame, *also_by: str) -> DataFrame:
+    """Join a location's spells that start in the same minute, which needs no sort."""
+    minute = time_slot(F.col("first_pickup"), 60).alias("minute")
+    return _joined(spells.groupBy("pulocationid", *also_by, minute)).drop("minute")
 
 
 def merge_spells(spells: DataFrame, gap: timedelta, *within: str) -> DataFrame:
@@ -32,14 +33,14 @@ def merge_spells(spells: DataFrame, gap: timedelta, *within: str) -> DataFrame:
     by_time = Window.partitionBy(keys).orderBy("first_pickup")
     reached = F.max("last_pickup").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     after_a_pause = F.col("first_pickup") - F.col("reached") > F.lit(gap)
-    return (
-        spells.withColumn("reached", reached)
-        .withColumn("started", F.max(F.when(after_a_pause, F.col("first_pickup"))).over(by_time))
-        .groupBy(*keys, "started")
-        .agg(
-            F.min("first_pickup").alias("first_pickup"),
-            F.max("last_pickup").alias("last_pickup"),
-            F.sum("trip_count").alias("trip_count"),
-        )
-        .drop("started")
+    started = F.max(F.when(after_a_pause, F.col("first_pickup"))).over(by_time)
+    marked = spells.withColumn("reached", reached).withColumn("started", started)
+    return _joined(marked.groupBy(*keys, "started")).drop("started")
+
+
+def _joined(groups: GroupedData) -> DataFrame:
+    return groups.agg(
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+        F.sum("trip_count").alias("trip_count"),
     )
