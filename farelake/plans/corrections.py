@@ -95,7 +95,9 @@ def _row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def _remove_from_silver(warehouse: Warehouse, bronze_rows: DataFrame) -> None:
     """Rewrite the silver months that hold these rows, without them."""
     publish.recover_silver(warehouse)
-    if warehouse.silver_trips.exists() and (months := partition_values(bronze_rows, pickup_month())):
+    if not warehouse.silver_trips.exists():
+        return
+    if months := partition_values(bronze_rows, pickup_month()):
         gone = clean_trips(bronze_rows).select("trip_id")
         rest = warehouse.silver_trips.read(months).join(gone, "trip_id", "left_anti")
         with publish.rewriting_silver(warehouse, months):

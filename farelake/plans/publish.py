@@ -4,7 +4,6 @@ import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import pickup_month

@@ -50,7 +50,7 @@ def _columns(warehouse: Warehouse, dataset: str) -> list[tuple]:
     stored, declared = warehouse.layers()[dataset].read_as_stored(), product.COLUMNS[dataset]
     types = {field.name: type_word(field) for field in stored.schema}
     held = [name for name, (kind, _) in declared.items() if types.get(name) == kind]
-    counts = stored.agg(F.count("*"), *[F.count(name).alias(name) for name in held]).first().asDict()
+    counts = dict(zip(held, stored.agg(*map(F.count, [*held, "*"])).first()))
     return [
         ("column", dataset, name, FOLDERS[dataset], kind, meaning, counts.get(name, 0))
         for name, (kind, meaning) in declared.items()

@@ -21,6 +21,7 @@ from farelake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SET_ASIDE_FOLDER = "set_aside"
+_NOTE = schema(source_file=TEXT, reason=TEXT, moved_to=TEXT)
 
 Result = TypeVar("Result")
 
@@ -55,7 +56,7 @@ def _set_aside(warehouse: Warehouse, folder: TripFolder, faults: dict[str, str])
         return
     place = (folder.path.parent / SET_ASIDE_FOLDER).dated_child()
     notes = [(name, reason, (place / name).uri) for name, reason in faults.items()]
-    noted = local_frame(warehouse.spark, notes, schema(source_file=TEXT, reason=TEXT, moved_to=TEXT))
+    noted = local_frame(warehouse.spark, notes, _NOTE)
     warehouse.set_aside_files.append(noted.withColumn("since", F.localtimestamp()))
     for name, reason in faults.items():
         (folder.path / name).move_to(place / name)

@@ -22,8 +22,8 @@ def add_new_files(warehouse: Warehouse) -> None:
     """Store the totals of the files that were loaded or reloaded since the last call."""
     if not warehouse.manifest.exists():
         return
-    done = warehouse.totalled_files
-    due = manifest.current_entries(warehouse).join(done.read_or_empty(), MANIFEST.names, "left_anti")
+    entries, done = manifest.current_entries(warehouse), warehouse.totalled_files
+    due = entries.join(done.read_or_empty(), MANIFEST.names, "left_anti")
     if files := manifest.file_names(due):
         trips = warehouse.bronze_trips.read_or_empty(files)
         warehouse.route_totals.replace_files(file_totals(trips), files)

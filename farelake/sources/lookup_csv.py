@@ -19,7 +19,7 @@ def read_lookup_by_header(path: LakePath, **dialect: str) -> DataFrame:
     names = path.spark.read.options(**options).csv(path.literal_glob).columns
     header = [name.strip().lower() for name in names]
     if missing := [name for name in LOOKUP.names if header.count(name) != 1]:
-        raise IncompleteLookup(f"{path.name} needs exactly one column each for: {', '.join(missing)}")
+        raise IncompleteLookup(f"{path.name} needs one column each for: {', '.join(missing)}")
     fields = schema(**{f"field_{place}": TEXT for place in range(len(header))})
     records = path.spark.read.schema(fields).options(**options).csv(path.literal_glob)
     return records.selectExpr(*[f"field_{header.index(name)} AS {name}" for name in LOOKUP.names])

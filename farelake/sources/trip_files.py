@@ -93,8 +93,9 @@ class TripFolder:
                 raise
         if len(names) == 1:
             return Survey(faults={names[0]: fault[0]})
-        halves, found = (names[: len(names) // 2], names[len(names) // 2 :]), Survey()
-        for half in side_by_side(self.path.spark, *[partial(self.survey, h, thorough) for h in halves]):
+        middle, found = len(names) // 2, Survey()
+        halves = [partial(self.survey, half, thorough) for half in (names[:middle], names[middle:])]
+        for half in side_by_side(self.path.spark, *halves):
             found.faults |= half.faults
             for layout, group in half.layouts.items():
                 found.layouts[layout] += group

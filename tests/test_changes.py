@@ -69,7 +69,8 @@ def test_streamed_files_leave_gold_when_they_are_withdrawn_or_rejected(built):
 
 
 def test_expired_trips_stay_in_gold_through_late_trips_rebuilds_and_repairs(built):
-    cutoff, untouched = datetime(2025, 2, 10), (built.files("gold_metrics"), built.files("manifest"))
+    cutoff = datetime(2025, 2, 10)
+    untouched = built.files("gold_metrics"), built.files("manifest")
     with interrupted_at_write(3), pytest.raises(Interrupted):
         expire_trips(built.warehouse, cutoff)
     assert rows_of(expire_trips(built.warehouse, cutoff)) == [(JAN, 2), (FEB, 1)]
@@ -101,7 +102,8 @@ def test_a_small_batch_is_compared_without_shuffling_stored_trips(spark, built):
 
 
 def test_published_files_and_the_declaration_need_no_spark(built):
-    for folder, column in {"gold/taxi_metrics": "month", "silver/yellow_taxi_clean": "pickup_month"}.items():
+    months = {"gold/taxi_metrics": "month", "silver/yellow_taxi_clean": "pickup_month"}
+    for folder, column in months.items():
         assert pq.read_table(built.base / folder).schema.field(column).type == pa.timestamp("us")
     entries = release.release_product(built.warehouse)
     declaration = json.loads((built.base / "product/declaration.json").read_text())

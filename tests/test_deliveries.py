@@ -81,7 +81,7 @@ def test_a_stream_converts_files_and_sets_unreadable_ones_aside(site):
 
 def test_lookup_columns_are_found_by_name_and_a_missing_one_stops_the_run(site):
     site.put_raw(JANUARY, trip())
-    (site.raw / LOOKUP_FILE).write_text("note,ZONE,Borough,service_zone,locationid\nx,Quay,North,,1")
+    (site.raw / LOOKUP_FILE).write_text("note,ZONE,Borough,service_zone,locationid\nx,Quay,East,,1")
     run_update(site.lake)
     contents = site.contents()
     assert site.gold() == [("2025-01", "Quay", None, 1, 10.0, 2.0)]
