@@ -156,9 +156,10 @@ def _release(options: Namespace) -> Result:
 
 
 def _zone_history(options: Namespace) -> Result:
-    """record the current lookup in the zone history, and credit trips to each version"""
+    """credit trips to each zone version; --since first records the current lookup"""
     lake = _lake(options)
-    zone_history.record_lookup(lake.warehouse, lake.lookup_records(), options.since)
+    if options.since or not lake.warehouse.zone_history.exists():
+        zone_history.record_lookup(lake.warehouse, lake.lookup_records(), options.since)
     trips = lake.warehouse.bronze_trips.read_or_empty()
     return zone_history.credit_trips(lake.warehouse.zone_history.read(), trips)
 

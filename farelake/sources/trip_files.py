@@ -122,12 +122,17 @@ class TripFolder:
         return self._scans(survey)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the `source_file` of each physical file as it appears. None is opened."""
+        """A stream with the `source_file` of each physical file as it appears. None is opened.
+
+        Names that do not match may be among them. Hadoop's patterns fail if any name in the folder
+        has a colon, so one is used only to reach names that Spark would skip as hidden.
+        """
         reader = self.path.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
         reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        listing = reader.load(f"{self.path.literal_glob}/{self.pattern}")
+        below = "" if self.pattern[0].isalnum() else f"/{self.pattern}"
+        listing = reader.load(self.path.literal_glob + below)
         return self._with_source_file(listing).select("source_file")
 
     def _joint_layout(self, names: list[str], thorough: bool) -> StructType:

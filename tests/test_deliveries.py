@@ -74,6 +74,8 @@ def test_a_stream_converts_files_and_sets_unreadable_ones_aside(site):
     write_retyped(site.raw / JANUARY, 100)
     (site.raw / FEBRUARY).write_bytes(CORRUPT)
     site.put_raw(MARCH)
+    site.put_raw(WITH_COLON, trip())
+    (site.raw / "notes 10:30.txt").touch()
     BronzeIngest(site.warehouse).drain(TripFolder(site.lake.raw))
     assert rows_of(site.warehouse.trips(), "vendorid", "total_amount") == [(1, 100.0)]
     assert site.manifest() == [JANUARY]
