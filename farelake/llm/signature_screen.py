@@ -40,7 +40,9 @@ def possible_partners(
         for batch in batches:
             yield _sharing_enough(batch, scheme)
 
-    dealt = texts.mapInArrow(deal, "slot long, ids array<long>, tags array<int>")
+    # A fixed order makes a task that is repeated after the loss of an executor deal the same way.
+    ordered = texts.sortWithinPartitions("id")
+    dealt = ordered.mapInArrow(deal, "slot long, ids array<long>, tags array<int>")
     counted = dealt.groupBy("slot").applyInArrow(_shared_by_id, "id long, parity long, shared long")
     totals = counted.groupBy("id", "parity").agg(F.sum("shared").alias("shared"))
     passed = totals.join(sizes, "id").mapInArrow(judge, "id long, band int")
