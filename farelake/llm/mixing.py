@@ -64,12 +64,12 @@ def plan_mix(
 ) -> DataFrame:
     """Per document: id, source, size, source_size, target (its source's) and copies.
 
-    `weights` has (source, weight); a source without a positive weight gives nothing. Null is a
-    source like any other. Each source's copies add up to the whole number nearest to its target,
-    or as near as the knapsack gets. Rows that share id and source, also a null id, are one document
-    of their joint length. A null or negative length counts as 0, and such a document appears only
-    in whole epochs. The same seed gives the same plan under any partitioning, and an empty table
-    an empty plan.
+    `weights` has (source, weight); a source without a finite, positive weight gives nothing. Null
+    is a source like any other. Each source's copies add up to the whole number nearest to its
+    target, or as near as the knapsack gets. Rows that share id and source, also a null id, are one
+    document of their joint length. A null or negative length counts as 0, and such a document
+    appears only in whole epochs. The same seed gives the same plan under any partitioning, and an
+    empty table an empty plan.
     """
     rows = documents.select(
         F.col(id_column).alias("id"),
@@ -81,7 +81,8 @@ def plan_mix(
     tokens = F.sum(F.col("size") * F.col("count")).alias("source_size")
     summed_weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = join_on(histogram.groupBy("source").agg(tokens), summed_weights, ["source"], "left")
-    sources = stored(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    usable = F.when(F.col("weight") < math.inf, F.col("weight"))
+    sources = stored(sources.withColumn("weight", F.greatest(usable, F.lit(0.0))))
     targets = source_targets(sources, budget, max_epochs).drop("weight")
 
     quotas = _quotas(join_on(histogram, targets, ["source"]), seed)

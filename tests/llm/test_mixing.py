@@ -57,8 +57,10 @@ def test_a_mix_of_odd_rows_meets_its_targets_and_follows_its_seed(spark):
     rows = [(n, "two words", "hot") for n in range(600)]
     rows += [(1000 + n, "w " * n, None) for n in range(30)]
     rows += [(2000, None, None), (None, "no id", None), (1001, "w ", None)]
+    rows += [(3000, "left out", "unweighted"), (3001, "left out", "not a number")]
     documents = with_clashing_columns(frame_of(spark, rows))
-    weights = local_frame(spark, [("hot", 1.0), (None, 2.0)], schema(source=TEXT, weight=DOUBLE))
+    shares = [("hot", 1.0), (None, 2.0), ("not a number", float("nan"))]
+    weights = local_frame(spark, shares, schema(source=TEXT, weight=DOUBLE))
 
     def plan(frame, seed: int):
         return plan_mix(frame, weights, length=word_count("text"), budget=1500, seed=seed)
