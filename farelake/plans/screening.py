@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farelake.schemas import TEXT, schema
 from farelake.sources.frames import local_frame
-from farelake.sources.trip_files import Survey, TripFolder
+from farelake.sources.trip_files import Layouts, TripFolder
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,15 +37,15 @@ def with_readable_files(
     Most faults show in a file's footer. Files are only read twice if the job fails all the same.
     """
 
-    def run(survey: Survey) -> Result:
-        _set_aside(warehouse, folder, survey.faults)
-        return job(folder.read_surveyed(survey), survey.readable)
+    def run(examined: Layouts) -> Result:
+        _set_aside(warehouse, folder, examined.faults)
+        return job(folder.read_examined(examined), examined.readable)
 
-    by_footers = folder.survey(names)
+    by_footers = folder.examine(names)
     try:
         return run(by_footers)
     except (PySparkException, Py4JJavaError):
-        by_values = folder.survey(by_footers.readable, thorough=True)
+        by_values = folder.examine(by_footers.readable, thorough=True)
         if not by_values.faults:
             raise
     return run(by_values)

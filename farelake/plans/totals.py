@@ -15,6 +15,7 @@ from farelake.plans import manifest
 from farelake.schemas import MANIFEST, TEXT, TIME, schema
 from farelake.sources.datasets import Partition, in_months, partition_values
 from farelake.sources.frames import local_frame
+from farelake.sources.paths import LakePath
 from farelake.sources.warehouse import Warehouse
 
 
@@ -30,6 +31,12 @@ def add_new_files(warehouse: Warehouse) -> None:
         done.append(due)
 
 
+def add_ahead_of_load(warehouse: Warehouse, rows: DataFrame, files: Collection[str]) -> None:
+    """Store the totals of the raw rows of whole files that bronze does not hold yet."""
+    _ahead_marker(warehouse).touch()
+    warehouse.route_totals.replace_files(file_totals(rows), files)
+
+
 def recount_months(warehouse: Warehouse, months: Collection[Partition]) -> None:
     """Total the months again from bronze, except those of which trips have expired."""
     add_new_files(warehouse)
@@ -46,14 +53,18 @@ def completed(warehouse: Warehouse, from_trips: DataFrame) -> DataFrame:
 
     These are the months with expired trips, and files that a stream published ahead of their load.
     """
-    if not warehouse.route_totals.exists():
+    if not warehouse.expiries.exists() and not _ahead_marker(warehouse).exists():
         return from_trips
-    stored, expired = warehouse.route_totals.read(), _has_expired_trips(warehouse)
+    stored, expired = warehouse.route_totals.read_or_empty(), _has_expired_trips(warehouse)
     loaded = manifest.file_names(warehouse.manifest.read_or_empty())
     recalled = stored.where(expired | ~F.col("source_file").isin(loaded)).drop("source_file")
     return merge_totals(from_trips.where(~expired).unionByName(recalled))
 
 
+def _ahead_marker(warehouse: Warehouse) -> LakePath:
+    return warehouse.route_totals.folder / "_ahead_of_bronze"
+
+
 def _has_expired_trips(warehouse: Warehouse) -> Column:
     """Whether the column `month` starts before the cutoff of an expiry."""
     if not warehouse.expiries.exists():

@@ -218,7 +218,9 @@ class Contributions(Dataset):
     ) -> None:
         """Make `rows` all that `files` contribute, or all that they contribute to `months`."""
         old_parts = {folder: self._parts(folder) for _, folder in self._file_folders(files, months)}
-        self._write(rows.hint("rebalance", "month", "source_file"), self.folder, "overwrite")
+        # The files are small but many, so they are spread over all cores rather than by their size.
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        self._write(rows.repartition(cores, "month", "source_file"), self.folder, "overwrite")
         self._empty([folder for folder, parts in old_parts.items() if self._parts(folder) == parts])
 
     def remove_files(self, files: Collection[str]) -> bool:

@@ -50,7 +50,7 @@ class Lake:
 
     def pending_trips(self) -> DataFrame:
         files = TripFolder(self.queue)
-        return files.read_surveyed(files.survey(files.names()))
+        return files.read_examined(files.examine(files.names()))
 
     def raw_trips(self) -> DataFrame:
         return TripFolder(self.raw).read()

@@ -45,15 +45,15 @@ class UnreadableFile(ValueError):
 
 
 @dataclass
-class Survey:
+class Layouts:
     """Files by the layout that they are read with, and the reason for each that cannot be read."""
 
-    layouts: dict[StructType, list[str]] = field(default_factory=lambda: defaultdict(list))
+    files: dict[StructType, list[str]] = field(default_factory=lambda: defaultdict(list))
     faults: dict[str, str] = field(default_factory=dict)
 
     @property
     def readable(self) -> list[str]:
-        return sorted(name for names in self.layouts.values() for name in names)
+        return sorted(name for names in self.files.values() for name in names)
 
 
 @dataclass(frozen=True)
@@ -79,47 +79,47 @@ class TripFolder:
         file = self.path / name
         return 1 if file.is_file() else len(file.visible_names())
 
-    def survey(self, names: Collection[str], thorough: bool = False) -> Survey:
+    def examine(self, names: Collection[str], thorough: bool = False) -> Layouts:
         """Look at the files' footers or, to be `thorough`, at every value.
 
         Files whose types agree cost one job together. Any other group is halved until they do.
         """
         names = sorted(names)
         try:
-            return Survey({self._joint_layout(names, thorough): names}) if names else Survey()
+            return Layouts({self._joint_layout(names, thorough): names}) if names else Layouts()
         except (PySparkException, Py4JJavaError) as error:
             fault = _FILE_FAULT.search(str(error))
             if not fault:
                 raise
         if len(names) == 1:
-            return Survey(faults={names[0]: fault[0]})
-        middle, found = len(names) // 2, Survey()
-        halves = [partial(self.survey, half, thorough) for half in (names[:middle], names[middle:])]
+            return Layouts(faults={names[0]: fault[0]})
+        cut, found = len(names) // 2, Layouts()
+        halves = [partial(self.examine, half, thorough) for half in (names[:cut], names[cut:])]
         for half in side_by_side(self.path.spark, *halves):
             found.faults |= half.faults
-            for layout, group in half.layouts.items():
-                found.layouts[layout] += group
+            for layout, group in half.files.items():
+                found.files[layout] += group
         return found
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """The rows of the named files, or of all. Columns match by name in any case."""
         return conform_all(self.read_by_layout(self.names() if names is None else names), RAW_TRIP)
 
-    def read_surveyed(self, survey: Survey) -> DataFrame:
-        """Like `read`, for the files that a survey found readable."""
-        return conform_all(self._scans(survey), RAW_TRIP)
+    def read_examined(self, examined: Layouts) -> DataFrame:
+        """Like `read`, for the files that were examined and found readable."""
+        return conform_all(self._scans(examined), RAW_TRIP)
 
     def read_everything(self) -> DataFrame:
         """The rows of every readable Parquet file in the folder, whatever it is called."""
         names = [name for name in self.path.names() if self._may_hold_parquet(name)]
-        return self.read_surveyed(self.survey(names))
+        return self.read_examined(self.examine(names))
 
     def read_by_layout(self, names: Collection[str]) -> list[DataFrame]:
         """The named files with the columns and types that they have: one scan per layout."""
-        survey = self.survey(names)
-        if survey.faults:
-            raise UnreadableFile("; ".join(f"{name}: {why}" for name, why in survey.faults.items()))
-        return self._scans(survey)
+        examined = self.examine(names)
+        if examined.faults:
+            raise UnreadableFile("; ".join(map(": ".join, examined.faults.items())))
+        return self._scans(examined)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the `source_file` of each physical file as it appears. None is opened.
@@ -148,10 +148,10 @@ class TripFolder:
             return bool(entry.visible_names())
         return ":" in name or entry.starts_with(_PARQUET_SIGNATURE)
 
-    def _scans(self, survey: Survey) -> list[DataFrame]:
+    def _scans(self, examined: Layouts) -> list[DataFrame]:
         scans = [
             self._with_source_file(self._open(self.path.spark.read.schema(layout), names))
-            for layout, names in survey.layouts.items()
+            for layout, names in examined.files.items()
         ]
         return scans or [local_frame(self.path.spark, [], RAW_TRIP)]
 
@@ -160,7 +160,7 @@ class TripFolder:
         literal = reader.options(recursiveFileLookup=True, __globPaths__=False)
         return literal.parquet(*[(self.path / name).uri for name in names])
 
-    def _with_source_file(self, rows: DataFrame, *also: str) -> DataFrame:
+    def _with_source_file(self, rows: DataFrame) -> DataFrame:
         """Add the name that follows this folder in each row's percent-encoded path."""
         path, name = F.col("_metadata.file_path"), F.col("source_file")
         prefix = f"{self.path.encoded_path.removesuffix('/')}/"
@@ -168,7 +168,7 @@ class TripFolder:
         encoded = F.substring_index(below, "/", 1).alias("source_file")
         # In a path a plus is a plus, while url_decode would read it as a space.
         decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        return rows.select("*", encoded, *map(F.expr, also)).withColumn(
+        return rows.select("*", encoded).withColumn(
             "source_file", F.when(name.contains("%"), decoded).otherwise(name)
         )
 
