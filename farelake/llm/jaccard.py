@@ -50,7 +50,7 @@ class JaccardJoin:
         *,
         id_column: str = "doc_id",
         text_column: str = "text",
-        block_shingles: int = 250_000,
+        block_shingles: int = 125_000,
     ):
         if width < 1:
             raise ValueError("a shingle has at least one word")

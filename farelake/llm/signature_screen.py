@@ -17,7 +17,7 @@ from farelake.llm.batches import scatter, text_slices
 from farelake.llm.partenum import PartEnum, shingle_sets
 
 _SIGNATURES_PER_SLOT = 250_000
-_SIGNATURES_PER_FLUSH = 750_000
+_SIGNATURES_PER_FLUSH = 500_000
 _KNOWN_SHARED = 0
 
 

@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 from farelake.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A stored table makes the shuffle files behind it needless. Arrow batches of texts are held several
+# times over, in the JVM and in Python, so they are kept small.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """`frame` as a table in the shared folder. The shuffle files that led to it are released.
+    """`frame` as a table in the shared folder, where it outlives executors.
 
     Store an aggregate before joining it back on its key. Spark would otherwise reuse the
     aggregate's partitioning for the join, and could then not split a hot key over several tasks.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {key: settings.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            settings.set(key, value)
         return materialize(frame)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 def lookup_table(frame: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
