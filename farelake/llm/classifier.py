@@ -17,25 +17,30 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import Words, hash_strings, hash_windows, slice_bounds, split_words
 from farelake.llm.expressions import or_empty
+from farelake.llm.tables import stored
 
 CHARACTER_NGRAMS = (2, 3, 4)
 # Every text has the first row once, which shows its length. The second stands for any word said
 # twice in a row, so that stutter is recognised whichever word it repeats.
 _END_ROW, _STUTTER_ROW, _RESERVED_ROWS = 0, 1, 2
+# How far one step may move a text's mean, lest a text of very few rows throw them off.
+_LONGEST_STEP = 10
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of a model and of its sample.
+    """The size of a model and of its sample, and how fast it learns.
 
     The sample is the first `max_examples` distinct examples in a seeded order, less those that no
-    longer fit into `max_bytes` of text. Nothing else is collected.
+    longer fit into `max_bytes` of text. Nothing else is collected. A row is one of thousands in a
+    text's mean, so the embeddings need a far higher learning rate than the output layer.
     """
 
     rows: int = 1 << 18
     dimensions: int = 8
     epochs: int = 8
-    learning_rate: float = 0.25
+    output_rate: float = 1.0
+    embedding_rate: float = 500.0
     max_examples: int = 4000
     max_bytes: int = 16 << 20
     seed: int = 0
@@ -89,6 +94,23 @@ class SubwordClassifier:
         return cls(np.stack(table["embeddings"].to_numpy()).T, np.stack(table["output"].to_numpy()))
 
 
+def labelled_sample(
+    documents: DataFrame,
+    labels: DataFrame,
+    training: Training = Training(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """A seeded sample of `training.max_examples` rows of `labels`, with their documents' texts.
+
+    It is drawn among the ids and broadcast, so no text is shuffled however many labels there are.
+    """
+    present = labels.join(documents.select(id_column), id_column, "left_semi")
+    order = [F.xxhash64(id_column, F.lit(training.seed)), *present]
+    drawn = stored(present.orderBy(order).limit(training.max_examples))
+    return documents.select(id_column, text_column).join(F.broadcast(drawn), id_column)
+
+
 def train_classifier(
     examples: DataFrame,
     training: Training = Training(),
@@ -112,14 +134,14 @@ def train_classifier(
     output = random.normal(0, training.dimensions**-0.5, shape).astype(np.float32)
     order = np.concatenate([random.permutation(len(vectors)) for _ in range(training.epochs)])
     for step, example in enumerate(order):
-        rate = training.learning_rate * (1 - step / len(order))
+        decay = 1 - step / len(order)
         rows, weights = vectors[example]
         used = embeddings.take(rows, axis=0)
         mean = weights @ used
         error = _softmax(mean @ output) - targets[example]
-        # Dividing by the squared weights moves the mean equally far for short and long texts.
-        embeddings[rows] = used - np.outer(weights, output @ error * (rate / (weights @ weights)))
-        output -= np.outer(mean, error * (rate / (1 + mean @ mean)))
+        rate = decay * min(training.embedding_rate, _LONGEST_STEP / (weights @ weights))
+        embeddings[rows] = used - np.outer(weights, output @ error * rate)
+        output -= np.outer(mean, error * (decay * training.output_rate / (1 + mean @ mean)))
     return SubwordClassifier(embeddings, output)
 
 

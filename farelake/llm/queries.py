@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.classifier import train_classifier
+from farelake.llm.classifier import labelled_sample, train_classifier
 from farelake.llm.decontamination import find_leaks, flag_leaks
 from farelake.llm.expressions import or_empty, word_count
 from farelake.llm.jaccard import JaccardJoin
@@ -67,9 +67,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
     )
-    placed = assign_shards(
-        stored(described), SHARDS, size=F.col("size"), group=F.col("text_hash"), order=F.col("doc_id")
-    )
+    rows = stored(described)
+    placed = assign_shards(rows, SHARDS, size=rows.size, group=rows.text_hash, order=rows.doc_id)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
@@ -101,8 +100,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    examples = documents.join(lookup_table(labels), "doc_id")
-    model = train_classifier(examples, label_column="quality")
+    model = train_classifier(labelled_sample(documents, labels.dropna()), label_column="quality")
     score = model.probabilities(spark, "text")[1].alias("score")
     scored = documents.select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM_SCORE).cast("int"))
