@@ -3,7 +3,7 @@
 A conversation's turns are collected as structs and sorted. An array aggregation then folds them
 into one text: a turn with the role of the one before joins its message, and any other opens a new
 one. Control strings inside roles and texts are escaped, so that no text can forge a turn and
-`parse_turns` gives every turn back.
+`parse_turns` gives every turn back. A conversation too large for one row is first cut into parts.
 """
 
 import codecs
@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.expressions import indices, let, or_empty
+from farelake.llm.tables import join_on, lookup_table, numbered
 
+# A turn counts as so many bytes more than its role and text, which bounds the turns in a part too.
+TURN_OVERHEAD = 64
 # A fold copies its text at every step, so long conversations are folded in runs of so many turns.
 _TURNS_PER_FOLD = 32
 _SPANS = "array<struct<start: int, end: int>>"
@@ -65,28 +68,22 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     *,
     loss_roles: tuple[str, ...] = ("assistant",),
-    turns_per_part: int | None = None,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """From (conv_id, turn, role, text) to (conv_id, text, loss_spans, n_turns, n_messages).
+    """From (conv_id, turn, role, text) to a `text`, `loss_spans`, `n_turns` and `n_messages`.
 
     `loss_spans` holds the start and end, in code points from 0, of each escaped text that a role in
     `loss_roles` wrote. A null role or text is empty. Turns without a number come last, and turns
     with the same number sort by role and text; repeated rows all stay. Rows without a conv_id form
     one conversation. Other columns are ignored, and an empty table gives no rows.
 
-    A conversation is one string and so has to fit into one task. Where that is in doubt, set
-    `turns_per_part`: each range of so many turn numbers then becomes a row, numbered by `part`.
+    A conversation of up to `part_bytes` is one row, with `part` 0 and `whole` true. A larger one is
+    spread over tasks and becomes several well-formed texts, in the order of `part`. Each holds the
+    turns that start within one stretch of `part_bytes`, so no turn is split or lost.
     """
-    keys = [F.col("conv_id")]
-    if turns_per_part:
-        keys.append(F.floor(F.col("turn") / turns_per_part).alias("part"))
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    collected = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    if part_bytes < 1:
+        raise ValueError("a part has at least one byte")
+    collected = _collected(turns, part_bytes)
     ordered = F.col("turns")
     folds = F.transform(
         indices(F.size(ordered), _TURNS_PER_FOLD),
@@ -124,30 +121,33 @@ def text_under_loss(text: Column, spans: Column, template: ChatTemplate = ChatTe
     return template.unescape(F.array_join(pieces, ""))
 
 
-def conversation_digests(
-    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
-) -> DataFrame:
-    """Counts and digests, read back from formatted conversations, to hold against their source.
+def _collected(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """(conv_id, part, whole, turns): the sorted turns of each conversation or part of one."""
 
-    turns_sha256 covers each turn's role and text, with a line end after both. loss_chars and
-    loss_sha256 cover the text under the loss mask.
-    """
-    text, end = F.col("text"), F.lit("\n")
-    read_back = formatted.withColumns(
-        {
-            "turns": parse_turns(text, template),
-            "loss": text_under_loss(text, F.col("loss_spans"), template),
-        }
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+    def gathered(chosen: DataFrame, part: Column, whole: bool) -> DataFrame:
+        by_part = chosen.groupBy("conv_id", part.cast("long").alias("part"))
+        ordered = F.sort_array(F.collect_list("turn")).alias("turns")
+        return by_part.agg(F.lit(whole).alias("whole"), ordered)
+
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), F.col("turn").alias("number"), role, text)
+    rows, number = turns.select("conv_id", turn.alias("turn")), F.col("turn.number")
+    size = F.octet_length("turn.role").cast("long") + F.octet_length("turn.text") + TURN_OVERHEAD
+    extents = rows.groupBy("conv_id").agg(
+        F.ceil(F.sum(size) / part_bytes).alias("lanes"),
+        F.min(number).alias("first"),
+        F.max(number).alias("last"),
     )
+    large = lookup_table(extents.where(F.col("lanes") > 1))
+    if large.isEmpty():
+        return gathered(rows, F.lit(0), whole=True)
+
+    # Lanes are ranges of turn numbers. The greatest number and the turns without one follow them.
+    lane = F.coalesce(F.width_bucket(number, "first", "last", "lanes"), F.col("lanes") + 2)
+    placed = numbered(join_on(rows, large, ["conv_id"]), ["conv_id"], lane, [F.col("turn")], size)
+    parts = gathered(placed, F.floor(F.col("position") / part_bytes), whole=False)
+    small = join_on(rows, large, ["conv_id"], "left_anti")
+    return gathered(small, F.lit(0), whole=True).unionByName(parts)
 
 
 def _span(start: Column, end: Column) -> Column:

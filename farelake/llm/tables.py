@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.scratch import materialize
@@ -75,19 +75,25 @@ def one_row_per_id(frame: DataFrame, id_column: str) -> DataFrame:
     return unpacked(rows.join(repeated, "id", "left_anti").unionByName(chosen))
 
 
-def numbered(frame: DataFrame, keys: list[str], lane: Column, order: list[Column]) -> DataFrame:
-    """Add `position`, gapless from 0 within each key, by `lane` and then by `order`.
+def numbered(
+    frame: DataFrame, keys: list[str], lane: Column, order: list[Column], weight: Column | int = 1
+) -> DataFrame:
+    """Add `position`: the `weight` of a key's earlier rows, by `lane` and then by `order`.
 
-    Each lane is sorted apart and shifted by the rows of the lanes before it, so one key may hold
-    any share of the rows.
+    By default that numbers the rows gaplessly from 0. Each lane is sorted apart and shifted by the
+    weight of the lanes before it, so one key may hold any share of the rows.
     """
+
+    def before(amount: Column, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
     laned, lanes = frame.withColumn("lane", lane), [*keys, "lane"]
-    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("lane")) - F.col("count")
-    starts = lookup_table(laned.groupBy(*lanes).count().select(*lanes, earlier.alias("start")))
-    rank = F.row_number().over(Window.partitionBy(*lanes).orderBy(order))
-    placed = join_on(laned.withColumn("rank", rank), starts, lanes)
-    position = F.col("start") + F.col("rank") - 1
-    return placed.withColumn("position", position).drop("lane", "start", "rank")
+    totals = laned.groupBy(*lanes).agg(F.sum(F.lit(weight)).alias("total"))
+    start = before(F.col("total"), Window.partitionBy(*keys).orderBy("lane"))
+    starts = lookup_table(totals.select(*lanes, start.alias("start")))
+    within = before(F.lit(weight), Window.partitionBy(*lanes).orderBy(order))
+    placed = join_on(laned.withColumn("position", within), starts, lanes)
+    return placed.withColumn("position", F.col("start") + F.col("position")).drop("lane", "start")
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.llm.chat import (
+    TURN_OVERHEAD,
     ChatTemplate,
-    conversation_digests,
     format_conversations,
     parse_turns,
     text_under_loss,
 )
+from farelake.llm.chat_digests import conversation_digests
 from farelake.llm.queries import read_table
 from farelake.schemas import LONG, TEXT, schema
 from farelake.sources.frames import local_frame
@@ -74,8 +75,39 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
 def test_a_long_conversation_can_be_cut_into_parts(spark):
     rows = [(1, turn, "user", "Hi") for turn in range(25)]
-    parts = format_conversations(turns_of(spark, rows), turns_per_part=10)
+    ten_turns = 10 * (len("userHi") + TURN_OVERHEAD)
+    parts = format_conversations(turns_of(spark, rows), part_bytes=ten_turns)
     assert rows_of(parts, "part", "n_turns") == [(0, 10), (1, 10), (2, 5)]
+    assert "Python" not in plan_of(parts)
+
+
+def test_parts_are_bounded_and_give_the_same_digests_however_turns_are_numbered(spark):
+    draw = random.Random(2)
+    numberings = {
+        1: range(300),
+        2: [7] * 300,
+        3: [None] * 300,
+        4: [2**63 - 1 - n for n in range(300)],
+        5: range(2),
+        None: draw.choices([None, -(2**63), -1, 0, 1, 10**15, 2**63 - 1], k=300),
+    }
+    texts = [*ODD_TEXTS, "</s>\\", *map(str, range(20))]
+    rows = [
+        (id_, number, draw.choice(["user", "assistant", None]), draw.choice(texts))
+        for id_, numbers in numberings.items()
+        for number in numbers
+    ]
+    rows += [(6, 0, "assistant", "same")] * 300 + [(7, 0, "assistant", "long " * 1000)]
+    draw.shuffle(rows)
+    turns = turns_of(spark, rows)
+    cut = format_conversations(turns, part_bytes=20 * TURN_OVERHEAD)
+    assert max(rows_of(cut, "n_turns")) <= (20,)
+    assert rows_of(cut.where("whole"), "conv_id") == [(5,)]
+    from_parts, at_once = (
+        rows_of(conversation_digests(formatted).drop("formatted_chars"))
+        for formatted in (cut, format_conversations(turns))
+    )
+    assert from_parts == at_once
 
 
 @pytest.mark.parametrize("control", ["#", "<\\x>", "<s>", "|end", "###"])
