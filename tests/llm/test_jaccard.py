@@ -13,6 +13,7 @@ from farelake.llm import queries
 from farelake.llm.components import connected_components
 from farelake.llm.jaccard import JaccardJoin
 from farelake.llm.partenum import PartEnum
+from farelake.plain_sql import sql_text
 from farelake.schemas import LONG, schema
 from farelake.sources.frames import local_frame
 from tests.llm.corpus import (
@@ -25,7 +26,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -129,5 +130,6 @@ def test_components_of_long_chains_and_hubs(spark):
 def test_the_sample_equals_brute_force(spark, sample_export):
     documents = sample_rows(sample_export, "documents")
     sets = {row["doc_id"]: plain_set(row["text"], 3) for row in documents}
-    found = queries.similar_documents(spark, sample_export).drop("representative_id")
-    assert rows_of(found) == plain_result(sets, 90)
+    found = queries.similar_documents(spark, sample_export)
+    assert rows_of(found.drop("representative_id")) == plain_result(sets, 90)
+    assert assert_matches_sql(found, sql_text("farelake.llm", "similar_documents"), sample_export)

@@ -9,10 +9,11 @@ import pytest
 from farelake.llm import queries
 from farelake.llm.warc import page_index, read_archives, write_archives
 from farelake.llm.warc_records import compress_record, gzip_members, parse_records
+from farelake.plain_sql import sql_text
 from farelake.schemas import LONG, TEXT, schema
 from farelake.sources.frames import local_frame
 from tests.llm.corpus import ODD_TEXTS, sample_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 URL = "https://example.org/"
 
@@ -95,5 +96,7 @@ def test_records_of_other_writers_are_read():
 
 def test_the_sample_is_read_back_whole(spark, sample_export):
     pages = sample_rows(sample_export, "pages")
-    found = queries.archived_pages(spark, sample_export).drop("record_type", "refers_to")
+    index = queries.archived_pages(spark, sample_export)
+    assert assert_matches_sql(index, sql_text("farelake.llm", "archived_pages"), sample_export)
+    found = index.drop("record_type", "refers_to")
     assert rows_of(found) == sorted((page["page_id"], *measures(page["html"])) for page in pages)
