@@ -57,7 +57,8 @@ def find_leaks(
     if not 0 <= error_percent < 100 or min_words < 1:
         raise ValueError("need 0 <= error_percent < 100 and min_words >= 1")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = items.select("item_id", "text")
+    # Copies of an item would all hash to one block and swell it beyond its bound.
+    items = stored(items.select("item_id", "text").distinct())
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     found = (
         _leaks_of_block(
