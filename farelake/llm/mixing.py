@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.expressions import hashed_below, indices
@@ -24,10 +24,15 @@ KNAPSACK_TOKENS = 1 << 16
 def cycling_weights(
     documents: DataFrame, cycle: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
-    """(source, weight): the weights of `cycle` in turn, for sources by code point and null last."""
-    sources = documents.select(F.col(source_column).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit([float(each) for each in cycle])[place % len(cycle)])
+    """(source, weight): the weights of `cycle` in turn, for sources by code point and null last.
+
+    Sources are counted off range by range, so there may be as many as a crawl has hosts.
+    """
+    sources = stored(documents.select(F.col(source_column).alias("source")).distinct())
+    order = F.asc_nulls_last("source")
+    ranged = stored(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    weight = F.lit([float(each) for each in cycle])[F.col("position") % len(cycle)]
+    return numbered(ranged, [], F.col("range"), [order]).select("source", weight.alias("weight"))
 
 
 def source_targets(sources: DataFrame, budget: float | None, max_epochs: int) -> DataFrame:
