@@ -172,8 +172,22 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(hashes: Column, pairs: Column) -> Column:
-    """The words that repeated windows cover, in n log n steps however repetitive the text is."""
-    low_bits = F.pow(2, F.ceil(F.log2(F.size(hashes) + 1))).cast("long") - 1
+    """The words that repeated windows cover, in n log n steps however repetitive the text is.
+
+    Windows are sorted by as many bits of their hash as leave room for their start. In a text of a
+    million words those agree by chance, so what is found must also agree in a second hash.
+    """
+    start_bits = F.pow(2, F.ceil(F.log2(F.size(hashes) + 1))).cast("long") - 1
+
+    def repeated_starts(mask: Column) -> Column:
+        def key(window: Column, start: Column) -> Column:
+            return window.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(start)
+
+        def second_key(start: Column) -> Column:
+            return key(F.xxhash64(*(hashes[start + step] for step in range(_WINDOW_WORDS))), start)
+
+        suspects = _twin_starts(F.transform(_extended(pairs, hashes, _WINDOW_WORDS), key), mask)
+        return F.sort_array(_twin_starts(F.transform(suspects, second_key), mask))
 
     def covered(starts: Column) -> Column:
         def fresh(start: Column, rank: Column) -> Column:
@@ -181,20 +195,16 @@ def _repeated_words(hashes: Column, pairs: Column) -> Column:
 
         return F.aggregate(F.transform(starts, fresh), F.lit(0).cast("long"), lambda a, b: a + b)
 
-    def repeated_starts(mask: Column) -> Column:
-        """A window's key is its hash with its start in the low bits, so twins sort together."""
+    return let(let(start_bits, repeated_starts), covered)
 
-        def key(window: Column, start: Column) -> Column:
-            return window.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(start)
 
-        def with_twin(keys: Column) -> Column:
-            def is_twin(own: Column, rank: Column) -> Column:
-                return own.bitwiseXOR(F.get(keys, rank)).bitwiseOR(mask) == mask
+def _twin_starts(keys: Column, mask: Column) -> Column:
+    """The bits under `mask` of each key whose other bits are also those of another key."""
 
-            return F.filter(keys, lambda own, rank: is_twin(own, rank - 1) | is_twin(own, rank + 1))
+    def with_twin(ordered: Column) -> Column:
+        def is_twin(own: Column, rank: Column) -> Column:
+            return own.bitwiseXOR(F.get(ordered, rank)).bitwiseOR(mask) == mask
 
-        windows = _extended(pairs, hashes, _WINDOW_WORDS)
-        twins = let(F.sort_array(F.transform(windows, key)), with_twin)
-        return F.sort_array(F.transform(twins, lambda twin: twin.bitwiseAND(mask)))
+        return F.filter(ordered, lambda own, rank: is_twin(own, rank - 1) | is_twin(own, rank + 1))
 
-    return let(let(low_bits, repeated_starts), covered)
+    return F.transform(let(F.sort_array(keys), with_twin), lambda twin: twin.bitwiseAND(mask))

@@ -60,6 +60,15 @@ def test_measures_equal_plain_counting(spark):
     assert rows_of(judged, "doc_id", *MEASURES) == expected
 
 
+def test_windows_whose_hashes_begin_alike_are_no_repeats(spark):
+    # The hashes of these two windows agree in the 47 bits that a text of this length sorts by.
+    one, other = "c75 c6 c106", "c290 c145 c129"
+    filler = " ".join(f"w{n}" for n in range(100_000))
+    texts = [f"{one} {filler} {other}", f"{one} {filler} {other} {one}"]
+    judged = judge_documents(documents_of(spark, texts), NEUTRAL)
+    assert rows_of(judged, "doc_id", "n_repeat_words") == [(0, 0), (1, 6)]
+
+
 def test_scores_are_mean_log_ratios_and_decide_the_verdict(spark):
     draw = random.Random(2)
     good = [" ".join(random_words(draw, 60, 8)) for _ in range(30)]
