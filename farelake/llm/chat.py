@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.expressions import indices, let, or_empty
-from farelake.llm.tables import join_on, lookup_table, numbered
+from farelake.llm.tables import Findings, in_ranges, numbered
 
 # A turn counts as so many bytes more than its role and text, which bounds the turns in a part too.
 TURN_OVERHEAD = 64
 # A fold copies its text at every step, so long conversations are folded in runs of so many turns.
 _TURNS_PER_FOLD = 32
+_OPENING_CHARACTERS = 64
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -131,23 +132,19 @@ def _collected(turns: DataFrame, part_bytes: int) -> DataFrame:
 
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     turn = F.struct(F.isnull("turn").alias("unnumbered"), F.col("turn").alias("number"), role, text)
-    rows, number = turns.select("conv_id", turn.alias("turn")), F.col("turn.number")
+    rows = turns.select("conv_id", turn.alias("turn"))
     size = F.octet_length("turn.role").cast("long") + F.octet_length("turn.text") + TURN_OVERHEAD
-    extents = rows.groupBy("conv_id").agg(
-        F.ceil(F.sum(size) / part_bytes).alias("lanes"),
-        F.min(number).alias("first"),
-        F.max(number).alias("last"),
-    )
-    large = lookup_table(extents.where(F.col("lanes") > 1))
-    if large.isEmpty():
+    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    large = Findings(sizes.where(F.col("size") > part_bytes).select("conv_id"), ["conv_id"])
+    if not large.count:
         return gathered(rows, F.lit(0), whole=True)
 
-    # Lanes are ranges of turn numbers. The greatest number and the turns without one follow them.
-    lane = F.coalesce(F.width_bucket(number, "first", "last", "lanes"), F.col("lanes") + 2)
-    placed = numbered(join_on(rows, large, ["conv_id"]), ["conv_id"], lane, [F.col("turn")], size)
+    # The opening of a text only decides which task sorts its turn; the sort is by all of it.
+    opening = F.col("turn").withField("text", F.left("turn.text", F.lit(_OPENING_CHARACTERS)))
+    ranged = in_ranges(large.joined_to(rows, "left_semi"), [F.col("conv_id"), opening])
+    placed = numbered(ranged, ["conv_id"], F.col("range"), [F.col("turn")], size)
     parts = gathered(placed, F.floor(F.col("position") / part_bytes), whole=False)
-    small = join_on(rows, large, ["conv_id"], "left_anti")
-    return gathered(small, F.lit(0), whole=True).unionByName(parts)
+    return gathered(large.joined_to(rows, "left_anti"), F.lit(0), whole=True).unionByName(parts)
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import Words, encode_lists, split_words, text_slices
 from farelake.llm.expressions import hashed_below
-from farelake.llm.tables import join_on, lookup_table, packed, stored, unpacked
+from farelake.llm.tables import Findings, packed, stored, unpacked
 
 _NOT_IN_A_WORD = regex.compile(r"[^\p{L}\p{M}\p{N}\n]+")
 _WORD_BY_ITSELF = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}]")
@@ -80,7 +80,7 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id"
     summary = leaks.groupBy("id").agg(F.count("*").alias("n_items"), closest)
     rows = packed(documents, id=F.col(id_column))
     return unpacked(
-        join_on(rows, lookup_table(summary), ["id"], "left"),
+        Findings(summary, ["id"]).joined_to(rows, "left"),
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_id=F.col("closest.item_id"),
@@ -91,7 +91,7 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id"
 def drop_leaks(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents in which no item occurs, unchanged."""
     rows, leaking = packed(documents, id=F.col(id_column)), leaks.select("id").distinct()
-    return unpacked(join_on(rows, lookup_table(leaking), ["id"], "left_anti"))
+    return unpacked(Findings(leaking, ["id"]).joined_to(rows, "left_anti"))
 
 
 def normal_words(texts: pa.Array) -> Words:

@@ -22,7 +22,7 @@ from farelake.llm.batches import text_slices
 from farelake.llm.components import connected_components
 from farelake.llm.partenum import PartEnum, shingle_sets
 from farelake.llm.signature_screen import possible_partners
-from farelake.llm.tables import lookup_table, one_row_per_id, packed, stored, unpacked
+from farelake.llm.tables import Findings, lookup_table, one_row_per_id, packed, stored, unpacked
 from farelake.llm.tiles import Search, Tile, block_counts, links_in_tiles
 
 _SIGNED = "array<struct<band: int, spare: long, signatures: array<long>>>"
@@ -88,7 +88,7 @@ class JaccardJoin:
         """The documents, with only the least id of each component."""
         id_ = F.col(self._id_column)
         copies = self.components().where(id_ != F.col("component_id")).select(id_.alias("id"))
-        return unpacked(self._rows.join(lookup_table(copies), "id", "left_anti"))
+        return unpacked(Findings(copies, ["id"]).joined_to(self._rows, "left_anti"))
 
     @cached_property
     def _membership(self) -> DataFrame:
@@ -111,12 +111,13 @@ class JaccardJoin:
         """(id, size, shingles, signed) of the representatives that may have a partner."""
         scheme, width = self._scheme, self._width
         stands_for_itself = F.col("id") == F.col("representative")
-        copies = lookup_table(self._membership.where(~stands_for_itself).select("id"))
+        copies = Findings(self._membership.where(~stands_for_itself).select("id"), ["id"])
         sizes = self._membership.where(stands_for_itself).select("id", "size")
         texts = self._rows.select("id", "text").where(F.col("id").isNotNull())
-        wanted = possible_partners(texts.join(copies, "id", "left_anti"), sizes, scheme, width)
+        wanted = possible_partners(copies.joined_to(texts, "left_anti"), sizes, scheme, width)
+        candidates = Findings(wanted, ["id"]).joined_to(texts, "inner")
         return stored(
-            texts.join(lookup_table(wanted), "id").mapInArrow(
+            candidates.mapInArrow(
                 lambda batches: _signed_sets(batches, scheme, width),
                 f"id long, size long, shingles binary, signed {_SIGNED}",
             )

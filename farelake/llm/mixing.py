@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.expressions import hashed_below, indices
-from farelake.llm.tables import join_on, lookup_table, numbered, packed, stored, unpacked
+from farelake.llm.tables import in_ranges, join_on, lookup_table, numbered, packed, stored, unpacked
 
 # The part of a budget that is left to the knapsack. The rest is taken evenly from all lengths.
 KNAPSACK_TOKENS = 1 << 16
@@ -30,7 +30,7 @@ def cycling_weights(
     """
     sources = stored(documents.select(F.col(source_column).alias("source")).distinct())
     order = F.asc_nulls_last("source")
-    ranged = stored(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    ranged = in_ranges(sources, [order])
     weight = F.lit([float(each) for each in cycle])[F.col("position") % len(cycle)]
     return numbered(ranged, [], F.col("range"), [order]).select("source", weight.alias("weight"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.entities import identity_of, kind_of, mention_pattern, mentions_in
 from farelake.llm.surrogates import in_style_of, propose, swapped_given_name
-from farelake.llm.tables import lookup_table, packed, stored, unpacked
+from farelake.llm.tables import Findings, packed, stored, unpacked
 
 _ENTITY = ["kind", "identity"]
 _MAX_ATTEMPTS = 64
@@ -50,7 +50,7 @@ def replace_entities(documents: DataFrame, key: str, text_column: str = "text")
         F.sort_array(F.collect_set(F.when(kind.endswith("name"), mention))).alias("names"),
     )
     edit_bytes = 128 + 16 * F.size("new") + F.octet_length(F.concat_ws("", "new", "names"))
-    edited = rows.join(lookup_table(edits, edit_bytes), "fingerprint", "left")
+    edited = Findings(edits, ["fingerprint"], edit_bytes).joined_to(rows, "left")
     new = F.col("new")
     text = F.when(new.isNull(), F.col("text")).otherwise(_rewritten(F.col("text"), new))
     result = edited.withColumn("row", F.col("row").withField(text_column, text))

@@ -20,7 +20,7 @@ from farelake.llm.mixing import cycling_weights, plan_mix
 from farelake.llm.pii import replace_entities
 from farelake.llm.quality_rules import RatioModel, fit_ratio_model, judge_documents
 from farelake.llm.sharding import assign_shards
-from farelake.llm.tables import lookup_table, stored
+from farelake.llm.tables import Findings, stored
 from farelake.llm.token_lengths import length_histogram, length_profile
 from farelake.llm.warc import page_index, read_archives, write_archives
 from farelake.scratch import given_or_scratch
@@ -48,8 +48,8 @@ def stored_size(text: str) -> Column:
 def ratio_model_from_labels(documents: DataFrame, labels: DataFrame) -> RatioModel:
     """The ratio between the documents that are labelled as good and all documents."""
     texts = documents.select("doc_id", "text")
-    good = lookup_table(labels.where(F.col("quality") == 1).select("doc_id"))
-    return fit_ratio_model(texts.join(good, "doc_id", "left_semi"), texts)
+    good = Findings(labels.where(F.col("quality") == 1).select("doc_id"), ["doc_id"])
+    return fit_ratio_model(good.joined_to(texts, "left_semi"), texts)
 
 
 def word_mix_plan(documents: DataFrame) -> DataFrame:

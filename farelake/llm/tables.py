@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelake.llm.sieve import Sieve
 from farelake.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -49,6 +50,32 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+class Findings:
+    """A narrow table about some of the documents, stored to be joined to them on `keys`.
+
+    It is broadcast if measured within BROADCAST_BYTES. Beyond that a sieve of its keys is, within
+    the same bound, and only the documents that the sieve takes for a match are shuffled. The
+    others are read a second time instead. Both ways give the same rows, and null equals null.
+    """
+
+    def __init__(self, frame: DataFrame, keys: list[str], row_bytes: Column | int = 64):
+        self._table, self._keys = stored(frame), keys
+        self.count, measured = self._table.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
+        self._sieve = None
+        if (measured or 0) > BROADCAST_BYTES:
+            self._sieve = Sieve(self._table.select(keys), self.count, BROADCAST_BYTES)
+
+    def joined_to(self, rows: DataFrame, how: str) -> DataFrame:
+        """The inner, left, left_semi or left_anti join of `rows` with the table."""
+        if self._sieve is None:
+            return join_on(rows, F.broadcast(self._table), self._keys, how)
+        candidates, unmatched = self._sieve.split(rows)
+        joined = join_on(candidates, self._table, self._keys, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def packed(frame: DataFrame, **derived: Column) -> DataFrame:
     """The derived columns beside the struct `row`, in which no name of the input can clash."""
     return frame.select(F.struct("*").alias("row"), *_named(derived))
@@ -67,12 +94,12 @@ def one_row_per_id(frame: DataFrame, id_column: str) -> DataFrame:
     """
     rows = packed(frame, id=F.col(id_column))
     counts = rows.where(F.col("id").isNotNull()).groupBy("id").count()
-    repeated = lookup_table(counts.where(F.col("count") > 1).select("id"))
-    if repeated.isEmpty():
+    repeated = Findings(counts.where(F.col("count") > 1).select("id"), ["id"])
+    if not repeated.count:
         return frame
     least = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    chosen = rows.join(repeated, "id", "left_semi").groupBy("id").agg(least)
-    return unpacked(rows.join(repeated, "id", "left_anti").unionByName(chosen))
+    chosen = repeated.joined_to(rows, "left_semi").groupBy("id").agg(least)
+    return unpacked(repeated.joined_to(rows, "left_anti").unionByName(chosen))
 
 
 def numbered(
@@ -96,5 +123,13 @@ def numbered(
     return placed.withColumn("position", F.col("start") + F.col("position")).drop("lane", "start")
 
 
+def in_ranges(frame: DataFrame, order: list[Column]) -> DataFrame:
+    """Add `range`, which rises with `order` and cuts the rows evenly however that is spread.
+
+    A sample of `order` is collected to find the cuts, so it must hold no long texts.
+    """
+    return stored(frame.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

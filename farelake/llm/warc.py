@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from farelake.llm.batches import SLICE_BYTES, text_slices
 from farelake.llm.expressions import or_empty
-from farelake.llm.tables import lookup_table, one_row_per_id, stored
+from farelake.llm.tables import Findings, one_row_per_id, stored
 from farelake.llm.warc_records import compress_record, gzip_members, parse_records
 from farelake.sources.paths import COMPLETE_MARKER, LakePath
 
@@ -71,7 +71,7 @@ def write_archives(
     rows = one_row_per_id(named, "page_id").withColumn("digest", F.sha2("text", 256))
     large = rows.where(F.octet_length("text") >= revisit_from_bytes).groupBy("digest")
     originals = large.agg(F.min("page_id").alias("original")).where(F.count("*") > 1)
-    linked = rows.join(lookup_table(originals, row_bytes=128), "digest", "left")
+    linked = Findings(originals, ["digest"], row_bytes=128).joined_to(rows, "left")
 
     uri, moment = folder.uri, (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"

@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -52,5 +53,35 @@ def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
+@contextmanager
+def planned_as_large(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from broadcasting small tables and from merging small partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Run `frame`, and count the rows that carry `column` through its shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -16,9 +16,16 @@ from farelake.llm.chat import (
 )
 from farelake.llm.chat_digests import conversation_digests
 from farelake.llm.queries import read_table
+from farelake.llm.tables import numbered
 from farelake.schemas import LONG, TEXT, schema
 from farelake.sources.frames import local_frame
-from tests.llm.corpus import ODD_TEXTS, plan_of, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    plan_of,
+    planned_as_large,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 BRACKETS = ChatTemplate("[BOS]", "[INST]", "[/INST]", "[AND]", "[END]", "[EOS]", ())
@@ -110,6 +117,23 @@ def test_parts_are_bounded_and_give_the_same_digests_however_turns_are_numbered(
     assert from_parts == at_once
 
 
+@pytest.mark.parametrize("numbers", [[*range(999), 2**62], [None] * 1000])
+def test_no_task_sorts_most_of_a_large_conversation(spark, monkeypatch, numbers):
+    lane_sizes = []
+
+    def watched(frame, keys, lane, *others):
+        lane_sizes.extend(size for _, size in frame.groupBy(lane).count().collect())
+        return numbered(frame, keys, lane, *others)
+
+    monkeypatch.setattr("farelake.llm.chat.numbered", watched)
+    rows = [(1, number, "user", f"text {n}") for n, number in enumerate(numbers)]
+    with planned_as_large(spark):
+        parts = format_conversations(turns_of(spark, rows), part_bytes=5000)
+    assert max(lane_sizes) < 250
+    read_back = rows_of(parts.select("part", parse_turns(parts.text)))
+    assert [turn for _, part in read_back for turn in part] == [row[2:] for row in sorted(rows)]
+
+
 @pytest.mark.parametrize("control", ["#", "<\\x>", "<s>", "|end", "###"])
 def test_a_template_that_could_not_be_read_back_is_refused(control):
     with pytest.raises(ValueError):
