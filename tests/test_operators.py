@@ -14,7 +14,7 @@ from farelake.operators.ordering import exact_percentiles, rank_by_hex_id
 from farelake.operators.quality import quality_counters, schema_check
 from farelake.operators.silver import clean_trips, clean_zones
 from farelake.operators.spells import merge_spells, minute_spells
-from farelake.schemas import GOLD_METRICS, INT, LONG, LOOKUP, TEXT, TIME, schema
+from farelake.schemas import DOUBLE, GOLD_METRICS, INT, LONG, LOOKUP, TEXT, TIME, schema
 from farelake.sources.frames import local_frame
 from tests.support import FEBRUARY, rows_of, spells_by_walking, trip, trips_frame, zones_frame
 
@@ -127,6 +127,17 @@ def test_exact_percentiles_are_positions_in_the_sorted_values(spark):
     ]
 
 
+def test_percentiles_of_doubles_that_all_differ_run_on_across_bands(spark):
+    draw = random.Random(3)
+    crowded = [draw.gauss(0, 0.002) for _ in range(46)] + [draw.gauss(20, 0.05) for _ in range(47)]
+    values = sorted([-math.inf, -1e308, 5e-324, 20.0, 20.0, math.inf, *crowded]) + [math.nan]
+    rows = local_frame(spark, [(1, value) for value in values], schema(k=INT, v=DOUBLE))
+    percents = {f"p{percent}": percent for percent in range(1, 101)}
+    [(_, size, *found)] = exact_percentiles(rows, ["k"], F.col("v"), percents).collect()
+    assert (size, found[:-1]) == (100, values[:-1])
+    assert math.isnan(found[-1])
+
+
 def test_ranks_run_on_across_slices(spark):
     ids = sorted((n % 3, hashlib.sha256(bytes([n])).hexdigest()) for n in range(200))
     ranked = rank_by_hex_id(local_frame(spark, ids, schema(k=INT, id=TEXT)), ["k"], "id", digits=1)
