@@ -71,7 +71,7 @@ def names_in(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these names, which count wherever they stand."""
-    choices = F.concat_ws("|", F.lit(_FORMS), names)
+    choices = F.concat_ws("|", F.lit(_FORMS), let(F.sort_array(names), _any_name))
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
@@ -106,3 +106,21 @@ def identity_of(mention: Column, kind: Column) -> Column:
         return F.when(kind.isin(*NUMBER_KINDS), F.regexp_replace(value, r"\W", "")).otherwise(value)
 
     return let(F.lower(value_of(mention, kind)), bare)
+
+
+def _any_name(names: Column) -> Column:
+    """A pattern for sorted names, such as `An(?:dreas|na)|Bo(?:b)`; null if there are none.
+
+    Grouping by the first two letters keeps a word from being held against every name of a text.
+    """
+
+    def stem(rank: Column) -> Column:
+        return F.left(F.get(names, rank), F.lit(2))
+
+    def branch(name: Column, rank: Column) -> Column:
+        opening = F.when(~stem(rank).eqNullSafe(stem(rank - 1)), F.concat(stem(rank), F.lit("(?:")))
+        closing = F.when(~stem(rank).eqNullSafe(stem(rank + 1)), ")")
+        return F.concat_ws("", opening, F.substr(name, F.lit(3)), closing)
+
+    branches = F.array_join(F.transform(names, branch), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"(?=\p{Lu})(?:"), branches, F.lit(")")))

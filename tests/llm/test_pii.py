@@ -1,11 +1,14 @@
 """Every name, number and credential here is made up for the tests."""
 
 import re
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.llm import queries
-from farelake.llm.entities import GIVEN_NAMES
+from farelake.llm.entities import GIVEN_NAMES, TITLES, mentions_in
 from farelake.llm.pii import replace_entities
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -87,6 +90,14 @@ def test_mentions_of_one_entity_agree_across_formats_and_documents(rewritten):
     assert long == RELATED[-1].replace("078-05-1120", rewritten["078-05-1120"])
 
 
+def test_every_name_of_a_long_directory_is_found_again_on_its_own(spark):
+    spellings = (letters for size in (2, 3) for letters in product(ascii_lowercase, repeat=size))
+    names = [name for letters in spellings if (name := "".join(letters).title()) not in TITLES]
+    directory = " ".join(f"Ms {name}, Office; {name}'s desk." for name in names)
+    found = documents_of(spark, [directory]).select(mentions_in(F.col("text"))).first()[0]
+    assert found == [name for name in names for _ in range(2)]
+
+
 def test_entities_stay_distinct_when_their_shape_is_used_up(spark):
     addresses = [f"{number}@x.org" for number in range(10)]
     surnames = [f"Ms {first}{second}" for first in "BCDFGHJKLMNPRSTVWZ" for second in "aeiou"]
