@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.expressions import hashed_below
@@ -45,17 +45,25 @@ def assign_shards(
     shard to itself. A null or negative `size` counts as 0. Slots shuffle a shard by the hash of
     `order`; repeated rows get a slot each. The result does not depend on partitioning. Input
     columns named like the two results are replaced, and an empty table stays empty.
+
+    Shards and slots are worked out on hashes and sizes, so whole rows are shuffled only once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     weight = F.greatest(size.cast("long"), F.lit(0))
     sized = packed(rows, size=weight, group=F.xxhash64(group), order=F.xxhash64(order))
-    groups = stored(sized.groupBy("group").agg(F.sum("size").alias("size")))
+    entry = ["order", "group"]
+    entries = stored(sized.groupBy(entry).agg(F.sum("size").alias("size"), F.count("*").alias("n")))
+    groups = stored(entries.groupBy("group").agg(F.sum("size").alias("size")))
     places = _place(groups, shards, max(block_groups, _LEAST_GROUPS_PER_SHARD * shards))
-    placed = sized.join(lookup_table(places.select("group", "shard")), "group")
-    lane = hashed_below(math.ceil(_LANES / shards), "order", "group")
-    slotted = numbered(placed, ["shard"], lane, [F.col("order"), F.col("group")])
-    return unpacked(slotted, shard=F.col("shard"), slot=F.col("position"))
+    placed = entries.join(lookup_table(places.select("group", "shard")), "group")
+    lane = hashed_below(math.ceil(_LANES / shards), *entry)
+    first_slots = numbered(placed, ["shard"], lane, list(map(F.col, entry)), weight=F.col("n"))
+
+    # The join and the window have the same keys, so they share a shuffle and a sort.
+    slotted = sized.join(first_slots.select(*entry, "shard", "position").hint("merge"), entry)
+    repeat = F.row_number().over(Window.partitionBy(entry).orderBy(F.lit(0))) - 1
+    return unpacked(slotted, shard=F.col("shard"), slot=F.col("position") + repeat)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

@@ -7,11 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm import queries
+from farelake.llm import queries, tables
 from farelake.llm.sharding import assign_shards, difference, write_shards
 from farelake.schemas import LONG, schema
 from farelake.sources.frames import local_frame
-from tests.llm.corpus import ODD_TEXTS, documents_of, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents_of,
+    planned_as_large,
+    sample_rows,
+    shuffled_rows,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 
@@ -72,6 +79,13 @@ def test_odd_rows_get_the_same_places_under_any_partitioning(spark, tmp_path):
     assert all(each == sorted(each) for each in slots)
 
 
+def test_whole_rows_are_shuffled_once_when_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+    with planned_as_large(spark):
+        placed = by_text(documents_of(spark, [f"text {n % 70}" for n in range(100)]), 4)
+        assert shuffled_rows(placed, "row") == 100
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_text(documents_of(spark, []), 8).collect() == []
 
