@@ -81,7 +81,7 @@ def learn_norms(trips: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("signal"),
             F.lit(context).cast(LONG).alias("context"),
-            F.rint(measure / _STEP).alias("steps"),
+            F.rint(measure / _STEP).cast(LONG).alias("steps"),
         )
         for name, (measure, context) in _signals().items()
     ]

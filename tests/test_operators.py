@@ -131,10 +131,10 @@ def test_percentiles_of_doubles_that_all_differ_run_on_across_bands(spark):
     draw = random.Random(3)
     crowded = [draw.gauss(0, 0.002) for _ in range(46)] + [draw.gauss(20, 0.05) for _ in range(47)]
     values = sorted([-math.inf, -1e308, 5e-324, 20.0, 20.0, math.inf, *crowded]) + [math.nan]
-    rows = local_frame(spark, [(1, value) for value in values], schema(k=INT, v=DOUBLE))
+    rows = local_frame(spark, [(None, value) for value in values], schema(k=INT, v=DOUBLE))
     percents = {f"p{percent}": percent for percent in range(1, 101)}
-    [(_, size, *found)] = exact_percentiles(rows, ["k"], F.col("v"), percents).collect()
-    assert (size, found[:-1]) == (100, values[:-1])
+    [(key, size, *found)] = exact_percentiles(rows, ["k"], F.col("v"), percents).collect()
+    assert (key, size, found[:-1]) == (None, 100, values[:-1])
     assert math.isnan(found[-1])
 
 
