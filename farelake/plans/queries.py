@@ -8,12 +8,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.trips import pickup_month
 from farelake.operators.silver import clean_trips, clean_zones
 from farelake.overlap import side_by_side
 from farelake.plans import checks, ingest, maintenance, publish
 from farelake.scratch import scratch_folder
-from farelake.sources.datasets import partition_values
 from farelake.sources.inputs import Data, Source, open_source
 from farelake.sources.warehouse import Warehouse
 
@@ -30,9 +28,8 @@ def _through_silver(source: Source, warehouse: Warehouse) -> Warehouse:
 
 def _straight_to_silver(source: Source, warehouse: Warehouse) -> None:
     """Store silver trips alone, for the stages that do not read bronze."""
-    rows = source.raw_trips()
-    months = partition_values(rows, pickup_month())
-    warehouse.silver_trips.replace_partitions(clean_trips(rows), months)
+    trips = clean_trips(source.raw_trips())
+    warehouse.silver_trips.replace(trips.hint("rebalance", "pickup_month"))
 
 
 def _with_zones(source: Source, warehouse: Warehouse, store_trips: Callable) -> Warehouse:
