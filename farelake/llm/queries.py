@@ -4,6 +4,7 @@
     labels         doc_id, quality (1 for good text)
     benchmark      item_id, text
     pages          page_id, url, html
+    conversations  conv_id, turn, role, text
 """
 
 import os
@@ -12,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.chat import format_conversations
 from farelake.llm.classifier import labelled_sample, train_classifier
 from farelake.llm.decontamination import find_leaks, flag_leaks
 from farelake.llm.expressions import or_empty, word_count
@@ -117,6 +119,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin(read_table(spark, folder, "documents"), width=3, threshold=0.9).components()
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a training text, with the spans of the assistant's words."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def archived_pages(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and index what is read back from them."""
     archives = given_or_scratch(spark, archive_path, "warc").uri

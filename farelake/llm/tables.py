@@ -1,5 +1,6 @@
 """Joins and intermediate tables that keep whole texts out of shuffles where they can."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.sieve import Sieve
 from farelake.scratch import materialize
+from farelake.sources.paths import LakePath
 
 BROADCAST_BYTES = 32 << 20
 
@@ -19,8 +21,8 @@ _WHILE_STORING = {
 }
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """`frame` as a table in the shared folder, where it outlives executors.
+def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """`frame` as a table at a new `path` or in the shared folder, where it outlives executors.
 
     Store an aggregate before joining it back on its key. Spark would otherwise reuse the
     aggregate's partitioning for the join, and could then not split a hot key over several tasks.
@@ -30,12 +32,23 @@ def stored(frame: DataFrame) -> DataFrame:
     try:
         for key, value in _WHILE_STORING.items():
             settings.set(key, value)
-        return materialize(frame)
+        return materialize(frame, path)
     finally:
         for key, value in before.items():
             settings.set(key, value)
 
 
+def stored_once(folder: LakePath, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier attempt finished in `folder`, or else that of `build`.
+
+    Each attempt writes a folder of its own, so what a failed one leaves is never read.
+    """
+    attempts = (folder / name for name in folder.visible_names())
+    if finished := next(filter(LakePath.is_complete, attempts), None):
+        return folder.spark.read.parquet(finished.literal_glob)
+    return stored(build(), folder.dated_child().uri)
+
+
 def lookup_table(frame: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """`frame` stored for a join: broadcast if measured within BROADCAST_BYTES, else shuffled."""
     table = stored(frame)
