@@ -4,10 +4,11 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the ta
 `labels` and `benchmark`, and returns the documents that go on. The last adds `shard` and `slot`.
 Further columns pass through unchanged, and an empty table stays empty.
 
-    spark-submit corpus_pipeline.py TABLE_FOLDER NEW_OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py TABLE_FOLDER NEW_OUTPUT_FOLDER [--stage-path FOLDER]
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from farelake.llm.queries import (
     word_mix_plan,
 )
 from farelake.llm.sharding import assign_shards, write_shards
-from farelake.llm.tables import stored
+from farelake.llm.tables import stored_once
+from farelake.scratch import given_or_scratch
 from farelake.session import open_session
 
 
@@ -68,11 +70,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, stage_path: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read again.
+
+    A run with the `stage_path` of an earlier one goes on after the last stage that it finished, so
+    give changed tables a new path.
+    """
+    results = given_or_scratch(spark, stage_path, "stages")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_once(results / name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -80,5 +87,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Build a sharded training mix from documents.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--stage-path", help="keep the stages' results here, to resume from them")
     arguments = parser.parse_args()
-    write_shards(run(open_session(), arguments.tables), arguments.output)
+    write_shards(run(open_session(), arguments.tables, arguments.stage_path), arguments.output)
