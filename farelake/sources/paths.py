@@ -9,6 +9,7 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import datetime, timezone
 
@@ -17,6 +18,9 @@ from pyspark.sql import SparkSession
 RETIRED_FOLDER = "_retired"
 COMPLETE_MARKER = "_SUCCESS"
 
+# Each rename waits for the file system, so runs of so many are made side by side.
+_RENAMES_PER_RUN = 64
+
 
 def is_hidden(name: str) -> bool:
     """Whether Parquet readers skip the name as a marker, a checksum or work in progress."""
@@ -127,11 +131,17 @@ class LakePath:
 
     def retire_children(self, names: list[str]) -> None:
         """Move the named children to a new, dated place under `_retired` beside this folder."""
-        if names:
-            place = self._resting_place()
-            for name in names:
+        if not names:
+            return
+        place = self._resting_place()
+
+        def move_run(start: int) -> None:
+            for name in names[start : start + _RENAMES_PER_RUN]:
                 (self / name).move_to(place / name)
 
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(move_run, range(0, len(names), _RENAMES_PER_RUN)))
+
     @property
     def _path(self):
         return self._parse(self.uri)

@@ -184,3 +184,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
+def test_many_children_are_all_retired_and_a_failed_rename_is_raised(spark, tmp_path):
+    names = [f"part-{number:03d}" for number in range(300)]
+    (tmp_path / "data").mkdir()
+    for name in names:
+        (tmp_path / "data" / name).touch()
+    folder = LakePath(spark, tmp_path / "data")
+
+    folder.retire_children(names[1:])
+
+    assert folder.names() == names[:1]
+    assert sorted(file.name for file in tmp_path.glob("_retired/data/*/part-*")) == names[1:]
+    with pytest.raises(FileExistsError):
+        folder.retire_children(names[:1] * 2)
