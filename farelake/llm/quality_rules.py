@@ -3,50 +3,64 @@
 Words and word pairs are hashed into a fixed number of buckets. The trusted corpus and the raw one
 each give a multinomial over the buckets, and a document's score is the mean, over its n-grams, of
 the log of the ratio between the two (Xie et al., 2023). Everything runs as Spark expressions.
+
+A trusted text scores higher than equally good text that the model has not seen, the more so the
+smaller the corpus. The score that a document needs is therefore taken from the scores that the
+trusted texts get when each in turn is left out of the trusted corpus.
 """
 
 import json
 import math
+from bisect import bisect_right
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.expressions import WORD, let, or_empty, words
-from farelake.llm.tables import packed, unpacked
+from farelake.llm.expressions import WORD, indices, let, or_empty, words
+from farelake.llm.tables import one_row_per_id, packed, unpacked
 
 SYMBOLS = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 # Log ratios are whole thousandths, so that their sum is exact and a verdict never wavers.
 _SCALE = 1000
+# A trusted text so many times as far below the median as the fifth percentile is taken for junk.
+_STRAY_FACTOR = 5
+
+# A text's score, from the hashes of its words and those of its word pairs.
+Scorer = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A document needs `min_words`, at most `max_repeat_percent` repeated ones, and `min_score`.
 
-    The default score asks that its n-grams be, on geometric average, at least about nine tenths as
-    likely in trusted text as in the raw corpus.
+    Unless `min_score` is given, it is the one that was fitted with the model.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.1
+    min_score: float | None = None
 
 
 @dataclass(frozen=True)
 class RatioModel:
-    """The log likelihood ratio, in thousandths, of each bucket of words and of word pairs."""
+    """The log likelihood ratio, in thousandths, of each bucket of words and of word pairs.
+
+    `min_score` is the least score to expect of good text outside the trusted corpus.
+    """
 
     words: tuple[int, ...]
     pairs: tuple[int, ...]
+    min_score: float = -math.inf
 
     def score(self, hashes: Column, pairs: Column) -> Column:
         """The mean log ratio of a text's hashed words and pairs; 0 if there are none."""
 
         def summed(ngrams: Column, ratios: tuple[int, ...]) -> Column:
-            table = F.from_json(F.lit(json.dumps(ratios, separators=",:")), "array<long>")
-            zero = F.lit(0).cast("long")
+            table, zero = _constant_array(ratios), F.lit(0).cast("long")
             return F.aggregate(ngrams, zero, lambda sum_, h: sum_ + table[_bucket(h, len(ratios))])
 
         total = summed(hashes, self.words) + summed(pairs, self.pairs)
@@ -59,15 +73,20 @@ def fit_ratio_model(
     *,
     buckets: int = 1 << 15,
     prior: float = 5.0,
+    rules: QualityRules = QualityRules(),
     text_column: str = "text",
 ) -> RatioModel:
-    """Count the n-grams of all texts of both corpora. Only the counts per bucket are collected.
+    """Count the n-grams of each distinct text of both corpora, and fit the least score to keep.
 
     `prior` is added to a bucket's count in the trusted corpus and to the count that the raw corpus
     predicts there, which draws rare buckets towards a ratio of 1. If either corpus has no words,
     all ratios are 1 and only the base rules reject documents.
+
+    The least score comes from all trusted texts that pass the base `rules`. Fewer than two show no
+    spread, and then no score is too low. Only counts per bucket and per score are collected.
     """
-    good, anything = (_bucket_counts(corpus, text_column, buckets) for corpus in (trusted, raw))
+    trusted, raw = (_distinct_texts(corpus, text_column) for corpus in (trusted, raw))
+    good, anything = (_bucket_counts(corpus, "text", buckets) for corpus in (trusted, raw))
     if not good or not anything:
         return RatioModel((0,), (0,))
     share = sum(good.values()) / sum(anything.values())
@@ -77,7 +96,10 @@ def fit_ratio_model(
         return round(_SCALE * math.log(ratio))
 
     ratios = tuple(map(log_ratio, range(2 * buckets)))
-    return RatioModel(ratios[:buckets], ratios[buckets:])
+    left_out = _measured(trusted, _left_out_scorer(good, anything, buckets, prior), rules, "text")
+    scores = left_out.where(~F.col("base_failed")).groupBy(F.floor(_SCALE * F.col("score"))).count()
+    min_score = _least_good_score(dict(map(tuple, scores.collect()))) / _SCALE
+    return RatioModel(ratios[:buckets], ratios[buckets:], min_score)
 
 
 def judge_documents(
@@ -113,6 +135,14 @@ def keep_good_documents(
 
 def _judged(
     documents: DataFrame, model: RatioModel, rules: QualityRules, text_column: str
+) -> DataFrame:
+    min_score = model.min_score if rules.min_score is None else rules.min_score
+    kept = ~F.col("base_failed") & (F.col("score") >= min_score)
+    return _measured(documents, model.score, rules, text_column).withColumn("kept", kept)
+
+
+def _measured(
+    documents: DataFrame, score: Scorer, rules: QualityRules, text_column: str
 ) -> DataFrame:
     text = F.col("text")
 
@@ -125,7 +155,7 @@ def _judged(
             "n_repeat_words": _repeated_words(hashes, pairs),
         }
         named = (count.cast("long").alias(name) for name, count in counts.items())
-        return F.struct(*named, model.score(hashes, pairs).alias("score"))
+        return F.struct(*named, score(hashes, pairs).alias("score"))
 
     def of_words(found: Column) -> Column:
         def of_hashes(hashes: Column) -> Column:
@@ -138,8 +168,67 @@ def _judged(
     measured = rows.select("row", F.inline(F.array(let(words(text), of_words))))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
-    kept = ~failed & (F.col("score") >= rules.min_score)
-    return measured.withColumns({"base_failed": failed, "kept": kept})
+    return measured.withColumn("base_failed", failed)
+
+
+def _distinct_texts(corpus: DataFrame, text_column: str) -> DataFrame:
+    """Each `text` once, told apart by its hash. Only texts that have copies are shuffled."""
+    texts = corpus.select(or_empty(text_column).alias("text"))
+    return one_row_per_id(texts.withColumn("hash", F.xxhash64("text")), "hash").select("text")
+
+
+def _left_out_scorer(
+    good: dict[int, int], anything: dict[int, int], buckets: int, prior: float
+) -> Scorer:
+    """Score a trusted text as the model would if the text were only in the raw corpus."""
+    in_trusted, in_raw = (
+        _constant_array(counts.get(bucket, 0) for bucket in range(2 * buckets))
+        for counts in (good, anything)
+    )
+
+    def mean_log_ratio(ordered: Column) -> Column:
+        size = F.size(ordered)
+        share = (sum(good.values()) - size) / sum(anything.values())
+
+        def is_edge(at: Column) -> Column:
+            return ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
+
+        def over_runs(edges: Column) -> Column:
+            def with_run(sum_: Column, run: Column) -> Column:
+                bucket, own = ordered[edges[run]], edges[run + 1] - edges[run]
+                ratio = (in_trusted[bucket] - own + prior) / (share * in_raw[bucket] + prior)
+                return sum_ + own * F.log(ratio)
+
+            return F.aggregate(indices(F.size(edges) - 1), F.lit(0.0), with_run)
+
+        return let(F.filter(indices(size + 1), is_edge), over_runs) / F.greatest(size, F.lit(1))
+
+    def score(hashes: Column, pairs: Column) -> Column:
+        of_words = F.transform(hashes, lambda word: _bucket(word, buckets))
+        of_pairs = F.transform(pairs, lambda pair: _bucket(pair, buckets) + buckets)
+        return let(F.sort_array(F.concat(of_words, of_pairs)), mean_log_ratio)
+
+    return score
+
+
+def _least_good_score(texts_by_score: dict[int, int]) -> float:
+    """The lowest of the scores that is no stray, less a margin for the good texts not among them.
+
+    The margin is half of that score's distance from the median, and more for few texts, which
+    show less of the range.
+    """
+    scores, total = sorted(texts_by_score), sum(texts_by_score.values())
+    if total < 2:
+        return -math.inf
+    ranks = list(accumulate(texts_by_score[score] for score in scores))
+    low, median = (scores[bisect_right(ranks, total // part)] for part in (20, 2))
+    fence = median - _STRAY_FACTOR * max(median - low, 1)
+    lowest = min(score for score in scores if score >= fence)
+    return lowest - (0.5 + 10 / total) * max(median - lowest, 1)
+
+
+def _constant_array(values: Iterable[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values), separators=",:")), "array<long>")
 
 
 def _extended(shorter: Column, hashes: Column, width: int) -> Column:

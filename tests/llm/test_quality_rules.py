@@ -1,11 +1,14 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.llm import queries
 from farelake.llm.quality_rules import (
+    QualityRules,
     RatioModel,
     fit_ratio_model,
     judge_documents,
@@ -115,3 +118,53 @@ def test_the_sample_keeps_good_documents_and_loses_junk(spark, sample_export):
     outcomes = Counter((quality, row.kept) for quality, row in labelled if not row.base_failed)
     assert outcomes[1, False] == 0
     assert outcomes[0, False] >= 0.8 * (outcomes[0, False] + outcomes[0, True])
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_good_documents_are_kept_when_their_labels_are_held_out(spark, sample_export, size):
+    folder = str(Path(sample_export).with_name(size))
+    documents, labels = (queries.read_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = F.col("doc_id") % 3 == 0
+    model = queries.ratio_model_from_labels(documents, labels.where(~held_out))
+    good = documents.join(labels.where(held_out & (F.col("quality") == 1)), "doc_id", "left_semi")
+    assert set(rows_of(judge_documents(good, model).where("NOT base_failed"), "kept")) == {(True,)}
+
+
+def test_large_groups_of_copies_change_no_verdict(spark):
+    draw = random.Random(4)
+    texts = [" ".join(random_words(draw, 100)) for _ in range(60)]
+
+    def verdicts(trusted: list[str], raw: list[str]) -> list[tuple]:
+        model = fit_ratio_model(documents_of(spark, trusted), documents_of(spark, raw))
+        judged = judge_documents(documents_of(spark, texts), model)
+        return rows_of(judged, "doc_id", "score", "kept")
+
+    copied = verdicts(texts[:20] + [texts[0]] * 500, texts + [texts[0], texts[-1]] * 500)
+    assert all(kept for _, _, kept in copied)
+    assert copied == verdicts(texts[:20], texts)
+
+
+def test_the_least_score_follows_from_leaving_out_each_trusted_text(spark):
+    draw = random.Random(5)
+    texts = [" ".join(random_words(draw, 80, vocabulary)) for vocabulary in (20, 200, 50, 50)]
+    raw = documents_of(spark, texts)
+
+    def left_out(number: int) -> float:
+        model = fit_ratio_model(documents_of(spark, [texts[1 - number]]), raw)
+        assert model.min_score == -math.inf
+        return judge_documents(raw, model).where(F.col("doc_id") == number).first().score
+
+    low, high = sorted(map(left_out, (0, 1)))
+    model = fit_ratio_model(documents_of(spark, texts[:2]), raw)
+    assert model.min_score == pytest.approx(low - 5.5 * (high - low), abs=0.01)
+
+
+def test_junk_among_the_trusted_texts_lets_no_other_junk_in(spark):
+    draw = random.Random(6)
+    clean = [" ".join(random_words(draw, 100, 50)) for _ in range(200)]
+    # Corrupted texts made up for this test.
+    junk = ["!! ".join(random_words(draw, 100, 50)) for _ in range(30)]
+    documents = documents_of(spark, clean + junk)
+    model = fit_ratio_model(documents_of(spark, clean[:80] + junk[:1]), documents)
+    assert rows_of(keep_good_documents(documents, model), "doc_id") == list(zip(range(200)))
+    assert keep_good_documents(documents, model, QualityRules(min_score=-9)).count() == 230
