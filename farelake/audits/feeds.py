@@ -71,25 +71,31 @@ def outages(
     pending: DataFrame,
     history: DataFrame,
     remaining: float = 0.2,
-    min_share: float = 0.01,
     min_evidence: float = 12.0,
 ) -> DataFrame:
     """The stretches of hours in which a vendor's valid trips are missing, wholly or mostly.
 
     Each hour sets the vendor's historical share of the trips against an outage that leaves only
     the `remaining` part of them. A stretch is a maximal run of hours whose evidence adds up, from
-    its `first_hour` to its `last_hour`. Vendors below `min_share` of the history are not watched.
+    its `first_hour` to its `last_hour`. Every vendor of the history is watched, however small,
+    unless it is the only one, which leaves no other trips to set its own against.
     """
     history, pending = (valid_trips(rows.dropna(subset="vendorid")) for rows in (history, pending))
     sizes, share = materialize(history.groupBy("vendorid").count()), F.col("share")
     shares = sizes.withColumn("share", F.col("count") / sizes.agg(F.sum("count")).scalar())
-    watched = shares.where((share >= min_share) & (share < 1))
-    vendors = watched.agg(F.collect_list(F.struct("vendorid", "share"))).scalar()
+    vendors = shares.where(share < 1).select("vendorid", "share")
 
     hour = day_start(F.col(PICKUP)) + F.make_dt_interval(hours=F.hour(PICKUP))
     sent = materialize(pending.groupBy(hour.alias("hour"), "vendorid").count())
     hours = sent.groupBy("hour").agg(F.sum("count").alias("all_vendors"))
-    grid = hours.withColumn("vendors", vendors).select("hour", "all_vendors", F.inline("vendors"))
+    days = sent.agg(F.collect_set(day_start(F.col("hour")))).scalar()
+    grid = (
+        vendors.withColumn("days", days)
+        .select("vendorid", "share", F.explode("days").alias("day"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("hour", F.col("day") + F.make_dt_interval(hours="hour"))
+        .join(hours, "hour")
+    )
 
     own = F.zeroifnull("count")
     evidence = own * math.log(remaining) - F.col("all_vendors") * F.log1p(share * (remaining - 1))

@@ -85,6 +85,20 @@ def test_outages_are_found_to_the_hour_also_soon_after_one_another(spark):
     ]
 
 
+def test_the_outage_of_a_very_small_vendor_is_found_once_the_evidence_suffices(spark):
+    start = datetime(2025, 2, 1)
+    pending = [trip(start + timedelta(minutes=minute), vendorid=1) for minute in range(60 * 60)]
+    history = [
+        trip(start - timedelta(minutes=minute + 1), vendorid=vendor)
+        for vendor, trips in {1: 994, 2: 5, 3: 1}.items()
+        for minute in range(trips)
+    ]
+    found = feeds.outages(trips_frame(spark, pending), trips_frame(spark, history))
+    assert rows_of(found, "vendorid", "first_hour", "last_hour", "trip_count") == [
+        (2, start, start + timedelta(hours=59), 0)
+    ]
+
+
 def test_colliding_records_are_counted_and_get_different_safe_ids(spark):
     colliding = [("1", "a||b", "c", None), ("1", "a", "b||c", None), ("1", "a", "b||c", "NULL")]
     records = local_frame(spark, [*colliding, *[("2", "a", "b", "c")] * 2], LOOKUP)
