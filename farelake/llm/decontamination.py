@@ -44,12 +44,12 @@ def find_leaks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """(id, item_id, item_words, distance) for each item that occurs in a document.
+    """(id, item_id, item_words, distance, is_short) for each item that occurs in a document.
 
     `items` has (item_id, text). An item occurs if inserting, deleting or replacing at most
     `error_percent` of its words, rounded down, turns it into a passage of the text; `distance` is
-    the least number of such edits. Items of fewer than `min_words` words match by chance and so
-    count as no evidence. Null texts match nothing, and either table may be empty.
+    the least number of such edits. An item of fewer than `min_words` words `is_short` and occurs
+    only unedited. Texts that are null or have no words match nothing; either table may be empty.
 
     Items are broadcast in blocks of about `block_bytes`, and the documents are read once per block
     and never shuffled. Rows that share an id, also a null one, count as one document or item.
@@ -68,29 +68,37 @@ def find_leaks(
     )
     closest = F.min(F.struct("distance", "item_words")).alias("closest")
     by_pair = reduce(DataFrame.union, found).groupBy("id", "item_id").agg(closest)
-    return by_pair.select("id", "item_id", "closest.item_words", "closest.distance")
+    leaks = by_pair.select("id", "item_id", "closest.item_words", "closest.distance")
+    return leaks.withColumn("is_short", F.col("item_words") < min_words)
 
 
 def flag_leaks(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Add `contaminated`, `n_items` found, and the closest `item_id` with its `distance`.
 
+    Short items also occur by chance, so they are counted apart from those, in `n_short_items`.
     Ties go to the least item_id. Input columns named like a result are replaced.
     """
-    closest = F.min(F.struct("distance", "item_id")).alias("closest")
-    summary = leaks.groupBy("id").agg(F.count("*").alias("n_items"), closest)
+    short = F.col("is_short")
+    summary = leaks.groupBy("id").agg(
+        F.count_if(~short).alias("n_items"),
+        F.count_if(short).alias("n_short_items"),
+        F.min(F.when(~short, F.struct("distance", "item_id"))).alias("closest"),
+    )
     rows = packed(documents, id=F.col(id_column))
     return unpacked(
         Findings(summary, ["id"]).joined_to(rows, "left"),
-        contaminated=F.col("n_items").isNotNull(),
+        contaminated=F.col("closest").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_id=F.col("closest.item_id"),
         distance=F.col("closest.distance"),
+        n_short_items=F.coalesce("n_short_items", F.lit(0)),
     )
 
 
 def drop_leaks(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents in which no item occurs, unchanged."""
-    rows, leaking = packed(documents, id=F.col(id_column)), leaks.select("id").distinct()
+    """The documents that `flag_leaks` does not call contaminated, unchanged."""
+    rows = packed(documents, id=F.col(id_column))
+    leaking = leaks.where(~F.col("is_short")).select("id").distinct()
     return unpacked(Findings(leaking, ["id"]).joined_to(rows, "left_anti"))
 
 
@@ -134,10 +142,11 @@ class PieceIndex:
     def __init__(self, texts: pa.Array, error_percent: int, min_words: int):
         words = normal_words(texts)
         self._vocabulary, self._error_percent = words.vocabulary, error_percent
+        self._min_words = min_words
         self.items = [words.codes[start:end] + 1 for start, end in pairwise(words.offsets)]
         origins = defaultdict(list)
         for item, numbers in enumerate(self.items):
-            if len(numbers) >= min_words:
+            if len(numbers):
                 pieces, symbols = self._budget(item) + 1, _as_symbols(numbers)
                 cuts = (len(numbers) * piece // pieces for piece in range(pieces + 1))
                 for start, end in pairwise(cuts):
@@ -166,7 +175,8 @@ class PieceIndex:
                     yield row, item, distance
 
     def _budget(self, item: int) -> int:
-        return len(self.items[item]) * self._error_percent // 100
+        length = len(self.items[item])
+        return length * self._error_percent // 100 if length >= self._min_words else 0
 
     def _distance(self, item: int, text: np.ndarray, starts: list[int]) -> int:
         """Verify around the hits. Overlapping windows merge, so no word is read twice."""

@@ -60,13 +60,29 @@ def test_leaks_equal_brute_force(spark, vocabulary, block_bytes):
         block_bytes=block_bytes,
     )
     assert rows_of(found) == [
-        (doc_id, item_id, len(item), distance)
+        (doc_id, item_id, len(item), distance, len(item) < 8)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if len(item) >= 8 and (distance := plain_distance(item, text)) <= len(item) // 5
+        if (distance := plain_distance(item, text)) <= (len(item) // 5 if len(item) >= 8 else 0)
     ]
 
 
+def test_exact_quotes_of_short_items_are_reported_apart(spark):
+    # A test question and quotes of it, made up for this test.
+    short = "Who built the old stone mill?"
+    texts = [f"Quiz: {short.upper()}", short.replace("old", "new"), f"{short} {QUESTION}", "no"]
+    documents = documents_of(spark, texts)
+    leaks = find_leaks(documents, items_of(spark, [short, "quiz", "?", QUESTION]))
+    columns = ("doc_id", "n_short_items", "contaminated", "n_items", "item_id")
+    assert rows_of(flag_leaks(documents, leaks), *columns) == [
+        (0, 2, False, 0, None),
+        (1, 0, False, 0, None),
+        (2, 1, True, 1, 3),
+        (3, 0, False, 0, None),
+    ]
+    assert rows_of(drop_leaks(documents, leaks), "doc_id") == [(0,), (1,), (3,)]
+
+
 def test_restyled_items_are_caught_and_odd_rows_stay(spark):
     half = QUESTION.index("rivers")
     shouted = QUESTION.upper().replace(" ", "--\n")
