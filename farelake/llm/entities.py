@@ -28,7 +28,10 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
 
 # The label of an assigned credential, and the prefixes by which some services mark theirs.
-SECRET_LABEL = r"""(?i:token|secret|password|(?:api|access|secret)[_-]?key)["']? ?[=:] ?["']?"""
+SECRET_LABEL = (
+    r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+    r"""["']? ?[=:] ?["']?"""
+)
 SECRET_PREFIX = r"(?:AKIA|gh[pousr]_|xox[abprs]-|[sp]k_(?:live|test)_|sk-)"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"

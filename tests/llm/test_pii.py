@@ -34,6 +34,8 @@ SHAPES = {
     "2001:db8::8a2e:370": r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{3}",
     "00:1A:2B:3C:4D:5E": r"\d\d(:\d[A-F]){5}",
     'TOKEN = "04DBEB9A91"': r'TOKEN = "\d\d[A-F]{4}\d[A-F]\d\d"',
+    "passwd=abc12345xyz": r"passwd=[a-z]{3}\d{5}[a-z]{3}",
+    "Password: xyz54321abc": r"Password: [a-z]{3}\d{5}[a-z]{3}",
     "ghp_madeUpForThisTest12": r"ghp_[a-z]{4}[A-Z][A-Za-z]{12}\d\d",
     "Emma Okafor-McKay": r"\w+ [AEIOU][a-z]{5}-[A-Z][a-z][A-Z][a-z]{2}",
     "Dr. Hans Quirl": r"Dr\. \w+ [A-Z][a-z]{4}",
