@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.trips import pickup_month
 from farelake.operators.bronze import identified_trips
+from farelake.operators.matching import with_known, with_part
 from farelake.operators.silver import clean_trips
 from farelake.plans import ingest, manifest, publish, totals
 from farelake.schemas import RAW_TRIP
@@ -93,12 +94,15 @@ def _row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _remove_from_silver(warehouse: Warehouse, bronze_rows: DataFrame) -> None:
-    """Rewrite the silver months that hold these rows, without them."""
+    """Rewrite the silver months that hold these rows, without them.
+
+    Trips are only joined where a stored file holds both some that go and some that stay.
+    """
     publish.recover_silver(warehouse)
     if not warehouse.silver_trips.exists():
         return
     if months := partition_values(bronze_rows, pickup_month()):
-        gone = clean_trips(bronze_rows).select("trip_id")
-        rest = warehouse.silver_trips.read(months).join(gone, "trip_id", "left_anti")
+        trips, gone = with_part(warehouse.silver_trips.read(months)), clean_trips(bronze_rows)
+        rest = with_known(trips, gone, "trip_id", "part").where(~F.col("known"))
         with publish.rewriting_silver(warehouse, months):
-            warehouse.silver_trips.replace_partitions(rest, months)
+            warehouse.silver_trips.replace_partitions(rest, months, gather=False)

@@ -2,14 +2,15 @@
 
 import csv
 import shutil
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import GOLD_KEY, GOLD_METRICS, LOOKUP_FILE
 from farelake.sources.datasets import Dataset
@@ -104,3 +105,17 @@ def _interrupted_at(owner: type, method: str, number: int) -> AbstractContextMan
         original(*arguments)
 
     return patch.object(owner, method, counted)
+
+
+@contextmanager
+def planned_writes(dataset: Dataset) -> Iterator[list[str]]:
+    """Collect the physical plan of the rows of each write to `dataset`."""
+    original, plans = Dataset._write, []
+
+    def noted(target: Dataset, rows: DataFrame, *arguments) -> None:
+        if target.folder.uri == dataset.folder.uri:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        original(target, rows, *arguments)
+
+    with patch.object(Dataset, "_write", noted):
+        yield plans
