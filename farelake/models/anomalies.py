@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import add_all
 from farelake.functions.trips import is_valid, trip_minutes
-from farelake.operators.bronze import identified_trips, valid_trips
+from farelake.operators.bronze import identified_trips, in_stretches, valid_trips
 from farelake.operators.ordering import exact_percentiles
 from farelake.schemas import CHARGES, DOUBLE, LONG, PICKUP, ROUTE, TEXT, schema
 from farelake.scratch import materialize
@@ -86,7 +86,8 @@ def learn_norms(trips: DataFrame) -> DataFrame:
         for name, (measure, context) in _signals().items()
     ]
     steps = F.col("steps")
-    measured = _with_logs(valid_trips(trips)).select(F.inline(F.array(readings)))
+    valid = valid_trips(identified_trips(in_stretches(trips)))
+    measured = _with_logs(valid).select(F.inline(F.array(readings)))
     quartiles = exact_percentiles(
         measured.where(steps.isNotNull()), ["signal", "context"], steps, _QUARTILES
     )
@@ -142,9 +143,9 @@ def score(trips: DataFrame, norms: DataFrame, suspicious_from: float = 6.0) -> D
     """Each valid trip with its `anomaly_score`, the `main_signal` behind it and `is_suspicious`."""
     signals = _signals()
 
-    # The joins run before the shuffle that drops repeats, and all else after it. In one stage, the
-    # generated code would be too long for the JVM to compile.
-    scored = _with_logs(trips.where(is_valid()))
+    # The joins run before repeats are dropped, and all else after that. In one piece, the generated
+    # code would be too long for the JVM to compile.
+    scored = _with_logs(in_stretches(trips.where(is_valid())))
     for name, signal in signals.items():
         if signal.context is not None:
             scored = _with_deviation(scored, norms, name, signal)
