@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
+import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -49,6 +50,23 @@ def trips_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     )
 
 
+def varied_trips(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up trips of one day, in no order, with random routes and amounts."""
+    draw = random.Random(0).randrange
+    measures = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
+    rows = [
+        trip(
+            datetime(2025, 1, 15) + timedelta(seconds=draw(86_400)),
+            draw(1, 60),
+            pulocationid=draw(1, 266),
+            dolocationid=draw(1, 266),
+            **{name: draw(5000) / 100 for name in measures},
+        )
+        for _ in range(count)
+    ]
+    return trips_frame(spark, rows)
+
+
 def zones_frame(spark: SparkSession, names: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return local_frame(spark, [(id_, "Centre", name, "Core") for id_, name in names], SILVER_LOOKUP)
 
