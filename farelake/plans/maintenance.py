@@ -1,6 +1,8 @@
 """Upkeep of a warehouse that is updated in place: repairing months and merging small files."""
 
 import logging
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +11,17 @@ from pyspark.sql.types import DecimalType
 from farelake.functions.keys import fingerprint
 from farelake.operators.gold import file_totals, gold_from_totals, merge_totals
 from farelake.operators.silver import clean_trips
+from farelake.overlap import side_by_side
 from farelake.plans import publish, totals
 from farelake.schemas import GOLD, SILVER_TRIP
 from farelake.scratch import checkpoint
-from farelake.sources.datasets import partition_values
+from farelake.sources.datasets import Dataset, partition_values
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 16 * 2**20
+MERGED_FILE_BYTES = 64 * 2**20
 
 
 def verify_months(warehouse: Warehouse) -> DataFrame:
@@ -81,29 +85,39 @@ def silver_files(warehouse: Warehouse) -> DataFrame:
 def compact_silver(warehouse: Warehouse, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Merge the small files that late trips leave in silver months. Large files stay as they are.
 
-    Returns each month's rows and files before and after.
+    Each month is merged on its own, so no trip is shuffled. Returns each month's rows and files
+    before and after.
     """
     publish.recover_silver(warehouse)
     silver = warehouse.silver_trips
     before = checkpoint(silver_files(warehouse))
-    crowded = dict(
+    crowded = (
         before.where(F.col("file_size") < small_bytes)
-        .groupBy(F.col("pickup_month").cast("string"))
-        .agg(F.collect_list("file_name").alias("names"))
+        .groupBy(F.col("pickup_month").cast("string").alias("month"))
+        .agg(F.collect_list("file_name").alias("names"), F.sum("file_size").alias("size"))
         .where(F.size("names") > 1)
         .collect()
     )
     if crowded:
         folders = silver.partitions()
-        small = [f"{folders[month]}/{name}" for month, names in crowded.items() for name in names]
-        rows = silver.scan([silver.folder / name for name in small])
-        with publish.rewriting_silver(warehouse, crowded):
-            silver.append(rows.hint("rebalance", "pickup_month"))
+        small = [f"{folders[month]}/{name}" for month, names, _ in crowded for name in names]
+        merges = [
+            partial(_append_merged, silver.within(folders[month]), names, size)
+            for month, names, size in crowded
+        ]
+        with publish.rewriting_silver(warehouse, [row.month for row in crowded]):
+            side_by_side(warehouse.spark, *merges)
             silver.folder.retire_children(small)
     log.info("silver: compacted %d months", len(crowded))
     return _per_month({"before": before, "after": silver_files(warehouse)})
 
 
+def _append_merged(month: Dataset, names: list[str], size: int) -> None:
+    """Store the rows of the named files, `size` bytes in all, once more in as few as suit them."""
+    rows = month.scan([month.folder / name for name in names])
+    month.append(rows.coalesce(math.ceil(size / MERGED_FILE_BYTES)))
+
+
 def _per_month(listings: dict[str, DataFrame]) -> DataFrame:
     first, second = (files.withColumn("moment", F.lit(name)) for name, files in listings.items())
     rows = {name: F.when(F.col("moment") == name, F.col("rows")) for name in listings}

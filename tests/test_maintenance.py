@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.plans import corrections, maintenance, publish
 from farelake.plans.queries import silver_compaction
 from farelake.plans.stages import run_stage, run_update
+from farelake.sources.datasets import Dataset
 from tests.lakes import Interrupted, LocalLake, interrupted_at_move, interrupted_at_write
 from tests.support import FEBRUARY, JANUARY, layer_rows, rows_of, trip
 
@@ -99,3 +100,15 @@ def test_a_withdrawal_that_died_while_swapping_a_month_loses_no_other_trip(site)
 
     expected = [(None, 1, 1, True, 0), (JAN, 2, 2, True, 0)]
     assert rows_of(maintenance.verify_months(site.warehouse)) == expected
+
+
+def test_compaction_shuffles_no_trip(site, monkeypatch):
+    write, plans = Dataset._write, []
+
+    def noted(dataset, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(dataset, rows, *arguments)
+
+    monkeypatch.setattr(Dataset, "_write", noted)
+    assert rows_of(maintenance.compact_silver(site.warehouse), "files_after") == [(1,)] * 4
+    assert ["Exchange" in plan for plan in plans if "trip_id" in plan] == [False, False]
