@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import pickup_month
+from farelake.operators.matching import with_part
 from farelake.plans import checks, manifest, publish
 from farelake.schemas import PICKUP, TIME
 from farelake.scratch import checkpoint
-from farelake.sources.datasets import partition_values
+from farelake.sources.datasets import Dataset, Partition, partition_values
 from farelake.sources.frames import local_frame
 from farelake.sources.warehouse import Warehouse
 
@@ -21,26 +22,27 @@ def expire_trips(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Take the trips picked up before `cutoff` out of bronze and silver. Undated trips stay.
 
     Returns the `expired_trips` of each `month`. Gold and the manifest do not change, and late trips
-    still add to an expired month, which rests on its stored totals from then on. Files and months
-    without an old trip are not rewritten.
+    still add to an expired month, which rests on its stored totals from then on. Only the Parquet
+    files that hold an old trip are rewritten.
     """
     publish.catch_up(warehouse)
     moment = F.lit(cutoff.isoformat()).cast(TIME)
     old = warehouse.trips().where(F.col(PICKUP) < moment)
     counts = checkpoint(old.groupBy(pickup_month().alias("month"), "source_file").count())
 
-    def remaining(trips: DataFrame, pickup: str) -> DataFrame:
-        return trips.where(F.col(pickup).isNull() | (F.col(pickup) >= moment))
+    def expire(layer: Dataset, partitions: list[Partition], pickup: str) -> None:
+        parts = layer.parts_of(with_part(layer.read(partitions)).where(F.col(pickup) < moment))
+        remaining = layer.scan(parts).where(F.col(pickup).isNull() | (F.col(pickup) >= moment))
+        layer.replace_parts(remaining, parts)
 
     if files := manifest.file_names(counts.select("source_file").distinct()):
-        bronze, silver = warehouse.bronze_trips, warehouse.silver_trips
         noted = local_frame(warehouse.spark, [(cutoff,)], warehouse.expiries.schema)
         warehouse.expiries.append(noted)
         months = partition_values(counts, F.col("month"))
         with publish.rewriting_silver(warehouse, months):
-            silver.replace_partitions(remaining(silver.read(months), "pickup_datetime"), months)
+            expire(warehouse.silver_trips, months, "pickup_datetime")
         checks.forget_counts(warehouse, files)
-        bronze.replace_partitions(remaining(bronze.read(files), PICKUP), files, gather=False)
+        expire(warehouse.bronze_trips, files, PICKUP)
     checks.count_new_files(warehouse)
     log.info("expired the trips before %s from %d files", cutoff, len(files))
     return counts.groupBy("month").agg(F.sum("count").alias("expired_trips"))
