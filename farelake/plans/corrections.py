@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.trips import pickup_month
 from farelake.operators.bronze import identified_trips
-from farelake.operators.matching import with_known, with_part
+from farelake.operators.matching import in_parts_with, with_known, with_part
 from farelake.operators.silver import clean_trips
 from farelake.plans import ingest, manifest, publish, totals
 from farelake.schemas import RAW_TRIP
@@ -94,7 +94,7 @@ def _row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _remove_from_silver(warehouse: Warehouse, bronze_rows: DataFrame) -> None:
-    """Rewrite the silver months that hold these rows, without them.
+    """Rewrite the silver files that hold these rows, without them.
 
     Trips are only joined where a stored file holds both some that go and some that stay.
     """
@@ -102,7 +102,8 @@ def _remove_from_silver(warehouse: Warehouse, bronze_rows: DataFrame) -> None:
     if not warehouse.silver_trips.exists():
         return
     if months := partition_values(bronze_rows, pickup_month()):
-        trips, gone = with_part(warehouse.silver_trips.read(months)), clean_trips(bronze_rows)
-        rest = with_known(trips, gone, "trip_id", "part").where(~F.col("known"))
+        silver, gone = warehouse.silver_trips, clean_trips(bronze_rows)
+        parts = silver.parts_of(in_parts_with(silver.read(months), gone, "trip_id"))
+        trips = with_known(with_part(silver.scan(parts)), gone, "trip_id", "part")
         with publish.rewriting_silver(warehouse, months):
-            warehouse.silver_trips.replace_partitions(rest, months, gather=False)
+            silver.replace_parts(trips.where(~F.col("known")), parts)

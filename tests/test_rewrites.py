@@ -8,12 +8,14 @@ import pytest
 
 from farelake.operators import bronze
 from farelake.operators.matching import with_part
+from farelake.operators.silver import clean_trips
+from farelake.plans import corrections, ingest
 from farelake.plans.retention import expire_trips
 from farelake.plans.stages import run_update
 from farelake.sources.datasets import Dataset
 from farelake.sources.paths import LakePath
 from tests.lakes import Interrupted, interrupted_at_move
-from tests.support import JANUARY, rows_of, trip, trips_frame, varied_trips
+from tests.support import FEBRUARY, JANUARY, MARCH, rows_of, trip, trips_frame, varied_trips
 
 
 def test_an_expiry_of_a_few_late_trips_leaves_the_bulk_in_place(spark, site, monkeypatch):
@@ -60,3 +62,20 @@ def test_a_swap_of_parts_stopped_at_any_rename_shows_the_old_or_new_rows(spark,
     assert number >= 4
     assert rows_of(stored.read()) == new
     assert stored.partitions().keys() == {file for _, file in new}
+
+
+def test_a_withdrawal_leaves_the_other_files_of_its_months_in_place(site):
+    site.put_raw(JANUARY, trip(), trip(None))
+    run_update(site.lake)
+    untouched = site.files("silver_trips")
+    site.put_raw(FEBRUARY, trip(), trip(None), trip("2025-02-05 08:00"))
+    site.put_raw(MARCH, trip(), trip("2025-03-05 08:00"))
+    later = site.warehouse.bronze_trips.read(ingest.load_trips(site.warehouse, site.lake.raw))
+    site.warehouse.silver_trips.append(clean_trips(later).coalesce(1))
+
+    assert corrections.withdraw_file(site.warehouse, FEBRUARY)
+
+    assert untouched < site.files("silver_trips")
+    left = rows_of(site.warehouse.silver_trips.read())
+    assert len(left) == 4
+    assert left == rows_of(clean_trips(site.warehouse.trips()))
